@@ -26,9 +26,9 @@ class EdgeIndex:
     def __init__(self, edges: DataFrame | Materialized) -> None:
         stored = materialized(edges)
         self._hot = HotKeys.find(stored.df, ["src"])
-        self._keys = self._hot.salted(["src"])
+        self._keys = self._hot.join_keys
         partitions = partitions_for(stored.df.sparkSession, stored.rows, EDGES_PER_PARTITION)
-        scattered = self._hot.scatter(stored.df, ["src"])
+        scattered = self._hot.scatter(stored.df)
         self._edges = scattered.repartition(partitions, *self._keys).sortWithinPartitions(self._keys)
 
     def __enter__(self) -> EdgeIndex:
@@ -44,7 +44,7 @@ class EdgeIndex:
 
         In the result ``page_id`` is the receiving page and ``src`` the sending one.
         """
-        senders = self._hot.replicate(pages.withColumnRenamed("page_id", "src"), ["src"])
+        senders = self._hot.replicate(pages.withColumnRenamed("page_id", "src"))
         sent = self._edges.join(senders.hint("merge"), self._keys)
         return sent.drop(SALT).withColumnRenamed("dst", "page_id")
 

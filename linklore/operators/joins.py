@@ -40,8 +40,9 @@ def lookup(
         hot = HotKeys.from_counts(stored.df, keys, row_count)
     else:
         hot = HotKeys.find(rows, keys)
-    joined = hot.scatter(rows, keys).join(hot.replicate(stored.df, keys), hot.salted(keys), how)
-    return joined.drop(SALT)
+    # Without the hint Spark would judge the table by its compressed files.
+    copies = hot.replicate(stored.df).hint("merge")
+    return hot.scatter(rows).join(copies, hot.join_keys, how).drop(SALT)
 
 
 def inline_if_short(members: Members) -> DataFrame | list:

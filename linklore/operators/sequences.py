@@ -43,8 +43,8 @@ def along_order(
     hot = HotKeys.find(stored.df, by)
     if not hot:
         return scan.within(stored.df, by)
-    modest = scan.within(stored.df.where(~hot.matches(by)), by)
-    return modest.unionByName(scan.piecewise(stored.df.where(hot.matches(by))))
+    modest = scan.within(stored.df.where(~hot.is_hot), by)
+    return modest.unionByName(scan.piecewise(stored.df.where(hot.is_hot)))
 
 
 def sorted_blocks(pairs: DataFrame, key: str, item: str, block_size: int) -> DataFrame:

@@ -13,6 +13,35 @@ from linklore.plans.settings import hot_key_rows, shuffle_partitions
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
 SLICES_PER_PARTITION = 4
+# A count in Spark's frequent-items sketch is off by at most 2.7 / counters of the total.
+COUNTERS_PER_ITEM = 11
+SKETCHES_PER_MERGE = 256
+
+
+def frequent_items(df: DataFrame, item: Column, one_in: int) -> DataFrame:
+    """``(item, count)`` for every value that makes up at least ``1 / one_in`` of the rows.
+
+    Counts are off by less than a quarter of that share, and no value below half of it is returned.
+    Each task keeps a fixed number of counters; only those are shuffled, and merged in two stages.
+    """
+    counters = F.lit(COUNTERS_PER_ITEM * one_in)
+    return (
+        df.select(item.alias("item"), F.spark_partition_id().alias("task"))
+        .groupBy(F.floor(F.col("task") / SKETCHES_PER_MERGE))
+        .agg(
+            F.call_function("approx_top_k_accumulate", "item", counters).alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        # Without a grouping key, Spark's merge of sketches fails on an empty partition.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in:d}))")
+        .where(F.col("count") * one_in >= 0.75 * F.col("total"))
+        .drop("total")
+    )
 
 
 @dataclass(frozen=True)
@@ -21,38 +50,47 @@ class HotKeys:
 
     At most ``MAX_HOT_KEYS`` are held, so no other value can own more than a thousandth of the rows.
     Being hot decides only where rows are processed, never what a result holds; a hash collision is
-    therefore harmless. Key columns must have the same types wherever they are matched.
+    therefore harmless.
     """
 
+    keys: tuple[str, ...]
+    key_hash: Column
     hashes: tuple[int, ...]
     slices: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows of each key, pre-aggregated per task, and keep the heavy ones."""
-        return cls.from_counts(rows.groupBy(*keys).agg(F.count("*").alias("_n")), keys, "_n")
+        """Find the heavy keys in one pass over ``rows``, without shuffling them."""
+        key_hash = _key_hash(rows, keys)
+        return cls._heaviest(keys, key_hash, frequent_items(rows, key_hash, MAX_HOT_KEYS))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
         """Pick the heavy keys from a table that already knows the ``count`` of each."""
+        key_hash = _key_hash(counts, keys)
+        return cls._heaviest(keys, key_hash, counts.select(key_hash, count).toDF("item", "count"))
+
+    @classmethod
+    def _heaviest(cls, keys: Sequence[str], key_hash: Column, counts: DataFrame) -> HotKeys:
         spark = counts.sparkSession
-        heaviest = (
-            counts.where(F.col(count) > hot_key_rows(spark))
-            .orderBy(F.desc(count))
-            .select(F.xxhash64(*keys))
-            .take(MAX_HOT_KEYS)
-        )
-        slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-        return cls(tuple(row[0] for row in heaviest), slices)
+        heavy = counts.where(F.col("count") > hot_key_rows(spark)).orderBy(F.desc("count"))
+        hashes = tuple(row.item for row in heavy.take(MAX_HOT_KEYS))
+        return cls(tuple(keys), key_hash, hashes, SLICES_PER_PARTITION * shuffle_partitions(spark))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def matches(self, keys: Sequence[str]) -> Column:
-        """Whether the columns ``keys`` hold a hot value."""
-        return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return self.key_hash.isin(list(self.hashes))
 
-    def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which scattered and replicated rows meet."""
+        return [*self.keys, SALT] if self else list(self.keys)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that spreads the rows of each hot key over all slices.
 
         The salt is not random, so a retried task repeats it. The partition id in it separates rows
@@ -61,15 +99,16 @@ class HotKeys:
         if not self:
             return rows
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.slices))
-        return rows.withColumn(SALT, F.when(self.matches(keys), salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
-    def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to every slice, to meet rows that were scattered."""
         if not self:
             return table
-        last = F.when(self.matches(keys), self.slices - 1).otherwise(0)
+        last = F.when(self.is_hot, self.slices - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def salted(self, keys: Sequence[str]) -> list[str]:
-        """The columns on which scattered and replicated rows join."""
-        return [*keys, SALT] if self else list(keys)
+
+def _key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types they have in ``df``, so that both sides of a join agree."""
+    return F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from linklore.plans.settings import byte_setting
+from linklore.plans.settings import parse_bytes
 
 MIN_BYTES_PER_TASK = 256 * 1024
 
@@ -22,7 +22,7 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if size_bytes >= cores * byte_setting(spark, "spark.sql.files.openCostInBytes"):
+    if size_bytes >= cores * parse_bytes(spark.conf.get("spark.sql.files.openCostInBytes")):
         return df
     tasks = min(cores, size_bytes // MIN_BYTES_PER_TASK)
     return df.repartition(tasks) if tasks > 1 else df

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.linklore.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
+BROADCAST_BYTES = "spark.linklore.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = "64m"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -27,15 +29,17 @@ def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> i
     return max(1, min(shuffle_partitions(spark), -(-rows // rows_per_partition)))
 
 
-def byte_setting(spark: SparkSession, name: str) -> int:
-    """A size setting such as ``10MB`` or ``-1``, in bytes."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+def parse_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as ``10MB`` or ``-1``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative where broadcasting is switched off."""
-    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    """The most uncompressed bytes to broadcast; negative where Spark's broadcasts are switched off."""
+    if parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) < 0:
+        return -1
+    return parse_bytes(spark.conf.get(BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES))
 
 
 @contextmanager

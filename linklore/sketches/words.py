@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklore.operators.words import WordRules
+from linklore.plans.hot_keys import frequent_items
 
-# 2^14 HyperLogLog registers: about 8 KB per summary and a standard error of 0.8%.
+# 2^14 HyperLogLog registers of one byte: 16 KB per summary and a standard error of 0.8%.
 VOCABULARY_PRECISION = 14
-# Counts in a frequent-items sketch are too high by at most 3.5 / counters of the total.
-COUNTERS_PER_SHARE = 10
-MERGE_FAN_IN = 256
 
 
 def vocabulary_summaries(titles: DataFrame, rules: WordRules) -> DataFrame:
@@ -38,26 +36,8 @@ def approx_vocabulary_size(summaries: DataFrame) -> DataFrame:
 def approx_frequent_words(titles: DataFrame, rules: WordRules, one_in: int = 1000) -> DataFrame:
     """``(word, approx_cnt)`` for every word that makes up at least ``1 / one_in`` of all occurrences.
 
-    A count is never too low, and too high by less than half that share. Each task keeps a fixed
-    number of counters, and only those are shuffled; they are merged in two stages.
+    Counts are off by less than a quarter of that share, and no word below half of it is reported.
+    Memory and shuffle depend on ``one_in`` alone, not on the size of the vocabulary.
     """
-    counters = COUNTERS_PER_SHARE * one_in
-    sketches = (
-        rules.words(titles.select("line"))
-        .withColumn("group", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
-        .groupBy("group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(word, {counters:d})").alias("sketch"),
-            F.count("*").alias("total"),
-        )
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters:d})").alias("sketch"),
-        F.sum("total").alias("total"),
-    )
-    return (
-        merged.where("total > 0")
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in:d})")))
-        .where(F.col("count") * one_in >= F.col("total"))
-        .select(F.col("item").alias("word"), F.col("count").alias("approx_cnt"))
-    )
+    occurrences = rules.words(titles.select("line"))
+    return frequent_items(occurrences, F.col("word"), one_in).toDF("word", "approx_cnt")
