@@ -25,8 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
-    """The shuffle partition count, lowered where ``rows`` would leave partitions nearly empty."""
-    return max(1, min(shuffle_partitions(spark), -(-rows // rows_per_partition)))
+    """The shuffle partition count, lowered where ``rows`` would leave partitions nearly empty.
+
+    It is never 1, since Spark does not treat a single partition as partitioned by any key.
+    """
+    return max(2, min(shuffle_partitions(spark), -(-rows // rows_per_partition)))
 
 
 def parse_bytes(size: str) -> int:

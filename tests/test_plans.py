@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklore.catalog import named_queries
-from linklore.graph.iteration import EdgeIndex
+from linklore.graph.iteration import EDGES_PER_PARTITION, EdgeIndex
 from linklore.links.popularity import orphan_pages, top_popular_links
 from linklore.operators.joins import lookup
 from linklore.operators.sequences import along_order
@@ -85,10 +85,11 @@ class TestHotKeys:
         numbered = along_order(skewed, ["dst"], by=["src"], running_sums={"n": F.lit(1)})
         assert largest_task_share(numbered) < 0.3
 
-    def test_the_edge_index_spreads_them_and_is_not_shuffled_again(self, spark, skewed, plan):
-        with EdgeIndex(skewed) as index:
-            sent = index.follow(spark.range(30_000).toDF("page_id"))
-            assert largest_task_share(sent) < 0.25
+    def test_the_edge_index_spreads_them_and_is_not_shuffled_again(self, spark, plan):
+        ids = spark.range(8 * EDGES_PER_PARTITION)
+        with EdgeIndex(ids.selectExpr("if(id % 3 > 0, 0, id) AS src", "id AS dst")) as index:
+            assert largest_task_share(index.follow(ids.toDF("page_id"))) < 0.25
+            sent = index.follow(spark.range(1, 10).toDF("page_id"))
             # Adaptive execution settles on the final plan only while the query runs.
             sent.collect()
             above_edges, found, _ = plan(sent).partition("InMemoryTableScan")
