@@ -1,11 +1,14 @@
 -- The league's ranking at the end of each UTC day with an edit.
-WITH dated AS (SELECT *, make_timestamp(epoch_us(changed_at))::DATE AS set_on FROM link_settings),
-days AS (SELECT DISTINCT set_on AS day FROM dated WHERE set_on IS NOT NULL),
-in_force AS (
-  SELECT day, page_id, link_count
-  FROM dated JOIN league_pages ON page_id = dst JOIN days ON set_on IS NULL OR set_on <= day
-  QUALIFY row_number() OVER (
-    PARTITION BY day, src, dst ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+WITH dated AS (
+  SELECT *, coalesce(make_timestamp(epoch_us(changed_at)), '-infinity'::TIMESTAMP) AS set_at
+  FROM link_settings
+), days AS (
+  SELECT DISTINCT set_at::DATE AS day FROM dated WHERE change_id IS NOT NULL
+), in_force AS (
+  SELECT day, dst AS page_id, last(link_count ORDER BY set_at, change_id) AS link_count
+  FROM dated JOIN days ON set_at::DATE <= day
+  WHERE dst IN (SELECT page_id FROM league_pages)
+  GROUP BY day, src, dst
 )
 SELECT day, page_id, sum(link_count)::BIGINT AS in_degree,
        rank() OVER (PARTITION BY day ORDER BY sum(link_count)) - 1 AS league_rank

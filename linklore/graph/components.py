@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklore.graph.iteration import EdgeIndex, advance, label_ends, name_groups, until_settled
+from linklore.graph.iteration import (
+    EdgeIndex,
+    advance,
+    follow_merges,
+    label_ends,
+    name_groups,
+    until_settled,
+)
 from linklore.graph.search import search_levels
-from linklore.operators.joins import lookup
+from linklore.links.degrees import link_counts
 from linklore.operators.links import (
     all_pages,
     both_directions,
-    distinct_links,
+    link_edges,
     neighbour_pairs,
     reversed_edges,
 )
@@ -35,29 +42,26 @@ def link_islands(adjacency: DataFrame) -> DataFrame:
     edges = materialize(neighbour_pairs(lines))
     merges = []
     while edges.rows:
-        choices = both_directions(edges.df).select(
-            F.col("src").alias("page_id"), F.explode(F.array("src", "dst")).alias("choice")
-        )
-        first = F.min_by("choice", F.xxhash64(F.lit(len(merges)), "choice"))
-        merges.append(materialize(choices.groupBy("page_id").agg(first.alias("label"))))
+        merges.append(materialize(_first_neighbours(edges.df, seed=len(merges))))
         ends = F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label")
-        merged = label_ends(edges.df, merges[-1], "label").select(*ends).toDF("src", "dst")
+        merged = label_ends(edges.df, merges[-1], "label", "degree").select(*ends).toDF("src", "dst")
         edges = advance(edges, merged.where("src != dst").distinct())
-    labelled = follow_merges(all_pages(lines), [merge.df for merge in merges])
-    return name_groups(labelled, "label", "island_id", "island_size")
+    return name_groups(follow_merges(all_pages(lines), merges), "island_id", "island_size")
 
 
-def follow_merges(pages: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """Give each page the ``label`` it ends up with after successive ``(page_id, label)`` merges.
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """``(page_id, degree, label)``: the first of each node and its neighbours, in order of a hash."""
 
-    The merges are composed from the last, which is the smallest, so each is joined only once.
-    """
-    *earlier, labels = [pages.select("page_id", F.col("page_id").alias("label")), *merges]
-    for merge in reversed(earlier):
-        later = labels.select(F.col("page_id").alias("label"), F.col("label").alias("final"))
-        found = lookup(merge, later, "label", "left")
-        labels = found.select("page_id", F.coalesce("final", "label").alias("label"))
-    return labels
+    def priority(page: str) -> Column:
+        return F.xxhash64(F.lit(seed), page)
+
+    label = F.when(priority("first") < priority("src"), F.col("first")).otherwise(F.col("src"))
+    return (
+        both_directions(edges)
+        .groupBy("src")
+        .agg(F.count("*").alias("degree"), F.min_by("dst", priority("dst")).alias("first"))
+        .select(F.col("src").alias("page_id"), "degree", label.alias("label"))
+    )
 
 
 def strong_components(adjacency: DataFrame) -> DataFrame:
@@ -68,50 +72,38 @@ def strong_components(adjacency: DataFrame) -> DataFrame:
     out the giant component that link graphs have; the small remainder is split by colouring.
     """
     lines = materialize(adjacency).df
-    links = materialize(distinct_links(lines)).df
-    pivot = _best_connected(links)
-    with EdgeIndex(_two_way(links)) as index:
-        reach = _reach(index, all_pages(lines), pivot)
-        # No component crosses the border between two regions.
-        outside = reach.where(F.col("reached") != BOTH)
-        remainder = label_ends(links, outside, "reached").where("src_label = dst_label")
-        label = F.when(F.col("reached") == BOTH, pivot).otherwise(F.coalesce("label", "page_id"))
-        labelled = reach.join(_colour_components(remainder.select("src", "dst")), "page_id", "left")
-        named = name_groups(
-            labelled.select("page_id", label.alias("label"), "reached"),
-            "label",
-            "component_id",
-            "component_size",
-        )
-        core = named.orderBy(F.desc("component_size"), F.desc("component_id")).first()
-        if core and core.reached != BOTH:
-            named = _reach(index, named.drop("reached"), core.page_id)
+    links = link_edges(lines).where("src != dst")
+    pages = materialize(
+        link_counts(lines), pivot=F.max_by("page_id", F.least("in_degree", "out_degree"))
+    )
+    pivot, degree = pages.metrics["pivot"], F.col("in_degree") + F.col("out_degree")
+    reach = _reach(links, pages.df.select("page_id", degree.alias("degree")), pivot)
+
+    # No component crosses the border between two regions.
+    with_pivot = F.col("reached") == BOTH
+    outside = label_ends(links, reach.where(~with_pivot), "reached", "degree")
+    remainder = outside.where("src_label = dst_label").select("src", "dst").distinct()
+    label = F.when(with_pivot, pivot).otherwise(F.coalesce("label", "page_id"))
+    labelled = reach.join(_colour_components(remainder), "page_id", "left").withColumn("label", label)
+    named = name_groups(labelled, "component_id", "component_size")
+
+    core = named.orderBy(F.desc("component_size"), F.desc("component_id")).first()
+    if core and core.reached != BOTH:
+        named = _reach(links, named.drop("reached"), core.page_id)
     region = F.lit(list(REGIONS))[F.col("reached")].alias("region")
     return named.select("page_id", "component_id", "component_size", region)
 
 
 def _two_way(links: DataFrame) -> DataFrame:
-    backward = reversed_edges(links).withColumn("direction", F.lit(BACKWARD))
-    return links.withColumn("direction", F.lit(FORWARD)).unionByName(backward)
+    """Each link, ``open`` to the forward search, and its reverse, open to the backward one."""
+    backward = reversed_edges(links).withColumn("open", F.lit(BACKWARD))
+    return links.withColumn("open", F.lit(FORWARD)).unionByName(backward)
 
 
-def _through_paths(links: DataFrame) -> DataFrame:
-    """``(page_id, n_through)``: the product of each linked page's links in and out."""
-    outward = F.col("direction") == FORWARD
-    n_through = (F.count_if(outward).cast("double") * F.count_if(~outward)).alias("n_through")
-    return _two_way(links).groupBy(F.col("src").alias("page_id")).agg(n_through)
-
-
-def _best_connected(links: DataFrame) -> int | None:
-    best = _through_paths(links).orderBy(F.desc("n_through"), "page_id").first()
-    return best.page_id if best else None
-
-
-def _reach(index: EdgeIndex, pages: DataFrame, origin: int | None) -> DataFrame:
+def _reach(links: DataFrame, pages: DataFrame, origin: int | None) -> DataFrame:
     """Add ``reached``: the directions in which a search from ``origin`` finds each page."""
-    origin_id = F.lit(origin).cast("long").alias("page_id")
-    start = pages.sparkSession.range(1).select(origin_id, F.lit(BOTH).cast("long").alias("searches"))
-    found = read_together(search_levels(index, start, open_to="direction"))
+    start = pages.where(F.col("page_id") == origin).selectExpr("page_id", f"{BOTH}L AS searches")
+    found = read_together(search_levels(_two_way(links), start))
     reached = found.groupBy("page_id").agg(F.bit_or("searches").alias("reached"))
     return materialize(pages.join(reached, "page_id", "left").fillna(0, ["reached"])).df
 
@@ -140,8 +132,13 @@ def _trimmed(links: DataFrame) -> Materialized:
     """Drop the links of pages that no path passes through, for as long as that removes many."""
     edges = materialize(links)
     while before := edges.rows:
-        passable = _through_paths(edges.df).where("n_through > 0")
-        edges = advance(edges, label_ends(edges.df, passable, "n_through").select("src", "dst"))
+        passable = (
+            _two_way(edges.df)
+            .groupBy(F.col("src").alias("page_id"))
+            .agg(F.bit_or("open").alias("ways"), F.count("*").alias("degree"))
+            .where(F.col("ways") == BOTH)
+        )
+        edges = advance(edges, label_ends(edges.df, passable, "ways", "degree").select("src", "dst"))
         if edges.rows > WORTHWHILE_TRIM * before:
             break
     return edges
@@ -152,7 +149,7 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
     itself = F.struct(F.xxhash64(F.lit(seed), "page_id").alias("priority"), "page_id")
     pages = _two_way(links).select(F.col("src").alias("page_id")).distinct()
     start = pages.withColumns({"ancestor": itself, "descendant": itself, "changed": F.lit(True)})
-    forward = F.col("direction") == FORWARD
+    forward = F.col("open") == FORWARD
 
     def step(state: DataFrame) -> DataFrame:
         news = index.follow(state.where("changed")).select(

@@ -9,6 +9,7 @@ from linklore.graph.iteration import EdgeIndex, advance
 from linklore.links.degrees import link_counts
 from linklore.operators.joins import Members, flag_members
 from linklore.operators.links import all_pages, distinct_links, link_edges, reversed_edges
+from linklore.operators.statistics import count_by
 from linklore.plans.materialize import Materialized, materialize
 
 DAMPING = 0.85
@@ -41,7 +42,7 @@ def page_rank(
     if not n_restarts:
         return state.df.where("restarts").select("page_id", "score")
 
-    with EdgeIndex(link_edges(lines)) as index:
+    with EdgeIndex(count_by(link_edges(lines), "src", "dst", out="n_links")) as index:
         for _ in range(iterations):
             restart_score = 1 - damping + damping * state.metrics["stranded"] / n_restarts
             state = advance(state, _surf(index, state.df, damping, restart_score), stranded=stranded)
@@ -49,10 +50,11 @@ def page_rank(
 
 
 def _surf(index: EdgeIndex, pages: DataFrame, damping: float, restart_score: float) -> DataFrame:
-    per_link = (F.col("score") / F.col("out_degree")).alias("inflow")
+    per_link = (F.col("score") / F.col("out_degree")).alias("per_link")
     sent = index.follow(pages.where("out_degree > 0").select("page_id", per_link))
     restarts = F.bool_or("restarts")
-    score = damping * F.coalesce(F.sum("inflow"), F.lit(0)) + restart_score * restarts.cast("double")
+    inflow = F.expr("nvl(sum(per_link * n_links), 0)")
+    score = damping * inflow + restart_score * restarts.cast("double")
     return (
         pages.unionByName(sent, allowMissingColumns=True)
         .groupBy("page_id")
@@ -67,27 +69,25 @@ def hubs_and_authorities(adjacency: DataFrame, iterations: int = 10) -> DataFram
     """
     lines = materialize(adjacency).df
     links = materialize(distinct_links(lines))
-    pages = materialize(all_pages(lines).withColumn("score", F.lit(1.0)), total=F.sum("score"))
-    hubs = authorities = pages
+    total = F.sum("score")
+    hubs = materialize(links.df.selectExpr("src AS page_id", "1D AS score").distinct(), total=total)
     with EdgeIndex(links) as forward, EdgeIndex(reversed_edges(links.df)) as backward:
-        for _ in range(iterations):
-            spent = [scores for scores in (hubs, authorities) if scores is not pages]
-            authorities = _pass_on(forward, hubs)
-            hubs = _pass_on(backward, authorities)
-            for scores in spent:
-                scores.release()
+        # Scaling changes no ratio, so the authorities are stored and scaled only the last time.
+        for _ in range(iterations - 1):
+            hubs = advance(hubs, _pass_on(backward, _pass_on(forward, _scaled(hubs))), total=total)
+        authorities = advance(hubs, _pass_on(forward, _scaled(hubs)), total=total)
+        hubs = materialize(_pass_on(backward, authorities.df), total=total)
     return (
-        pages.df.select("page_id")
-        .join(_scaled(hubs, "hub"), "page_id", "left")
-        .join(_scaled(authorities, "authority"), "page_id", "left")
+        all_pages(lines)
+        .join(_scaled(hubs).toDF("page_id", "hub"), "page_id", "left")
+        .join(_scaled(authorities).toDF("page_id", "authority"), "page_id", "left")
         .fillna(0.0, ["hub", "authority"])
     )
 
 
-def _pass_on(index: EdgeIndex, scores: Materialized) -> Materialized:
-    received = index.follow(_scaled(scores, "score")).groupBy("page_id")
-    return materialize(received.agg(F.sum("score").alias("score")), total=F.sum("score"))
+def _pass_on(index: EdgeIndex, scores: DataFrame) -> DataFrame:
+    return index.follow(scores).groupBy("page_id").agg(F.sum("score").alias("score"))
 
 
-def _scaled(scores: Materialized, name: str) -> DataFrame:
-    return scores.df.select("page_id", (F.col("score") / (scores.metrics["total"] or 1)).alias(name))
+def _scaled(scores: Materialized) -> DataFrame:
+    return scores.df.withColumn("score", F.col("score") / (scores.metrics["total"] or 1))

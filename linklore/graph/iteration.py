@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ class EdgeIndex:
 
     def __init__(self, edges: DataFrame | Materialized) -> None:
         stored = materialized(edges)
+        self._own_copy = None if stored is edges else stored
         self._hot = HotKeys.find(stored.df, ["src"])
         self._keys = self._hot.join_keys
         partitions = partitions_for(stored.df.sparkSession, stored.rows, EDGES_PER_PARTITION)
@@ -38,6 +39,8 @@ class EdgeIndex:
 
     def __exit__(self, *_: object) -> None:
         self._edges.unpersist()
+        if self._own_copy:
+            self._own_copy.release()
 
     def follow(self, pages: DataFrame) -> DataFrame:
         """Send each row of ``pages`` along the edges that leave its ``page_id``.
@@ -66,17 +69,38 @@ def advance(state: Materialized, following: DataFrame, **metrics: Column) -> Mat
     return stored
 
 
-def label_ends(edges: DataFrame, labels: DataFrame | Materialized, label: str) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from ``labels``. Edges with an unlisted end are dropped."""
+def label_ends(
+    edges: DataFrame, labels: DataFrame | Materialized, label: str, degree: str | None = None
+) -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` from ``labels``. Edges with an unlisted end are dropped.
+
+    ``degree`` may name a column of ``labels`` that tells about how many edges each page has.
+    """
     stored = materialized(labels)
     for end in ("src", "dst"):
-        found = lookup(edges.withColumn("page_id", F.col(end)), stored, "page_id")
+        found = lookup(edges.withColumn("page_id", F.col(end)), stored, "page_id", row_count=degree)
         edges = found.select(*edges.columns, F.col(label).alias(f"{end}_label"))
     return edges
 
 
-def name_groups(pages: DataFrame, label: str, id_col: str, size_col: str) -> DataFrame:
+def follow_merges(pages: DataFrame, merges: Sequence[Materialized]) -> DataFrame:
+    """Give each page the ``label`` it ends up with after successive ``(page_id, label)`` merges.
+
+    The merges are composed from the last, which is the smallest, so each is joined only once.
+    """
+    unmerged = pages.select("page_id", F.col("page_id").alias("label"))
+    *earlier, labels = [unmerged, *(merge.df for merge in merges)]
+    for step, next_merge in zip(reversed(earlier), reversed(merges), strict=True):
+        later = labels.select("page_id", "label").toDF("label", "final")
+        found = lookup(step, later, "label", "left", summary_of=next_merge)
+        labels = found.select("page_id", F.coalesce("final", "label").alias("label"))
+    return labels
+
+
+def name_groups(pages: DataFrame, id_col: str, size_col: str) -> DataFrame:
     """Replace the ``label`` of each page by its group's smallest page id and its size."""
-    labelled = materialize(pages).df
-    groups = labelled.groupBy(label).agg(F.min("page_id").alias(id_col), F.count("*").alias(size_col))
-    return lookup(labelled, groups, label, row_count=size_col).drop(label)
+    labelled = materialize(pages)
+    groups = labelled.df.groupBy("label").agg(
+        F.min("page_id").alias(id_col), F.count("*").alias(size_col)
+    )
+    return lookup(labelled.df, groups, "label", row_count=size_col, summary_of=labelled).drop("label")

@@ -41,7 +41,7 @@ def _triangle_counts(pairs: DataFrame, degrees: Materialized) -> DataFrame:
     """
     src, dst, upward = F.col("src"), F.col("dst"), F.col("src_label") <= F.col("dst_label")
     uphill = materialize(
-        label_ends(pairs, degrees, "n_neighbours")
+        label_ends(pairs, degrees, label="n_neighbours", degree="n_neighbours")
         .groupBy(F.when(upward, src).otherwise(dst).alias("page_id"))
         .agg(F.collect_list(F.when(upward, dst).otherwise(src)).alias("above"))
     )

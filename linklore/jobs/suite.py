@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +54,12 @@ def run_all_jobs(
 
 def read_reports(spark: SparkSession, output_path: str) -> DataFrame:
     """The written reports as ``(job, pos, line, md5)``; an empty one is a row with ``pos`` 0."""
-
-    def whole_file(job: str, part: str) -> DataFrame:
-        text = spark.read.text(f"{output_path}/{job}/{part}", wholetext=True)
-        return text.select(F.lit(job).alias("job"), F.lit(part).alias("part"), "value")
-
     parts = ["report", "checksum"]
-    files = reduce(DataFrame.union, (whole_file(job, part) for job in FORMATS for part in parts))
+    paths = [f"{output_path}/{job}/{part}" for job in FORMATS for part in parts]
+    folders = F.reverse(F.split("_metadata.file_path", "/"))
+    files = spark.read.text(paths, wholetext=True).select(
+        folders[2].alias("job"), folders[1].alias("part"), "value"
+    )
     per_job = files.groupBy("job").pivot("part", parts).agg(F.max("value"))
     lines = F.posexplode_outer(F.array_remove(F.split("report", "\n"), "")).alias("index", "line")
     return per_job.select("job", lines, "checksum").select(

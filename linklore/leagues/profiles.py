@@ -20,13 +20,14 @@ def league_scorecard(adjacency: DataFrame, members: DataFrame) -> DataFrame:
     known = listed.df.where("page_id IS NOT NULL")
     leagues_per_page = materialize(count_by(known, "page_id", out="n_leagues"))
     links = link_edges(adjacency).select("src", F.col("dst").alias("page_id"))
-    to_members = lookup(count_by(links, "src", "page_id"), leagues_per_page, "page_id")
-    to_members = materialize(to_members).df
+    to_members = materialize(
+        count_by(lookup(links, leagues_per_page, "page_id"), "src", "page_id", "n_leagues")
+    )
 
-    in_degrees = to_members.groupBy("page_id").agg(F.sum("cnt").alias("in_degree"))
+    in_degrees = to_members.df.groupBy("page_id").agg(F.sum("cnt").alias("in_degree"))
     linked_member = F.when(F.col("in_degree") > 0, F.struct("in_degree", "page_id"))
     totals = (
-        lookup(listed.df, in_degrees, "page_id", "left")
+        lookup(listed.df, in_degrees, "page_id", "left", summary_of=to_members)
         .groupBy("league_id")
         .agg(
             F.count("page_id").alias("n_members"),
@@ -36,7 +37,7 @@ def league_scorecard(adjacency: DataFrame, members: DataFrame) -> DataFrame:
         )
     )
     return (
-        totals.join(_inner_links(to_members, leagues_per_page, listed), "league_id", "left")
+        totals.join(_inner_links(to_members.df, leagues_per_page, listed), "league_id", "left")
         .fillna(0, ["n_in_links", "n_inner_links"])
         .select("league_id", "n_members", "n_unlinked", "n_in_links", "n_inner_links", "top_page_id")
     )
@@ -72,9 +73,11 @@ def _inner_links(
 
 def league_cocitation(adjacency: DataFrame, league: Members, n: int = DEFAULT_TOP_N) -> DataFrame:
     """For each member, the ``n`` pages that the most sources link to along with it, best first."""
-    links = materialize(distinct_links(adjacency)).df
-    citations = keep_members(links, "dst", league).withColumnRenamed("dst", "page_id")
-    together = lookup(links.withColumnRenamed("dst", "related_id"), citations, "src")
+    citations = materialize(keep_members(distinct_links(adjacency), "dst", league).toDF("src", "page_id"))
+    # Only the lines of sources that cite a member are expanded and shuffled.
+    citing = citations.df.select(F.col("src").alias("page_id")).distinct()
+    lines = lookup(adjacency, citing, "page_id", "left_semi", summary_of=citations)
+    together = lookup(distinct_links(lines).withColumnRenamed("dst", "related_id"), citations, "src")
     shared = count_by(
         together.where("page_id != related_id"), "page_id", "related_id", out="n_shared"
     )

@@ -29,7 +29,7 @@ def similar_pages(
     links = materialize(distinct_links(adjacency)).df
     pages = materialize(_target_sets(links, min_targets)).df
     # Pages with the very same targets are compared once, through the first of them.
-    firsts = pages.where("src = set_id").select("src", "size")
+    firsts = pages.where("src = set_id").select("src", "size", "bits")
     sets = materialize(lookup(links, firsts, "src", row_count="size")).df
     matches = _overlaps(_candidates(sets, min_similarity), sets)
     matches = matches.where(_at_least(F.col("n_shared"), min_similarity, F.col("n_either")))
@@ -43,7 +43,10 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
 
 
 def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
-    """``(src, size, set_id)``, where ``set_id`` is the least page with the same 128-bit digest."""
+    """``(src, size, bits, set_id)``; ``set_id`` is the least page with the same 128-bit digest.
+
+    Each target flips one of the 64 ``bits``, so two sets differ in at least as many targets as bits.
+    """
     digest = ["size", "high", "low"]
     pages = materialize(
         links.groupBy("src")
@@ -51,12 +54,13 @@ def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
             F.count("*").alias("size"),
             F.bit_xor(F.xxhash64(F.lit(1), "dst")).alias("high"),
             F.bit_xor(F.xxhash64(F.lit(2), "dst")).alias("low"),
+            F.expr("bit_xor(shiftleft(1L, pmod(hash(dst), 64)))").alias("bits"),
         )
         .where(F.col("size") >= min_targets)
     ).df
     shared = pages.groupBy(*digest).agg(F.min("src").alias("first"), F.count("*").alias("copies"))
     named = lookup(pages, shared.where("copies > 1"), digest, "left", row_count="copies")
-    return named.select("src", "size", F.coalesce("first", "src").alias("set_id"))
+    return named.select("src", "size", "bits", F.coalesce("first", "src").alias("set_id"))
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -68,15 +72,20 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     rest, size = F.col("rest"), F.col("size")
     leading = placed.where(_at_least(rest, threshold, size) & (F.col("uses") > 1))
-    leading = materialize(leading.select("dst", "src", "size", "rest")).df
+    leading = materialize(leading.select("dst", "src", "size", "rest", "bits")).df
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.toDF("dst", name, f"size_{name}", f"rest_{name}", f"bits_{name}")
+
     # Similar sets share at least this part of their two sizes added together.
     needed = threshold / (1 + threshold)
-    smaller = leading.where(_at_least(rest, 2 * needed, size)).toDF("dst", "a", "size_a", "rest_a")
+    sizes = F.col("size_a") + F.col("size_b")
+    most_shared = F.least("rest_a", "rest_b", (sizes - F.expr("bit_count(bits_a ^ bits_b)")) / 2)
     return (
-        lookup(leading.toDF("dst", "b", "size_b", "rest_b"), smaller, "dst")
+        lookup(side(leading, "b"), side(leading.where(_at_least(rest, 2 * needed, size)), "a"), "dst")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(_at_least(F.least("rest_a", "rest_b"), needed, F.col("size_a") + F.col("size_b")))
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .where(_at_least(most_shared, needed, sizes))
+        .select("a", "b", sizes.alias("sizes"))
         .distinct()
     )
 

@@ -23,6 +23,7 @@ def lookup(
     how: str = "inner",
     *,
     row_count: str | None = None,
+    summary_of: Materialized | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with ``table``.
 
@@ -30,9 +31,12 @@ def lookup(
     ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``row_count`` may name a column
-    of the table that tells about how many of ``rows`` have each key; that saves counting them.
+    of the table that tells about how many of ``rows`` have each key; that saves counting them. If the
+    table only filters or aggregates a stored one, naming that as ``summary_of`` may save measuring it.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if summary_of is not None and summary_of.fits_broadcast:
+        return rows.join(F.broadcast(table), keys, how)
     stored = materialized(table)
     if stored.fits_broadcast:
         return rows.join(F.broadcast(stored.df), keys, how)

@@ -34,7 +34,8 @@ def parse_adjacency(lines: DataFrame, id_type: IdType = "long", strict: bool = F
     if strict:
         failure = F.raise_error(F.concat(F.lit("Malformed link line: "), line))
         usable = F.when(usable, True).when(syntax.has_tokens(line), failure)
-    return _split_ids(lines.where(usable), ids).drop("line")
+    # Unlike a projection, a generator keeps later filters from parsing the line once more each.
+    return _split_ids(lines, F.explode(F.when(usable, F.array(ids)))).drop("line")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -50,11 +51,10 @@ def link_edges(adjacency: DataFrame, position: str | None = None) -> DataFrame:
     Repeats and self-links give rows, and other columns of the adjacency are kept.
     """
     kept = [name for name in adjacency.columns if name not in ("page_id", "links")]
-    # A plain explode makes Spark add a size filter that parses each line two more times.
-    each = adjacency.select("*", F.posexplode_outer("links").alias("_index", "dst"))
+    each = adjacency.select("*", F.posexplode("links").alias("_index", "dst"))
     if position:
         kept.append((F.col("_index") + 1).cast("long").alias(position))
-    return each.where("dst IS NOT NULL").select(*kept, F.col("page_id").alias("src"), "dst")
+    return each.select(*kept, F.col("page_id").alias("src"), "dst")
 
 
 def distinct_links(adjacency: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ def competition_rank(
     # Structs compare null fields as equal, which a plain equi-join would not.
     tie = F.struct(*by, score).alias("_tie")
     ranks = score_ranks(stored.df, score, out, by).select(tie, out, "n_tied")
-    ranked = lookup(stored.df.select("*", tie), ranks, "_tie", row_count="n_tied")
-    return ranked.select(*df.columns, out)
+    rows = stored.df.select("*", tie)
+    return lookup(rows, ranks, "_tie", row_count="n_tied", summary_of=stored).select(*df.columns, out)
 
 
 def score_ranks(df: DataFrame, score: str, out: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from linklore.plans.settings import hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
 SLICES_PER_PARTITION = 4
+EXACT_TYPES = (IntegralType, StringType)
 # A count in Spark's frequent-items sketch is off by at most 2.7 / counters of the total.
 COUNTERS_PER_ITEM = 11
 SKETCHES_PER_MERGE = 256
@@ -93,12 +95,13 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that spreads the rows of each hot key over all slices.
 
-        The salt is not random, so a retried task repeats it. The partition id in it separates rows
-        that are exact copies of each other.
+        A retried task must repeat the salt, so it is not random, and ignores floats and arrays, which
+        can depend on the order of a shuffle. The partition id in it separates exact copies of a row.
         """
         if not self:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.slices))
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, EXACT_TYPES)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(self.slices))
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from linklore.plans.settings import broadcast_limit
 from linklore.sources.folders import Folder
 
 FIELD_BYTES = 8
+# Intermediate tables are mostly ids and scores, on which building a dictionary is wasted work.
+WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def materialize(df: DataFrame, **metrics: Column) -> Materialized:
         F.count("*").alias("_rows"),
         F.sum(_total(payloads)).alias("_payload"),
         *(column.alias(name) for name, column in metrics.items()),
-    ).write.parquet(path)
+    ).write.options(**WRITE_OPTIONS).parquet(path)
     figures = dict(observation.get)
     rows = figures.pop("_rows")
     size = rows * FIELD_BYTES * (len(schema) + 1) + (figures.pop("_payload") or 0)

@@ -18,11 +18,11 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     """Deal a small scan out over the cores, ahead of costly parsing.
 
     Spark gives a task no less than ``openCostInBytes`` of a file. An input of ``size_bytes`` that
-    fills every core at that rate is returned as it is, so large inputs are never shuffled here.
+    fills half the cores at that rate is returned as it is, so large inputs are never shuffled here.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if size_bytes >= cores * parse_bytes(spark.conf.get("spark.sql.files.openCostInBytes")):
+    if size_bytes >= cores / 2 * parse_bytes(spark.conf.get("spark.sql.files.openCostInBytes")):
         return df
     tasks = min(cores, size_bytes // MIN_BYTES_PER_TASK)
     return df.repartition(tasks) if tasks > 1 else df

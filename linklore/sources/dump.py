@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from linklore.plans.parallelism import concurrently
 from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
 from linklore.sources.folders import publishing
@@ -61,12 +63,15 @@ def export_dump(crawl: Crawl, *parts: str, folder: str | None = None) -> TextDum
     into named files, as no other job depends on it.
     """
     dump = TextDump(folder or scratch_path(crawl.spark, "dump"))
-    for part in parts or PARTS:
-        table, column = PARTS[part]
-        if part == "counts":
-            lines = crawl.table(table).select("file_name", F.coalesce(column, F.lit("")))
-            with publishing(crawl.spark, dump.counts) as draft:
-                lines.write.partitionBy("file_name").text(draft)
-        else:
-            write_keys(crawl.text_table(table), column, getattr(dump, part))
+    concurrently(crawl.spark, *(partial(_export_part, crawl, dump, part) for part in parts or PARTS))
     return dump
+
+
+def _export_part(crawl: Crawl, dump: TextDump, part: str) -> None:
+    table, column = PARTS[part]
+    if part == "counts":
+        lines = crawl.table(table).select("file_name", F.coalesce(column, F.lit("")))
+        with publishing(crawl.spark, dump.counts) as draft:
+            lines.write.partitionBy("file_name").text(draft)
+    else:
+        write_keys(crawl.text_table(table), column, getattr(dump, part))

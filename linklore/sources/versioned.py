@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linklore.sources.folders import Folder, write_table
+from linklore.sources.folders import Folder, publishing
 
-SNAPSHOT, DELTA = "snapshot", "delta"
-MAX_DELTAS = 16
+SNAPSHOTS, DELTAS = "snapshots", "deltas"
+# Every so many deltas they are compacted, if they have grown to this share of the snapshot's size.
+# Rewriting the table then never costs more than a fixed multiple of writing the changes.
+COMPACTION_INTERVAL = 16
+COMPACTION_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -33,59 +35,69 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete version; -1 before the first."""
-        return max(self._versions("*"), default=-1)
+        return max(self._versions(SNAPSHOTS) + self._versions(DELTAS), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """One row per key as of ``version``, by default the latest."""
+        """The rows as of ``version``, by default the latest."""
         base, deltas = self._parts(self.latest_version() if version is None else version)
-        snapshot = self._read_part(base, SNAPSHOT)
-        if not deltas:
-            return snapshot.drop("_version")
-        keys = list(self.keys)
-        changes = reduce(DataFrame.unionByName, (self._read_part(n, DELTA) for n in deltas))
-        if not keys:
-            return snapshot.unionByName(changes).drop("_version")
-        # Only the rows that the deltas touch go through the aggregation.
-        untouched = snapshot.join(changes, keys, "left_anti")
-        rivals = snapshot.join(changes, keys, "left_semi").unionByName(changes)
-        winner = F.max_by(F.struct(*snapshot.columns), F.struct(*self.newer, "_version"))
-        winners = rivals.groupBy(*keys).agg(winner.alias("row")).select("row.*")
-        return winners.unionByName(untouched).drop("_version")
+        rows = self._scan(SNAPSHOTS, base)
+        if deltas:
+            rows = self._merged(rows, self._scan(DELTAS, deltas))
+        return rows.drop("version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish ``rows``, one per key, as the whole content of the next or the given version."""
-        self._write_part(rows, version, SNAPSHOT)
+        self._write(SNAPSHOTS, rows, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish ``rows`` as the changes of the next or the given version."""
-        version = self._write_part(rows, version, DELTA)
-        if len(self._parts(version)[1]) >= MAX_DELTAS:
-            self.compact()
+        version = self._write(DELTAS, rows, version)
+        if (version + 1) % COMPACTION_INTERVAL == 0:
+            base, deltas = self._parts(version)
+            if self._size(DELTAS, deltas) >= COMPACTION_SHARE * self._size(SNAPSHOTS, base):
+                self.compact()
 
     def compact(self) -> None:
         """Store the latest version as a snapshot, so that reading it is a plain scan."""
         version = self.latest_version()
-        if self._parts(version)[1]:
-            self._write_part(self.read(version), version, SNAPSHOT)
+        if version not in (-1, *self._versions(SNAPSHOTS)):
+            self._write(SNAPSHOTS, self.read(version), version)
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = list(self.keys)
+        if not keys:
+            return snapshot.unionByName(changes)
+        # Only the rows that the changes touch go through the aggregation.
+        untouched = snapshot.join(changes, keys, "left_anti")
+        rivals = snapshot.join(changes, keys, "left_semi").unionByName(changes)
+        winner = F.max_by(F.struct(*snapshot.columns), F.struct(*self.newer, "version"))
+        return rivals.groupBy(*keys).agg(winner.alias("row")).select("row.*").unionByName(untouched)
+
+    def _parts(self, version: int) -> tuple[list[int], list[int]]:
+        """The last snapshot up to ``version``, if there is one, and the deltas that follow it."""
+        base = [number for number in self._versions(SNAPSHOTS) if number <= version][-1:]
+        first = max(base, default=-1) + 1
+        return base, [number for number in self._versions(DELTAS) if first <= number <= version]
 
     def _versions(self, kind: str) -> list[int]:
-        names = Folder(self.spark, self.path).names(f"[0-9]*-{kind}")
-        return [int(name.partition("-")[0]) for name in names]
+        names = Folder(self.spark, f"{self.path}/{kind}").names("version=*")
+        return sorted(int(name.removeprefix("version=")) for name in names)
 
-    def _parts(self, version: int) -> tuple[int, list[int]]:
-        """The last snapshot up to ``version``, or -1, and the deltas that follow it."""
-        base = max((n for n in self._versions(SNAPSHOT) if n <= version), default=-1)
-        return base, [n for n in self._versions(DELTA) if base < n <= version]
+    def _version_path(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version}"
 
-    def _part_path(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
+    def _size(self, kind: str, versions: list[int]) -> int:
+        return sum(Folder(self.spark, self._version_path(kind, n)).size_bytes() for n in versions)
 
-    def _read_part(self, version: int, kind: str) -> DataFrame:
-        paths = [self._part_path(version, kind)] if version >= 0 else []
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows.withColumn("_version", F.lit(version))
+    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version bigint")
+        if not versions:
+            return reader.parquet().limit(0)
+        paths = [self._version_path(kind, version) for version in versions]
+        return reader.option("basePath", f"{self.path}/{kind}").parquet(*paths)
 
-    def _write_part(self, rows: DataFrame, version: int | None, kind: str) -> int:
+    def _write(self, kind: str, rows: DataFrame, version: int | None) -> int:
         version = self.latest_version() + 1 if version is None else version
-        write_table(rows, self._part_path(version, kind))
+        with publishing(self.spark, self._version_path(kind, version)) as draft:
+            rows.write.parquet(draft)
         return version

@@ -20,7 +20,6 @@ class ChangeLog(LiveTable):
     """
 
     schema = f"{SCHEMAS['link_changes']}, status string"
-    keys = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:

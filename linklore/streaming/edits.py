@@ -6,8 +6,11 @@ order of ``received_at``. That bounds their state: no edit they use can be behin
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from linklore.streaming.live_table import LiveTable
 MAX_DELAY = timedelta(hours=24)
 # Spark drops an event that is exactly on the watermark, so it trails a little further.
 WATERMARK_DELAY = MAX_DELAY + timedelta(hours=1)
+TREND_WINDOW = timedelta(hours=24)
+TREND_PANE = timedelta(hours=6)
 BURST_GAP = timedelta(minutes=30)
 REVERT_SPAN = timedelta(hours=1)
 
@@ -37,30 +42,52 @@ def delivery_status() -> Column:
 
 def timely_edits(stream: DataFrame) -> DataFrame:
     """The edits that came on time, without second deliveries, watermarked on ``changed_at``."""
+
+    # Spark shuffles every copy to the task that holds the edit's state, so each task thins out its
+    # own first. Being local, this function travels with the task and needs no library on the workers.
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["change_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    on_time = stream.where(delivery_status() == "on_time").drop("received_at")
     return (
-        stream.where(delivery_status() == "on_time")
+        on_time.mapInArrow(without_nearby_copies, on_time.schema)
         .withWatermark("changed_at", _duration(WATERMARK_DELAY))
         .dropDuplicates(["change_id", "changed_at"])
     )
 
 
 class TrendingPages(LiveTable):
-    """Links set to and removed from each page, in 24-hour windows that start every 6 hours UTC."""
+    """Links set to and removed from each page, in 24-hour windows that start every 6 hours UTC.
 
-    schema = "window_start timestamp, page_id bigint, n_set bigint, n_removed bigint"
-    keys = ("window_start", "page_id")
+    The stream counts each edit once, in its 6-hour pane. A window is the sum of its four panes.
+    """
+
+    schema = "pane_start timestamp, page_id bigint, n_set bigint, n_removed bigint"
+    keys = ("pane_start", "page_id")
 
     def current(self, n: int = DEFAULT_TOP_N) -> DataFrame:
         """The ``n`` pages with the most links set in each window, the unfinished ones included."""
-        gaining = self.table.read().where("n_set > 0")
-        return top_n_per_group(gaining, "window_start", "n_set", "page_id", n)
+        last = F.unix_micros("pane_start")
+        starts = F.sequence(last - micros(TREND_WINDOW - TREND_PANE), last, F.lit(micros(TREND_PANE)))
+        windows = (
+            self.table.read()
+            .withColumn("start", F.explode(starts))
+            .groupBy(F.timestamp_micros("start").alias("window_start"), "page_id")
+            .agg(F.sum("n_set").alias("n_set"), F.sum("n_removed").alias("n_removed"))
+        )
+        return top_n_per_group(windows.where("n_set > 0"), "window_start", "n_set", "page_id", n)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return (
             timely_edits(stream)
-            .groupBy(F.window("changed_at", "24 hours", "6 hours"), F.col("dst").alias("page_id"))
-            .agg(F.count_if(~_is_removal()).alias("n_set"), F.count_if(_is_removal()).alias("n_removed"))
-            .select(F.col("window.start").alias("window_start"), "page_id", "n_set", "n_removed")
+            .groupBy(F.window("changed_at", _duration(TREND_PANE)), F.col("dst").alias("page_id"))
+            .agg(
+                F.count_if(~_is_removal()).alias("n_set"),
+                F.count_if(_is_removal()).alias("n_removed"),
+            )
+            .select(F.col("window.start").alias("pane_start"), "page_id", "n_set", "n_removed")
         )
 
 
@@ -68,7 +95,6 @@ class EditBursts(LiveTable):
     """Runs of edits to one source page with no gap of more than 30 minutes."""
 
     schema = "src bigint, first_at timestamp, last_at timestamp, n_changes bigint, n_removed bigint"
-    keys = ("src", "first_at")
     output_mode = "append"
 
     def current(self) -> DataFrame:
@@ -91,7 +117,7 @@ class EditBursts(LiveTable):
         return sessions.toDF("session", "src", "n_changes", "n_removed").select(
             "src",
             F.col("session.start").alias("first_at"),
-            (F.col("session.end") - F.lit(BURST_GAP)).alias("last_at"),
+            F.timestamp_micros(F.unix_micros("session.end") - micros(BURST_GAP)).alias("last_at"),
             "n_changes",
             "n_removed",
         )
@@ -104,7 +130,6 @@ class LinkReverts(LiveTable):
         "set_id bigint, removal_id bigint, src bigint, dst bigint, "
         "set_at timestamp, removed_at timestamp"
     )
-    keys = ("set_id", "removal_id")
     output_mode = "append"
 
     def _changes(self, stream: DataFrame) -> DataFrame:

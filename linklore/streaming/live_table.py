@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from linklore.plans.settings import overriding
 from linklore.sources.versioned import VersionedTable
 
-STREAM_SETTINGS = {
+# These apply unless the session sets them itself.
+STREAM_DEFAULTS = {
     # State per word or per page outgrows the heap, so it is kept on disk and logged as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress report would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its own events into sessions, so a hot key is small before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No result waits for the watermark, so expired state can wait for the next batch with data.
@@ -31,7 +34,7 @@ class LiveTable(ABC):
     """
 
     schema: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,7 +50,9 @@ class LiveTable(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._on_batch)
         )
-        with overriding(stream.sparkSession, STREAM_SETTINGS):
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
+        with overriding(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def current(self) -> DataFrame:

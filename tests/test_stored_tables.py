@@ -19,12 +19,12 @@ PAIRS = "k bigint, v string"
 
 
 def test_every_version_stays_readable_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_DELTAS", 2)
+    monkeypatch.setattr(versioned, "COMPACTION_INTERVAL", 2)
     table = versioned.VersionedTable(spark, str(tmp_path), PAIRS, ["k"])
     assert rows(table.read()) == []
     for change in ([(1, "a"), (2, "b")], [(2, None)], [(1, "c"), (3, "d")]):
         table.upsert(frame(spark, PAIRS, change))
-    assert [folder.name for folder in tmp_path.glob("*-snapshot")] == ["0000000001-snapshot"]
+    assert [folder.name for folder in tmp_path.glob("snapshots/*")] == ["version=1"]
     assert rows(table.read(0)) == [(1, "a"), (2, "b")]
     assert rows(table.read(1)) == [(1, "a"), (2, None)]
     assert rows(table.read()) == [(1, "c"), (2, None), (3, "d")]

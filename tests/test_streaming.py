@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linklore.plans.settings import overriding
 from linklore.sources.crawl import SCHEMAS, Crawl
 from linklore.streaming.change_log import ChangeLog
 from linklore.streaming.dumps import LiveLeague, LiveOrphans, LiveTopPages, LiveWordCounts
@@ -34,7 +35,8 @@ def deliver(spark, tmp_path):
         query.awaitTermination()
         return query
 
-    return run
+    with overriding(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        yield run
 
 
 def at(minutes):
@@ -118,4 +120,4 @@ def test_reverts_include_both_ends_of_the_hour_whichever_arrives_first(spark, pa
     deliver(job, "link_changes", [edit(2, 50, received=DAY + 50), edit(9, 9 * DAY), edit(10, 10 * DAY, 0)])
     assert rows(job.current().select("set_id", "removal_id")) == [(2, 3), (2, 4)]
     progress = deliver(job, "link_changes", [edit(11, 11 * DAY)]).lastProgress
-    assert all(operator.numRowsTotal <= 4 for operator in progress.stateOperators)
+    assert all(0 <= operator.numRowsTotal <= 4 for operator in progress.stateOperators)
