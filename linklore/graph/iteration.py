@@ -26,7 +26,7 @@ class EdgeIndex:
     def __init__(self, edges: DataFrame | Materialized) -> None:
         stored = materialized(edges)
         self._own_copy = None if stored is edges else stored
-        self._hot = HotKeys.find(stored.df, ["src"])
+        self._hot = HotKeys.find(stored, ["src"])
         self._keys = self._hot.join_keys
         partitions = partitions_for(stored.df.sparkSession, stored.rows, EDGES_PER_PARTITION)
         scattered = self._hot.scatter(stored.df)
@@ -34,7 +34,7 @@ class EdgeIndex:
 
     def __enter__(self) -> EdgeIndex:
         # Filling the cache now lets every later plan see how it is partitioned and sorted.
-        self._edges.persist().count()
+        self._edges.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *_: object) -> None:

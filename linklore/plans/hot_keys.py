@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from linklore.plans.materialize import Materialized
 from linklore.plans.settings import hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
@@ -61,8 +62,12 @@ class HotKeys:
     slices: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the heavy keys in one pass over ``rows``, without shuffling them."""
+    def find(cls, rows: DataFrame | Materialized, keys: Sequence[str]) -> HotKeys:
+        """Find the heavy keys in at most one pass over ``rows``, without shuffling them."""
+        if isinstance(rows, Materialized):
+            if rows.rows <= hot_key_rows(rows.df.sparkSession):
+                return cls(tuple(keys), _key_hash(rows.df, keys), hashes=(), slices=1)
+            rows = rows.df
         key_hash = _key_hash(rows, keys)
         return cls._heaviest(keys, key_hash, frequent_items(rows, key_hash, MAX_HOT_KEYS))
 

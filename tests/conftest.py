@@ -1,22 +1,34 @@
-"""The Spark session and the crawls that the tests share."""
+"""The Spark session, the crawls and the query runs that the tests share."""
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from linklore.catalog import named_queries
 from linklore.plans.settings import HOT_KEY_ROWS, overriding
 from linklore.session import build_session
 from tests import crawls
+from tests.helpers import QueryRun
+
+# Small data takes the plans of huge data when nothing is broadcast and many keys are hot.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS: "3",
+}
+PARALLEL_QUERIES = 4
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, which exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -29,13 +41,7 @@ def spark():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small data take the plans of huge data: nothing is broadcast and many keys are hot."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS: "3",
-    }
-    with overriding(spark, settings):
+    with overriding(spark, AS_IF_HUGE):
         yield
 
 
@@ -55,3 +61,37 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """A crawl whose tables have no rows."""
     return crawls.write_crawl(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def started_runs(request, spark):
+    """Start the query runs of all selected tests, a few at a time.
+
+    On small data a query spends most of its time in planning, which uses a single core.
+    """
+
+    def execute(name, crawl, data_dir):
+        session = spark.newSession()
+        with overriding(session, AS_IF_HUGE if crawl == "awkward" else {}):
+            return QueryRun(name, data_dir, queries[name](session, data_dir).toArrow())
+
+    queries = named_queries()
+    wanted = [item.callspec.params["query"] for item in request.session.items if "query" in item.fixturenames]
+    pool = ThreadPoolExecutor(PARALLEL_QUERIES)
+    yield {
+        (name, crawl): pool.submit(execute, name, crawl, request.getfixturevalue(f"{crawl}_dir"))
+        for name, crawl in dict.fromkeys(wanted)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query(request, started_runs):
+    """The finished run that a test has asked for with ``helpers.runs``."""
+    return started_runs[request.param].result()
+
+
+def pytest_collection_modifyitems(items):
+    """Put the tests that only wait for a run last, except for one that gets the runs started."""
+    waiting = [item for item in items if "query" in item.fixturenames]
+    items[:] = waiting[:1] + [item for item in items if item not in waiting] + waiting[1:]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,21 @@ from linklore.sources.crawl import SCHEMAS
 from tests.crawls import ARROW_TYPES
 
 
+class QueryRun(NamedTuple):
+    name: str
+    data_dir: str
+    result: pa.Table
+
+
+def runs(*names: str, on=("sample", "awkward")):
+    """Give a test, as ``query``, the run of each named query on each of the crawls ``on``.
+
+    On the awkward crawl, queries are made to take their plans for huge data.
+    """
+    cases = [pytest.param((name, crawl), id=f"{name}-{crawl}") for name in names for crawl in on]
+    return pytest.mark.parametrize("query", cases, indirect=True)
+
+
 def frame(spark, schema: str, values) -> DataFrame:
     """A DataFrame of tuples, or of plain values if ``schema`` has one column."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))]
@@ -34,7 +50,7 @@ def in_order(df: DataFrame) -> list[tuple]:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows, sorted by their columns other than floats, with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     tuples = zip(*(column.to_pylist() for column in table.columns), strict=True)
     exact = [i for i, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     return sorted(tuples, key=lambda row: [(row[i] is not None, row[i]) for i in exact])
@@ -56,9 +72,9 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, apart from floating-point noise."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     assert _columns(table) == _columns(expected)
     assert table.num_rows == expected.num_rows
     for found, wanted in zip(rows(table), rows(expected), strict=True):
@@ -80,5 +96,9 @@ def part_files(folder: Path) -> list[str]:
     return [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))]
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]

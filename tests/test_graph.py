@@ -4,7 +4,6 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from linklore.graph import queries
 from linklore.graph.betweenness import approx_betweenness
 from linklore.graph.communities import link_communities
 from linklore.graph.components import link_islands, strong_components
@@ -14,20 +13,7 @@ from linklore.graph.peeling import link_core
 from linklore.graph.search import click_depth, league_distances
 from linklore.sources.crawl import Crawl
 from tests import brute_force
-from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, targets_by_page
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    """The sample crawl with ordinary plans, and the awkward one with the plans for huge data."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
-@pytest.fixture
-def graph(data_dir):
-    return targets_by_page(data_dir)
+from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, runs, targets_by_page
 
 
 def from_edges(spark, edges):
@@ -38,28 +24,31 @@ def from_edges(spark, edges):
     return adjacency_of(spark, [f"{src}: {dst}" for src, dst in edges]), plain
 
 
-def test_page_rank(spark, sample_dir):
-    graph = targets_by_page(sample_dir)
-    scores = by_key(queries.page_rank(spark, sample_dir))
+@runs("page_rank")
+def test_page_rank(query):
+    graph = targets_by_page(query.data_dir)
+    scores = by_key(query.result)
     assert scores == pytest.approx(brute_force.page_rank(graph, graph), rel=1e-9)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_league_page_rank(spark, awkward_dir):
-    graph = targets_by_page(awkward_dir)
-    members = {page for (page,) in rows(run_sql("league_pages", awkward_dir))} & graph.keys()
+@runs("league_page_rank")
+def test_league_page_rank(query):
+    graph = targets_by_page(query.data_dir)
+    members = {page for (page,) in rows(run_sql("league_pages", query.data_dir))} & graph.keys()
     expected = brute_force.page_rank(graph, members)
-    assert by_key(queries.league_page_rank(spark, awkward_dir)) == pytest.approx(expected, rel=1e-9)
+    assert by_key(query.result) == pytest.approx(expected, rel=1e-9)
 
 
 def test_page_rank_has_no_rows_if_no_member_is_a_page(spark):
     assert page_rank(adjacency_of(spark, ["1: 2"]), league=[3]).collect() == []
 
 
-def test_hubs_and_authorities(spark, data_dir, graph):
+@runs("hubs_and_authorities")
+def test_hubs_and_authorities(query):
+    graph = targets_by_page(query.data_dir)
     hubs, authorities = brute_force.hubs_and_authorities(graph)
-    scores = by_key(queries.hubs_and_authorities(spark, data_dir))
+    scores = by_key(query.result)
     assert {page: hub for page, (hub, _) in scores.items()} == pytest.approx(hubs, rel=1e-9)
     assert {page: a for page, (_, a) in scores.items()} == pytest.approx(authorities, rel=1e-9)
 
@@ -69,8 +58,10 @@ def test_hub_scores_are_zero_without_links(spark):
     assert rows(scores) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
 
 
-def test_link_islands(spark, data_dir, graph):
-    assert by_key(queries.link_islands(spark, data_dir)) == brute_force.islands(graph)
+@runs("link_islands")
+def test_link_islands(query):
+    graph = targets_by_page(query.data_dir)
+    assert by_key(query.result) == brute_force.islands(graph)
 
 
 def test_a_long_chain_is_one_island(spark):
@@ -78,8 +69,10 @@ def test_a_long_chain_is_one_island(spark):
     assert set(by_key(link_islands(adjacency)).values()) == {(5, 500)}
 
 
-def test_strong_components(spark, data_dir, graph):
-    assert by_key(queries.strong_components(spark, data_dir)) == brute_force.strong_components(graph)
+@runs("strong_components")
+def test_strong_components(query):
+    graph = targets_by_page(query.data_dir)
+    assert by_key(query.result) == brute_force.strong_components(graph)
 
 
 def test_the_core_need_not_hold_the_best_connected_page(spark):
@@ -97,8 +90,10 @@ def test_without_links_the_greatest_page_is_the_core(spark):
     assert rows(components) == [(1, 1, 1, "other"), (2, 2, 1, "core")]
 
 
-def test_click_depth(spark, data_dir, graph):
-    assert by_key(queries.click_depth(spark, data_dir)) == brute_force.click_depth(graph)
+@runs("click_depth")
+def test_click_depth(query):
+    graph = targets_by_page(query.data_dir)
+    assert by_key(query.result) == brute_force.click_depth(graph)
 
 
 def test_click_depth_follows_a_long_ring_to_its_end(spark):
@@ -106,11 +101,13 @@ def test_click_depth_follows_a_long_ring_to_its_end(spark):
     assert by_key(click_depth(adjacency)) == brute_force.click_depth(plain)
 
 
-def test_league_distances(spark, data_dir, graph):
-    members = [page for (page,) in rows(run_sql("league_pages", data_dir))]
+@runs("league_distances")
+def test_league_distances(query):
+    graph = targets_by_page(query.data_dir)
+    members = [page for (page,) in rows(run_sql("league_pages", query.data_dir))]
     found = {page: brute_force.distances(graph, page) for page in members}
     expected = [(a, b, found[a].get(b)) for a, b in permutations(members, 2)]
-    assert rows(queries.league_distances(spark, data_dir)) == expected
+    assert rows(query.result) == expected
 
 
 def test_league_distances_for_more_members_than_one_mask_holds(spark):
@@ -121,16 +118,19 @@ def test_league_distances_for_more_members_than_one_mask_holds(spark):
     assert rows(league_distances(adjacency, frame(spark, "page_id bigint", members))) == expected
 
 
-def test_orphan_cascade(spark, data_dir, graph):
-    sources = {page for _, page, _ in rows(run_sql("adjacency", data_dir))}
+@runs("orphan_cascade")
+def test_orphan_cascade(query):
+    graph = targets_by_page(query.data_dir)
+    sources = {page for _, page, _ in rows(run_sql("adjacency", query.data_dir))}
     expected = brute_force.orphan_cascade(graph, sources)
-    assert by_key(queries.orphan_cascade(spark, data_dir)) == expected
+    assert by_key(query.result) == expected
 
 
-def test_link_core(spark, sample_dir):
-    expected = brute_force.core(targets_by_page(sample_dir), 8)
+@runs("link_core", on=["sample"])
+def test_link_core(query):
+    expected = brute_force.core(targets_by_page(query.data_dir), 8)
     assert expected
-    assert by_key(queries.link_core(spark, sample_dir)) == expected
+    assert by_key(query.result) == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -140,8 +140,10 @@ def test_link_core_of_another_density(spark, awkward_dir):
     assert by_key(link_core(Crawl(spark, awkward_dir).adjacency(), 4)) == expected
 
 
-def test_resolve_forwarding_pages(spark, data_dir, graph):
-    assert by_key(queries.resolve_forwarding_pages(spark, data_dir)) == brute_force.forwarding(graph)
+@runs("resolve_forwarding_pages")
+def test_resolve_forwarding_pages(query):
+    graph = targets_by_page(query.data_dir)
+    assert by_key(query.result) == brute_force.forwarding(graph)
 
 
 def test_forwarding_along_long_chains_and_into_loops(spark):
@@ -150,14 +152,16 @@ def test_forwarding_along_long_chains_and_into_loops(spark):
     assert by_key(resolve_forwarding_pages(adjacency)) == brute_force.forwarding(plain)
 
 
-def test_page_triangles(spark, data_dir, graph):
-    assert by_key(queries.page_triangles(spark, data_dir)) == brute_force.triangles(graph)
+@runs("page_triangles")
+def test_page_triangles(query):
+    graph = targets_by_page(query.data_dir)
+    assert by_key(query.result) == brute_force.triangles(graph)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_betweenness_is_exact_when_every_page_is_sampled(spark):
-    edges = [(a, (a * k + 1) % 24) for a in range(22) for k in (1, 5, 7)]
-    adjacency, plain = from_edges(spark, [*edges, (30, 30), (31, 0), (31, 0)])
+    edges = [(a, (a * k + 1) % 36) for a in range(34) for k in (1, 5, 7, 11)]
+    adjacency, plain = from_edges(spark, [*edges, (40, 40), (41, 0), (41, 0)])
     scores = by_key(approx_betweenness(adjacency, n_samples=40))
     assert scores == pytest.approx(brute_force.betweenness(plain))
 
@@ -171,9 +175,10 @@ def test_sampled_betweenness_finds_the_bridge(spark):
     assert scores[1] == pytest.approx(brute_force.betweenness(plain)[1], rel=0.1)
 
 
-def test_communities_are_modular_and_stay_on_their_islands(spark, sample_dir):
-    graph = targets_by_page(sample_dir)
-    community = by_key(queries.link_communities(spark, sample_dir))
+@runs("link_communities", on=["sample"])
+def test_communities_are_modular_and_stay_on_their_islands(query):
+    graph = targets_by_page(query.data_dir)
+    community = by_key(query.result)
     island = brute_force.islands(graph)
     assert community.keys() == graph.keys()
     assert all(community[name] == name <= page for page, name in community.items())

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linklore.models import queries
 from linklore.models.embeddings import page_embeddings
 from linklore.models.holdout import is_held_out_page
 from linklore.models.popularity import popularity_model
@@ -15,7 +14,7 @@ from linklore.models.themes import title_clusters
 from linklore.models.topics import link_topic_classifier, title_topic_classifier
 from linklore.operators.words import WordRules
 from linklore.sources.crawl import Crawl
-from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, targets_by_page
+from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, runs, targets_by_page
 
 
 @pytest.fixture(scope="module")
@@ -32,16 +31,18 @@ def accuracy_gain(predictions, topics):
     return sum(gains) / len(gains)
 
 
-def test_title_topics(spark, sample_dir, topics):
-    predictions = by_key(queries.title_topic_classifier(spark, sample_dir))
-    assert predictions.keys() == by_key(run_sql("rated_titles", sample_dir)).keys()
+@runs("title_topic_classifier", on=["sample"])
+def test_title_topics(query, topics):
+    predictions = by_key(query.result)
+    assert predictions.keys() == by_key(run_sql("rated_titles", query.data_dir)).keys()
     assert {topic for topic, _ in predictions.values()} <= set(topics.values())
     assert accuracy_gain(predictions, topics) > 0.2
 
 
-def test_link_topics(spark, sample_dir, topics):
-    predictions = by_key(queries.link_topic_classifier(spark, sample_dir))
-    assert predictions.keys() == targets_by_page(sample_dir).keys()
+@runs("link_topic_classifier", on=["sample"])
+def test_link_topics(query, topics):
+    predictions = by_key(query.result)
+    assert predictions.keys() == targets_by_page(query.data_dir).keys()
     assert {topic for topic, _ in predictions.values()} <= set(topics.values())
     training = [page for page in predictions if page in topics and page % 5]
     assert all(predictions[page][0] == topics[page] for page in training)
@@ -77,11 +78,12 @@ def suggestion_lists(result, links):
     return lists
 
 
-def test_recommendations_recover_more_links_than_popularity(spark, sample_dir):
-    links = set(rows(run_sql("distinct_links", sample_dir)))
+@runs("link_recommendations", on=["sample"])
+def test_recommendations_recover_more_links_than_popularity(query):
+    links = set(rows(run_sql("distinct_links", query.data_dir)))
     hidden = {link for link in links if sum(link) % 10 == 0}
     visible = links - hidden
-    lists = suggestion_lists(queries.link_recommendations(spark, sample_dir), visible)
+    lists = suggestion_lists(query.result, visible)
     in_degrees = Counter(dst for _, dst in visible)
     popular = sorted(in_degrees, key=lambda page: (in_degrees[page], page), reverse=True)
     baseline = {
@@ -104,9 +106,10 @@ def test_recommendations_for_pages_that_link_to_nearly_everything(spark):
     assert [len(lists[page]) for page in last_target] == [0, 3, 10, 10, 10]
 
 
-def test_popularity_model(spark, sample_dir):
-    pages = queries.popularity_model(spark, sample_dir).toPandas()
-    expected = {page: row[-1] for page, row in by_key(run_sql("rated_titles", sample_dir)).items()}
+@runs("popularity_model", on=["sample"])
+def test_popularity_model(query):
+    pages = query.result.to_pandas()
+    expected = {page: row[-1] for page, row in by_key(run_sql("rated_titles", query.data_dir)).items()}
     assert dict(zip(pages.page_id, pages.in_degree, strict=True)) == expected
     assert (pages.held_out == (pages.page_id % 5 == 0)).all()
     truth = np.log1p(pages.in_degree)
@@ -125,9 +128,10 @@ def test_popularity_model_ignores_the_in_links_of_held_out_pages(spark, awkward_
     assert predictions(more_links) == pytest.approx(predictions(crawl.adjacency()))
 
 
-def test_title_themes_follow_the_editors_topics(spark, sample_dir, topics):
-    themes = by_key(queries.title_clusters(spark, sample_dir))
-    assert themes.keys() == by_key(run_sql("rated_titles", sample_dir)).keys()
+@runs("title_clusters", on=["sample"])
+def test_title_themes_follow_the_editors_topics(query, topics):
+    themes = by_key(query.result)
+    assert themes.keys() == by_key(run_sql("rated_titles", query.data_dir)).keys()
     mixes = defaultdict(Counter)
     for page in themes.keys() & topics.keys():
         mixes[themes[page][0]][topics[page]] += 1
@@ -145,9 +149,10 @@ def test_title_themes_separate_two_vocabularies(spark):
     assert themes[8] == themes[9] == (None, None, None)
 
 
-def test_nearest_embeddings_share_a_topic(spark, sample_dir, topics):
-    vectors = by_key(queries.page_embeddings(spark, sample_dir))
-    assert vectors.keys() == targets_by_page(sample_dir).keys()
+@runs("page_embeddings", on=["sample"])
+def test_nearest_embeddings_share_a_topic(query, topics):
+    vectors = by_key(query.result)
+    assert vectors.keys() == targets_by_page(query.data_dir).keys()
     pages = sorted(vectors.keys() & topics.keys())
     matrix, labels = np.array([vectors[p] for p in pages]), np.array([topics[p] for p in pages])
     similarity = matrix @ matrix.T

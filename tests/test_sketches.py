@@ -6,24 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from linklore.operators.words import WordRules
-from linklore.sketches import queries, words
+from linklore.sketches import words
 from linklore.sources.crawl import Crawl
 from tests import brute_force
-from tests.helpers import by_key, rows, run_sql, targets_by_page
+from tests.helpers import by_key, rows, run_sql, runs, targets_by_page
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_vocabulary_size(spark, data_dir):
-    file_of = by_key(Crawl(spark, data_dir).table("title_lines").select("page_id", "file_name"))
+@runs("approx_vocabulary_size")
+def test_vocabulary_size(query, spark):
+    file_of = by_key(Crawl(spark, query.data_dir).table("title_lines").select("page_id", "file_name"))
     occurrences = defaultdict(list)
-    for page, word in rows(run_sql("remove_stopwords", data_dir)):
+    for page, word in rows(run_sql("remove_stopwords", query.data_dir)):
         occurrences["file", file_of[page]].append(word)
         occurrences["all", ""].append(word)
-    estimates = rows(queries.approx_vocabulary_size(spark, data_dir))
+    estimates = rows(query.result)
     assert [row[:2] for row in estimates] == sorted(occurrences)
     for scope, name, n_occurrences, estimate in estimates:
         assert n_occurrences == len(occurrences[scope, name])
@@ -44,9 +40,10 @@ def assert_frequent(estimates, counts, total):
         assert abs(estimate - counts[word]) <= total / 2000
 
 
-def test_frequent_words(spark, data_dir):
-    counts = by_key(run_sql("title_count", data_dir))
-    estimates = by_key(queries.approx_frequent_words(spark, data_dir))
+@runs("approx_frequent_words")
+def test_frequent_words(query):
+    counts = by_key(run_sql("title_count", query.data_dir))
+    estimates = by_key(query.result)
     assert_frequent(estimates, counts, sum(counts.values()))
 
 
@@ -58,31 +55,34 @@ def test_frequent_words_among_far_more_words_than_counters(spark):
     assert_frequent(by_key(words.approx_frequent_words(titles, WordRules(" "))), counts, 400_000)
 
 
-def test_distinct_referrers(spark, data_dir):
-    exact = {row[0]: row for row in rows(run_sql("page_degrees", data_dir)) if row[1]}
-    estimates = by_key(queries.approx_distinct_referrers(spark, data_dir))
+@runs("approx_distinct_referrers")
+def test_distinct_referrers(query):
+    exact = {row[0]: row for row in rows(run_sql("page_degrees", query.data_dir)) if row[1]}
+    estimates = by_key(query.result)
     assert estimates.keys() == exact.keys()
     for page, (in_degree, estimate) in estimates.items():
         assert 1 <= estimate <= in_degree == exact[page][1]
         assert estimate == pytest.approx(exact[page][3], rel=0.1, abs=1)
 
 
-def test_in_degree_quantiles(spark, data_dir):
-    degrees = sorted(by_key(run_sql("in_degree", data_dir)).values())
-    quantiles = by_key(queries.approx_in_degree_quantiles(spark, data_dir))
+@runs("approx_in_degree_quantiles")
+def test_in_degree_quantiles(query):
+    degrees = sorted(by_key(run_sql("in_degree", query.data_dir)).values())
+    quantiles = by_key(query.result)
     assert list(quantiles) == [250, 500, 750, 900, 990, 999]
     for per_mille, degree in quantiles.items():
         aim, slack = len(degrees) * per_mille / 1000, len(degrees) / 10_000 + 1
         assert degree in [value for place, value in enumerate(degrees, 1) if abs(place - aim) <= slack]
 
 
-def test_page_reach(spark, data_dir):
-    graph = targets_by_page(data_dir)
+@runs("approx_page_reach")
+def test_page_reach(query):
+    graph = targets_by_page(query.data_dir)
     exact = {
         page: sum(depth <= 3 for depth in brute_force.distances(graph, page).values())
         for page in graph
     }
-    estimates = by_key(queries.approx_page_reach(spark, data_dir))
+    estimates = by_key(query.result)
     assert estimates.keys() == exact.keys()
     assert all(estimates[page] == 1 for page in graph if exact[page] == 1)
     close = [abs(estimates[page] - reach) <= max(0.2 * reach, 2) for page, reach in exact.items()]

@@ -1,29 +1,17 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
-import pytest
-
 from linklore.catalog import has_sql, named_queries
-from tests.helpers import assert_same_table, run_sql
-
-QUERIES = named_queries()
-DEFINED = [name for name in QUERIES if has_sql(name)]
-
+from tests.helpers import assert_same_table, run_sql, runs
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_crawl(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), run_sql(name, sample_dir))
+DEFINED = [name for name in named_queries() if has_sql(name)]
+UNDEFINED = [name for name in named_queries() if not has_sql(name)]
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_the_plans_for_huge_data(spark, awkward_dir, name):
-    assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(name, awkward_dir))
+@runs(*DEFINED, on=["sample", "awkward", "empty"])
+def test_the_result_matches_its_definition(query):
+    assert_same_table(query.result, run_sql(query.name, query.data_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_sql(name):
-        assert_same_table(result, run_sql(name, empty_dir))
-    else:
-        assert result.collect() == []
+@runs(*UNDEFINED, on=["empty"])
+def test_empty_tables_give_no_rows(query):
+    assert query.result.num_rows == 0
