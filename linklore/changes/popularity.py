@@ -48,7 +48,7 @@ def popularity_movers(adjacency: DataFrame, changes: DataFrame) -> DataFrame:
     movers = degrees.where("old_in_degree != new_in_degree")
     for degree, rank in (("old_in_degree", "old_rank"), ("new_in_degree", "new_rank")):
         ranks = score_ranks(degrees.where(F.col(degree) > 0), degree, rank)
-        movers = lookup(movers, ranks, degree, "left", row_count="n_tied").drop("n_tied")
+        movers = lookup(movers, ranks.drop("n_tied"), degree, "left")
     return movers.select(*degrees.columns, "old_rank", "new_rank")
 
 

@@ -72,6 +72,7 @@ ARGUMENTS: dict[str, tuple[str, dict]] = {
     "store_path": ("--store", {"help": "folder for the table or files that the query maintains"}),
     "n": ("-n", {"type": int, "help": "how many to keep (default: %(default)s)"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "most files in one batch"}),
+    "text": ("--text", {"action": "store_true", "help": "read lines of text instead of Parquet"}),
     "once": ("--once", {"action": "store_true", "help": "stop after the files now present"}),
     "mode": (
         "--if-exists",

@@ -80,16 +80,17 @@ def strong_components(adjacency: DataFrame) -> DataFrame:
     reach = _reach(links, pages.df.select("page_id", degree.alias("degree")), pivot)
 
     # No component crosses the border between two regions.
-    with_pivot = F.col("reached") == BOTH
-    outside = label_ends(links, reach.where(~with_pivot), "reached", "degree")
-    remainder = outside.where("src_label = dst_label").select("src", "dst").distinct()
-    label = F.when(with_pivot, pivot).otherwise(F.coalesce("label", "page_id"))
-    labelled = reach.join(_colour_components(remainder), "page_id", "left").withColumn("label", label)
+    remainder = label_ends(links, reach, "reached", "degree").where(
+        f"src_label = dst_label AND src_label != {BOTH}"
+    )
+    label = F.when(F.col("reached") == BOTH, pivot).otherwise(F.coalesce("label", "page_id"))
+    small_components = _colour_components(remainder.select("src", "dst").distinct())
+    labelled = reach.df.join(small_components, "page_id", "left").withColumn("label", label)
     named = name_groups(labelled, "component_id", "component_size")
 
     core = named.orderBy(F.desc("component_size"), F.desc("component_id")).first()
     if core and core.reached != BOTH:
-        named = _reach(links, named.drop("reached"), core.page_id)
+        named = _reach(links, named.drop("reached"), core.page_id).df
     region = F.lit(list(REGIONS))[F.col("reached")].alias("region")
     return named.select("page_id", "component_id", "component_size", region)
 
@@ -100,12 +101,12 @@ def _two_way(links: DataFrame) -> DataFrame:
     return links.withColumn("open", F.lit(FORWARD)).unionByName(backward)
 
 
-def _reach(links: DataFrame, pages: DataFrame, origin: int | None) -> DataFrame:
+def _reach(links: DataFrame, pages: DataFrame, origin: int | None) -> Materialized:
     """Add ``reached``: the directions in which a search from ``origin`` finds each page."""
     start = pages.where(F.col("page_id") == origin).selectExpr("page_id", f"{BOTH}L AS searches")
     found = read_together(search_levels(_two_way(links), start))
     reached = found.groupBy("page_id").agg(F.bit_or("searches").alias("reached"))
-    return materialize(pages.join(reached, "page_id", "left").fillna(0, ["reached"])).df
+    return materialize(pages.join(reached, "page_id", "left").fillna(0, ["reached"]))
 
 
 def _colour_components(links: DataFrame) -> DataFrame:
@@ -132,13 +133,13 @@ def _trimmed(links: DataFrame) -> Materialized:
     """Drop the links of pages that no path passes through, for as long as that removes many."""
     edges = materialize(links)
     while before := edges.rows:
-        passable = (
+        pages = (
             _two_way(edges.df)
             .groupBy(F.col("src").alias("page_id"))
-            .agg(F.bit_or("open").alias("ways"), F.count("*").alias("degree"))
-            .where(F.col("ways") == BOTH)
+            .agg((F.bit_or("open") == BOTH).alias("passable"), F.count("*").alias("degree"))
         )
-        edges = advance(edges, label_ends(edges.df, passable, "ways", "degree").select("src", "dst"))
+        kept = label_ends(edges.df, pages, "passable", "degree").where("src_label AND dst_label")
+        edges = advance(edges, kept.select("src", "dst"))
         if edges.rows > WORTHWHILE_TRIM * before:
             break
     return edges

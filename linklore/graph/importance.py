@@ -53,7 +53,7 @@ def _surf(index: EdgeIndex, pages: DataFrame, damping: float, restart_score: flo
     per_link = (F.col("score") / F.col("out_degree")).alias("per_link")
     sent = index.follow(pages.where("out_degree > 0").select("page_id", per_link))
     restarts = F.bool_or("restarts")
-    inflow = F.expr("nvl(sum(per_link * n_links), 0)")
+    inflow = F.expr("coalesce(sum(per_link * n_links), 0)")
     score = damping * inflow + restart_score * restarts.cast("double")
     return (
         pages.unionByName(sent, allowMissingColumns=True)

@@ -2,7 +2,8 @@
 
 The method is prefix filtering (Bayardo, Ma and Srikant, 2007; Xiao et al., 2008). With each set's
 targets ordered from the rarest, two similar sets must share one of their first few, so only those
-are joined and much-linked pages pair nobody up. No set is ever gathered into one row.
+are joined and much-linked pages pair nobody up. No set is ever gathered into one row, and pages with
+the very same targets are compared as one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from linklore.operators.joins import lookup
 from linklore.operators.links import distinct_links
 from linklore.operators.sequences import along_order
 from linklore.operators.statistics import count_by
-from linklore.plans.materialize import materialize
+from linklore.plans.materialize import Materialized, materialize
 
 
 def similar_pages(
@@ -26,15 +27,19 @@ def similar_pages(
 
     Self-links and repeats are ignored, and so are pages with fewer than ``min_targets`` targets.
     """
-    links = materialize(distinct_links(adjacency)).df
-    pages = materialize(_target_sets(links, min_targets)).df
-    # Pages with the very same targets are compared once, through the first of them.
-    firsts = pages.where("src = set_id").select("src", "size", "bits")
-    sets = materialize(lookup(links, firsts, "src", row_count="size")).df
-    matches = _overlaps(_candidates(sets, min_similarity), sets)
-    matches = matches.where(_at_least(F.col("n_shared"), min_similarity, F.col("n_either")))
-    copies = pages.where("src != set_id").select("set_id", "set_id", "size", "size")
-    return _page_pairs(matches.union(copies.toDF(*matches.columns).distinct()), pages)
+    links = materialize(distinct_links(adjacency))
+    pages = materialize(_target_sets(links.df, min_targets))
+    originals = pages.df.where("src = set_id").drop("set_id")
+    sets = materialize(lookup(links, originals, "src", summary_of=pages))
+
+    candidates = _candidates(_prefixes(sets, min_similarity), min_similarity)
+    similar = _overlaps(materialize(candidates), sets.df).where(
+        _at_least(F.col("n_shared"), min_similarity, F.col("n_either"))
+    )
+    identical = pages.df.where("src != set_id").selectExpr(
+        "set_id AS a", "set_id AS b", "size AS n_shared", "size AS n_either"
+    )
+    return _page_pairs(similar.unionByName(identical.distinct()), pages.df)
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -57,54 +62,63 @@ def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
             F.expr("bit_xor(shiftleft(1L, pmod(hash(dst), 64)))").alias("bits"),
         )
         .where(F.col("size") >= min_targets)
-    ).df
-    shared = pages.groupBy(*digest).agg(F.min("src").alias("first"), F.count("*").alias("copies"))
-    named = lookup(pages, shared.where("copies > 1"), digest, "left", row_count="copies")
-    return named.select("src", "size", "bits", F.coalesce("first", "src").alias("set_id"))
-
-
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of a smaller set ``a`` and a larger set ``b`` that may reach ``threshold``."""
-    rated = lookup(sets, count_by(sets, "dst", out="uses"), "dst", row_count="uses")
-    # ``rest`` counts a target and all commoner ones: the most that can be shared from there on.
-    placed = along_order(
-        rated, ["uses", "dst"], by=["src"], descending=True, running_sums={"rest": F.lit(1)}
     )
-    rest, size = F.col("rest"), F.col("size")
-    leading = placed.where(_at_least(rest, threshold, size) & (F.col("uses") > 1))
-    leading = materialize(leading.select("dst", "src", "size", "rest", "bits")).df
+    copied = (
+        pages.df.groupBy(*digest)
+        .agg(F.min("src").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    named = lookup(pages, copied, digest, "left", row_count="copies", summary_of=pages)
+    return named.select("src", "size", "bits", F.coalesce("original", "src").alias("set_id"))
+
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.toDF("dst", name, f"size_{name}", f"rest_{name}", f"bits_{name}")
+def _prefixes(sets: Materialized, threshold: Fraction) -> DataFrame:
+    """The rarest targets of each set, one of which any similar set must have too.
 
-    # Similar sets share at least this part of their two sizes added together.
+    ``rest`` counts a target and all commoner ones of its set. It is the most that two sets can share
+    if this is the rarest target they have in common.
+    """
+    uses = count_by(sets.df, "dst", out="uses")
+    rated = lookup(sets, uses, "dst", row_count="uses", summary_of=sets)
+    placed = along_order(rated, ["uses", "dst"], by=["src"], descending=True, running_sums={"rest": F.lit(1)})
+    leading = placed.where(_at_least(F.col("rest"), threshold, F.col("size")) & (F.col("uses") > 1))
+    return materialize(leading.select("dst", "src", "size", "rest", "bits")).df
+
+
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(a, b, sizes)``: a smaller and a larger set that may be similar, and their sizes added up."""
     needed = threshold / (1 + threshold)
+    # Against a set at least as large, a set must share more, so its prefix is shorter still.
+    smaller = prefixes.where(_at_least(F.col("rest"), 2 * needed, F.col("size")))
+    met = lookup(
+        prefixes.toDF("dst", "b", "size_b", "rest_b", "bits_b"),
+        smaller.toDF("dst", "a", "size_a", "rest_a", "bits_a"),
+        "dst",
+    )
     sizes = F.col("size_a") + F.col("size_b")
     most_shared = F.least("rest_a", "rest_b", (sizes - F.expr("bit_count(bits_a ^ bits_b)")) / 2)
     return (
-        lookup(side(leading, "b"), side(leading.where(_at_least(rest, 2 * needed, size)), "a"), "dst")
-        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        met.where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(_at_least(most_shared, needed, sizes))
         .select("a", "b", sizes.alias("sizes"))
         .distinct()
     )
 
 
-def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _overlaps(candidates: Materialized, sets: DataFrame) -> DataFrame:
     """``(a, b, n_shared, n_either)``: the sizes of each candidate's intersection and union."""
-    pairs = materialize(candidates)
-    # An inner lookup of a join spreads a large set's targets, each meeting that set's partners.
-    probes = lookup(sets.select(F.col("src").alias("a"), "dst"), pairs, "a")
-    partners = pairs.df.select("b").distinct()
-    targets_of_b = lookup(sets.select(F.col("src").alias("b"), "dst"), partners, "b", "left_semi")
-    shared = count_by(lookup(probes, targets_of_b, ["b", "dst"]), "a", "b", "sizes", out="n_shared")
-    return shared.select("a", "b", "n_shared", (F.col("sizes") - F.col("n_shared")).alias("n_either"))
+    targets_of_a = lookup(sets.select(F.col("src").alias("a"), "dst"), candidates, "a")
+    each_b = candidates.df.select("b").distinct()
+    targets_of_b = lookup(sets.select(F.col("src").alias("b"), "dst"), each_b, "b", summary_of=candidates)
+    shared = count_by(lookup(targets_of_a, targets_of_b, ["b", "dst"]), "a", "b", "sizes", out="n_shared")
+    return shared.selectExpr("a", "b", "n_shared", "sizes - n_shared AS n_either")
 
 
 def _page_pairs(matches: DataFrame, pages: DataFrame) -> DataFrame:
     """Spell out matches of sets as pairs of pages; the pages of a much-copied set are spread out."""
-    with_left = lookup(pages.select("set_id", "src").toDF("a", "left"), matches, "a")
-    pairs = lookup(pages.select("set_id", "src").toDF("b", "right"), with_left, "b")
+    members = pages.select("set_id", "src")
+    with_left = lookup(members.toDF("a", "left"), matches, "a")
+    pairs = lookup(members.toDF("b", "right"), with_left, "b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("left") < F.col("right"))).select(
         F.least("left", "right").alias("page_a"),
         F.greatest("left", "right").alias("page_b"),

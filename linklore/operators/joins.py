@@ -17,7 +17,7 @@ Members = DataFrame | Collection
 
 
 def lookup(
-    rows: DataFrame,
+    rows: DataFrame | Materialized,
     table: DataFrame | Materialized,
     on: str | Sequence[str],
     how: str = "inner",
@@ -30,23 +30,27 @@ def lookup(
     The table is stored and measured first. Within the session's broadcast limit it is broadcast and
     ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``row_count`` may name a column
-    of the table that tells about how many of ``rows`` have each key; that saves counting them. If the
-    table only filters or aggregates a stored one, naming that as ``summary_of`` may save measuring it.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Two hints save work and never
+    change the result. ``row_count`` names a column of the table that tells about how many of ``rows``
+    have each key; the table must then list all the heavy ones. ``summary_of`` is a stored table that
+    ``table`` only filters or aggregates, and whose size is therefore a bound on it.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    many = rows.df if isinstance(rows, Materialized) else rows
     if summary_of is not None and summary_of.fits_broadcast:
-        return rows.join(F.broadcast(table), keys, how)
+        return many.join(F.broadcast(table), keys, how)
     stored = materialized(table)
     if stored.fits_broadcast:
-        return rows.join(F.broadcast(stored.df), keys, how)
+        return many.join(F.broadcast(stored.df), keys, how)
     if row_count:
         hot = HotKeys.from_counts(stored.df, keys, row_count)
     else:
-        hot = HotKeys.find(rows, keys)
+        # Finding the hot keys takes a pass of its own, which should not compute the rows again.
+        counted = materialized(rows)
+        many, hot = counted.df, HotKeys.find(counted, keys)
     # Without the hint Spark would judge the table by its compressed files.
     copies = hot.replicate(stored.df).hint("merge")
-    return hot.scatter(rows).join(copies, hot.join_keys, how).drop(SALT)
+    return hot.scatter(many).join(copies, hot.join_keys, how).drop(SALT)
 
 
 def inline_if_short(members: Members) -> DataFrame | list:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linklore.operators.joins import lookup
 from linklore.operators.sequences import along_order
-from linklore.plans.materialize import materialize
-from linklore.plans.settings import hot_key_rows, shuffle_partitions
+from linklore.plans.materialize import Materialized, materialized
+from linklore.plans.settings import shuffle_partitions
 
 DEFAULT_TOP_N = 10
 
@@ -61,22 +61,22 @@ def top_n_per_group(
 
 
 def competition_rank(
-    df: DataFrame, score: str, out: str = "rnk", by: Sequence[str] = ()
+    df: DataFrame | Materialized, score: str, out: str = "rnk", by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``out``: how many rows of the same group have a strictly smaller ``score``.
 
     The least score has rank 0, ties share a rank and the next rank skips. A null score is the least.
     Large inputs are never sorted: the ranks come from a count per score and are joined back.
     """
-    stored = materialize(df)
-    if stored.rows <= hot_key_rows(df.sparkSession):
+    stored = materialized(df)
+    if stored.fits_one_task:
         rank = F.rank().over(Window.partitionBy(*by).orderBy(score))
         return stored.df.withColumn(out, (rank - 1).cast("long"))
     # Structs compare null fields as equal, which a plain equi-join would not.
     tie = F.struct(*by, score).alias("_tie")
     ranks = score_ranks(stored.df, score, out, by).select(tie, out, "n_tied")
-    rows = stored.df.select("*", tie)
-    return lookup(rows, ranks, "_tie", row_count="n_tied", summary_of=stored).select(*df.columns, out)
+    ranked = lookup(stored.df.select("*", tie), ranks, "_tie", row_count="n_tied", summary_of=stored)
+    return ranked.select(*stored.df.columns, out)
 
 
 def score_ranks(df: DataFrame, score: str, out: str, by: Sequence[str] = ()) -> DataFrame:

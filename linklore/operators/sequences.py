@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from linklore.plans.hot_keys import HotKeys
 from linklore.plans.materialize import Materialized, materialize, materialized
-from linklore.plans.settings import hot_key_rows
 
 _PIECE = "_piece"
 
@@ -36,11 +35,11 @@ def along_order(
     """
     scan = _Scan(tuple(by), tuple(order), descending, running_sums or {}, next_values or {})
     stored = materialized(table)
-    if stored.rows <= hot_key_rows(stored.df.sparkSession):
+    if stored.fits_one_task:
         return scan.within(stored.df, by)
     if not by:
         return scan.piecewise(stored.df)
-    hot = HotKeys.find(stored.df, by)
+    hot = HotKeys.find(stored, by)
     if not hot:
         return scan.within(stored.df, by)
     modest = scan.within(stored.df.where(~hot.is_hot), by)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from linklore.plans.materialize import Materialized
 from linklore.plans.settings import hot_key_rows, shuffle_partitions
@@ -62,14 +62,12 @@ class HotKeys:
     slices: int
 
     @classmethod
-    def find(cls, rows: DataFrame | Materialized, keys: Sequence[str]) -> HotKeys:
-        """Find the heavy keys in at most one pass over ``rows``, without shuffling them."""
-        if isinstance(rows, Materialized):
-            if rows.rows <= hot_key_rows(rows.df.sparkSession):
-                return cls(tuple(keys), _key_hash(rows.df, keys), hashes=(), slices=1)
-            rows = rows.df
-        key_hash = _key_hash(rows, keys)
-        return cls._heaviest(keys, key_hash, frequent_items(rows, key_hash, MAX_HOT_KEYS))
+    def find(cls, table: Materialized, keys: Sequence[str]) -> HotKeys:
+        """Find the heavy keys in at most one pass over ``table``, without shuffling its rows."""
+        key_hash = _key_hash(table.df, keys)
+        if table.fits_one_task:
+            return cls(tuple(keys), key_hash, hashes=(), slices=1)
+        return cls._heaviest(keys, key_hash, frequent_items(table.df, key_hash, MAX_HOT_KEYS))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
@@ -100,13 +98,14 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that spreads the rows of each hot key over all slices.
 
-        A retried task must repeat the salt, so it is not random, and ignores floats and arrays, which
-        can depend on the order of a shuffle. The partition id in it separates exact copies of a row.
+        A retried task must repeat the salt, so it is not random, and ignores floats and the items of
+        arrays, which can depend on the order of a shuffle. The partition id separates copies of a row.
         """
         if not self:
             return rows
         exact = [field.name for field in rows.schema if isinstance(field.dataType, EXACT_TYPES)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(self.slices))
+        sizes = [F.size(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact, *sizes), F.lit(self.slices))
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:

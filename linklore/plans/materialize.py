@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linklore.plans.scratch import scratch_path
-from linklore.plans.settings import broadcast_limit
+from linklore.plans.settings import broadcast_limit, hot_key_rows
 from linklore.sources.folders import Folder
 
 FIELD_BYTES = 8
@@ -34,6 +34,11 @@ class Materialized:
         """Whether the uncompressed rows are within the session's broadcast limit."""
         return self.size_bytes <= broadcast_limit(self.df.sparkSession)
 
+    @property
+    def fits_one_task(self) -> bool:
+        """Whether the rows are too few for any key to be hot, even if they all share one."""
+        return self.rows <= hot_key_rows(self.df.sparkSession)
+
     def release(self) -> None:
         """Free the scratch files early. Nothing may read ``df`` afterwards."""
         Folder(self.df.sparkSession, self.path).remove()

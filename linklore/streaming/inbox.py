@@ -1,9 +1,10 @@
-"""Reading a folder into which Parquet files arrive, and replaying a stored table through one."""
+"""Reading a folder into which files arrive, and replaying a stored table through one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from linklore.changes.feeds import DEFAULT_BATCHES, arrival_slices
@@ -19,10 +20,13 @@ def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear at any depth under ``path``, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _inbox_reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def read_text_inbox(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each ``line`` of the text files that appear under ``path``; ``crawled_at`` is the file's time."""
+    files = _inbox_reader(spark, files_per_batch).text(path)
+    return files.selectExpr("value AS line", "_metadata.file_modification_time AS crawled_at")
 
 
 def replay(
@@ -51,3 +55,8 @@ def replay(
     finally:
         query.stop()
     return job.current()
+
+
+def _inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

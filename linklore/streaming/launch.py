@@ -9,7 +9,7 @@ from linklore.sources.text import read_lines, read_word_rules
 from linklore.streaming.change_log import ChangeLog
 from linklore.streaming.dumps import LiveLeague, LiveOrphans, LiveTopPages, LiveWordCounts
 from linklore.streaming.edits import EditBursts, LinkReverts, TrendingPages
-from linklore.streaming.inbox import read_inbox
+from linklore.streaming.inbox import read_inbox, read_text_inbox
 
 # Each job, and the crawl table whose schema its arriving files have.
 STREAMS = {
@@ -33,9 +33,10 @@ def follow_inbox(
     delimiters_path: str | None = None,
     league_path: str | None = None,
     files_per_batch: int | None = None,
+    text: bool = False,
     once: bool = False,
 ) -> None:
-    """Keep a result current while Parquet files arrive, resuming where an earlier run stopped."""
+    """Keep a result current while files arrive, resuming where an earlier run stopped."""
     job_type, table = STREAMS[stream]
     if job_type is LiveWordCounts:
         if not (stopwords_path and delimiters_path):
@@ -48,6 +49,11 @@ def follow_inbox(
         job = LiveLeague(spark, output_path, read_lines(spark, league_path))
     else:
         job = job_type(spark, output_path)
-    rows = read_inbox(spark, input_path, SCHEMAS[table], files_per_batch)
+    if not text:
+        rows = read_inbox(spark, input_path, SCHEMAS[table], files_per_batch)
+    elif table != "link_changes":
+        rows = read_text_inbox(spark, input_path, files_per_batch)
+    else:
+        raise ValueError(f"{stream} reads edits, which have no text form.")
     query = job.start(rows, availableNow=True) if once else job.start(rows)
     query.awaitTermination()

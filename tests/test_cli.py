@@ -12,7 +12,10 @@ import pytest
 import linklore
 from linklore import cli
 from linklore.catalog import named_queries
-from linklore.streaming.dumps import LiveLeague
+from linklore.operators.links import link_edges
+from linklore.operators.words import WordRules
+from linklore.sources.text import read_adjacency
+from linklore.streaming.dumps import LiveLeague, LiveWordCounts
 from tests.crawls import write_table
 from tests.helpers import assert_same_table, part_files, rows, run_sql
 
@@ -146,6 +149,23 @@ def test_stream_catches_up_and_stops(spark, run, out, tmp_path):
     assert rows(LiveLeague(spark, str(out), []).current()) == [("2", 1, 0), ("3", 2, 1)]
 
 
+def test_stream_reads_text_files_one_batch_each(spark, run, out):
+    assert run("stream title-count {dump}/titles {out} --text --once --files-per-batch 1 " + SIDE_FILES) == 0
+    job = LiveWordCounts(spark, str(out), WordRules(""))
+    assert job.table.latest_version() == 1
+    assert "".join(f"{word}\t{cnt}\n" for word, cnt, _ in rows(job.current())) == JOBS["title-count"][1]
+
+
+def test_an_exported_dump_and_saved_backlinks_feed_the_text_jobs(spark, run, out, tmp_path, awkward_dir):
+    assert run(f"export {awkward_dir} {{dump}}/exported") == 0
+    assert run("top-counts {dump}/exported/counts {out}") == 0
+    assert_same_table(spark.read.parquet(str(out)), run_sql("top_saved_counts", awkward_dir))
+    assert run(f"query backlink_index {awkward_dir} {{dump}}/index --store {{dump}}/backlinks") == 0
+    backlinks = link_edges(read_adjacency(spark, str(tmp_path / "backlinks")))
+    links = run_sql("link_multiplicity", awkward_dir).select(["src", "dst"])
+    assert rows(backlinks.select("dst", "src")) == rows(links)
+
+
 def test_the_module_lists_every_query():
     listing = subprocess.check_output(
         [sys.executable, "-m", "linklore", "list"], cwd=Path(linklore.__file__).parents[1], text=True

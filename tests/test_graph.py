@@ -4,6 +4,7 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
+from linklore.graph import search
 from linklore.graph.betweenness import approx_betweenness
 from linklore.graph.communities import link_communities
 from linklore.graph.components import link_islands, strong_components
@@ -11,6 +12,8 @@ from linklore.graph.forwarding import resolve_forwarding_pages
 from linklore.graph.importance import hubs_and_authorities, page_rank
 from linklore.graph.peeling import link_core
 from linklore.graph.search import click_depth, league_distances
+from linklore.operators.links import link_edges
+from linklore.plans.materialize import read_together
 from linklore.sources.crawl import Crawl
 from tests import brute_force
 from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, runs, targets_by_page
@@ -96,6 +99,18 @@ def test_click_depth(query):
     assert by_key(query.result) == brute_force.click_depth(graph)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_narrowing_the_graph_changes_no_level(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_LEVELS_PER_INDEX", 2)
+    adjacency, plain = from_edges(spark, [(a, (a * k + 1) % 50) for a in range(45) for k in (2, 3)])
+    origins = {0: 1, 17: 2, 47: 4}
+    start = frame(spark, "page_id bigint, searches bigint", origins.items())
+    found = rows(read_together(search.search_levels(link_edges(adjacency), start)))
+    for origin, bit in origins.items():
+        depths = [(page, depth) for page, searches, depth in found if searches & bit]
+        assert depths == sorted(brute_force.distances(plain, origin).items())
+
+
 def test_click_depth_follows_a_long_ring_to_its_end(spark):
     adjacency, plain = from_edges(spark, list(pairwise([*range(36), 0])))
     assert by_key(click_depth(adjacency)) == brute_force.click_depth(plain)

@@ -1,7 +1,8 @@
 """Hand-worked cases and laws for the general operators."""
 
 import random
-from itertools import accumulate
+from fractions import Fraction
+from itertools import accumulate, combinations
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linklore.leagues.ranks import popularity_league
 from linklore.links.popularity import orphan_pages, top_popular_links
+from linklore.links.similarity import similar_pages
 from linklore.operators.joins import MAX_INLINE_VALUES, drop_members, keep_members, lookup, unreferenced
 from linklore.operators.links import in_degree, link_edges
 from linklore.operators.ranking import competition_rank, top_n, top_n_per_group
@@ -119,6 +121,18 @@ class TestLinks:
         ranks = popularity_league(adjacency_of(spark, LINKS), LEAGUE)
         assert by_key(ranks) == {4: 0, 2: 1, 9: 1, 10: 1, 3: 4}
 
+    @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+    def test_similar_pages_finds_every_pair_in_a_dense_cluster(self, spark, threshold):
+        rng = random.Random(0)
+        targets = {page: set(rng.sample(range(14), rng.randrange(3, 15))) for page in range(100, 220)}
+        lines = [f"{page}: {target} {page}" for page in targets for target in targets[page]]
+        expected = [
+            (a, b, len(x & y), len(x & y) / len(x | y))
+            for (a, x), (b, y) in combinations(targets.items(), 2)
+            if min(len(x), len(y)) >= 5 and len(x & y) >= threshold * len(x | y)
+        ]
+        assert rows(similar_pages(adjacency_of(spark, lines), threshold)) == expected
+
     def test_text_ids_are_verbatim(self, spark):
         adjacency = adjacency_of(spark, ["a: 7 7 007 n/a n/a n/a", "7:"], "string")
         ranks = popularity_league(adjacency, ["7", "007", "n/a", "a", "7 "])

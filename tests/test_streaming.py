@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linklore.operators.joins import MAX_INLINE_VALUES
 from linklore.plans.settings import overriding
 from linklore.sources.crawl import SCHEMAS, Crawl
 from linklore.streaming.change_log import ChangeLog
@@ -89,6 +90,12 @@ def test_the_top_list_is_published_after_each_batch(spark, path, deliver):
     assert rows(job.current()) == [(1, 3, 2), (2, 1, 3)]
 
 
+def test_a_league_too_long_to_inline(spark, path, deliver):
+    job = LiveLeague(spark, path, spark.range(MAX_INLINE_VALUES + 1).selectExpr("string(id)"))
+    deliver(job, "link_lines", link_lines("1: 2 3 3 03 999999"))
+    assert rows(job.current()) == [("2", 1, 0), ("3", 2, 1)]
+
+
 def test_the_change_log_takes_very_late_edits_but_not_their_copies(spark, path, deliver):
     job = ChangeLog(spark, path)
     first, invalid = edit(1, 0), edit(2, 0, link_count=-1)
