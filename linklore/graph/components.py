@@ -28,6 +28,7 @@ FORWARD, BACKWARD = 1, 2
 BOTH = FORWARD | BACKWARD
 # A page's region, indexed by the directions in which a search from the core reaches it.
 REGIONS = ("other", "out", "in", "core")
+# Trimming is repeated while it leaves no more than this share of the links.
 WORTHWHILE_TRIM = 0.7
 
 
@@ -152,7 +153,7 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
     start = pages.withColumns({"ancestor": itself, "descendant": itself, "changed": F.lit(True)})
     forward = F.col("open") == FORWARD
 
-    def step(state: DataFrame) -> DataFrame:
+    def step(state: DataFrame, _number: int) -> DataFrame:
         news = index.follow(state.where("changed")).select(
             "page_id",
             F.when(forward, F.col("ancestor")).alias("ancestor"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linklore.graph.iteration import advance
 from linklore.operators.joins import lookup
+from linklore.operators.links import link_weights
 from linklore.plans.materialize import Materialized, materialize
 
 
@@ -37,6 +38,30 @@ def resolve_forwarding_pages(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def resolved_in_degree(adjacency: DataFrame) -> DataFrame:
+    """Each page's ``in_degree`` beside the ``resolved_in_degree`` it has once forwarding is bypassed.
+
+    Forwarding pages whose chain ends have no row. Their own links are dropped, and the links to them
+    count for the end of their chain, so a page known under several names gets its full popularity.
+    """
+    lines = materialize(adjacency).df
+    ends = materialize(resolve_forwarding_pages(lines).where("final_id IS NOT NULL").drop("n_hops"))
+    marked = lookup(lines, ends, "page_id", "left").selectExpr("page_id", "links", "final_id IS NULL AS kept")
+    degrees = (
+        link_weights(marked)
+        .groupBy("page_id")
+        .agg(F.sum("weight").alias("in_degree"), F.count_if(F.expr("kept AND weight > 0")).alias("n_kept"))
+    )
+    return (
+        degrees.join(ends.df, "page_id", "left")
+        .groupBy(F.coalesce("final_id", "page_id").alias("page_id"))
+        .agg(
+            F.sum(F.when(F.col("final_id").isNull(), F.col("in_degree"))).alias("in_degree"),
+            F.sum("n_kept").alias("resolved_in_degree"),
+        )
+    )
+
+
 def _doubled(pointers: Materialized) -> DataFrame:
     """Let each page take over its target's pointer. A target without one is the end of the chain."""
     walkers = pointers.df.select("page_id", "target", "n_hops").toDF("origin", "page_id", "walked")

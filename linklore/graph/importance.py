@@ -54,7 +54,8 @@ def _surf(index: EdgeIndex, pages: DataFrame, damping: float, restart_score: flo
     sent = index.follow(pages.where("out_degree > 0").select("page_id", per_link))
     restarts = F.bool_or("restarts")
     inflow = F.expr("coalesce(sum(per_link * n_links), 0)")
-    score = damping * inflow + restart_score * restarts.cast("double")
+    # Inside an array the changing constant stays out of the generated code, which is then reused.
+    score = damping * inflow + F.lit([0.0, restart_score])[restarts.cast("int")]
     return (
         pages.unionByName(sent, allowMissingColumns=True)
         .groupBy("page_id")

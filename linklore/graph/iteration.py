@@ -53,12 +53,13 @@ class EdgeIndex:
 
 
 def until_settled(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], active: Column
+    start: DataFrame, step: Callable[[DataFrame, int], DataFrame], active: Column
 ) -> DataFrame:
-    """Apply ``step`` until no row of the state is ``active``, however long that takes."""
-    state = materialize(start, active=F.count_if(active))
+    """Apply ``step`` to the state and its number from 1, until no row is ``active``. There is no cap."""
+    state, number = materialize(start, active=F.count_if(active)), 1
     while state.metrics["active"]:
-        state = advance(state, step(state.df), active=F.count_if(active))
+        state = advance(state, step(state.df, number), active=F.count_if(active))
+        number += 1
     return state.df
 
 

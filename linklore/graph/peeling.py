@@ -37,24 +37,21 @@ def peel(index: EdgeIndex, pages: DataFrame, min_support: int) -> DataFrame:
     Returns the pages with their remaining ``support`` and the ``wave`` that removed them, from 1, or
     null. Only the pages of the last wave send messages, so no edge is followed twice.
     """
-    falls = F.col("wave").isNull() & (F.col("support") < min_support)
-    verdict = {"falls": falls, "wave": F.when(falls, F.col("next_wave")).otherwise(F.col("wave"))}
 
-    def step(state: DataFrame) -> DataFrame:
-        fallen = state.where("falls").select(
-            "page_id", F.lit(-1).alias("support"), (F.col("wave") + 1).alias("next_wave")
-        )
-        return (
-            state.unionByName(index.follow(fallen), allowMissingColumns=True)
+    def judged(state: DataFrame, wave: int) -> DataFrame:
+        falls = F.col("wave").isNull() & (F.col("support") < min_support)
+        return state.withColumns({"falls": falls, "wave": F.when(falls, wave).otherwise(F.col("wave"))})
+
+    def step(state: DataFrame, wave: int) -> DataFrame:
+        losses = index.follow(state.where("falls").select("page_id", F.lit(-1).alias("change")))
+        support = F.max("support") + F.coalesce(F.sum("change"), F.lit(0))
+        weakened = (
+            state.unionByName(losses, allowMissingColumns=True)
             .groupBy("page_id")
-            .agg(
-                F.sum("support").alias("support"),
-                *(F.max(name).alias(name) for name in ("wave", "next_wave", "falls")),
-            )
-            .where("falls IS NOT NULL")
-            .withColumns(verdict)
-            .drop("next_wave")
+            .agg(support.alias("support"), F.max("wave").alias("wave"))
+            .where("support IS NOT NULL")
         )
+        return judged(weakened, wave + 1)
 
-    start = pages.withColumns({"wave": F.lit(None).cast("long"), "next_wave": F.lit(1)})
-    return until_settled(start.withColumns(verdict).drop("next_wave"), step, F.col("falls"))
+    start = judged(pages.withColumn("wave", F.lit(None).cast("long")), wave=1)
+    return until_settled(start, step, F.col("falls"))

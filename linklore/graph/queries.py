@@ -69,6 +69,11 @@ def resolve_forwarding_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return forwarding.resolve_forwarding_pages(Crawl(spark, data_dir).adjacency())
 
 
+def resolved_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each page's in-links with those to forwarding pages credited to the end of their chain."""
+    return forwarding.resolved_in_degree(Crawl(spark, data_dir).adjacency())
+
+
 def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how tightly each page's neighbourhood is interlinked."""
     return triangles.page_triangles(Crawl(spark, data_dir).adjacency())

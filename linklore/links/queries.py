@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linklore.jobs.results import IN_DEGREES
-from linklore.links import degrees, loading, neighbours, popularity, similarity
+from linklore.links import degrees, loading, neighbours, popularity, progress, similarity
 from linklore.operators import links
 from linklore.plans.materialize import materialize
 from linklore.plans.scratch import scratch_path
@@ -31,6 +31,11 @@ def link_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.link_dump_audit(Crawl(spark, data_dir).table("link_lines"))
 
 
+def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how many pages were discovered and fetched, and how many still wait."""
+    return progress.crawl_progress(Crawl(spark, data_dir).link_lines())
+
+
 def page_degrees(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Count every page's links in and out, and save the in-degrees as text."""
     counts = materialize(degrees.page_degrees(Crawl(spark, data_dir).adjacency())).df

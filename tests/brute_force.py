@@ -121,6 +121,14 @@ def forwarding(graph):
     return {page: end(page) for page in onward}
 
 
+def resolved_in_degree(graph):
+    ends = {page: end for page, (end, _) in forwarding(graph).items() if end is not None}
+    kept = graph.keys() - ends.keys()
+    direct = Counter(target for targets in graph.values() for target in targets)
+    resolved = Counter(ends.get(target, target) for page in kept for target in graph[page])
+    return {page: (direct[page], resolved[page]) for page in kept}
+
+
 def triangles(graph):
     neighbours = undirected(graph)
 

@@ -161,6 +161,11 @@ def test_resolve_forwarding_pages(query):
     assert by_key(query.result) == brute_force.forwarding(graph)
 
 
+@runs("resolved_in_degree")
+def test_resolved_in_degree(query):
+    assert by_key(query.result) == brute_force.resolved_in_degree(targets_by_page(query.data_dir))
+
+
 def test_forwarding_along_long_chains_and_into_loops(spark):
     loop_with_tail = pairwise([*range(1000, 1040), 1008])
     adjacency, plain = from_edges(spark, [*pairwise(range(300)), *loop_with_tail])
