@@ -44,8 +44,3 @@ def link_tokens(line: Column) -> Column:
 def link_ids(line: Column) -> Column:
     """The tokens of a well-formed line as numbers. The cast drops padding and leading zeros."""
     return link_tokens(line).try_cast("array<bigint>")
-
-
-def all_but_first(items: Column) -> Column:
-    """An array without its first element."""
-    return F.slice(items, 2, F.array_size(items))

@@ -35,7 +35,7 @@ WORTHWHILE_TRIM = 0.7
 def link_islands(adjacency: DataFrame) -> DataFrame:
     """``(page_id, island_id, island_size)``: the pages joined by links in any direction.
 
-    The method is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
+    The method is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     merges into the first of its neighbours in a new pseudo-random order. The graph shrinks by a
     constant factor each time, so even a long chain needs only logarithmically many passes.
     """

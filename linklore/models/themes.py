@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklore.functions.arrays import collect_by_pos
 from linklore.graph.iteration import advance
 from linklore.operators.joins import lookup
 from linklore.operators.ranking import top_n, top_n_per_group
@@ -30,13 +32,9 @@ def title_clusters(
     themes = [f"theme_{number}" for number in range(n_themes)]
     pages = materialize(rules.word_lists(titles).withColumn("words", F.array_distinct("words"))).df
     held = pages.select("page_id", F.explode("words").alias("word"))
-    seeds = [row.word for row in top_n(count_by(held, "word"), "cnt", "word", n_themes).collect()]
-    seeds = [*reversed(seeds), *[None] * (n_themes - len(seeds))]
-    holds_seed = (F.array_contains("words", F.lit(seed).cast("string")).cast("double") for seed in seeds)
-    shares = pages.withColumns(dict(zip(themes, holds_seed, strict=True))).fillna(0.0, themes)
 
     totals = {theme: F.sum(theme) for theme in themes}
-    weights = materialize(_word_weights(shares, themes), **totals)
+    weights = materialize(_word_weights(_seed_shares(pages, held, themes), themes), **totals)
     for _ in range(iterations):
         shares = pages.join(_theme_shares(held, weights, themes), "page_id")
         weights = advance(weights, _word_weights(shares, themes), **totals)
@@ -53,6 +51,16 @@ def title_clusters(
     )
 
 
+def _seed_shares(pages: DataFrame, held: DataFrame, themes: list[str]) -> DataFrame:
+    """Start each theme with the pages that hold one of the commonest words; with none if words run out."""
+    commonest = top_n(count_by(held, "word"), "cnt", "word", len(themes)).collect()
+    seeds = zip_longest(themes, (row.word for row in reversed(commonest)))
+    shares = {
+        theme: F.array_contains("words", F.lit(word).cast("string")).cast("double") for theme, word in seeds
+    }
+    return pages.withColumns(shares).fillna(0.0, themes)
+
+
 def _word_weights(shares: DataFrame, themes: list[str]) -> DataFrame:
     """Each word's ``n_titles``, and how many of them each theme accounts for."""
     return (
@@ -86,5 +94,4 @@ def _typical_words(weights: DataFrame, themes: list[str], n_words: int) -> DataF
     rows = weights.select("word", "n_titles", F.posexplode(F.array(*themes)).alias("theme_id", "weight"))
     scored = rows.withColumn("score", F.col("weight") * F.col("weight") / F.col("n_titles"))
     best = top_n_per_group(scored, "theme_id", "score", "word", n_words)
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-    return best.groupBy("theme_id").agg(F.array_join(in_order, " ").alias("theme_words"))
+    return best.groupBy("theme_id").agg(F.array_join(collect_by_pos("word"), " ").alias("theme_words"))

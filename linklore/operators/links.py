@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklore.functions import links as syntax
+from linklore.functions.arrays import all_but_first
 from linklore.operators.joins import Members, keep_members
 from linklore.operators.statistics import count_by
 
@@ -123,5 +124,5 @@ def with_in_degree(pages: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 
 def _split_ids(lines: DataFrame, ids: Column) -> DataFrame:
-    parts = {"page_id": F.get("_ids", 0), "links": syntax.all_but_first(F.col("_ids"))}
+    parts = {"page_id": F.get("_ids", 0), "links": all_but_first("_ids")}
     return lines.withColumn("_ids", ids).withColumns(parts).drop("_ids")

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklore.functions.arrays import collect_by_pos
 from linklore.functions.text import tab_line
 from linklore.operators.ranking import number_rows
 
@@ -42,5 +43,5 @@ def report_checksum(
 
 def checksum_of(report: DataFrame) -> DataFrame:
     """One row with the ``md5`` of a report's lines, each ending in a line feed."""
-    entries = F.collect_list(F.struct("pos", F.concat("line", F.lit("\n")).alias("text")))
-    return report.agg(F.md5(F.array_join(F.sort_array(entries)["text"], "")).alias("md5"))
+    lines = report.withColumn("line", F.concat("line", F.lit("\n")))
+    return lines.agg(F.md5(F.array_join(collect_by_pos("line"), "")).alias("md5"))

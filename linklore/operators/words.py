@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklore.functions.arrays import collect_by_pos
 from linklore.functions.text import normalized, tokens
 from linklore.operators.joins import Members, drop_members, inline_if_short
 
@@ -68,8 +69,7 @@ class WordRules:
             kept = F.filter(found, lambda word: ~word.isin(stopwords))
         else:
             placed = self.words(titles.select("page_id", "line"), position="pos")
-            in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-            lists = placed.groupBy("page_id").agg(in_order.alias("words"))
+            lists = placed.groupBy("page_id").agg(collect_by_pos("word").alias("words"))
             titles, kept = titles.join(lists, "page_id", "left"), F.col("words")
         return titles.select("page_id", F.coalesce(kept, F.array()).alias("words"))
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklore.functions.links import all_but_first
+from linklore.functions.arrays import all_but_first
 from linklore.operators.joins import lookup
 from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
@@ -22,7 +22,7 @@ def title_collocations(titles: DataFrame, rules: WordRules, min_count: int = 5)
     """
     # A title's last word is paired with null, so the same table also gives the word counts.
     shifted = rules.word_lists(titles).select(
-        F.col("words").alias("first_word"), all_but_first(F.col("words")).alias("second_word")
+        F.col("words").alias("first_word"), all_but_first("words").alias("second_word")
     )
     consecutive = shifted.select(F.inline(F.arrays_zip("first_word", "second_word")))
     is_pair = F.col("second_word").isNotNull()
