@@ -1,5 +1,6 @@
 """The iterative graph analyses agree with brute force."""
 
+import random
 from itertools import combinations, pairwise, permutations
 
 import pytest
@@ -212,3 +213,15 @@ def test_communities_recover_a_ring_of_cliques(spark):
     cliques = [edge for first in firsts for edge in combinations(range(first, first + 7), 2)]
     adjacency, plain = from_edges(spark, [*cliques, *pairwise([*firsts, 0]), (90, 90)])
     assert by_key(link_communities(adjacency)) == {page: page // 10 * 10 for page in plain}
+
+
+def test_faint_communities_are_found(spark):
+    rng, n_pages, n_groups = random.Random(1), 10_000, 50
+
+    def target(page):
+        own_group = range(page % n_groups, n_pages, n_groups)
+        return rng.choice(range(n_pages) if rng.random() < 0.58 else own_group)
+
+    adjacency, plain = from_edges(spark, [(page, target(page)) for page in range(n_pages) for _ in range(12)])
+    planted = brute_force.modularity(plain, {page: page % n_groups for page in plain})
+    assert brute_force.modularity(plain, by_key(link_communities(adjacency))) > 0.8 * planted
