@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def resolve_forwarding_pages(adjacency: DataFrame) -> DataFrame:
     done_before = -1
     while done_before < state.metrics["done"] < state.rows:
         done_before = state.metrics["done"]
-        state = advance(state, _doubled(state), done=F.count_if("done"))
+        state = advance(state, partial(_doubled, state), done=F.count_if("done"))
     return state.df.select(
         "page_id",
         F.when(F.col("done"), F.col("target")).alias("final_id"),

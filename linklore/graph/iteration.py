@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklore.operators.joins import lookup
 from linklore.plans.hot_keys import SALT, HotKeys
-from linklore.plans.materialize import Materialized, materialize, materialized
+from linklore.plans.materialize import Materialized, materialize, materialized, store_step
 from linklore.plans.settings import partitions_for
 
 EDGES_PER_PARTITION = 50_000
@@ -58,14 +59,22 @@ def until_settled(
     """Apply ``step`` to the state and its number from 1, until no row is ``active``. There is no cap."""
     state, number = materialize(start, active=F.count_if(active)), 1
     while state.metrics["active"]:
-        state = advance(state, step(state.df, number), active=F.count_if(active))
+        state = advance(state, partial(step, state.df, number), active=F.count_if(active))
         number += 1
     return state.df
 
 
-def advance(state: Materialized, following: DataFrame, **metrics: Column) -> Materialized:
-    """Store the ``following`` state, then free the one it replaces."""
-    stored = materialize(following, **metrics)
+def advance(
+    state: Materialized, following: DataFrame | Callable[[], DataFrame], **metrics: Column
+) -> Materialized:
+    """Store the ``following`` state, then free the one it replaces.
+
+    A step that stores tables of its own is passed as a function, so that those are freed too.
+    """
+    if isinstance(following, DataFrame):
+        stored = materialize(following, **metrics)
+    else:
+        stored = store_step(state.df.sparkSession, following, **metrics)
     state.release()
     return stored
 
@@ -85,12 +94,16 @@ def label_ends(
 
 
 def follow_merges(pages: DataFrame, merges: Sequence[Materialized]) -> DataFrame:
-    """Give each page the ``label`` it ends up with after successive ``(page_id, label)`` merges.
+    """Give each page the ``label`` it ends up with after successive ``(page_id, label)`` merges."""
+    return compose_merges(pages.select("page_id", F.col("page_id").alias("label")), merges)
+
+
+def compose_merges(first: DataFrame, merges: Sequence[Materialized]) -> DataFrame:
+    """The one ``(page_id, label)`` merge that does what ``first`` and then ``merges`` do.
 
-    The merges are composed from the last, which is the smallest, so each is joined only once.
+    They are composed from the last, which is the smallest, so each is joined only once.
     """
-    unmerged = pages.select("page_id", F.col("page_id").alias("label"))
-    *earlier, labels = [unmerged, *(merge.df for merge in merges)]
+    *earlier, labels = [first, *(merge.df for merge in merges)]
     for step, next_merge in zip(reversed(earlier), reversed(merges), strict=True):
         later = labels.select("page_id", "label").toDF("label", "final")
         found = lookup(step, later, "label", "left", summary_of=next_merge)

@@ -28,7 +28,8 @@ def lookup(
     """Join ``rows``, whose keys may be hot, with ``table``.
 
     The table is stored and measured first. Within the session's broadcast limit it is broadcast and
-    ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted.
+    ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted. They are
+    found from the key columns alone, and ``rows`` are never stored.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Two hints save work and never
     change the result. ``row_count`` names a column of the table that tells about how many of ``rows``
@@ -42,12 +43,7 @@ def lookup(
     stored = materialized(table)
     if stored.fits_broadcast:
         return many.join(F.broadcast(stored.df), keys, how)
-    if row_count:
-        hot = HotKeys.from_counts(stored.df, keys, row_count)
-    else:
-        # Finding the hot keys takes a pass of its own, which should not compute the rows again.
-        counted = materialized(rows)
-        many, hot = counted.df, HotKeys.find(counted, keys)
+    hot = HotKeys.from_counts(stored.df, keys, row_count) if row_count else HotKeys.find(rows, keys)
     # Without the hint Spark would judge the table by its compressed files.
     copies = hot.replicate(stored.df).hint("merge")
     return hot.scatter(many).join(copies, hot.join_keys, how).drop(SALT)

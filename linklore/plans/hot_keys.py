@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
@@ -13,11 +14,13 @@ from linklore.plans.materialize import Materialized
 from linklore.plans.settings import hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
-MAX_HOT_KEYS = 1_000
-SLICES_PER_PARTITION = 4
+# A key is hot from half of a mean task's rows, and is cut into slices of a quarter of that at most.
+HOT_KEYS_PER_PARTITION = 2
+SLICES_PER_SHARE = 4
 EXACT_TYPES = (IntegralType, StringType)
 # A count in Spark's frequent-items sketch is off by at most 2.7 / counters of the total.
 COUNTERS_PER_ITEM = 11
+MAX_COUNTERS = 1_000_000
 SKETCHES_PER_MERGE = 256
 
 
@@ -27,6 +30,10 @@ def frequent_items(df: DataFrame, item: Column, one_in: int) -> DataFrame:
     Counts are off by less than a quarter of that share, and no value below half of it is returned.
     Each task keeps a fixed number of counters; only those are shuffled, and merged in two stages.
     """
+    return _frequent_among_total(df, item, one_in).drop("total")
+
+
+def _frequent_among_total(df: DataFrame, item: Column, one_in: int) -> DataFrame:
     counters = F.lit(COUNTERS_PER_ITEM * one_in)
     return (
         df.select(item.alias("item"), F.spark_partition_id().alias("task"))
@@ -43,52 +50,55 @@ def frequent_items(df: DataFrame, item: Column, one_in: int) -> DataFrame:
         )
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in:d}))")
         .where(F.col("count") * one_in >= 0.75 * F.col("total"))
-        .drop("total")
     )
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of a key, known by their hashes.
+    """The heaviest values of a key, known by their hashes and grouped by their number of slices.
 
-    At most ``MAX_HOT_KEYS`` are held, so no other value can own more than a thousandth of the rows.
-    Being hot decides only where rows are processed, never what a result holds; a hash collision is
-    therefore harmless.
+    What is hot follows from the session's partition count, and each key's slices from its own size.
+    So there are at most two hot keys per partition, and a few slices per partition in all. Being hot
+    decides only where rows are processed, never what a result holds; a hash collision is harmless.
     """
 
     keys: tuple[str, ...]
     key_hash: Column
-    hashes: tuple[int, ...]
-    slices: int
+    hashes_by_slices: Mapping[int, list[int]]
 
     @classmethod
-    def find(cls, table: Materialized, keys: Sequence[str]) -> HotKeys:
-        """Find the heavy keys in at most one pass over ``table``, without shuffling its rows."""
-        key_hash = _key_hash(table.df, keys)
-        if table.fits_one_task:
-            return cls(tuple(keys), key_hash, hashes=(), slices=1)
-        return cls._heaviest(keys, key_hash, frequent_items(table.df, key_hash, MAX_HOT_KEYS))
+    def find(cls, table: DataFrame | Materialized, keys: Sequence[str]) -> HotKeys:
+        """Find the heavy keys in at most one pass over the key columns, without shuffling any rows."""
+        stored = isinstance(table, Materialized)
+        df = table.df if stored else table
+        key_hash = _key_hash(df, keys)
+        if stored and table.fits_one_task:
+            return cls(tuple(keys), key_hash, {})
+        counts = _frequent_among_total(df, key_hash, _most_hot_keys(df.sparkSession))
+        heavy = _heaviest(counts)
+        return cls(tuple(keys), key_hash, _slices(df.sparkSession, heavy, heavy[0].total if heavy else 0))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
         """Pick the heavy keys from a table that already knows the ``count`` of each."""
         key_hash = _key_hash(counts, keys)
-        return cls._heaviest(keys, key_hash, counts.select(key_hash, count).toDF("item", "count"))
-
-    @classmethod
-    def _heaviest(cls, keys: Sequence[str], key_hash: Column, counts: DataFrame) -> HotKeys:
-        spark = counts.sparkSession
-        heavy = counts.where(F.col("count") > hot_key_rows(spark)).orderBy(F.desc("count"))
-        hashes = tuple(row.item for row in heavy.take(MAX_HOT_KEYS))
-        return cls(tuple(keys), key_hash, hashes, SLICES_PER_PARTITION * shuffle_partitions(spark))
+        heavy = _heaviest(counts.select(key_hash, count).toDF("item", "count"))
+        total = counts.agg(F.sum(count)).first()[0] if heavy else 0
+        return cls(tuple(keys), key_hash, _slices(counts.sparkSession, heavy, total))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_slices)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot ones."""
-        return self.key_hash.isin(list(self.hashes))
+        return self.key_hash.isin([item for items in self.hashes_by_slices.values() for item in items])
+
+    @property
+    def slices(self) -> Column:
+        """The number of slices of a row's key."""
+        cases = [F.when(self.key_hash.isin(items), n) for n, items in self.hashes_by_slices.items()]
+        return F.coalesce(*cases, F.lit(1))
 
     @property
     def join_keys(self) -> list[str]:
@@ -96,7 +106,7 @@ class HotKeys:
         return [*self.keys, SALT] if self else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a salt that spreads the rows of each hot key over all slices.
+        """Add a salt that spreads the rows of each hot key over its slices.
 
         A retried task must repeat the salt, so it is not random, and ignores floats and the items of
         arrays, which can depend on the order of a shuffle. The partition id separates copies of a row.
@@ -105,17 +115,37 @@ class HotKeys:
             return rows
         exact = [field.name for field in rows.schema if isinstance(field.dataType, EXACT_TYPES)]
         sizes = [F.size(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *exact, *sizes), F.lit(self.slices))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact, *sizes), self.slices)
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Copy the rows of each hot key to every slice, to meet rows that were scattered."""
+        """Copy the rows of each hot key to all its slices, to meet rows that were scattered."""
         if not self:
             return table
         last = F.when(self.is_hot, self.slices - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def _most_hot_keys(spark: SparkSession) -> int:
+    return min(HOT_KEYS_PER_PARTITION * shuffle_partitions(spark), MAX_COUNTERS // COUNTERS_PER_ITEM)
+
+
+def _heaviest(counts: DataFrame) -> list[Row]:
+    spark = counts.sparkSession
+    heavy = counts.where(F.col("count") > hot_key_rows(spark))
+    return heavy.orderBy(F.desc("count")).take(_most_hot_keys(spark))
+
+
+def _slices(spark: SparkSession, heavy: list[Row], total: int) -> dict[int, list[int]]:
+    """Group the keys that hold more than their share by their slices, rounded up to a power of 2."""
+    share = total / _most_hot_keys(spark)
+    groups = defaultdict(list)
+    for row in heavy:
+        if row["count"] > share:
+            groups[1 << int(SLICES_PER_SHARE * row["count"] / share).bit_length()].append(row.item)
+    return dict(groups)
+
+
 def _key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys in the types they have in ``df``, so that both sides of a join agree."""
     return F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linklore.plans.scratch import scratch_path
-from linklore.plans.settings import broadcast_limit, hot_key_rows
+from linklore.plans.settings import broadcast_limit, hot_key_rows, overriding
 from linklore.sources.folders import Folder
 
 FIELD_BYTES = 8
 # Intermediate tables are mostly ids and scores, on which building a dictionary is wasted work.
 WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,48 @@ class Materialized:
         Folder(self.df.sparkSession, self.path).remove()
 
 
+class Scope:
+    """The scratch tables that one ``scratch_scope`` block frees when it ends."""
+
+    def __init__(self, enclosing: Scope | None) -> None:
+        self._enclosing = enclosing
+        self.paths: set[str] = set()
+
+    def keep(self, table: Materialized) -> Materialized:
+        """Let ``table`` outlive the block. It then belongs to the enclosing block, if there is one."""
+        if table.path in self.paths:
+            self.paths.remove(table.path)
+            if self._enclosing:
+                self._enclosing.paths.add(table.path)
+        return table
+
+
+_current_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
+    """Free the tables that this thread stores within the block, also those of the helpers it calls.
+
+    The shuffle files of each action in the block are freed as soon as that action ends.
+    """
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        with overriding(spark, FREE_SHUFFLE_FILES):
+            yield scope
+    finally:
+        _current_scope.reset(token)
+        for path in scope.paths:
+            Folder(spark, path).remove()
+
+
+def store_step(spark: SparkSession, build: Callable[[], DataFrame], **metrics: Column) -> Materialized:
+    """Store what ``build`` returns, and free everything else that was stored on the way."""
+    with scratch_scope(spark) as scope:
+        return scope.keep(materialize(build(), **metrics))
+
+
 def materialize(df: DataFrame, **metrics: Column) -> Materialized:
     """Write ``df`` to shared scratch space, evaluating the aggregates ``metrics`` on the way.
 
@@ -52,6 +97,8 @@ def materialize(df: DataFrame, **metrics: Column) -> Materialized:
     """
     spark, schema = df.sparkSession, df.schema
     path = scratch_path(spark, "table")
+    if scope := _current_scope.get():
+        scope.paths.add(path)
     payloads = [_payload_bytes(F.col(field.name), field.dataType) for field in schema]
     observation = Observation()
     df.observe(

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.linklore.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 BROADCAST_BYTES = "spark.linklore.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = "64m"
+# Spark holds its own threshold against compressed files, which expand about this many times.
+EXPANSION = 6
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -40,9 +41,10 @@ def parse_bytes(size: str) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most uncompressed bytes to broadcast; negative where Spark's broadcasts are switched off."""
-    if parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")) < 0:
+    threshold = parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
         return -1
-    return parse_bytes(spark.conf.get(BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES))
+    return parse_bytes(spark.conf.get(BROADCAST_BYTES, str(EXPANSION * threshold)))
 
 
 @contextmanager
