@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklore.graph.iteration import (
-    EdgeIndex,
-    advance,
-    follow_merges,
-    label_ends,
-    name_groups,
-    until_settled,
-)
+from linklore.graph.contraction import connected_components
+from linklore.graph.iteration import EdgeIndex, advance, label_ends, name_groups, until_settled
 from linklore.graph.search import search_levels
 from linklore.links.degrees import link_counts
-from linklore.operators.links import (
-    all_pages,
-    both_directions,
-    link_edges,
-    neighbour_pairs,
-    reversed_edges,
-)
+from linklore.operators.links import all_pages, link_edges, neighbour_pairs, reversed_edges
 from linklore.plans.materialize import Materialized, materialize, read_together
 
 FORWARD, BACKWARD = 1, 2
@@ -33,36 +21,11 @@ WORTHWHILE_TRIM = 0.7
 
 
 def link_islands(adjacency: DataFrame) -> DataFrame:
-    """``(page_id, island_id, island_size)``: the pages joined by links in any direction.
-
-    The method is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into the first of its neighbours in a new pseudo-random order. The graph shrinks by a
-    constant factor each time, so even a long chain needs only logarithmically many passes.
-    """
+    """``(page_id, island_id, island_size)``: the pages joined by links in any direction."""
     lines = materialize(adjacency).df
-    edges = materialize(neighbour_pairs(lines))
-    merges = []
-    while edges.rows:
-        merges.append(materialize(_first_neighbours(edges.df, seed=len(merges))))
-        ends = F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label")
-        merged = label_ends(edges.df, merges[-1], "label", "degree").select(*ends).toDF("src", "dst")
-        edges = advance(edges, merged.where("src != dst").distinct())
-    return name_groups(follow_merges(all_pages(lines), merges), "island_id", "island_size")
-
-
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``(page_id, degree, label)``: the first of each node and its neighbours, in order of a hash."""
-
-    def priority(page: str) -> Column:
-        return F.xxhash64(F.lit(seed), page)
-
-    label = F.when(priority("first") < priority("src"), F.col("first")).otherwise(F.col("src"))
-    return (
-        both_directions(edges)
-        .groupBy("src")
-        .agg(F.count("*").alias("degree"), F.min_by("dst", priority("dst")).alias("first"))
-        .select(F.col("src").alias("page_id"), "degree", label.alias("label"))
-    )
+    joined = connected_components(neighbour_pairs(lines)).df.withColumnRenamed("node", "page_id")
+    pages = all_pages(lines).join(joined, "page_id", "left")
+    return name_groups(pages.withColumn("label", F.coalesce("label", "page_id")), "island_id", "island_size")
 
 
 def strong_components(adjacency: DataFrame) -> DataFrame:
