@@ -21,8 +21,11 @@ from linklore.llm.rows import doc_id, whole_text, with_fields
 from linklore.plans.materialize import Materialized, materialize, scratch_scope
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿"
-STEM_CHARS = 5
-MIN_ODDS_RATIO = 50
+STEM_LENGTHS = range(3, 8)
+MIN_ODDS_RATIO = 10
+# All other words of a text make up one term of this weight. Without it, a cosine could not tell a single
+# stray marker from many.
+BACKGROUND_WEIGHT = 10.0
 NEWTON_STEPS = 50
 
 NEIGHBOUR = pa.struct([("example_id", pa.int64()), ("label", pa.int32()), ("similarity", pa.float64())])
@@ -69,7 +72,7 @@ def fit_toxicity(
         schema = "doc_id long, label int, draw long, terms array<long>, weights array<double>"
         vectors = materialize(sample.df.mapInArrow(partial(_example_vectors, terms=terms, idf=idf), schema))
         examples = _within_postings(vectors.df, max_postings)
-        model = ToxicityModel(terms, idf, *_index_examples(examples.toArrow(), len(terms)), k)
+        model = ToxicityModel(terms, idf, *_index_examples(examples.toArrow(), len(terms) + 1), k)
         shared = _share(docs, model)
         vote = partial(_left_out_votes, shared=shared)
         votes = examples.mapInArrow(vote, "vote double, label int").toArrow()
@@ -118,22 +121,38 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Materializ
     return materialize(distinct, n_toxic=F.count_if(F.col("label") == 1))
 
 
-def _term_hashes(vocabulary: pa.Array) -> list[np.ndarray]:
-    """The two terms of each distinct word: its bare lower-case form, and the start of that."""
+def _word_terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a word's code and the hash of a term: its bare lower-case form, or a stem of that."""
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary), PUNCTUATION)
-    return [arrays.hash_strings(bare), ~arrays.hash_strings(pc.utf8_slice_codeunits(bare, 0, STEM_CHARS))]
+    lengths = pc.utf8_length(bare).to_numpy()
+    codes, hashes = [np.arange(len(bare))], [arrays.hash_strings(bare)]
+    for length in STEM_LENGTHS:
+        codes.append(np.flatnonzero(lengths > length))
+        stems = pc.utf8_slice_codeunits(bare.take(codes[-1]), 0, length).dictionary_encode()
+        hashes.append(~arrays.hash_strings(stems.dictionary)[stems.indices.to_numpy()])
+    return np.concatenate(codes), np.concatenate(hashes)
+
+
+def _occurrences(words: arrays.Words, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a text and a term's place, and their counts, given the places of each code."""
+    per_code = np.bincount(codes, minlength=len(words.vocabulary))
+    bearers = np.flatnonzero(per_code[words.codes])
+    n_terms = per_code[words.codes[bearers]]
+    firsts = arrays.offsets_of(per_code)[words.codes[bearers]]
+    found = places[np.argsort(codes)][arrays.ranges(firsts, n_terms)]
+    distinct, counts = np.unique((words.owners[bearers].repeat(n_terms) << 32) | found, return_counts=True)
+    return *np.divmod(distinct, 1 << 32), counts
 
 
 def _class_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced_batches(batches):
         words = arrays.split_words(batch["text"])
-        for hashes in _term_hashes(words.vocabulary):
-            terms, numbers = np.unique(hashes, return_inverse=True)
-            pairs = np.sort((numbers[words.codes] << 32) | words.owners)
-            numbers, owners = np.divmod(pairs[arrays.run_starts(pairs)], 1 << 32)
-            n_toxic = np.bincount(numbers[batch["label"].to_numpy()[owners] == 1], minlength=len(terms))
-            n_harmless = np.bincount(numbers, minlength=len(terms)) - n_toxic
-            yield pa.record_batch({"term": terms.view(np.int64), "toxic": n_toxic, "harmless": n_harmless})
+        codes, hashes = _word_terms(words.vocabulary)
+        terms, places = np.unique(hashes, return_inverse=True)
+        owners, places, _ = _occurrences(words, codes, places)
+        n_toxic = np.bincount(places[batch["label"].to_numpy()[owners] == 1], minlength=len(terms))
+        n_harmless = np.bincount(places, minlength=len(terms)) - n_toxic
+        yield pa.record_batch({"term": terms.view(np.int64), "toxic": n_toxic, "harmless": n_harmless})
 
 
 def _marker_terms(sample: Materialized, max_terms: int) -> np.ndarray:
@@ -161,12 +180,9 @@ def _marker_terms(sample: Materialized, max_terms: int) -> np.ndarray:
 def term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct ``terms``: the text, the term's place in ``terms``, and its occurrences."""
     words = arrays.split_words(texts)
-    owners, pairs = words.owners, []
-    for hashes in _term_hashes(words.vocabulary):
-        places = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()[words.codes]
-        pairs.append((owners[places >= 0] << 32) | places[places >= 0])
-    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return *np.divmod(distinct, 1 << 32), counts
+    codes, hashes = _word_terms(words.vocabulary)
+    places = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
+    return _occurrences(words, codes[places >= 0], places[places >= 0])
 
 
 def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -186,9 +202,15 @@ def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
 
 
 def unit_vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """TF-IDF vectors of length 1: the number of entries of each text, their terms and their weights."""
+    """TF-IDF vectors of length 1: the number of entries of each text, their terms and their weights.
+
+    A text without any of the ``terms`` has no entries. The others end with the background term.
+    """
     owners, places, counts = term_counts(texts, terms)
-    weights = (1 + np.log(counts)) * idf[places]
+    marked, n_entries = np.unique(owners, return_counts=True)
+    ends = np.cumsum(n_entries)
+    weights = np.insert((1 + np.log(counts)) * idf[places], ends, BACKGROUND_WEIGHT)
+    owners, places = np.insert(owners, ends, marked), np.insert(places, ends, len(terms))
     norms = np.sqrt(np.bincount(owners, weights**2, len(texts)))
     return np.bincount(owners, minlength=len(texts)), places, weights / norms[owners]
 
