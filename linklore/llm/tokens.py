@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from linklore.llm import arrays
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
 MEMO_SLOTS = 1 << 21
 MEMO_IDS = 1 << 23
-WORDS_PER_CALL = 100
-# Made-up words, and the white space between them, on which a tokenizer shows that it needs no context.
-PROBE_WORDS = ("It's", "ΟΔΟΣ", "́e", "3.14,", "'ll", "(naïve)", "語", "end")
-PROBE_SPACES = (" ", "  ", "\t", "\n", "\r\n", "\v", "\f")
+WORDS_PER_CALL = 200
+# The letters of Latin-1. A plain word consists of these, and may end in ASCII punctuation.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# Made-up words on which a tokenizer has to show that the shortcuts hold for it.
+PROBE_WORDS = (
+    *("It's", "ΟΔΟΣ", "\u0301e", "3.14,", "'ll", "(naïve)", "語", "", "End..."),
+    *(f"{letter}a{letter}" for letter in LETTERS),
+    *(f"Word{mark}" for mark in string.punctuation),
+)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -36,40 +46,55 @@ def worker_encoder(shared: Broadcast) -> Encoder:
 class Encoder:
     """Encodes texts without adding special tokens.
 
-    Where a tokenizer drops white space and treats each word by itself, only the words that it has not
-    seen lately are passed to it. That gives the same ids many times faster. The memo has a fixed size.
+    Some tokenizers drop white space, ignore case, and cut off punctuation and mark the ends of words.
+    Of those only the bare words that they have not seen lately are asked, which gives the same ids many
+    times faster. The memo has a fixed size. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        apart = self._encode_words(list(PROBE_WORDS))[0].tolist()
-        spaced = [space + space.join(PROBE_WORDS) + space for space in PROBE_SPACES]
-        self.word_by_word = all(self._encode_text(text) == apart for text in spaced)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
+        probe = pa.array([space + space.join(PROBE_WORDS) + space for space in string.whitespace])
+        self.word_by_word = np.array_equal(self._encode_by_words(probe)[0], self._encode_whole(probe)[0])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The joined ids of all texts, and how many each text has."""
-        if not self.word_by_word:
-            encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array(list(map(len, encoded)))
+        return self._encode_by_words(texts) if self.word_by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        # One text per call keeps the library from starting threads beside those of Spark's other tasks.
+        encoded = [
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts.fill_null("").to_numpy(zero_copy_only=False)
+        ]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_by_words(self, texts: pa.Array) -> Encoded:
         words = arrays.split_words(texts)
-        starts, lengths = (column[words.codes] for column in self._look_up(words.vocabulary))
-        return self._ids[arrays.ranges(starts, lengths)], np.diff(arrays.offsets_of(lengths)[words.offsets])
-
-    def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sources = np.array(encoding.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(sources, minlength=len(some))
-        return np.array(ids, np.uint32), lengths
+        plain = pc.match_substring_regex(words.vocabulary, f"^[{LETTERS}]+[[:punct:]]*$")
+        bare = pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, string.punctuation))
+        rest = pc.if_else(plain, pc.utf8_ltrim(words.vocabulary, LETTERS), words.vocabulary)
+        if self._used > MEMO_IDS:
+            self._forget()
+        spans = np.zeros((len(plain), 2, 2), np.int64)
+        spans[plain.to_numpy(zero_copy_only=False), 0] = self._look_up(bare.filter(plain), self._encode_bare)
+        spans[:, 1] = self._look_up(rest, self._encode_whole)
+        ids, sizes = self._ids[arrays.ranges(*spans.reshape(-1, 2).T)], spans[:, :, 1].sum(axis=1)
+        each = arrays.list_array(ids, sizes).take(words.codes)
+        return each.values.to_numpy(), np.diff(each.offsets.to_numpy()[words.offsets]).astype(np.int64)
+
+    def _encode_bare(self, words: pa.Array) -> Encoded:
+        """Encode many words per call, and tell them apart by the tokens that end a word."""
+        calls = np.array_split(words.to_numpy(zero_copy_only=False), len(words) // WORDS_PER_CALL + 1)
+        ids = self._encode_whole(pa.array(map(" ".join, calls), pa.string()))[0]
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, lengths) if len(lengths) == len(words) else self._encode_whole(words)
 
     def _forget(self) -> None:
         self._hashes = np.zeros(MEMO_SLOTS, np.uint64)
@@ -77,14 +102,13 @@ class Encoder:
         self._ids = np.empty(2 * MEMO_IDS, np.uint32)
         self._used = 0
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
+    def _look_up(self, words: pa.Array, encode: Callable[[pa.Array], Encoded]) -> np.ndarray:
         """Where each word's ids start in the memo, and how many there are."""
-        if self._used > MEMO_IDS:
-            self._forget()
-        hashes = arrays.hash_strings(words)
+        distinct = words.dictionary_encode()
+        hashes = arrays.hash_strings(distinct.dictionary)
         slots = (hashes % MEMO_SLOTS).view(np.int64)
         spans, new = self._spans[slots], np.flatnonzero(self._hashes[slots] != hashes)
-        ids, lengths = self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        ids, lengths = encode(distinct.dictionary.take(new))
         spans[new] = np.column_stack([self._used + arrays.offsets_of(lengths)[:-1], lengths])
         if self._used + len(ids) > len(self._ids):
             self._ids = np.resize(self._ids, self._used + len(ids))
@@ -93,4 +117,4 @@ class Encoder:
         one_per_slot = new[np.unique(slots[new], return_index=True)[1]]
         self._hashes[slots[one_per_slot]] = hashes[one_per_slot]
         self._spans[slots[one_per_slot]] = spans[one_per_slot]
-        return spans.T
+        return spans[distinct.indices.to_numpy()]
