@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linklore.graph.contraction import connected_components
 from linklore.llm import arrays
-from linklore.llm.rows import doc_id, unwrap, whole_text, wrap
+from linklore.llm.rows import doc_id, per_document, unwrap, whole_text, wrap
 from linklore.llm.set_relations import Member, similar_members
 from linklore.llm.shingles import isolated_documents, shingle_sets
 from linklore.operators.joins import lookup
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
         beaten = joined.where("NOT (doc_id <=> first.doc_id AND version = first.version)")
         return beaten.select(F.struct("doc_id", "version").alias("key")).distinct()
 
-    dropped = store_step(docs.sparkSession, losers).df
+    dropped = per_document(store_step(docs.sparkSession, losers))
     return unwrap(wrap(docs, key=key).dropDuplicates(["key"]).join(dropped, "key", "left_anti"))
 
 
@@ -87,7 +87,7 @@ def _self_join(
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1.")
     spark, exact = docs.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
-    isolated = store_step(spark, partial(isolated_documents, texts, n_words, exact)).df
+    isolated = per_document(store_step(spark, partial(isolated_documents, texts, n_words, exact)))
     rest = texts.join(isolated, "doc_id", "left_anti").withColumn("version", F.xxhash64("text"))
     schema = "doc_id long, version long, digest binary, size long, tokens array<long>"
     rows = materialize(rest.mapInArrow(partial(_sets, n_words=n_words), schema)).df

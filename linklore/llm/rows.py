@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linklore.plans.materialize import Materialized
+
 ROW = "row"
 
 
@@ -29,6 +31,14 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return unwrap(wrapped, **{name: F.col("found")[name] for name in wrapped.schema["found"].dataType.names})
 
 
+def per_document(table: Materialized) -> DataFrame:
+    """A stored table that grows with the corpus, marked to be joined by a shuffle at every size.
+
+    Left to itself, Spark would broadcast it whenever its compressed files happen to look small.
+    """
+    return table.df.hint("merge")
+
+
 def doc_id() -> Column:
     """The id of a document as a 64-bit integer."""
     return F.col("doc_id").cast("long")

@@ -10,6 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +21,16 @@ from linklore.plans.settings import shuffle_partitions
 SAMPLE_FACTOR = 2.2
 # A bucket gets the shingles of this much text, which are a few million.
 TEXT_BYTES_PER_BUCKET = 24 << 20
+# Within a slice, documents are known by 16-bit numbers.
+DOCS_PER_SLICE = 1 << 16
 
-MESSAGE_SCHEMA = "bucket int, doc_ids array<long>, counts array<int>, digests binary, sizes array<int>"
-TALLY = pa.schema([("doc_id", pa.int64()), ("size", pa.int32()), ("n_unique", pa.int64())])
+# A slice's header lists its documents. Its other messages carry shingles to a bucket, and return with
+# the owners of those that proved unique.
+MESSAGE_SCHEMA = "slice binary, bucket int, digests binary, owners binary, doc_ids binary, sizes binary"
+MESSAGE = pa.schema(
+    (name, pa.int32() if kind == "int" else pa.binary())
+    for name, kind in map(str.split, MESSAGE_SCHEMA.split(", "))
+)
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,72 +63,86 @@ def isolated_documents(texts: DataFrame, n_words: int, threshold: Fraction) -> D
     partitions = shuffle_partitions(texts.sparkSession)
     n_buckets = max(partitions, math.ceil(share * text_bytes / TEXT_BYTES_PER_BUCKET))
     send = partial(_messages, n_words=n_words, share=share, n_buckets=n_buckets)
-    return (
+    replies = (
         named.mapInArrow(send, MESSAGE_SCHEMA)
         .repartition(partitions, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_tally, "doc_id long, size int, n_unique long")
-        .groupBy("doc_id")
-        .agg(F.count("size").alias("n_rows"), *(F.sum(name).alias(name) for name in ("size", "n_unique")))
-        .where("n_rows = 1")
+        .applyInArrow(_replies, MESSAGE_SCHEMA)
+    )
+    proved = (
+        replies.groupBy("slice")
+        .applyInArrow(_tally, "doc_id long, size long, n_unique long")
         .where(f"size = 0 OR (size - n_unique) * {threshold.denominator} < size * {threshold.numerator}")
-        .select("doc_id", "size")
+    )
+    return (
+        proved.unionByName(named.select("doc_id"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.max("size").alias("size"), F.count_if(F.col("size").isNull()).alias("n_rows"))
+        .where("n_rows = 1 AND size IS NOT NULL")
+        .drop("n_rows")
     )
 
 
 def _messages(
     batches: Iterable[pa.RecordBatch], n_words: int, share: float, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per slice and bucket, the ``digests`` of the sampled shingles in runs of ``counts`` per document.
+    for batch in arrays.sliced_batches(batches):
+        for start in range(0, batch.num_rows, DOCS_PER_SLICE):
+            messages = _slice_messages(batch.slice(start, DOCS_PER_SLICE), n_words, share, n_buckets)
+            yield pa.RecordBatch.from_pylist(list(messages), MESSAGE)
+
 
-    A shingle that repeats within the slice is sent once, after the runs and without a document, so
-    common shingles make no bucket large. One more message holds the documents' ``sizes``, and in
-    ``counts`` the number of shingles that each is asking about.
+def _slice_messages(docs: pa.RecordBatch, n_words: int, share: float, n_buckets: int) -> Iterator[dict]:
+    """The header of a slice, and for each bucket the ``digests`` of its sampled shingles.
+
+    A shingle that repeats within the slice is sent once, last and without an owner, so common shingles
+    make no bucket large. A slice is named after its content: should a retry cut the input differently,
+    replies are lost rather than mixed up, and their documents simply pass the screen.
     """
-    for batch in arrays.sliced_batches(batches):
-        hashes, sizes = shingle_sets(batch["text"], n_words)
-        sampled = np.flatnonzero(hashes >> 32 < int(share * 2**32))
-        sampled = sampled[np.argsort(hashes[sampled])]
-        first = arrays.run_starts(hashes[sampled])
-        alone, sampled = (first & np.roll(first, -1))[first], sampled[first]
-        nobody, hashes = len(sizes), hashes[sampled]
-        owners = np.where(alone, arrays.owners_of(sizes)[sampled], nobody)
-        routes = ((hashes >> 32) % n_buckets).view(np.int64) * (nobody + 1) + owners
-        order = np.argsort(routes)
-        runs, counts = np.unique(routes[order], return_counts=True)
-        run_buckets, run_owners = np.divmod(runs, nobody + 1)
-        buckets, first_runs, messages = np.unique(run_buckets, return_index=True, return_inverse=True)
-        owned, ids = run_owners != nobody, batch["doc_id"].to_numpy()
-        n_runs = np.bincount(messages[owned], minlength=len(buckets))
-        digests = np.split(hashes[order].astype(np.uint32), arrays.offsets_of(counts)[first_runs])[1:]
-        asked = np.bincount(owners, minlength=nobody + 1)[:-1]
-        lengths = np.append(n_runs, len(ids))
-        any_bucket = int(arrays.scramble(ids.view(np.uint64))[0]) % n_buckets
-        yield pa.record_batch(
-            {
-                "bucket": np.append(buckets, any_bucket).astype(np.int32),
-                "doc_ids": arrays.list_array(np.append(ids[run_owners[owned]], ids), lengths),
-                "counts": arrays.list_array(np.append(counts[owned], asked).astype(np.int32), lengths),
-                "digests": pa.array([*map(np.ndarray.tobytes, digests), None], pa.binary()),
-                "sizes": pa.array([*[None] * len(buckets), sizes.astype(np.int32)], pa.list_(pa.int32())),
-            }
-        )
-
-
-def _tally(messages: pa.Table) -> pa.Table:
-    """Credit each document with the shingles it asked about, and debit it with those that others have."""
-    headers = messages.filter(pc.field("sizes").is_valid())
-    credits = [pc.list_flatten(headers[name]) for name in ("doc_ids", "sizes", "counts")]
-
-    runs = messages.filter(pc.field("sizes").is_null())
-    digests = np.frombuffer(b"".join(runs["digests"].to_pylist()), np.uint32)
-    (counts, n_runs), ids = arrays.flat_lists(runs["counts"]), arrays.flat_lists(runs["doc_ids"])[0]
+    hashes, sizes = shingle_sets(docs["text"], n_words)
+    header = {"doc_ids": docs["doc_id"].to_numpy().tobytes(), "sizes": sizes.tobytes()}
+    name = xxhash.xxh3_128_digest(b"".join([*header.values(), xxhash.xxh3_128_digest(hashes)]))
+    yield {"slice": name, "bucket": int.from_bytes(name) % n_buckets, **header}
+
+    sampled = np.flatnonzero(hashes >> 32 < int(share * 2**32))
+    sampled = sampled[np.argsort(hashes[sampled])]
+    first = arrays.run_starts(hashes[sampled])
+    alone, sampled = (first & np.roll(first, -1))[first], sampled[first]
+    owners = np.where(alone, arrays.owners_of(sizes)[sampled], DOCS_PER_SLICE)
+    buckets = ((hashes[sampled] >> 32) % n_buckets).view(np.int64)
+    order = np.argsort((buckets << 32) | owners)
+    for part in np.split(order, np.flatnonzero(arrays.run_starts(buckets[order])))[1:]:
+        yield {
+            "slice": name,
+            "bucket": buckets[part[0]],
+            "digests": hashes[sampled[part]].astype(np.uint32).tobytes(),
+            "owners": owners[part[alone[part]]].astype(np.uint16).tobytes(),
+        }
+
+
+def _unpacked(column: pa.ChunkedArray, item_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a binary column, joined, and how many each row has."""
+    filled = column.fill_null(b"")
+    values = np.frombuffer(b"".join(filled.to_pylist()), item_type)
+    return values, pc.binary_length(filled).to_numpy() // values.itemsize
+
+
+def _replies(messages: pa.Table) -> pa.Table:
+    """Reduce each message of a bucket to the owners of the digests that no other message has."""
+    digests, n_digests = _unpacked(messages["digests"], np.uint32)
+    owners, n_owners = _unpacked(messages["owners"], np.uint16)
     order = np.argsort(digests)
     first = arrays.run_starts(digests[order])
-    shared = np.empty(len(digests), bool)
-    shared[order] = ~(first & np.roll(first, -1))
-    starts = arrays.offsets_of(pc.binary_length(runs["digests"]).to_numpy() // digests.itemsize)[:-1]
-    owned = arrays.ranges(starts, np.diff(arrays.offsets_of(counts)[arrays.offsets_of(n_runs)]))
-    debtors, debits = np.unique(np.repeat(ids, counts)[shared[owned]], return_counts=True)
-    parts = [credits, [debtors, pa.nulls(len(debtors)), -debits]]
-    return pa.concat_tables(pa.table(part, TALLY.names).cast(TALLY) for part in parts)
+    unique = np.empty(len(digests), bool)
+    unique[order] = first & np.roll(first, -1)
+    credited = unique[arrays.ranges(arrays.offsets_of(n_digests)[:-1], n_owners)]
+    parts = np.split(owners[credited], arrays.offsets_of(credited)[np.cumsum(n_owners)[:-1]])
+    changed = {"digests": pa.nulls(len(parts), pa.binary()), "owners": [part.tobytes() for part in parts]}
+    return pa.table({name: changed.get(name, messages[name]) for name in MESSAGE.names})
+
+
+def _tally(replies: pa.Table) -> pa.Table:
+    """The documents of a slice, with the number of their shingles that proved unique."""
+    ids, sizes = (_unpacked(replies[name], np.int64)[0] for name in ("doc_ids", "sizes"))
+    n_unique = np.bincount(_unpacked(replies["owners"], np.uint16)[0], minlength=len(ids))[: len(ids)]
+    return pa.table({"doc_id": ids, "size": sizes, "n_unique": n_unique})
