@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linklore.operators.reports import ReportStyle, ordered_report
-from linklore.operators.statistics import STATISTICS
+from linklore.operators.statistics import STATISTICS, WHOLE_NUMBER
 from linklore.sources.folders import SaveMode
 from linklore.sources.text import read_lines, write_key_values
 
@@ -28,6 +28,7 @@ class ResultFormat:
     order: tuple[str, ...]
     report_style: ReportStyle = "value_desc"
     single_file: bool = False
+    value_type: str = "long"
 
     def write(self, result: DataFrame, path: str, mode: SaveMode = "error") -> None:
         """Publish ``result`` at ``path``."""
@@ -43,7 +44,7 @@ class ResultFormat:
         value = F.substring_index("line", "\t", -1)
         key = F.left("line", F.length("line") - F.length(value) - 1)
         return lines.select(
-            key.cast(self.key_type).alias(self.key), value.cast("long").alias(self.value)
+            key.cast(self.key_type).alias(self.key), value.cast(self.value_type).alias(self.value)
         )
 
     def report(self, spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +61,7 @@ TOP_WORD_STATISTICS = ResultFormat(
     (f"find_in_set(stat, '{','.join(STATISTICS)}')",),
     report_style="line_asc",
     single_file=True,
+    value_type=WHOLE_NUMBER,
 )
 ORPHANS = ResultFormat("page_id", "long", None, ("page_id",), report_style="key_asc")
 IN_DEGREES = ResultFormat("page_id", "long", "in_degree", ("page_id",))

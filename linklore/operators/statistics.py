@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The labels of the five statistics, in the order in which they are reported.
 STATISTICS = ("Mean", "Sum", "Min", "Max", "Var")
+WHOLE_NUMBER = "decimal(38,0)"
 
 
 def count_by(df: DataFrame, *keys: str, out: str = "cnt") -> DataFrame:
@@ -16,12 +17,23 @@ def count_by(df: DataFrame, *keys: str, out: str = "cnt") -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(out))
 
 
+def as_bigint(number: Column) -> Column:
+    """A whole number as a 64-bit integer. One that does not fit fails the job, in any SQL mode."""
+    failure = F.raise_error(F.concat(number.cast("string"), F.lit(" does not fit into 64 bits.")))
+    return F.when(number.isNotNull(), F.coalesce(number.try_cast("long"), failure))
+
+
 def integer_statistics(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """``exact_statistics`` with ``Var`` as a 64-bit integer; a greater one fails the job."""
+    return exact_statistics(df, col, by).withColumn("Var", as_bigint(F.col("Var")))
+
+
+def exact_statistics(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """``n`` and the five statistics of the non-null values of ``col``; no row without values.
 
     ``Mean`` is truncated, and ``Var`` is the truncated mean squared distance from that truncated
     mean: 1, 3 and 4 give 2, where the true variance is below 2. Expanding the square makes it a
-    single pass, and 38-digit decimals keep the intermediate sums exact.
+    single pass, and 38-digit decimals keep the intermediate sums and ``Var`` itself exact.
     """
     value = F.col(col)
     wide = value.cast("decimal(19,0)")
@@ -37,7 +49,7 @@ def integer_statistics(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataF
         sums.where("n > 0")
         .withColumn("Mean", F.expr("Sum div n"))
         .withColumn("spread", F.col("squares") - 2 * mean * F.col("Sum") + mean * mean * F.col("n"))
-        .withColumn("Var", F.expr("spread div n"))
+        .withColumn("Var", F.expr("(spread - spread % n) / n").cast(WHOLE_NUMBER))
         .select(*by, "n", *STATISTICS)
     )
 

@@ -14,7 +14,13 @@ from linklore.operators.ranking import (
     top_n,
     top_n_per_group,
 )
-from linklore.operators.statistics import STATISTICS, count_by, integer_statistics, stats_to_rows
+from linklore.operators.statistics import (
+    STATISTICS,
+    count_by,
+    exact_statistics,
+    integer_statistics,
+    stats_to_rows,
+)
 from linklore.operators.words import WordRules
 
 USUAL_SIZES = (5, 10, 15, 20, 25)
@@ -37,8 +43,8 @@ def commonest(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def statistics_of_commonest(counts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """``(stat, value)``: the five whole-number statistics of the ``n`` highest counts."""
-    return stats_to_rows(integer_statistics(top_n(counts, "cnt", "word", n), "cnt"))
+    """``(stat, value)``: the five whole-number statistics of the ``n`` highest counts, as decimals."""
+    return stats_to_rows(exact_statistics(top_n(counts, "cnt", "word", n), "cnt"))
 
 
 def top_titles(
