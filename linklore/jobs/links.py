@@ -15,7 +15,7 @@ from linklore.operators.links import classify_lines, page_mentions
 from linklore.operators.ranking import DEFAULT_TOP_N
 from linklore.plans.materialize import materialize
 from linklore.sources.folders import SaveMode, publishing
-from linklore.sources.text import read_adjacency, read_lines, read_named_lines
+from linklore.sources.text import read_adjacency, read_list, read_named_lines
 
 
 @dataclass(frozen=True)
@@ -84,4 +84,4 @@ def run_popularity_league(
 def rank_league_file(spark: SparkSession, input_path: str, league_path: str) -> DataFrame:
     """Rank the members of a league file. Ids are matched as text, so no line is malformed."""
     adjacency = read_adjacency(spark, input_path, id_type="string", strict=False)
-    return popularity_league(adjacency, read_lines(spark, league_path))
+    return popularity_league(adjacency, read_list(spark, league_path))

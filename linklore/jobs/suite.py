@@ -18,7 +18,7 @@ from linklore.plans.materialize import materialize
 from linklore.plans.parallelism import concurrently
 from linklore.sources.dump import TextDump
 from linklore.sources.folders import publishing
-from linklore.sources.text import read_lines, read_word_rules, write_keys
+from linklore.sources.text import BYTE_ORDER_MARK, read_lines, read_word_rules, write_keys
 from linklore.titles.counts import commonest, statistics_of_commonest, title_count
 
 FORMATS = {
@@ -57,8 +57,9 @@ def read_reports(spark: SparkSession, output_path: str) -> DataFrame:
     parts = ["report", "checksum"]
     paths = [f"{output_path}/{job}/{part}" for job in FORMATS for part in parts]
     folders = F.reverse(F.split("_metadata.file_path", "/"))
+    content = F.regexp_replace("value", f"^{BYTE_ORDER_MARK}", "").alias("value")
     files = spark.read.text(paths, wholetext=True).select(
-        folders[2].alias("job"), folders[1].alias("part"), "value"
+        folders[2].alias("job"), folders[1].alias("part"), content
     )
     per_job = files.groupBy("job").pivot("part", parts).agg(F.max("value"))
     lines = F.posexplode_outer(F.array_remove(F.split("report", "\n"), "")).alias("index", "line")

@@ -5,13 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from linklore.plans.parallelism import concurrently
 from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
-from linklore.sources.folders import publishing
-from linklore.sources.text import write_keys
+from linklore.sources.text import write_keys, write_named_lines
 
 
 @dataclass(frozen=True)
@@ -70,8 +67,6 @@ def export_dump(crawl: Crawl, *parts: str, folder: str | None = None) -> TextDum
 def _export_part(crawl: Crawl, dump: TextDump, part: str) -> None:
     table, column = PARTS[part]
     if part == "counts":
-        lines = crawl.table(table).select("file_name", F.coalesce(column, F.lit("")))
-        with publishing(crawl.spark, dump.counts) as draft:
-            lines.write.partitionBy("file_name").text(draft)
+        write_named_lines(crawl.table(table), dump.counts)
     else:
         write_keys(crawl.text_table(table), column, getattr(dump, part))

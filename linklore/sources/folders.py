@@ -76,7 +76,8 @@ def publishing(spark: SparkSession, path: str, mode: SaveMode = "error") -> Iter
 
     So a stopped run leaves nothing at ``path``, and concurrent runs never mix their files. Existing
     output fails the call before any work is done, unless ``mode`` is ``overwrite``. Even then it is
-    not deleted: it is kept beside the new output, hidden, as ``.<name>.replaced-<id>``.
+    not deleted: it is kept beside the new output, hidden, as ``.<name>.replaced-<id>``. If the new
+    output cannot take its place, it is moved back.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}.")
@@ -85,14 +86,16 @@ def publishing(spark: SparkSession, path: str, mode: SaveMode = "error") -> Iter
         raise FileExistsError(f"{target.path} already exists.")
     run_id = uuid.uuid4().hex
     draft = target.sibling(f".{target.name}.draft-{run_id}")
+    previous = target.sibling(f".{target.name}.replaced-{run_id}")
     try:
         yield draft.path
         if mode == "overwrite" and target.exists():
-            previous = target.sibling(f".{target.name}.replaced-{run_id}")
             target.move_to(previous)
             log.info("Kept the previous output as %s", previous.path)
         draft.move_to(target)
     except BaseException:
+        if previous.exists() and not target.exists():
+            previous.move_to(target)
         draft.remove()
         raise
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linklore.functions.text import tab_line
@@ -14,12 +14,17 @@ from linklore.sources.folders import Folder, SaveMode, publishing
 
 SortOrder = Sequence[Column | str]
 
+BYTE_ORDER_MARK = "\ufeff"
+# Spark's increasing ids count a partition's rows in this many low bits.
+ROW_NUMBER_BITS = 33
+WHOLE_FILES = {"maxRecordsPerFile": 0}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row, from a file, a folder or a glob.
 
     Files may be plain or compressed and end their lines with LF, CRLF or CR. Those whose names start
-    with an underscore or a dot are skipped.
+    with an underscore or a dot are skipped, and so is a byte-order mark at the start of a file.
     """
     return spark.read.text(path).select(F.col("value").alias("line"))
 
@@ -59,7 +64,7 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
 
 def read_word_rules(spark: SparkSession, stopwords_path: str, delimiters_path: str) -> WordRules:
     """Word rules from a file of stop words and a file whose every character is a delimiter."""
-    return WordRules.from_lists(read_lines(spark, delimiters_path), read_lines(spark, stopwords_path))
+    return WordRules.from_lists(read_lines(spark, delimiters_path), read_list(spark, stopwords_path))
 
 
 def read_adjacency(
@@ -82,8 +87,23 @@ def write_key_values(
     Each file is sorted by ``order_by``. That needs no shuffle, unlike an order across the files.
     """
     ordered = df.sortWithinPartitions(*order_by) if order_by else df
+    opens_file = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS) == 0
     with publishing(df.sparkSession, path, mode) as draft:
-        ordered.select(tab_line(key, value)).write.text(draft)
+        ordered.select(_guarded(tab_line(key, value), opens_file)).write.options(**WHOLE_FILES).text(draft)
+
+
+def write_named_lines(lines: DataFrame, path: str) -> None:
+    """Publish ``(file_name, line)`` rows as ``read_named_lines`` reads them. A null line is a blank one."""
+    filled = lines.fillna("", ["line"])
+    marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    # The rare lines that look like a mark get parts of their own, in which it is known which comes first.
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line"))
+    plain = filled.where(~marked).withColumn("place", F.lit(0))
+    both = plain.union(filled.where(marked).withColumn("place", place))
+    ordered = both.sortWithinPartitions("file_name", "place")
+    with publishing(lines.sparkSession, path) as draft:
+        guarded = ordered.select("file_name", _guarded(F.col("line"), F.col("place") == 1))
+        guarded.write.options(**WHOLE_FILES).partitionBy("file_name").text(draft)
 
 
 def write_keys(
@@ -91,3 +111,9 @@ def write_keys(
 ) -> None:
     """Publish one key per line, with no trailing tab. A null key is a blank line."""
     write_key_values(df, key, None, path, mode, order_by)
+
+
+def _guarded(line: Column, opens_file: Column) -> Column:
+    """Put a byte-order mark, which readers drop, before a first line that itself starts with U+FEFF."""
+    needs_mark = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
