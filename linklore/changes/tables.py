@@ -49,11 +49,10 @@ class EditedTable(ABC):
         )
 
     def merge(self, dump: DataFrame, feed: DataFrame, batches: int = feeds.DEFAULT_BATCHES) -> None:
-        """Load the dump, apply the feed in ``batches`` in order of arrival, and compact the table."""
+        """Load the dump, then apply the feed in ``batches`` in order of arrival."""
         self.load(dump)
         for in_slice in feeds.arrival_slices(feed, "received_at", batches):
             self.apply(feed.where(in_slice))
-        self.rows.compact()
 
     @abstractmethod
     def current(self) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right, insort
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linklore.sources.folders import Folder, publishing
 
-SNAPSHOTS, DELTAS = "snapshots", "deltas"
+KINDS = SNAPSHOTS, DELTAS = "snapshots", "deltas"
 # Every so many deltas they are compacted, if they have grown to this share of the snapshot's size.
 # Rewriting the table then never costs more than a fixed multiple of writing the changes.
 COMPACTION_INTERVAL = 16
@@ -25,6 +27,9 @@ class VersionedTable:
     the last snapshot. Of two rows with the same ``keys``, the one that is greater in the columns
     ``newer`` wins, and then the one written later. A deletion is a row that its readers filter out.
     Without ``keys`` a delta just appends. A version appears by one rename and is never altered.
+
+    The folders are listed once; after that only the next version is looked for. With ``retained``, that
+    many of the latest versions stay readable, and older folders are freed if this object wrote them.
     """
 
     spark: SparkSession
@@ -32,14 +37,27 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
     newer: Sequence[str] = ()
+    retained: int | None = None
+    _known: dict[str, list[int]] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _sizes: dict[tuple[str, int], int] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _written: deque[tuple[str, int]] = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def latest_version(self) -> int:
         """The number of the last complete version; -1 before the first."""
-        return max(self._versions(SNAPSHOTS) + self._versions(DELTAS), default=-1)
+        if not any(self._known.values()):
+            self._known.update({kind: self._listed(kind) for kind in KINDS})
+        while True:
+            latest = max((versions[-1] for versions in self._known.values() if versions), default=-1)
+            added = [kind for kind in KINDS if self._folder(kind, latest + 1).exists()]
+            if not added:
+                return latest
+            for kind in added:
+                self._known[kind].append(latest + 1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        base, deltas = self._parts(self.latest_version() if version is None else version)
+        latest = self.latest_version()
+        base, deltas = self._parts(latest if version is None else version)
         rows = self._scan(SNAPSHOTS, base)
         if deltas:
             rows = self._merged(rows, self._scan(DELTAS, deltas))
@@ -60,34 +78,47 @@ class VersionedTable:
     def compact(self) -> None:
         """Store the latest version as a snapshot, so that reading it is a plain scan."""
         version = self.latest_version()
-        if version not in (-1, *self._versions(SNAPSHOTS)):
+        if version >= 0 and not self._folder(SNAPSHOTS, version).exists():
             self._write(SNAPSHOTS, self.read(version), version)
 
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """One scan of the snapshot, joined with the last change of each key."""
         keys = list(self.keys)
         if not keys:
             return snapshot.unionByName(changes)
-        # Only the rows that the changes touch go through the aggregation.
-        untouched = snapshot.join(changes, keys, "left_anti")
-        rivals = snapshot.join(changes, keys, "left_semi").unionByName(changes)
-        winner = F.max_by(F.struct(*snapshot.columns), F.struct(*self.newer, "version"))
-        return rivals.groupBy(*keys).agg(winner.alias("row")).select("row.*").unionByName(untouched)
+        recency = F.struct(*self.newer, "version")
+        entry = F.struct(recency.alias("recency"), F.struct(*snapshot.columns).alias("row"))
+        latest = changes.groupBy(*keys).agg(F.max_by(entry, recency).alias("new"))
+        if not self.newer:
+            return latest.select("new.row.*").unionByName(snapshot.join(changes, keys, "left_anti"))
+        both = snapshot.select(*keys, entry.alias("old")).join(latest, keys, "full")
+        winner = F.expr("if(new IS NULL OR old.recency > new.recency, old.row, new.row)")
+        return both.select(winner.alias("row")).select("row.*")
 
     def _parts(self, version: int) -> tuple[list[int], list[int]]:
         """The last snapshot up to ``version``, if there is one, and the deltas that follow it."""
-        base = [number for number in self._versions(SNAPSHOTS) if number <= version][-1:]
-        first = max(base, default=-1) + 1
-        return base, [number for number in self._versions(DELTAS) if first <= number <= version]
+        base, deltas = self._base(version), self._known[DELTAS]
+        return base, deltas[bisect_right(deltas, max(base, default=-1)) : bisect_right(deltas, version)]
+
+    def _base(self, version: int) -> list[int]:
+        end = bisect_right(self._known[SNAPSHOTS], version)
+        return self._known[SNAPSHOTS][max(end - 1, 0) : end]
 
-    def _versions(self, kind: str) -> list[int]:
+    def _listed(self, kind: str) -> list[int]:
         names = Folder(self.spark, f"{self.path}/{kind}").names("version=*")
         return sorted(int(name.removeprefix("version=")) for name in names)
 
+    def _folder(self, kind: str, version: int) -> Folder:
+        return Folder(self.spark, self._version_path(kind, version))
+
     def _version_path(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
 
     def _size(self, kind: str, versions: list[int]) -> int:
-        return sum(Folder(self.spark, self._version_path(kind, n)).size_bytes() for n in versions)
+        for version in versions:
+            if (kind, version) not in self._sizes:
+                self._sizes[kind, version] = self._folder(kind, version).size_bytes()
+        return sum(self._sizes[kind, version] for version in versions)
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
@@ -97,7 +128,20 @@ class VersionedTable:
         return reader.option("basePath", f"{self.path}/{kind}").parquet(*paths)
 
     def _write(self, kind: str, rows: DataFrame, version: int | None) -> int:
-        version = self.latest_version() + 1 if version is None else version
+        latest = self.latest_version()
+        version = latest + 1 if version is None else version
         with publishing(self.spark, self._version_path(kind, version)) as draft:
             rows.write.parquet(draft)
+        if version not in self._known[kind][-1:]:
+            insort(self._known[kind], version)
+        if self.retained:
+            self._written.append((kind, version))
+            self._free_before(max(self._base(version - self.retained + 1), default=-1))
         return version
+
+    def _free_before(self, snapshot: int) -> None:
+        while self._written and self._written[0][1] < snapshot:
+            kind, version = self._written.popleft()
+            self._known[kind].remove(version)
+            self._sizes.pop((kind, version), None)
+            self._folder(kind, version).remove()

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linklore.plans.settings import overriding
 from linklore.sources.versioned import VersionedTable
 
+# A reader has this many batches in which to finish before its version may be freed.
+RETAINED_VERSIONS = 1_000
 # These apply unless the session sets them itself.
 STREAM_DEFAULTS = {
     # State per word or per page outgrows the heap, so it is kept on disk and logged as changes.
@@ -40,7 +42,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.checkpoint = f"{path}/checkpoint"
-        self.table = VersionedTable(spark, f"{path}/table", self.schema, self.keys)
+        self.table = VersionedTable(spark, f"{path}/table", self.schema, self.keys, RETAINED_VERSIONS)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume following ``stream``. ``trigger`` is as for ``DataStreamWriter.trigger``."""
