@@ -43,10 +43,13 @@ def _triangle_counts(pairs: DataFrame, degrees: Materialized) -> DataFrame:
     uphill = materialize(
         label_ends(pairs, degrees, label="n_neighbours", degree="n_neighbours")
         .groupBy(F.when(upward, src).otherwise(dst).alias("page_id"))
-        .agg(F.collect_list(F.when(upward, dst).otherwise(src)).alias("above"))
+        .agg(
+            F.collect_list(F.when(upward, dst).otherwise(src)).alias("above"),
+            (F.min(F.least("src_label", "dst_label")) - F.count("*")).alias("n_below"),
+        )
     )
-    edges = uphill.df.toDF("lowest", "above_lowest").withColumn("page_id", F.explode("above_lowest"))
-    closed = lookup(edges, uphill, "page_id").select(
+    edges = uphill.df.selectExpr("page_id AS lowest", "above AS above_lowest", "explode(above) AS page_id")
+    closed = lookup(edges, uphill, "page_id", row_count="n_below").select(
         "lowest", "page_id", F.explode(F.array_intersect("above_lowest", "above")).alias("highest")
     )
     corners = closed.select(F.explode(F.array("lowest", "page_id", "highest")).alias("page_id"))

@@ -57,10 +57,9 @@ def topic_link_flows(adjacency: DataFrame, topics: DataFrame) -> DataFrame:
     labels = materialize(topics.where("topic IS NOT NULL"))
     # Sources are labelled per line, so that lines of unlabelled pages are never exploded.
     lines = lookup(adjacency, labels, "page_id")
-    targets = link_edges(lines).select(
-        F.col("topic").alias("src_topic"), F.col("dst").alias("page_id")
-    )
-    links = lookup(targets, labels, "page_id").withColumnRenamed("topic", "dst_topic")
-    flows = count_by(links, "src_topic", "dst_topic", out="n_links")
+    targets = count_by(link_edges(lines), "topic", "dst").toDF("src_topic", "page_id", "n_links")
+    # A target now has one row per topic at most, so none is hot.
+    by_topic = targets.join(labels.df, "page_id").groupBy("src_topic", F.col("topic").alias("dst_topic"))
+    flows = by_topic.agg(F.sum("n_links").alias("n_links"))
     sent = F.sum("n_links").over(Window.partitionBy("src_topic"))
     return flows.withColumn("share", F.col("n_links") / sent)

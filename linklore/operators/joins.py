@@ -61,7 +61,11 @@ def inline_if_short(members: Members) -> DataFrame | list:
 
 def keep_members(df: DataFrame, col: str, members: Members) -> DataFrame:
     """The rows whose ``col`` is among ``members``. A member listed twice multiplies nothing."""
-    return flag_members(df, col, members, "_member").where("_member").drop("_member")
+    members = inline_if_short(members)
+    if isinstance(members, list):
+        return df.where(F.col(col).isin(members))
+    # Spark broadcasts the list if it proves small, and otherwise splits the hot keys of a semi join.
+    return df.join(members.select(members[0].alias(col)), col, "left_semi").select(*df.columns)
 
 
 def drop_members(df: DataFrame, col: str, members: Members) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linklore.functions import links as syntax
 from linklore.functions.arrays import all_but_first
-from linklore.operators.joins import Members, keep_members
+from linklore.operators.joins import Members, inline_if_short, keep_members
 from linklore.operators.statistics import count_by
 
 IdType = Literal["long", "string"]
@@ -115,6 +115,10 @@ def in_degree(adjacency: DataFrame) -> DataFrame:
 def member_in_degree(adjacency: DataFrame, league: Members) -> DataFrame:
     """The ``in_degree`` of the members of ``league`` that have in-links, from any source."""
     targets = link_edges(adjacency).select(F.col("dst").alias("page_id"))
+    league = inline_if_short(league)
+    if adjacency.isStreaming and isinstance(league, DataFrame):
+        # Spark cannot split the hot keys of a stream's join, so each page is reduced to one row first.
+        return keep_members(count_by(targets, "page_id", out="in_degree"), "page_id", league)
     return count_by(keep_members(targets, "page_id", league), "page_id", out="in_degree")
 
 

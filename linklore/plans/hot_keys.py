@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from linklore.plans.materialize import Materialized
 from linklore.plans.settings import hot_key_rows, shuffle_partitions
@@ -17,7 +17,6 @@ SALT = "_salt"
 # A key is hot from half of a mean task's rows, and is cut into slices of a quarter of that at most.
 HOT_KEYS_PER_PARTITION = 2
 SLICES_PER_SHARE = 4
-EXACT_TYPES = (IntegralType, StringType)
 # A count in Spark's frequent-items sketch is off by at most 2.7 / counters of the total.
 COUNTERS_PER_ITEM = 11
 MAX_COUNTERS = 1_000_000
@@ -113,7 +112,7 @@ class HotKeys:
         """
         if not self:
             return rows
-        exact = [field.name for field in rows.schema if isinstance(field.dataType, EXACT_TYPES)]
+        exact = [field.name for field in rows.schema if _is_exact(field.dataType)]
         sizes = [F.size(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType)]
         salt = F.pmod(F.hash(F.spark_partition_id(), *exact, *sizes), self.slices)
         return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
@@ -126,6 +125,12 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def _is_exact(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_exact(field.dataType) for field in data_type)
+    return isinstance(data_type, IntegralType | StringType)
+
+
 def _most_hot_keys(spark: SparkSession) -> int:
     return min(HOT_KEYS_PER_PARTITION * shuffle_partitions(spark), MAX_COUNTERS // COUNTERS_PER_ITEM)
 

@@ -18,7 +18,11 @@ from linklore.sources.folders import Folder
 
 FIELD_BYTES = 8
 # Intermediate tables are mostly ids and scores, on which building a dictionary is wasted work.
-WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+# Nobody looks for their success marker.
+WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

@@ -50,10 +50,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    current = {name: spark.conf.get(name, None) for name in settings}
+    # What already has its value is left to whoever set it, which may be another thread's block.
+    before = {name: value for name, value in current.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

@@ -13,7 +13,7 @@ from linklore.operators.joins import Members
 from linklore.operators.links import in_degree, member_in_degree, page_mentions, parse_adjacency
 from linklore.operators.ranking import DEFAULT_TOP_N, competition_rank, top_n
 from linklore.operators.words import WordRules
-from linklore.plans.materialize import materialize
+from linklore.plans.materialize import scratch_scope
 from linklore.streaming.live_table import LiveTable
 
 
@@ -85,6 +85,5 @@ class LiveLeague(LiveTable):
         return member_in_degree(parse_adjacency(stream.select("line"), "string"), self.league)
 
     def _publish(self, batch: DataFrame, version: int) -> None:
-        degrees = materialize(batch)
-        self.table.replace(competition_rank(degrees, "in_degree", "league_rank"), version)
-        degrees.release()
+        with scratch_scope(batch.sparkSession):
+            self.table.replace(competition_rank(batch, "in_degree", "league_rank"), version)

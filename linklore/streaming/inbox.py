@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -42,10 +42,12 @@ def replay(
     inbox = Folder(spark, scratch_path(spark, "inbox"))
     slices = arrival_slices(table, arrival, batches)
     number = F.coalesce(*(F.when(in_slice, f"{n:06d}") for n, in_slice in enumerate(slices)))
-    table.withColumn("batch", number).write.partitionBy("batch").parquet(waiting.path)
+    written = Observation()
+    counted = table.observe(written, F.count("*").alias("rows"))
+    counted.withColumn("batch", number).write.partitionBy("batch").parquet(waiting.path)
     inbox.create()
 
-    partitions = partitions_for(spark, table.count(), ROWS_PER_STATE_PARTITION)
+    partitions = partitions_for(spark, written.get["rows"], ROWS_PER_STATE_PARTITION)
     with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         query = job.start(read_inbox(spark, inbox.path, table.schema))
     try:
