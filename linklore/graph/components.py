@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklore.graph.contraction import connected_components
+from linklore.graph.forwarding import resolve_forwarding_pages
 from linklore.graph.iteration import EdgeIndex, advance, label_ends, name_groups, until_settled
 from linklore.graph.search import search_levels
-from linklore.links.degrees import link_counts
-from linklore.operators.links import all_pages, link_edges, neighbour_pairs, reversed_edges
+from linklore.operators.joins import lookup
+from linklore.operators.links import all_pages, distinct_links, neighbour_pairs, reversed_edges
 from linklore.plans.materialize import Materialized, materialize, read_together
 
 FORWARD, BACKWARD = 1, 2
@@ -32,41 +35,78 @@ def strong_components(adjacency: DataFrame) -> DataFrame:
     """``(page_id, component_id, component_size, region)``: the pages that all reach each other.
 
     The largest component is the ``core``. Other pages reach it (``in``), are reached from it
-    (``out``) or neither (``other``). One search in both directions from a well-connected page takes
-    out the giant component that link graphs have; the small remainder is split by colouring.
+    (``out``) or neither (``other``). Chains of pages are contracted first, in logarithmically many steps.
+    One search in both directions from a well-connected page then takes out the giant component that link
+    graphs have; the small remainder is split by colouring.
     """
     lines = materialize(adjacency).df
-    links = link_edges(lines).where("src != dst")
+    links = materialize(distinct_links(lines)).df
+    ends = _two_way(links).select("src", "open").union(lines.select("page_id", F.lit(0)))
+    n_out, n_in = (F.count_if(F.col("open") == direction) for direction in (FORWARD, BACKWARD))
+    counts = (n_in + n_out).alias("degree"), F.least(n_in, n_out).alias("through")
     pages = materialize(
-        link_counts(lines), pivot=F.max_by("page_id", F.least("in_degree", "out_degree"))
+        ends.groupBy(F.col("src").alias("page_id")).agg(*counts),
+        pivot=F.max(F.struct("through", "page_id"))["page_id"],
     )
-    pivot, degree = pages.metrics["pivot"], F.col("in_degree") + F.col("out_degree")
-    reach = _reach(links, pages.df.select("page_id", degree.alias("degree")), pivot)
+    pivot = pages.metrics["pivot"]
+    nodes, edges = _without_chains(pages.df, links, pivot)
+    reach = _reach(edges, nodes, pivot)
 
     # No component crosses the border between two regions.
-    remainder = label_ends(links, reach, "reached", "degree").where(
+    remainder = label_ends(edges, reach, "reached", "degree").where(
         f"src_label = dst_label AND src_label != {BOTH}"
     )
     label = F.when(F.col("reached") == BOTH, pivot).otherwise(F.coalesce("label", "page_id"))
-    small_components = _colour_components(remainder.select("src", "dst").distinct())
+    small_components = _colour_components(remainder.select("src", "dst"))
     labelled = reach.df.join(small_components, "page_id", "left").withColumn("label", label)
-    named = name_groups(labelled, "component_id", "component_size")
+    solved = name_groups(labelled, "group", "n_nodes").selectExpr(
+        "page_id AS node", "reached", "group", "n_nodes"
+    )
+    # The pages of a chain reach each other only if a cycle passes through it.
+    on_cycle = F.when(F.col("closed") | (F.col("n_nodes") > 1), F.col("group"))
+    expanded = lookup(nodes, solved, "node").withColumn("label", F.coalesce(on_cycle, "page_id"))
+    named = name_groups(expanded.select("page_id", "label", "reached"), "component_id", "component_size")
 
     core = named.orderBy(F.desc("component_size"), F.desc("component_id")).first()
     if core and core.reached != BOTH:
-        named = _reach(links, named.drop("reached"), core.page_id).df
+        nodes, edges = _without_chains(pages.df, links, core.page_id)
+        reached = _reach(edges, nodes, core.page_id).df.selectExpr("page_id AS node", "reached")
+        named = named.drop("reached").join(lookup(nodes, reached, "node"), "page_id")
     region = F.lit(list(REGIONS))[F.col("reached")].alias("region")
     return named.select("page_id", "component_id", "component_size", region)
 
 
+def _without_chains(pages: DataFrame, links: DataFrame, origin: int | None) -> tuple[Materialized, DataFrame]:
+    """Give each page its ``node``, and return the links between nodes.
+
+    A run of pages with one link in and one out is one node, which is ``closed`` if the run is a loop.
+    The ``origin`` of a search stays by itself.
+    """
+    passing = materialize(pages.where("degree = 2 AND through = 1").where(F.col("page_id") != origin))
+    steps = materialize(label_ends(links, passing, "degree", "degree").select("src", "dst")).df
+    lasts = resolve_forwarding_pages(steps.select("src", F.array("dst")).toDF("page_id", "links"))
+    looping = steps.join(lasts.where("final_id IS NULL").select(F.col("page_id").alias("src")), "src")
+    loops = connected_components(looping).df.toDF("page_id", "loop")
+    nodes = materialize(
+        pages.join(lasts, "page_id", "left")
+        .join(loops, "page_id", "left")
+        .selectExpr(
+            "page_id", "degree", "coalesce(loop, final_id, page_id) AS node", "loop IS NOT NULL AS closed"
+        )
+    )
+    edges = label_ends(links, nodes, "node", "degree").select("src_label", "dst_label").toDF("src", "dst")
+    return nodes, materialize(edges.where("src != dst")).df
+
+
 def _two_way(links: DataFrame) -> DataFrame:
     """Each link, ``open`` to the forward search, and its reverse, open to the backward one."""
     backward = reversed_edges(links).withColumn("open", F.lit(BACKWARD))
     return links.withColumn("open", F.lit(FORWARD)).unionByName(backward)
 
 
-def _reach(links: DataFrame, pages: DataFrame, origin: int | None) -> Materialized:
-    """Add ``reached``: the directions in which a search from ``origin`` finds each page."""
+def _reach(links: DataFrame, nodes: Materialized, origin: int | None) -> Materialized:
+    """``(page_id, degree, reached)``: the directions in which a search from ``origin`` finds each node."""
+    pages = nodes.df.where("page_id = node").select("page_id", "degree")
     start = pages.where(F.col("page_id") == origin).selectExpr("page_id", f"{BOTH}L AS searches")
     found = read_together(search_levels(_two_way(links), start))
     reached = found.groupBy("page_id").agg(F.bit_or("searches").alias("reached"))
@@ -97,18 +137,23 @@ def _trimmed(links: DataFrame) -> Materialized:
     """Drop the links of pages that no path passes through, for as long as that removes many."""
     edges = materialize(links)
     while before := edges.rows:
-        pages = (
-            _two_way(edges.df)
-            .groupBy(F.col("src").alias("page_id"))
-            .agg((F.bit_or("open") == BOTH).alias("passable"), F.count("*").alias("degree"))
-        )
-        kept = label_ends(edges.df, pages, "passable", "degree").where("src_label AND dst_label")
-        edges = advance(edges, kept.select("src", "dst"))
+        edges = advance(edges, partial(_between_passable_pages, edges.df))
         if edges.rows > WORTHWHILE_TRIM * before:
             break
     return edges
 
 
+def _between_passable_pages(edges: DataFrame) -> DataFrame:
+    pages = (
+        _two_way(edges)
+        .groupBy(F.col("src").alias("page_id"))
+        .agg((F.bit_or("open") == BOTH).alias("passable"), F.count("*").alias("degree"))
+    )
+    return label_ends(
+        edges, pages, "passable", "degree"
+    ).where("src_label AND dst_label").select("src", "dst")
+
+
 def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
     """``(page_id, ancestor, descendant)``, each page counting as a relative of itself."""
     itself = F.struct(F.xxhash64(F.lit(seed), "page_id").alias("priority"), "page_id")

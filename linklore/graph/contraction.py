@@ -22,8 +22,10 @@ def connected_components(edges: DataFrame) -> Materialized:
     """
     with scratch_scope(edges.sparkSession) as scope:
         graph = materialize(edges.select("src", "dst"))
+        if not graph.rows:
+            return scope.keep(materialize(graph.df.toDF("node", "label")))
         merges = []
-        while graph.rows or not merges:
+        while graph.rows:
             merges.append(materialize(_first_neighbours(graph.df, seed=len(merges))))
             graph = advance(graph, partial(_contracted, graph.df, merges[-1]))
         labels = compose_merges(merges[0].df, merges[1:]).select("page_id", "label").toDF("node", "label")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklore.graph.iteration import EdgeIndex, until_settled
+from linklore.graph.iteration import EdgeIndex
+from linklore.operators.joins import lookup
 from linklore.operators.links import both_directions, link_edges, neighbour_pairs, page_mentions
 from linklore.operators.statistics import count_by
-from linklore.plans.materialize import materialize
+from linklore.plans.materialize import Materialized, materialize, read_together, store_step
+
+# The changes of this many waves are merged into one table.
+WAVES_PER_MERGE = 16
 
 
 def orphan_cascade(adjacency: DataFrame) -> DataFrame:
@@ -17,9 +23,9 @@ def orphan_cascade(adjacency: DataFrame) -> DataFrame:
     Pages without a line of their own are never removed, nor are those that a cycle leads to.
     """
     lines = materialize(adjacency).df
-    sources = page_mentions(lines).where("n_lines > 0")
+    support = F.col("in_degree") + (F.col("n_lines") == 0).cast("long")
     with EdgeIndex(link_edges(lines)) as index:
-        peeled = peel(index, sources.select("page_id", F.col("in_degree").alias("support")), 1)
+        peeled = peel(index, page_mentions(lines).select("page_id", support.alias("support")), 1)
     return peeled.where("wave IS NOT NULL").select("page_id", F.col("wave").alias("round_no"))
 
 
@@ -35,23 +41,43 @@ def peel(index: EdgeIndex, pages: DataFrame, min_support: int) -> DataFrame:
     """Remove, in waves, the pages whose ``support`` of incoming edges is below ``min_support``.
 
     Returns the pages with their remaining ``support`` and the ``wave`` that removed them, from 1, or
-    null. Only the pages of the last wave send messages, so no edge is followed twice.
+    null. ``pages`` must list every target of an edge. Only the pages of the last wave send messages,
+    so no edge is followed twice, and a wave stores only the pages whose support it lowers.
     """
-
-    def judged(state: DataFrame, wave: int) -> DataFrame:
-        falls = F.col("wave").isNull() & (F.col("support") < min_support)
-        return state.withColumns({"falls": falls, "wave": F.when(falls, wave).otherwise(F.col("wave"))})
-
-    def step(state: DataFrame, wave: int) -> DataFrame:
-        losses = index.follow(state.where("falls").select("page_id", F.lit(-1).alias("change")))
-        support = F.max("support") + F.coalesce(F.sum("change"), F.lit(0))
-        weakened = (
-            state.unionByName(losses, allowMissingColumns=True)
-            .groupBy("page_id")
-            .agg(support.alias("support"), F.max("wave").alias("wave"))
-            .where("support IS NOT NULL")
+    spark, fallen = pages.sparkSession, F.count("wave")
+    first = latest = materialize(_judged(pages, min_support, wave=1), fallen=fallen)
+    changes, wave = [], 1
+    while latest.metrics["fallen"]:
+        wave += 1
+        losses = count_by(index.follow(latest.df.where("wave IS NOT NULL").select("page_id")), "page_id")
+        latest = store_step(
+            spark, partial(_weakened, first, changes, losses, min_support, wave), fallen=fallen
         )
-        return judged(weakened, wave + 1)
+        if len(changes) == WAVES_PER_MERGE:
+            merged = materialize(_current(read_together(changes)))
+            for table in changes:
+                table.release()
+            changes = [merged]
+        changes.append(latest)
+    return _current(read_together([first, *changes]))
+
+
+def _judged(pages: DataFrame, min_support: int, wave: int) -> DataFrame:
+    # Inside an array the changing number stays out of the generated code, which is then reused.
+    outcomes = F.lit([None, wave]).cast("array<bigint>")
+    return pages.withColumn("wave", outcomes[(F.col("support") < min_support).cast("int")])
+
+
+def _current(records: DataFrame) -> DataFrame:
+    """Each page's latest record. Support only ever falls, and a page is removed once."""
+    return records.groupBy("page_id").agg(F.min("support").alias("support"), F.max("wave").alias("wave"))
+
 
-    start = judged(pages.withColumn("wave", F.lit(None).cast("long")), wave=1)
-    return until_settled(start, step, F.col("falls"))
+def _weakened(
+    first: Materialized, changes: list[Materialized], losses: DataFrame, min_support: int, wave: int
+) -> DataFrame:
+    """New records for the remaining pages among those that lose ``cnt`` edges."""
+    touched = lookup(read_together([first, *changes]), losses, "page_id", summary_of=first)
+    standing = touched.groupBy("page_id", "cnt").agg(F.min("support").alias("before"))
+    lowered = standing.where(F.col("before") >= min_support).selectExpr("page_id", "before - cnt AS support")
+    return _judged(lowered, min_support, wave)
