@@ -1,13 +1,14 @@
-"""Pages that link to nearly the same targets, by an exact set-similarity join.
+"""Pages that link to nearly the same targets.
 
-The method is prefix filtering (Bayardo, Ma and Srikant, 2007; Xiao et al., 2008). With each set's
-targets ordered from the rarest, two similar sets must share one of their first few, so only those
-are joined and much-linked pages pair nobody up. No set is ever gathered into one row, and pages with
-the very same targets are compared as one.
+Pages are compared only if they agree in a whole band of min-hashes (Broder, 1997; Indyk and Motwani,
+1998). A band stands for several targets at once, so sharing a few popular ones pairs nobody up. The
+comparison itself is exact. No set is ever gathered into one row, and pages with the very same targets
+are compared as one.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,24 +16,32 @@ from pyspark.sql import functions as F
 
 from linklore.operators.joins import lookup
 from linklore.operators.links import distinct_links
-from linklore.operators.sequences import along_order
 from linklore.operators.statistics import count_by
 from linklore.plans.materialize import Materialized, materialize
 
+MIN_BAND_WIDTH = 4
+# About the most that unrelated pages have in common.
+CHANCE_SIMILARITY = 0.2
+
 
 def similar_pages(
-    adjacency: DataFrame, min_similarity: Fraction = Fraction(4, 5), min_targets: int = 5
+    adjacency: DataFrame,
+    min_similarity: Fraction = Fraction(4, 5),
+    min_targets: int = 5,
+    miss_chance: float = 1e-4,
 ) -> DataFrame:
-    """Every pair ``page_a < page_b`` whose target sets have a Jaccard ``similarity`` high enough.
+    """The pairs ``page_a < page_b`` whose target sets have a Jaccard ``similarity`` high enough.
 
     Self-links and repeats are ignored, and so are pages with fewer than ``min_targets`` targets.
+    A pair right at the threshold is missed with ``miss_chance``, and a more similar one far less often.
     """
     links = materialize(distinct_links(adjacency))
     pages = materialize(_target_sets(links.df, min_targets))
     originals = pages.df.where("src = set_id").drop("set_id")
     sets = materialize(lookup(links, originals, "src", summary_of=pages))
 
-    candidates = _candidates(_prefixes(sets, min_similarity), min_similarity)
+    meetings = band_meetings(sets.df, *band_layout(pages.rows, min_similarity, miss_chance))
+    candidates = _candidates(meetings, min_similarity)
     similar = _overlaps(materialize(candidates), sets.df).where(
         _at_least(F.col("n_shared"), min_similarity, F.col("n_either"))
     )
@@ -72,34 +81,46 @@ def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
     return named.select("src", "size", "bits", F.coalesce("original", "src").alias("set_id"))
 
 
-def _prefixes(sets: Materialized, threshold: Fraction) -> DataFrame:
-    """The rarest targets of each set, one of which any similar set must have too.
+def band_layout(n_sets: int, threshold: Fraction, miss_chance: float) -> tuple[int, int]:
+    """The min-hashes per band and the number of bands.
 
-    ``rest`` counts a target and all commoner ones of its set. It is the most that two sets can share
-    if this is the rarest target they have in common.
+    Bands widen with the logarithm of the number of sets, so that chance meetings stay about as many as
+    the sets. There are enough of them to miss a pair at the threshold with at most ``miss_chance``.
     """
-    uses = count_by(sets.df, "dst", out="uses")
-    rated = lookup(sets, uses, "dst", row_count="uses", summary_of=sets)
-    placed = along_order(rated, ["uses", "dst"], by=["src"], descending=True, running_sums={"rest": F.lit(1)})
-    leading = placed.where(_at_least(F.col("rest"), threshold, F.col("size")) & (F.col("uses") > 1))
-    return materialize(leading.select("dst", "src", "size", "rest", "bits")).df
+    width = max(MIN_BAND_WIDTH, math.ceil(math.log(max(n_sets, 1), 1 / CHANCE_SIMILARITY)))
+    if threshold == 1:
+        return width, 1
+    return width, math.ceil(math.log(miss_chance) / math.log1p(-(float(threshold) ** width)))
+
+
+def band_meetings(sets: DataFrame, width: int, n_bands: int) -> DataFrame:
+    """The sets ``a`` and ``b``, with their sizes and bits, once for each band in which they agree."""
+    minima = [F.min(F.xxhash64("dst", "band", F.lit(place))) for place in range(width)]
+    bands = materialize(
+        sets.repartition("src")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("src", "size", "bits", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
+    crowded = materialize(count_by(bands.df, "bucket").where("cnt > 1"))
+    members = materialize(lookup(bands, crowded, "bucket", row_count="cnt"))
+    left, right = (
+        members.df.selectExpr(
+            "bucket", "cnt", f"src AS {side}", f"size AS size_{side}", f"bits AS bits_{side}"
+        )
+        for side in "ab"
+    )
+    return lookup(left.drop("cnt"), right, "bucket", row_count="cnt", summary_of=members).where("a != b")
 
 
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """``(a, b, sizes)``: a smaller and a larger set that may be similar, and their sizes added up."""
-    needed = threshold / (1 + threshold)
-    # Against a set at least as large, a set must share more, so its prefix is shorter still.
-    smaller = prefixes.where(_at_least(F.col("rest"), 2 * needed, F.col("size")))
-    met = lookup(
-        prefixes.toDF("dst", "b", "size_b", "rest_b", "bits_b"),
-        smaller.toDF("dst", "a", "size_a", "rest_a", "bits_a"),
-        "dst",
-    )
     sizes = F.col("size_a") + F.col("size_b")
-    most_shared = F.least("rest_a", "rest_b", (sizes - F.expr("bit_count(bits_a ^ bits_b)")) / 2)
+    most_shared = F.least("size_a", (sizes - F.expr("bit_count(bits_a ^ bits_b)")) / 2)
     return (
-        met.where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(_at_least(most_shared, needed, sizes))
+        meetings.where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(_at_least(most_shared, threshold / (1 + threshold), sizes))
         .select("a", "b", sizes.alias("sizes"))
         .distinct()
     )
