@@ -30,9 +30,9 @@ def title_topic_classifier(titles: DataFrame, rules: WordRules, topics: DataFram
     training = _training_labels(topics)
     sizes = materialize(count_by(training, "topic", out="n_pages"))
     fallback, fallback_size = _commonest_topic(sizes.df)
-    held = materialize(rules.distinct_words(titles)).df
+    held = materialize(rules.distinct_words(titles))
     sightings = materialize(
-        count_by(held.join(training, "page_id"), "word", "topic"), total=F.sum("cnt")
+        count_by(held.df.join(training, "page_id"), "word", "topic"), total=F.sum("cnt")
     )
     share = (F.sum("cnt") / F.lit(sightings.metrics["total"])).alias("share")
     per_topic = sightings.df.groupBy("topic").agg(share).join(sizes.df, "topic")
@@ -54,7 +54,10 @@ def title_topic_classifier(titles: DataFrame, rules: WordRules, topics: DataFram
 
 
 def link_topic_classifier(adjacency: DataFrame, topics: DataFrame, passes: int = 3) -> DataFrame:
-    """Classify every page of the graph by spreading the training labels along the links."""
+    """Classify every page of the graph by spreading the training labels along the links.
+
+    Only pages of islands without any label get the commonest topic.
+    """
     lines = materialize(adjacency).df
     # Labels travel as numbers, which keeps the vote in Spark's fast fixed-width aggregation.
     training = _training_labels(topics).withColumn("label", F.xxhash64("topic"))
