@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linklore.changes import popularity, titles
+from linklore.changes import deletions, next_dump, popularity, titles
 from linklore.changes.tables import EdgeTable, TitleTable
 from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
@@ -32,11 +32,11 @@ def upsert_titles(spark: SparkSession, data_dir: str, store_path: str | None = N
     return table.current()
 
 
-def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_history(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store the history of every page's titles, with the period in which each was valid."""
     crawl = Crawl(spark, data_dir)
     history = titles.title_history(crawl.table("title_lines"), crawl.table("title_changes"))
-    return write_table(history, scratch_path(spark, "title-history"))
+    return write_table(history, store_path or scratch_path(spark, "title-history"))
 
 
 def refresh_word_counts(
@@ -66,3 +66,15 @@ def daily_league_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawl(spark, data_dir)
     edits = crawl.table("link_changes")
     return popularity.daily_league_ranks(crawl.adjacency(), edits, crawl.league())
+
+
+def deletion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each page deletion the links that it broke and the pages that it left without a referrer."""
+    crawl = Crawl(spark, data_dir)
+    link_edits, title_edits = crawl.table("link_changes"), crawl.table("title_changes")
+    return deletions.deletion_impact(crawl.adjacency(), link_edits, title_edits)
+
+
+def publish_next_dump(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Turn the dump and both feeds of edits into the next text dump."""
+    return next_dump.publish_next_dump(Crawl(spark, data_dir), store_path or scratch_path(spark, "next-dump"))

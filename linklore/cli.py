@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from linklore.catalog import named_queries
-from linklore.jobs import links, saved_counts, suite, titles
+from linklore.jobs import comparison, links, saved_counts, suite, titles
 from linklore.session import build_session
 from linklore.sources.crawl import Crawl
 from linklore.sources.dump import export_dump
@@ -26,17 +26,18 @@ def run_query(
     data_dir: str,
     output_path: str,
     store_path: str | None = None,
+    n: int | None = None,
     mode: SaveMode = "error",
 ) -> None:
     """Run a named query on the tables of a crawl and write its result as Parquet."""
     query = named_queries().get(name)
     if query is None:
         raise ValueError(f"There is no query {name!r}; the list command shows those there are.")
-    stores = {"store_path": store_path} if store_path else {}
-    if not stores.keys() <= inspect.signature(query).parameters.keys():
-        raise ValueError(f"The query {name} stores nothing besides its result.")
+    options = {key: value for key, value in (("store_path", store_path), ("n", n)) if value is not None}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"The query {name} does not take {ARGUMENTS[min(unknown)][0]}.")
     with publishing(spark, output_path, mode) as draft:
-        query(spark, data_dir, **stores).write.parquet(draft)
+        query(spark, data_dir, **options).write.parquet(draft)
 
 
 def run_export(spark: SparkSession, data_dir: str, output_path: str) -> None:
@@ -52,6 +53,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "top-popular-links": links.run_top_popular_links,
     "popularity-league": links.run_popularity_league,
     "run-all": suite.run_all_jobs,
+    "compare-runs": comparison.run_compare_runs,
     "merge-counts": saved_counts.run_merge_saved_counts,
     "top-counts": saved_counts.run_top_saved_counts,
     "export": run_export,
@@ -62,6 +64,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
 # How each parameter of a command is spelt: its flag, or the placeholder of a positional argument.
 ARGUMENTS: dict[str, tuple[str, dict]] = {
     "input_path": ("INPUT", {"help": "folder of input files"}),
+    "old_path": ("OLD", {"help": "output folder of an earlier run-all"}),
+    "new_path": ("NEW", {"help": "output folder of a later run-all"}),
     "output_path": ("OUTPUT", {"help": "folder to write"}),
     "data_dir": ("TABLES", {"help": "folder with the Parquet tables of a crawl"}),
     "name": ("NAME", {"help": "a query shown by the list command"}),
@@ -70,7 +74,7 @@ ARGUMENTS: dict[str, tuple[str, dict]] = {
     "delimiters_path": ("--delimiters", {"help": "file whose characters separate words"}),
     "league_path": ("--league", {"help": "file with one page id per line"}),
     "store_path": ("--store", {"help": "folder for the table or files that the query maintains"}),
-    "n": ("-n", {"type": int, "help": "how many to keep (default: %(default)s)"}),
+    "n": ("-n", {"type": int, "help": "how many to keep (default: 10)"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "most files in one batch"}),
     "text": ("--text", {"action": "store_true", "help": "read lines of text instead of Parquet"}),
     "once": ("--once", {"action": "store_true", "help": "stop after the files now present"}),

@@ -6,9 +6,11 @@ Each query exports the tables it needs as a text dump, runs the job on it, and r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linklore.jobs import links, results, saved_counts, suite, titles
-from linklore.operators.ranking import number_rows
+from linklore.jobs import comparison, links, results, saved_counts, suite, titles
+from linklore.operators.ranking import DEFAULT_TOP_N, number_rows
+from linklore.operators.statistics import as_bigint
 from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
 from linklore.sources.dump import export_dump
@@ -24,20 +26,20 @@ def title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.WORD_COUNTS.read(spark, output)
 
 
-def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten commonest title words."""
+def top_titles(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Find the N commonest title words."""
     dump = export_dump(Crawl(spark, data_dir), *TITLE_PARTS)
     output = scratch_path(spark, "top-words")
-    titles.run_top_titles(spark, dump.titles, output, dump.stopwords, dump.delimiters)
+    titles.run_top_titles(spark, dump.titles, output, dump.stopwords, dump.delimiters, n)
     return number_rows(results.TOP_WORDS.read(spark, output), results.TOP_WORDS.order)
 
 
-def top_title_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give five whole-number statistics of the ten highest word counts."""
+def top_title_statistics(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Give five whole-number statistics of the N highest word counts."""
     dump = export_dump(Crawl(spark, data_dir), *TITLE_PARTS)
     output = scratch_path(spark, "top-word-statistics")
-    titles.run_top_title_statistics(spark, dump.titles, output, dump.stopwords, dump.delimiters)
-    return results.TOP_WORD_STATISTICS.read(spark, output)
+    titles.run_top_title_statistics(spark, dump.titles, output, dump.stopwords, dump.delimiters, n)
+    return results.TOP_WORD_STATISTICS.read(spark, output).withColumn("value", as_bigint(F.col("value")))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +50,11 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.ORPHANS.read(spark, output)
 
 
-def top_popular_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten most linked-to pages."""
+def top_popular_links(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Find the N most linked-to pages."""
     dump = export_dump(Crawl(spark, data_dir), "links")
     output = scratch_path(spark, "top-pages")
-    links.run_top_popular_links(spark, dump.links, output)
+    links.run_top_popular_links(spark, dump.links, output, n)
     return number_rows(results.TOP_PAGES.read(spark, output), results.TOP_PAGES.order)
 
 
@@ -64,11 +66,11 @@ def popularity_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.LEAGUE_RANKS.read(spark, output)
 
 
-def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_jobs(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Run the six title and link jobs and give the report and checksum of each."""
     dump = export_dump(Crawl(spark, data_dir), *TITLE_PARTS, "links", "league")
     output = scratch_path(spark, "all-jobs")
-    suite.run_all_jobs(spark, dump.folder, output)
+    suite.run_all_jobs(spark, dump.folder, output, n)
     return suite.read_reports(spark, output)
 
 
@@ -79,7 +81,12 @@ def merge_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_counts.run_merge_saved_counts(spark, dump.counts, output)
 
 
-def top_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the ten top words of each saved count file without counting again."""
+def top_saved_counts(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Pick the N top words of each saved count file without counting again."""
     dump = export_dump(Crawl(spark, data_dir), "counts")
-    return saved_counts.run_top_saved_counts(spark, dump.counts, scratch_path(spark, "top-counts"))
+    return saved_counts.run_top_saved_counts(spark, dump.counts, scratch_path(spark, "top-counts"), n)
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the result lines that differ between two saved runs of the six jobs."""
+    return comparison.compare_runs(spark, *comparison.export_runs(Crawl(spark, data_dir).table("run_lines")))

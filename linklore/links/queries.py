@@ -20,10 +20,11 @@ def load_link_dump(spark: SparkSession, data_dir: str, store_path: str | None =
     return loading.load_link_dump(lines, store_path or scratch_path(spark, "loaded-dump")).ledger()
 
 
-def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_edges(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store the link dump as an edge table with one row per link."""
     adjacency = links.parse_adjacency(Crawl(spark, data_dir).link_lines().select("line_id", "line"))
-    return write_table(links.link_edges(adjacency, position="pos"), scratch_path(spark, "edges"))
+    edges = links.link_edges(adjacency, position="pos")
+    return write_table(edges, store_path or scratch_path(spark, "edges"))
 
 
 def link_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:

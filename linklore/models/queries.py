@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linklore.models import embeddings, popularity, recommendations, themes, topics
+from linklore.models import embeddings, popularity, recommendations, related, themes, topics
 from linklore.models.holdout import is_held_out_link
-from linklore.operators.links import distinct_links
+from linklore.operators.links import both_directions, distinct_links
+from linklore.plans.materialize import materialize
+from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
+from linklore.sources.folders import write_table
+
+log = logging.getLogger(__name__)
 
 
 def title_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +51,18 @@ def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each page so that related pages lie close together."""
     return embeddings.page_embeddings(Crawl(spark, data_dir).adjacency())
+
+
+def related_pages(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Give each linked page its ten nearest pages by embedding, and report how their topics agree.
+
+    The vectors are stored in ``vectors`` under ``store_path``, and the report in ``agreement``.
+    """
+    crawl, store = Crawl(spark, data_dir), store_path or scratch_path(spark, "related-pages")
+    lines = materialize(crawl.adjacency()).df
+    linked = both_directions(distinct_links(lines)).selectExpr("src AS page_id").distinct()
+    vectors = write_table(embeddings.page_embeddings(lines).join(linked, "page_id"), f"{store}/vectors")
+    nearest = materialize(related.related_pages(vectors)).df
+    report = write_table(related.topic_agreement(nearest, crawl.table("page_topics")), f"{store}/agreement")
+    log.info("Related pages agree in topic at a rate of %s; chance would give %s", *report.first())
+    return nearest

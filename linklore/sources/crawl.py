@@ -29,6 +29,7 @@ SCHEMAS = {
         "changed_at timestamp, received_at timestamp"
     ),
     "count_lines": "file_name string, line string",
+    "run_lines": "run_name string, job string, file_name string, line string",
     "page_topics": "page_id bigint, topic string",
     "documents": "doc_id bigint, text string, lang string",
 }

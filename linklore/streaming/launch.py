@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from linklore.operators.ranking import DEFAULT_TOP_N
 from linklore.sources.crawl import SCHEMAS
-from linklore.sources.text import read_lines, read_word_rules
+from linklore.sources.text import read_list, read_word_rules
 from linklore.streaming.change_log import ChangeLog
 from linklore.streaming.dumps import LiveLeague, LiveOrphans, LiveTopPages, LiveWordCounts
 from linklore.streaming.edits import EditBursts, LinkReverts, TrendingPages
@@ -32,6 +33,7 @@ def follow_inbox(
     stopwords_path: str | None = None,
     delimiters_path: str | None = None,
     league_path: str | None = None,
+    n: int = DEFAULT_TOP_N,
     files_per_batch: int | None = None,
     text: bool = False,
     once: bool = False,
@@ -46,7 +48,9 @@ def follow_inbox(
     elif job_type is LiveLeague:
         if not league_path:
             raise ValueError(f"{stream} needs a league file.")
-        job = LiveLeague(spark, output_path, read_lines(spark, league_path))
+        job = LiveLeague(spark, output_path, read_list(spark, league_path))
+    elif job_type is LiveTopPages:
+        job = LiveTopPages(spark, output_path, n)
     else:
         job = job_type(spark, output_path)
     if not text:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linklore.operators.ranking import DEFAULT_TOP_N
 from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
 from linklore.streaming.change_log import ChangeLog
@@ -19,9 +20,9 @@ def stream_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(crawl.titles(), "crawled_at", job)
 
 
-def stream_top_popular_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_popular_links(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Keep a live list of the most linked-to pages while link files arrive."""
-    job = LiveTopPages(spark, scratch_path(spark, "top-pages"))
+    job = LiveTopPages(spark, scratch_path(spark, "top-pages"), n)
     return replay(Crawl(spark, data_dir).link_lines(), "crawled_at", job)
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linklore.operators.ranking import DEFAULT_TOP_N
 from linklore.plans.scratch import scratch_path
 from linklore.sources.crawl import Crawl
 from linklore.sources.folders import write_table
-from linklore.titles import counts, phrases, popularity, saved_counts, search, tokens, vocabulary
+from linklore.titles import counts, phrases, popularity, saved_counts, search, spelling, tokens, vocabulary
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,9 @@ def top_statistics_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.top_statistics_sweep(_word_counts(Crawl(spark, data_dir)))
 
 
-def top_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten commonest words of the page texts in each language."""
-    return counts.top_document_words(Crawl(spark, data_dir).text_table("documents"))
+def top_document_words(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Find the N commonest words of the page texts in each language."""
+    return counts.top_document_words(Crawl(spark, data_dir).text_table("documents"), n=n)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +68,11 @@ def title_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.title_word_weights(crawl.titles(), crawl.word_rules())
 
 
-def title_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_word_index(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store an index from each word to the pages whose titles hold it."""
     crawl = Crawl(spark, data_dir)
     index = search.title_word_index(crawl.titles(), crawl.word_rules())
-    return write_table(index, scratch_path(spark, "word-index"))
+    return write_table(index, store_path or scratch_path(spark, "word-index"))
 
 
 def title_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,20 @@ def title_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.title_autocomplete(crawl.titles(), crawl.adjacency())
 
 
+def title_search(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Find for each new or changed title the most linked-to pages whose titles hold all its words."""
+    crawl = Crawl(spark, data_dir)
+    named = crawl.table("title_changes").where("change_kind IN ('create', 'rename')")
+    searches = named.selectExpr("change_id AS search_id", "title AS line")
+    found = search.title_search(searches, crawl.titles(), crawl.word_rules(), crawl.adjacency(), n)
+    return found.withColumnRenamed("search_id", "change_id")
+
+
+def title_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the title words that are one typing slip from a much commoner word."""
+    return spelling.title_misspellings(_word_counts(Crawl(spark, data_dir)))
+
+
 def unlinked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titled pages that nothing links to."""
     crawl = Crawl(spark, data_dir)

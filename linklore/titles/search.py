@@ -1,4 +1,4 @@
-"""Tables that serve title search: word weights, an inverted index and type-ahead suggestions."""
+"""Title search, and the tables that serve it: word weights, an inverted index and type-ahead suggestions."""
 
 from __future__ import annotations
 
@@ -58,3 +58,40 @@ def title_autocomplete(
     finalists = best(with_in_degree(pages, adjacency)).drop("pos")
     each_length = finalists.withColumn("typed", F.explode(F.sequence(F.lit(1), F.length("prefix"))))
     return best(each_length.withColumn("prefix", F.left("prefix", "typed")).drop("typed"))
+
+
+def title_search(
+    searches: DataFrame, titles: DataFrame, rules: WordRules, adjacency: DataFrame, n: int
+) -> DataFrame:
+    """For each ``(search_id, line)``, the ``n`` most linked-to titles with all its words, and ``n_matches``.
+
+    Searches with the same words are answered once. A search meets only the titles that hold its two
+    rarest words, so a common word pairs nothing up unless it is all that was asked for.
+    """
+    distinct_words = F.array_sort(F.array_distinct("words"))
+    listed = rules.word_lists(searches.select("search_id", "line").toDF("page_id", "line").distinct())
+    asked = materialize(listed.select("page_id", distinct_words).toDF("search_id", "wanted"))
+    pages = materialize(
+        with_in_degree(rules.word_lists(titles).withColumn("words", distinct_words), adjacency)
+    )
+    postings = pages.df.select("page_id", "words", F.explode("words").alias("first"))
+
+    each_word = asked.df.select("wanted").distinct().withColumn("first", F.explode("wanted"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("cnt", "first")))["first"].alias("words")
+    keys = materialize(
+        lookup(each_word, count_by(postings, "first"), "first")
+        .groupBy("wanted")
+        .agg(by_rarity)
+        .where("size(words) = size(wanted)")
+        .selectExpr("wanted", "words[0] AS first", "coalesce(get(words, 1), words[0]) AS second")
+    )
+    anchored = lookup(postings, keys.df.select("first").distinct(), "first", summary_of=keys)
+    met = lookup(
+        anchored.select("page_id", "first", F.explode("words").alias("second")), keys, ["first", "second"]
+    )
+    checked = lookup(met.select("page_id", "wanted"), pages, "page_id")
+    matches = materialize(checked.where(F.size(F.array_except("wanted", "words")) == 0).drop("words")).df
+
+    best = top_n_per_group(matches, "wanted", "in_degree", "page_id", n)
+    answers = best.join(count_by(matches, "wanted", out="n_matches"), "wanted")
+    return lookup(asked, answers, "wanted").select("search_id", "pos", "page_id", "in_degree", "n_matches")
