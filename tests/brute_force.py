@@ -155,6 +155,21 @@ def betweenness(graph):
     return scores
 
 
+def accumulated_betweenness(graph):
+    """The same as ``betweenness``, fast enough for a thousand pages (Brandes, 2001)."""
+    targets, scores = simple(graph), dict.fromkeys(graph, 0.0)
+    for start in graph:
+        depth, paths, onward = distances(targets, start), Counter({start: 1}), Counter()
+        steps = [(page, target) for page in depth for target in targets[page] if depth[target] > depth[page]]
+        for page, target in steps:
+            paths[target] += paths[page]
+        for page, target in reversed(steps):
+            onward[page] += paths[page] / paths[target] * (1 + onward[target])
+        for page in onward.keys() - {start}:
+            scores[page] += onward[page]
+    return scores
+
+
 def modularity(graph, community):
     ends = [(page, other) for page, others in undirected(graph).items() for other in others]
     inside = sum(community[page] == community[other] for page, other in ends)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from linklore.catalog import named_queries
+from linklore.plans.materialize import Materialized
 from linklore.plans.settings import HOT_KEY_ROWS, overriding
 from linklore.session import build_session
 from tests import crawls
@@ -45,6 +46,20 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def stored_tables(spark, monkeypatch):
+    """A list that receives every scratch table that the test's own session stores."""
+    tables, build = [], Materialized.__init__
+
+    def record(table, df, *figures):
+        build(table, df, *figures)
+        if df.sparkSession is spark:
+            tables.append(table)
+
+    monkeypatch.setattr(Materialized, "__init__", record)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample crawls."""
@@ -57,6 +72,12 @@ def awkward_dir(tmp_path_factory):
     return crawls.write_crawl(tmp_path_factory.mktemp("awkward"), crawls.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory):
+    """A crawl whose results can be worked out by hand."""
+    return crawls.write_crawl(tmp_path_factory.mktemp("tiny"), crawls.tiny_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """A crawl whose tables have no rows."""

@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 START = datetime(2025, 3, 15, tzinfo=UTC)
+HOUR, NEXT_DAY = timedelta(hours=1), START + timedelta(days=1)
 HUB, GREATEST_ID = 7, 999_999_999_999_999_999
 
 WORDS = ["Red", "red", "RIVER", "of", "Film", "é", "é", "Ωμέγα", "\U00010400", "Ａ", "\x01"]
@@ -32,6 +33,17 @@ ODD_LINK_LINES = [
 ODD_COUNT_LINES = [None, "", "a", "a\t", "\t3", "a\tb\t2", "a\t1.5", "a\t007", "z\t0", '"q"\t1']
 ODD_COUNT_LINES += ["big\t999999999999", "big\t999999999999", "big\t1000000000000", "a\t1\u0085"]
 
+TINY_TITLES = {
+    1: "Red_River",
+    2: "red_river_(film)",
+    3: "River_of_Red_Red",
+    4: None,
+    5: " Gold\t_of",
+    6: "Red_River_Red_River_Red_River",
+    8: "",
+    10: "_",
+}
+
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write ``rows`` as a Parquet file with the schema of the crawl table ``name``."""
@@ -102,4 +114,59 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "count_lines": [(rng.choice(["a", "b/c d=%+", "007", ""]), line) for line in counts],
         "page_topics": [(n, or_null(rng.choice(["x", "x", "X", ""]))) for n in range(1, 999, 2)],
         "documents": [(n, text, or_null(rng.choice(["en", "EN"]))) for n, text in enumerate(texts)],
+        "run_lines": [
+            (rng.choice(["old", "new", "other"]), job, "file", rng.choice([*counts, *map(str, range(40))]))
+            for job in ["title_count", "orphan_pages", "top_title_statistics"] * 400 + ["top_titles"]
+        ],
+    }
+
+
+def tiny_tables() -> dict[str, list[tuple]]:
+    """Tables small enough for every result to be worked out by hand."""
+    lines = [
+        *[("1: 2 3 3 9", "a", START), ("1: 2 3 3 9", "a", START), ("02: 1 3", "a", NEXT_DAY)],
+        *[(line, "b", NEXT_DAY) for line in ("3: 3", "5: 2 10 9", "6:", "7: 4 10")],
+        *[("4:", "b", None), ("8: x", "b", START), (None, "c", START)],
+    ]
+    last_moment = NEXT_DAY - timedelta(microseconds=1)
+    link_changes = [
+        *[(1, 7, 4, 0, last_moment), (2, 1, 5, 2, START), (2, 1, 5, 2, START)],
+        *[(4, 1, 9, 0, NEXT_DAY), (3, 1, 9, 5, NEXT_DAY)],
+        *[(5, 5, 2, -1, NEXT_DAY + 30 * HOUR), (6, None, 2, 1, START), (7, 7, 2, 1, None)],
+    ]
+    title_changes = [
+        *[(2, 1, "rename", "River_Red", START + HOUR), (1, 1, "rename", "A\nB", START + HOUR)],
+        *[
+            (3, 2, "delete", None, NEXT_DAY),
+            (3, 2, "delete", None, NEXT_DAY),
+            (6, 5, "delete", None, NEXT_DAY),
+        ],
+        *[(4, 20, "create", "of\rX", START), (5, 3, "DELETE", "Red", START)],
+    ]
+    members = {1: [1, 2, 2, 3, 5, 9, None], 2: [2, 9, 99], 3: [None]}
+    results = {
+        ("old", "top_titles"): ["b\t9", "a\t10", "b\t9", "", None],
+        ("new", "top_titles"): ["b\t9", "a\t10"],
+        ("old", "orphan_pages"): ["10", *["9"] * 101],
+        ("new", "orphan_pages"): ["9"] * 101,
+        ("new", "popularity_league"): ["no tab"],
+        ("newer", "title_count"): ["a\t1"],
+    }
+    return {
+        "link_lines": [(number, *line) for number, line in enumerate(lines)],
+        "title_lines": [(page, title, "a", START) for page, title in TINY_TITLES.items()],
+        "stop_words": list(enumerate(["of", "of", "Red", "gold "])),
+        "delimiter_lines": list(enumerate(["_", "()"])),
+        "league_lines": list(enumerate(["2", "002", "4", "9", "10 ", "x"])),
+        "league_members": [(league, page) for league, pages in members.items() for page in pages],
+        "link_changes": [(*change, START) for change in link_changes],
+        "title_changes": [(*change, START) for change in title_changes],
+        "count_lines": [
+            ("a", line) for line in ("red\t3", "red\t02", "Red\t5", "gold\t0", "film\t1.5", None)
+        ],
+        "run_lines": [(run, job, "a", line) for (run, job), saved in results.items() for line in saved],
+        "page_topics": [(1, "art"), (2, "art"), (9, "art"), (3, "Art"), (99, "Art"), (5, None)],
+        "documents": [
+            (1, "b c d e f g h i j k l l The", "en"), (2, "L-l", "EN"), (3, None, "en"), (4, "z", None)
+        ],
     }

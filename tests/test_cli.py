@@ -15,7 +15,7 @@ from linklore.catalog import named_queries
 from linklore.operators.links import link_edges
 from linklore.operators.words import WordRules
 from linklore.sources.text import read_adjacency
-from linklore.streaming.dumps import LiveLeague, LiveWordCounts
+from linklore.streaming.dumps import LiveLeague, LiveTopPages, LiveWordCounts
 from tests.crawls import write_table
 from tests.helpers import assert_same_table, part_files, rows, run_sql
 
@@ -149,6 +149,23 @@ def test_stream_catches_up_and_stops(spark, run, out, tmp_path):
     assert rows(LiveLeague(spark, str(out), []).current()) == [("2", 1, 0), ("3", 2, 1)]
 
 
+def test_streams_and_queries_take_n(spark, run, out, tmp_path, tiny_dir):
+    assert run("stream top-popular-links {dump}/links {out} --text --once -n 2") == 0
+    assert rows(LiveTopPages(spark, str(out)).current()) == [(1, 10, 2), (2, 3, 4)]
+    assert run(f"query top_titles {tiny_dir} {{dump}}/top -n 1") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "top"))) == [(1, "red", 7)]
+    assert run(f"query title_count {tiny_dir} {{dump}}/all -n 1") == 1
+
+
+def test_two_runs_are_compared(spark, run, out, tmp_path):
+    for name, lines in [("old", "1\n2\n"), ("new", "2\n")]:
+        (tmp_path / name / "orphan_pages/result").mkdir(parents=True)
+        (tmp_path / name / "orphan_pages/result/part-0").write_text(lines)
+    assert run("compare-runs {dump}/old {dump}/missing {out}") == 1
+    assert run("compare-runs {dump}/old {dump}/new {out}") == 0
+    assert [row[:5] for row in rows(spark.read.parquet(str(out)))] == [("orphan_pages", "1", 1, 0, True)]
+
+
 def test_stream_reads_text_files_one_batch_each(spark, run, out):
     assert run("stream title-count {dump}/titles {out} --text --once --files-per-batch 1 " + SIDE_FILES) == 0
     job = LiveWordCounts(spark, str(out), WordRules(""))

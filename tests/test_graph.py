@@ -5,7 +5,7 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from linklore.graph import search
+from linklore.graph import peeling, search
 from linklore.graph.betweenness import approx_betweenness
 from linklore.graph.communities import link_communities
 from linklore.graph.components import link_islands, strong_components
@@ -16,6 +16,7 @@ from linklore.graph.search import click_depth, league_distances
 from linklore.operators.links import link_edges
 from linklore.plans.materialize import read_together
 from linklore.sources.crawl import Crawl
+from linklore.sources.folders import Folder
 from tests import brute_force
 from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, runs, targets_by_page
 
@@ -89,6 +90,14 @@ def test_the_core_need_not_hold_the_best_connected_page(spark):
     assert components[21] == (20, 4, "core")
 
 
+def test_strong_components_of_a_long_chain_take_few_steps(spark, stored_tables):
+    chain = [*range(1000), 5000, *range(1000, 1999)]
+    components = by_key(strong_components(from_edges(spark, list(pairwise(chain)))[0]))
+    regions = ["in"] * 1000 + ["core"] + ["out"] * 999
+    assert components == {page: (page, 1, region) for page, region in zip(chain, regions, strict=True)}
+    assert len(stored_tables) < 80
+
+
 def test_without_links_the_greatest_page_is_the_core(spark):
     components = strong_components(adjacency_of(spark, ["1: 1", "2:"]))
     assert rows(components) == [(1, 1, 1, "other"), (2, 2, 1, "core")]
@@ -142,6 +151,15 @@ def test_orphan_cascade(query):
     assert by_key(query.result) == expected
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_late_wave_stores_only_the_pages_it_touches(spark, stored_tables, monkeypatch):
+    monkeypatch.setattr(peeling, "WAVES_PER_MERGE", 3)
+    adjacency, _ = from_edges(spark, list(pairwise([*range(1000), 10])))
+    assert by_key(peeling.orphan_cascade(adjacency)) == {page: page + 1 for page in range(10)}
+    assert max(table.rows for table in stored_tables[3:]) <= 10
+    assert sum(Folder(spark, table.path).exists() for table in stored_tables) <= 5
+
+
 @runs("link_core", on=["sample"])
 def test_link_core(query):
     expected = brute_force.core(targets_by_page(query.data_dir), 8)
@@ -183,15 +201,26 @@ def test_page_triangles(query):
 def test_betweenness_is_exact_when_every_page_is_sampled(spark):
     edges = [(a, (a * k + 1) % 36) for a in range(34) for k in (1, 5, 7, 11)]
     adjacency, plain = from_edges(spark, [*edges, (40, 40), (41, 0), (41, 0)])
-    scores = by_key(approx_betweenness(adjacency, n_samples=40))
-    assert scores == pytest.approx(brute_force.betweenness(plain))
+    result = approx_betweenness(adjacency).toArrow()
+    assert by_key(result.drop_columns("standard_error")) == pytest.approx(brute_force.betweenness(plain))
+    assert set(result["standard_error"].to_pylist()) == {0}
+
+
+@runs("approx_betweenness", on=["sample"])
+def test_betweenness_keeps_its_stated_errors(query):
+    exact = brute_force.accumulated_betweenness(targets_by_page(query.data_dir))
+    estimates = by_key(query.result)
+    assert all(abs(estimates[page][0] - exact[page]) < 0.01 * len(exact) ** 2 for page in exact)
+    leaders = sorted(exact, key=exact.get)[-100:]
+    assert sum(abs(estimates[page][0] - exact[page]) <= 2 * estimates[page][1] for page in leaders) >= 85
+    assert len(set(leaders) & set(sorted(estimates, key=estimates.get)[-100:])) >= 80
 
 
 def test_sampled_betweenness_finds_the_bridge(spark):
     halves = [edge for first in (100, 200) for edge in permutations(range(first, first + 20), 2)]
     spokes = [edge for page in (100, 101, 200, 201) for edge in ((page, 1), (1, page))]
     adjacency, plain = from_edges(spark, halves + spokes)
-    scores = by_key(approx_betweenness(adjacency))
+    scores = by_key(approx_betweenness(adjacency, max_error=0.025).drop("standard_error"))
     assert max(scores, key=scores.get) == 1
     assert scores[1] == pytest.approx(brute_force.betweenness(plain)[1], rel=0.1)
 
@@ -215,13 +244,17 @@ def test_communities_recover_a_ring_of_cliques(spark):
     assert by_key(link_communities(adjacency)) == {page: page // 10 * 10 for page in plain}
 
 
-def test_faint_communities_are_found(spark):
-    rng, n_pages, n_groups = random.Random(1), 10_000, 50
+@pytest.mark.parametrize(
+    ("seed", "n_pages", "n_groups", "n_links", "noise"), [(1, 10_000, 50, 12, 0.58), (3, 20_000, 8, 7, 0.53)]
+)
+def test_faint_communities_are_found(spark, seed, n_pages, n_groups, n_links, noise):
+    rng = random.Random(seed)
 
     def target(page):
         own_group = range(page % n_groups, n_pages, n_groups)
-        return rng.choice(range(n_pages) if rng.random() < 0.58 else own_group)
+        return rng.choice(range(n_pages) if rng.random() < noise else own_group)
 
-    adjacency, plain = from_edges(spark, [(page, target(page)) for page in range(n_pages) for _ in range(12)])
+    edges = [(page, target(page)) for page in range(n_pages) for _ in range(n_links)]
+    adjacency, plain = from_edges(spark, edges)
     planted = brute_force.modularity(plain, {page: page % n_groups for page in plain})
     assert brute_force.modularity(plain, by_key(link_communities(adjacency))) > 0.8 * planted

@@ -10,6 +10,7 @@ from linklore.models.embeddings import page_embeddings
 from linklore.models.holdout import is_held_out_page
 from linklore.models.popularity import popularity_model
 from linklore.models.recommendations import link_recommendations
+from linklore.models.related import related_pages, topic_agreement
 from linklore.models.themes import title_clusters
 from linklore.models.topics import link_topic_classifier, title_topic_classifier
 from linklore.operators.words import WordRules
@@ -64,6 +65,13 @@ def test_classifiers_never_see_held_out_labels(spark, awkward_dir):
     assert predictions(labels) == predictions(altered)
 
 
+def test_labels_spread_to_the_end_of_a_chain(spark):
+    lines = [*(f"{page}: {page + 1}" for page in range(1, 9)), "21: 22", "31:"]
+    labels = frame(spark, "page_id bigint, topic string", [(1, "art"), (21, "sport"), (22, "sport")])
+    predicted = [topic for _, topic, _ in rows(link_topic_classifier(adjacency_of(spark, lines), labels))]
+    assert predicted == ["art"] * 9 + ["sport"] * 3
+
+
 def suggestion_lists(result, links):
     """Each page's suggestions in order, checked to be ten new targets, or all if there are fewer."""
     lists = defaultdict(list)
@@ -95,6 +103,7 @@ def test_recommendations_recover_more_links_than_popularity(query):
         return sum((page, other) in hidden for page in choices for other in choices[page])
 
     assert recovered(lists) > 1.2 * recovered(baseline)
+    assert len({page for suggestions in lists.values() for page in suggestions}) > len(popular) / 4
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -167,3 +176,34 @@ def test_embeddings_of_fewer_pages_than_dimensions(spark):
     assert np.dot(vectors[1], vectors[2]) == pytest.approx(1, abs=1e-4)
     assert np.dot(vectors[1], vectors[3]) == pytest.approx(0, abs=1e-4)
     assert np.dot(vectors[5], vectors[5]) == pytest.approx(1, abs=1e-4)
+
+
+@runs("related_pages", on=["sample"])
+def test_related_pages_share_topics_beyond_their_links(query, topics):
+    links = set(rows(run_sql("distinct_links", query.data_dir)))
+    pages, found = {page for link in links for page in link}, rows(query.result)
+    assert [row[:2] for row in found] == [(page, pos) for page in sorted(pages) for pos in range(1, 11)]
+    assert len({row[2] for row in found}) > len(pages) / 2
+    unlinked = [(a, b) for a, _, b, _ in found if {a, b} <= topics.keys() and not {(a, b), (b, a)} & links]
+    chance = sum((count / len(topics)) ** 2 for count in Counter(topics.values()).values())
+    assert np.mean([topics[a] == topics[b] for a, b in unlinked]) > chance + 0.3
+
+
+@pytest.mark.parametrize("n_pages", [4, 2000])
+def test_related_pages_are_nearly_all_among_the_true_nearest(spark, n_pages):
+    matrix = np.random.default_rng(1).normal(size=(n_pages, 8)).astype(np.float32).astype(float)
+    matrix[: n_pages // 3] = matrix[0]
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), "page_id long, embedding array<float>")
+    found, kept = rows(related_pages(vectors)), min(10, n_pages - 1)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = matrix @ matrix.T - 3 * np.eye(n_pages)
+    least = np.sort(cosines)[:, -kept]
+    assert len({(page, other) for page, _, other, _ in found}) == len(found) == n_pages * kept
+    assert [row[3] for row in found] == pytest.approx([cosines[page, other] for page, _, other, _ in found])
+    assert np.mean([similarity > least[page] - 1e-9 for page, _, _, similarity in found]) > 0.9
+
+
+def test_topic_agreement_and_its_chance_level(spark):
+    related = frame(spark, "page_id bigint, related_id bigint", [(1, 2), (1, 3), (1, 4), (1, 5)])
+    labels = frame(spark, "page_id bigint, topic string", [(1, "a"), (2, "a"), (3, "b"), (4, None)])
+    assert tuple(topic_agreement(related, labels).first()) == pytest.approx((1 / 2, 5 / 9))

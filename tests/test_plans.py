@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 from linklore.catalog import named_queries
 from linklore.graph.iteration import EDGES_PER_PARTITION, EdgeIndex
 from linklore.links.popularity import orphan_pages, top_popular_links
+from linklore.links.similarity import band_layout, band_meetings
 from linklore.operators.joins import lookup
 from linklore.operators.sequences import along_order
-from linklore.plans.materialize import materialize
+from linklore.plans.hot_keys import HotKeys
+from linklore.plans.materialize import materialize, store_step
 from linklore.plans.parallelism import spread
 from linklore.plans.scratch import shared_folder
 from linklore.plans.settings import BROADCAST_BYTES, overriding
 from linklore.sources.crawl import Crawl
+from linklore.sources.folders import Folder
 from linklore.titles.counts import title_count, top_title_statistics
+from tests.helpers import by_key, frame
 
 
 @pytest.fixture
@@ -81,6 +86,30 @@ class TestHotKeys:
     def test_lookup_spreads_them(self, spark, skewed):
         assert largest_task_share(lookup(skewed, spark.range(30_000).toDF("src"), "src")) < 0.25
 
+    def test_each_is_cut_according_to_its_size(self, spark):
+        counts = frame(spark, "k bigint, n bigint", [(1, 900_000), (2, 90_000), (3, 9_900), (4, 100)])
+        for partitions, expected in [("8", [64, 8, 1, 1]), ("1000", [8192, 1024, 128, 1])]:
+            with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+                copies = HotKeys.from_counts(counts, ["k"], "n").replicate(counts)
+            assert list(by_key(copies.groupBy("k").count()).values()) == expected
+
+    @pytest.mark.parametrize(
+        ("name", "n_tables"),
+        [("keep_members", 0), ("topic_link_flows", 1), ("page_triangles", 4), ("title_topic_classifier", 5)],
+    )
+    def test_no_rows_are_stored_just_to_find_them(self, spark, awkward_dir, stored_tables, name, n_tables):
+        named_queries()[name](spark, awkward_dir)
+        assert len(stored_tables) == n_tables
+
+    def test_a_step_frees_what_its_helpers_stored(self, spark, skewed, stored_tables):
+        def step():
+            numbered = along_order(skewed, ["dst"], by=["src"], running_sums={"n": F.lit(1)})
+            return lookup(numbered, spark.range(9).toDF("src"), "src")
+
+        kept = store_step(spark, step)
+        assert len(stored_tables) == 4
+        assert [table.path for table in stored_tables if Folder(spark, table.path).exists()] == [kept.path]
+
     def test_numbering_spreads_them(self, skewed):
         numbered = along_order(skewed, ["dst"], by=["src"], running_sums={"n": F.lit(1)})
         assert largest_task_share(numbered) < 0.3
@@ -96,6 +125,14 @@ class TestHotKeys:
             assert found and "Exchange" not in above_edges
 
 
+def test_pages_that_draw_on_one_small_pool_are_rarely_compared(spark):
+    for n_pages in (3_000, 12_000):
+        sets = spark.range(7 * n_pages).selectExpr(
+            "id div 7 AS src", "pmod(hash(id), 200) AS dst", "7 size", "0 bits"
+        )
+        assert band_meetings(sets, *band_layout(n_pages, Fraction(4, 5), 1e-4)).count() < 2 * n_pages
+
+
 def test_only_small_inputs_are_spread(spark):
     df = spark.range(10)
     assert spread(df, 10**12) is df

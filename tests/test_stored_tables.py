@@ -9,10 +9,13 @@ from linklore.changes.feeds import arrival_slices
 from linklore.changes.tables import EdgeTable, TitleTable
 from linklore.changes.titles import refresh_word_counts, stored_word_counts
 from linklore.links import loading
+from linklore.operators.links import in_degree
 from linklore.operators.words import WordRules
 from linklore.sources import versioned
 from linklore.sources.crawl import SCHEMAS, Crawl
-from tests.crawls import START
+from linklore.sources.dump import TextDump
+from linklore.sources.text import read_adjacency
+from tests.crawls import START, write_crawl
 from tests.helpers import assert_same_table, frame, rows, run_sql
 
 PAIRS = "k bigint, v string"
@@ -30,6 +33,22 @@ def test_every_version_stays_readable_across_compaction(spark, tmp_path, monkeyp
     assert rows(table.read()) == [(1, "c"), (2, None), (3, "d")]
 
 
+def test_versions_are_listed_once_and_only_own_old_ones_are_freed(spark, tmp_path, monkeypatch):
+    other = versioned.VersionedTable(spark, str(tmp_path), PAIRS)
+    table = versioned.VersionedTable(spark, str(tmp_path), PAIRS, retained=2)
+    other.replace(frame(spark, PAIRS, [(0, "theirs")]))
+    assert table.latest_version() == 0
+    listed, listing = [], versioned.Folder.names
+    monkeypatch.setattr(
+        versioned.Folder, "names", lambda *given: listed.append(given[0].path) or listing(*given)
+    )
+    for number in range(1, 5):
+        table.replace(frame(spark, PAIRS, [(number, "mine")]))
+    assert rows(other.read()) == [(4, "mine")] and rows(table.read(3)) == [(3, "mine")]
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("snapshots/*")) == ["0", "3", "4"]
+    assert not any(str(tmp_path) in path for path in listed)
+
+
 @pytest.mark.parametrize(
     ("table_type", "dump", "feed_name", "result"),
     [
@@ -55,12 +74,15 @@ class TestEditedTables:
         assert rows(table.ignored.read()) == [row for row in rows(feed.distinct()) if row not in usable]
 
     def test_a_stopped_merge_leaves_the_last_version_and_can_be_finished(
-        self, spark, tmp_path, awkward_dir, table_type, dump, feed_name, result
+        self, spark, tmp_path, capsys, awkward_dir, table_type, dump, feed_name, result
     ):
         crawl, table = Crawl(spark, awkward_dir), table_type(spark, str(tmp_path))
         feed = crawl.table(feed_name)
         table.merge(dump(crawl), feed.where("change_id < 50"), batches=1)
         before = rows(table.current())
+        assert [folder.name for folder in tmp_path.glob("rows/snapshots/*")] == ["version=0"]
+        table.current().explain()
+        assert capsys.readouterr().out.count("FileScan") == 2
         with pytest.raises(PySparkException):
             table.apply(feed.where(F.assert_true(F.col("change_id") < 100).isNull()))
         assert rows(table.current()) == before
@@ -80,6 +102,16 @@ def test_refreshing_counts_is_repeatable_and_skips_untouched_titles(spark, tmp_p
     assert rows(stored_word_counts(spark, str(tmp_path)).read()) == [("lake", 1), ("red", 2)]
 
 
+def test_the_next_dump_has_lines_of_a_hundred_targets_and_feeds_the_jobs(spark, tmp_path):
+    edits = [(1, 1, 10, 150), (2, 1, 9, 50), (3, 1, 11, 1), (4, -1, 9, 1), (5, 2, 10**18, 1)]
+    tables = {"link_changes": [(*edit, START, START) for edit in edits], "title_lines": [(1, "A", "a", None)]}
+    dump = TextDump(str(tmp_path / "next"))
+    written = rows(queries.publish_next_dump(spark, write_crawl(tmp_path, tables), dump.folder))
+    lines = ["1:" + " 9" * 50 + " 10" * 50, "1:" + " 10" * 100, "1: 11"]
+    assert written == [*(("links", 1, *block) for block in enumerate(lines)), ("titles", 1, 0, "A")]
+    assert rows(in_degree(read_adjacency(spark, dump.links))) == [(1, 0), (9, 50), (10, 150), (11, 1)]
+
+
 class TestLoading:
     @pytest.fixture
     def lines(self, spark):

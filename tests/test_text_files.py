@@ -6,8 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from linklore.jobs import queries
+from linklore.jobs.results import TOP_WORD_STATISTICS
+from linklore.operators.statistics import integer_variance
 from linklore.sources import text
-from linklore.sources.folders import publishing
+from linklore.sources.folders import Folder, publishing
+from linklore.titles.counts import statistics_of_commonest
+from tests.crawls import write_crawl
 from tests.helpers import frame, part_files, rows
 
 
@@ -81,3 +86,33 @@ def test_of_two_concurrent_runs_the_first_to_finish_wins(spark, tmp_path):
         text.write_keys(spark.range(2, 3).coalesce(1), "id", str(output))
     assert list(tmp_path.iterdir()) == [output]
     assert part_files(output) == ["2\n"]
+
+
+def test_old_output_is_moved_back_if_the_new_cannot_take_its_place(spark, tmp_path):
+    output = tmp_path / "out"
+    text.write_keys(spark.range(1).coalesce(1), "id", str(output))
+    with pytest.raises(Exception, match="draft"), publishing(spark, str(output), "overwrite") as draft:
+        assert not Folder(spark, draft).exists()
+    assert list(tmp_path.iterdir()) == [output]
+    assert part_files(output) == ["0\n"]
+
+
+def test_only_a_real_byte_order_mark_is_dropped(spark, tmp_path):
+    (tmp_path / "marked").write_text("\ufeffred\n\ufeffred\n", encoding="utf-8")
+    assert rows(text.read_lines(spark, str(tmp_path / "marked"))) == [("red",), ("\ufeffred",)]
+    tables = {
+        "title_lines": [(page, "\ufeffred", "a", None) for page in (1, 2)],
+        "count_lines": [("a", "\ufeffred\t3"), ("a", "\ufeffred\t3"), ("a", "red\t2"), ("b", "\ufeffred\t1")],
+    }
+    crawl = write_crawl(tmp_path, tables)
+    assert rows(queries.title_count(spark, crawl)) == [("\ufeffred", 2)]
+    assert rows(queries.merge_saved_counts(spark, crawl)) == [("red", 2, 1), ("\ufeffred", 7, 2)]
+
+
+def test_a_variance_beyond_64_bits_is_written_in_full_or_refused(spark, tmp_path):
+    counts, output = frame(spark, "word string, cnt bigint", [("a", 1), ("b", 10**10)]), tmp_path / "out"
+    TOP_WORD_STATISTICS.write(statistics_of_commonest(counts), str(output))
+    assert part_files(output)[0].endswith("Var\t24999999995000000000\n")
+    assert rows(TOP_WORD_STATISTICS.report(spark, str(output)))[-1] == (5, "Var\t24999999995000000000")
+    with pytest.raises(PySparkException, match="does not fit"):
+        integer_variance(counts, "cnt").collect()
