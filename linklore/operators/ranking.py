@@ -29,6 +29,17 @@ def numbered_top_n(df: DataFrame, score: str, key: str, n: int = DEFAULT_TOP_N)
     return number_rows(top_n(df, score, key, n), [score, key])
 
 
+def uniform_sample(table: Materialized, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows, chosen by a hash of their unique ``key`` and so the same in every run.
+
+    All but a few times ``n`` rows are filtered out first, so the last step stays small however many
+    tasks there are.
+    """
+    draw = F.xxhash64(key)
+    share = (2 * n + 100) / max(table.rows, 1)
+    return table.df.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(n)
+
+
 def number_rows(few: DataFrame, order: Sequence[str], ascending: bool = True) -> DataFrame:
     """Put ``pos``, counting from 1 along ``order``, before rows that a limit has made few."""
     entry = F.struct(F.struct(*order).alias("place"), F.struct(*few.columns).alias("row"))

@@ -30,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linklore-"))
+    own = Folder(spark, tempfile.mkdtemp(prefix="linklore-"))
+    own.remove_on_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
