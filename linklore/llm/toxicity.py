@@ -18,6 +18,7 @@ from linklore.llm import arrays
 from linklore.llm.block_max import BlockMaxIndex, build_index, nearest
 from linklore.llm.labels import usable_labels
 from linklore.llm.rows import doc_id, whole_text, with_fields
+from linklore.operators.ranking import uniform_sample
 from linklore.plans.materialize import Materialized, materialize, scratch_scope
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿"
@@ -85,9 +86,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole text is toxic, and its ``evidence``.
 
     The evidence is the model's ``k`` examples of greatest TF-IDF cosine, found exactly; each votes with
-    that cosine. Ties are broken by the examples' texts, so no id bears on a score. A text that shares no
-    term with any example, such as a null or empty one, has no evidence and gets the chance that such
-    examples had. Without any examples that is one third. Nothing is shuffled.
+    that cosine. Ties are broken by the examples' texts, so no id bears on a score. A text without any of
+    the model's terms, such as a null or empty one, has no evidence and gets the chance that such examples
+    had. Without any examples that is one third. Every row is scored by itself, and nothing is shuffled.
     """
     shared = _share(docs, model)
 
@@ -110,8 +111,8 @@ def _received(shared: Broadcast) -> ToxicityModel:
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Materialized:
     """``(doc_id, label, draw, text)`` for the sampled examples, one per text and label."""
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
-    present = usable_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_examples)).df
+    present = materialize(usable_labels(labels).join(texts.select("doc_id").distinct(), "doc_id"))
+    chosen = materialize(uniform_sample(present, "doc_id", max_examples)).df
     distinct = (
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("text", "label")
