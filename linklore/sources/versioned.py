@@ -28,8 +28,9 @@ class VersionedTable:
     ``newer`` wins, and then the one written later. A deletion is a row that its readers filter out.
     Without ``keys`` a delta just appends. A version appears by one rename and is never altered.
 
-    The folders are listed once; after that only the next version is looked for. With ``retained``, that
-    many of the latest versions stay readable, and older folders are freed if this object wrote them.
+    There is one writer at a time. It lists the folders once, and after that looks only for the next
+    version. With ``retained``, that many of the latest versions stay readable, and older folders are
+    freed if this object wrote them.
     """
 
     spark: SparkSession
@@ -45,7 +46,7 @@ class VersionedTable:
     def latest_version(self) -> int:
         """The number of the last complete version; -1 before the first."""
         if not any(self._known.values()):
-            self._known.update({kind: self._listed(kind) for kind in KINDS})
+            self._list_versions()
         while True:
             latest = max((versions[-1] for versions in self._known.values() if versions), default=-1)
             added = [kind for kind in KINDS if self._folder(kind, latest + 1).exists()]
@@ -56,6 +57,8 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
+        if version is None or version > self.latest_version():
+            self._list_versions()
         latest = self.latest_version()
         base, deltas = self._parts(latest if version is None else version)
         rows = self._scan(SNAPSHOTS, base)
@@ -77,8 +80,9 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Store the latest version as a snapshot, so that reading it is a plain scan."""
+        self._list_versions()
         version = self.latest_version()
-        if version >= 0 and not self._folder(SNAPSHOTS, version).exists():
+        if version not in (-1, *self._base(version)):
             self._write(SNAPSHOTS, self.read(version), version)
 
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -104,9 +108,10 @@ class VersionedTable:
         end = bisect_right(self._known[SNAPSHOTS], version)
         return self._known[SNAPSHOTS][max(end - 1, 0) : end]
 
-    def _listed(self, kind: str) -> list[int]:
-        names = Folder(self.spark, f"{self.path}/{kind}").names("version=*")
-        return sorted(int(name.removeprefix("version=")) for name in names)
+    def _list_versions(self) -> None:
+        for kind in KINDS:
+            names = Folder(self.spark, f"{self.path}/{kind}").names("version=*")
+            self._known[kind] = sorted(int(name.removeprefix("version=")) for name in names)
 
     def _folder(self, kind: str, version: int) -> Folder:
         return Folder(self.spark, self._version_path(kind, version))
