@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +21,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_KEY_ROWS: "3",
 }
-PARALLEL_QUERIES = 4
+PARALLEL_QUERIES = 5
 
 
 @pytest.fixture(scope="session")
@@ -86,7 +87,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def started_runs(request, spark):
-    """Start the query runs of all selected tests, a few at a time.
+    """Start the selected tests that are marked ``background``, and all query runs, a few at a time.
 
     On small data a query spends most of its time in planning, which uses a single core.
     """
@@ -96,10 +97,21 @@ def started_runs(request, spark):
         with overriding(session, AS_IF_HUGE if crawl == "awkward" else {}):
             return QueryRun(name, data_dir, queries[name](session, data_dir).toArrow())
 
+    def call(item, arguments):
+        session = spark.newSession()
+        with overriding(session, AS_IF_HUGE if _background(item).kwargs.get("as_if_huge") else {}):
+            item.function(**arguments | {"spark": session})
+
+    def arguments_of(item):
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        names = inspect.signature(item.function).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
     queries = named_queries()
     wanted = [item.callspec.params["query"] for item in request.session.items if "query" in item.fixturenames]
     pool = ThreadPoolExecutor(PARALLEL_QUERIES)
-    yield {
+    marked = filter(_background, request.session.items)
+    yield {item.nodeid: pool.submit(call, item, arguments_of(item)) for item in marked} | {
         (name, crawl): pool.submit(execute, name, crawl, request.getfixturevalue(f"{crawl}_dir"))
         for name, crawl in dict.fromkeys(wanted)
     }
@@ -114,5 +126,20 @@ def query(request, started_runs):
 
 def pytest_collection_modifyitems(items):
     """Put the tests that only wait for a run last, except for one that gets the runs started."""
-    waiting = [item for item in items if "query" in item.fixturenames]
+    for item in filter(_background, items):
+        item.fixturenames.append("started_runs")
+    waiting = [item for item in items if "started_runs" in item.fixturenames]
     items[:] = waiting[:1] + [item for item in items if item not in waiting] + waiting[1:]
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Let a ``background`` test wait for the outcome of its body, which is already under way."""
+    if not _background(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started_runs"][pyfuncitem.nodeid].result()
+    return True
+
+
+def _background(item):
+    return item.get_closest_marker("background")

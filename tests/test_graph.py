@@ -69,6 +69,7 @@ def test_link_islands(query):
     assert by_key(query.result) == brute_force.islands(graph)
 
 
+@pytest.mark.background
 def test_a_long_chain_is_one_island(spark):
     adjacency, _ = from_edges(spark, list(pairwise(range(5, 505))))
     assert set(by_key(link_islands(adjacency)).values()) == {(5, 500)}
@@ -80,6 +81,7 @@ def test_strong_components(query):
     assert by_key(query.result) == brute_force.strong_components(graph)
 
 
+@pytest.mark.background
 def test_the_core_need_not_hold_the_best_connected_page(spark):
     clique = list(permutations([1, 2, 3], 2))
     rings = [edge for first in (10, 20) for edge in pairwise([*range(first, first + 4), first])]
@@ -98,6 +100,7 @@ def test_strong_components_of_a_long_chain_take_few_steps(spark, stored_tables):
     assert len(stored_tables) < 80
 
 
+@pytest.mark.background
 def test_without_links_the_greatest_page_is_the_core(spark):
     components = strong_components(adjacency_of(spark, ["1: 1", "2:"]))
     assert rows(components) == [(1, 1, 1, "other"), (2, 2, 1, "core")]
@@ -121,6 +124,7 @@ def test_narrowing_the_graph_changes_no_level(spark, monkeypatch):
         assert depths == sorted(brute_force.distances(plain, origin).items())
 
 
+@pytest.mark.background
 def test_click_depth_follows_a_long_ring_to_its_end(spark):
     adjacency, plain = from_edges(spark, list(pairwise([*range(36), 0])))
     assert by_key(click_depth(adjacency)) == brute_force.click_depth(plain)
@@ -135,6 +139,7 @@ def test_league_distances(query):
     assert rows(query.result) == expected
 
 
+@pytest.mark.background
 def test_league_distances_for_more_members_than_one_mask_holds(spark):
     members = range(70)
     adjacency, plain = from_edges(spark, [(a, (a * k + 1) % 70) for a in members for k in (2, 3, 11)])
@@ -167,7 +172,7 @@ def test_link_core(query):
     assert by_key(query.result) == expected
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.background(as_if_huge=True)
 def test_link_core_of_another_density(spark, awkward_dir):
     expected = brute_force.core(targets_by_page(awkward_dir), 4)
     assert expected
@@ -185,6 +190,7 @@ def test_resolved_in_degree(query):
     assert by_key(query.result) == brute_force.resolved_in_degree(targets_by_page(query.data_dir))
 
 
+@pytest.mark.background
 def test_forwarding_along_long_chains_and_into_loops(spark):
     loop_with_tail = pairwise([*range(1000, 1040), 1008])
     adjacency, plain = from_edges(spark, [*pairwise(range(300)), *loop_with_tail])
@@ -197,7 +203,7 @@ def test_page_triangles(query):
     assert by_key(query.result) == brute_force.triangles(graph)
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.background(as_if_huge=True)
 def test_betweenness_is_exact_when_every_page_is_sampled(spark):
     edges = [(a, (a * k + 1) % 36) for a in range(34) for k in (1, 5, 7, 11)]
     adjacency, plain = from_edges(spark, [*edges, (40, 40), (41, 0), (41, 0)])
@@ -216,6 +222,7 @@ def test_betweenness_keeps_its_stated_errors(query):
     assert len(set(leaders) & set(sorted(estimates, key=estimates.get)[-100:])) >= 80
 
 
+@pytest.mark.background
 def test_sampled_betweenness_finds_the_bridge(spark):
     halves = [edge for first in (100, 200) for edge in permutations(range(first, first + 20), 2)]
     spokes = [edge for page in (100, 101, 200, 201) for edge in ((page, 1), (1, page))]
@@ -236,7 +243,7 @@ def test_communities_are_modular_and_stay_on_their_islands(query):
     assert brute_force.modularity(graph, community) > 0.4
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.background(as_if_huge=True)
 def test_communities_recover_a_ring_of_cliques(spark):
     firsts = range(0, 60, 10)
     cliques = [edge for first in firsts for edge in combinations(range(first, first + 7), 2)]
@@ -247,6 +254,7 @@ def test_communities_recover_a_ring_of_cliques(spark):
 @pytest.mark.parametrize(
     ("seed", "n_pages", "n_groups", "n_links", "noise"), [(1, 10_000, 50, 12, 0.58), (3, 20_000, 8, 7, 0.53)]
 )
+@pytest.mark.background
 def test_faint_communities_are_found(spark, seed, n_pages, n_groups, n_links, noise):
     rng = random.Random(seed)
 

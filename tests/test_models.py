@@ -50,7 +50,7 @@ def test_link_topics(query, topics):
     assert accuracy_gain(predictions, topics) > 0.4
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.background(as_if_huge=True)
 def test_classifiers_never_see_held_out_labels(spark, awkward_dir):
     crawl = Crawl(spark, awkward_dir)
     labels = crawl.table("page_topics")
@@ -65,6 +65,7 @@ def test_classifiers_never_see_held_out_labels(spark, awkward_dir):
     assert predictions(labels) == predictions(altered)
 
 
+@pytest.mark.background
 def test_labels_spread_to_the_end_of_a_chain(spark):
     lines = [*(f"{page}: {page + 1}" for page in range(1, 9)), "21: 22", "31:"]
     labels = frame(spark, "page_id bigint, topic string", [(1, "art"), (21, "sport"), (22, "sport")])
@@ -106,7 +107,7 @@ def test_recommendations_recover_more_links_than_popularity(query):
     assert len({page for suggestions in lists.values() for page in suggestions}) > len(popular) / 4
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.background(as_if_huge=True)
 def test_recommendations_for_pages_that_link_to_nearly_everything(spark):
     last_target = {200: 80, 201: 77, 202: 65, 203: 1, 5: 3}
     links = {(page, target) for page, last in last_target.items() for target in range(last)}
@@ -148,7 +149,7 @@ def test_title_themes_follow_the_editors_topics(query, topics):
     assert sum(max(mix.values()) for mix in mixes.values()) > 1.8 * max(overall.values())
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.background(as_if_huge=True)
 def test_title_themes_separate_two_vocabularies(spark):
     lines = ["river_bank", "river_delta", "river", "delta_bank", "song_tune", "song_album", "song"]
     titles = frame(spark, "page_id bigint, line string", enumerate([*lines, "album_tune", None, "_"]))
@@ -190,6 +191,7 @@ def test_related_pages_share_topics_beyond_their_links(query, topics):
 
 
 @pytest.mark.parametrize("n_pages", [4, 2000])
+@pytest.mark.background
 def test_related_pages_are_nearly_all_among_the_true_nearest(spark, n_pages):
     matrix = np.random.default_rng(1).normal(size=(n_pages, 8)).astype(np.float32).astype(float)
     matrix[: n_pages // 3] = matrix[0]
