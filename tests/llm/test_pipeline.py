@@ -21,7 +21,9 @@ def write_corpus(spark, folder, values, labels):
     frame(spark, "doc_id bigint, quality int", labels).write.parquet(f"{folder}/labels.parquet")
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+@pytest.mark.background
+def test_every_stage_takes_effect(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
     rng = random.Random(1)
     texts = {number: (prose if number % 4 else junk)(rng, rng.randint(100, 900)) for number in range(200)}
     labels = [(number, int(number % 4 > 0)) for number in texts]
@@ -34,14 +36,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (key, text, rng.choice(["en", "de", None]), rng.choice(["src0", "src1", None]), None)
         for key, text in texts.items()
     ]
-    write_corpus(spark, tmp_path, [*values, values[3]], labels)
+    write_corpus(spark, folder, [*values, values[3]], labels)
 
-    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
-        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        stage(spark, docs, str(folder)).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
         kept[name] = docs.collect()
 
     assert {row.doc_id for row in kept["quality"]} == clean | {300, 301}
@@ -58,6 +60,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row[name] == name for row in kept["mixing"] for name in ADDED_BY_OPERATORS)
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    write_corpus(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+@pytest.mark.background
+def test_an_empty_corpus(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    write_corpus(spark, folder, [], [])
+    assert corpus_pipeline.run(spark, str(folder)).count() == 0
