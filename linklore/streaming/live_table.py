@@ -42,7 +42,9 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.checkpoint = f"{path}/checkpoint"
-        self.table = VersionedTable(spark, f"{path}/table", self.schema, self.keys, RETAINED_VERSIONS)
+        self.table = VersionedTable(
+            spark, f"{path}/table", self.schema, self.keys, retained=RETAINED_VERSIONS
+        )
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume following ``stream``. ``trigger`` is as for ``DataStreamWriter.trigger``."""
