@@ -103,7 +103,7 @@ def materialize(df: DataFrame, **metrics: Column) -> Materialized:
     path = scratch_path(spark, "table")
     if scope := _current_scope.get():
         scope.paths.add(path)
-    payloads = [_payload_bytes(F.col(field.name), field.dataType) for field in schema]
+    payloads = [_payload_bytes(_column(field.name), field.dataType) for field in schema]
     observation = Observation()
     df.observe(
         observation,
@@ -129,6 +129,11 @@ def read_together(parts: Sequence[Materialized]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in parts))
 
 
+def _column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _total(payloads: list[Column | None]) -> Column:
     return sum((payload for payload in payloads if payload is not None), F.lit(0))
 
