@@ -64,7 +64,8 @@ def remove_repeats(
     key = F.struct(doc_id().alias("doc_id"), version.alias("version"))
     joined = wrap(docs, key=key).join(repeats.df, "key", "left")
     affected = F.when(F.col("units").isNotNull(), F.col("row.text"))
-    result = joined.withColumn("cut", F.arrow_udf(cut, CUT_SCHEMA)(affected, "units"))
+    # The mark keeps Spark from cutting every text once more for a filter that the caller adds.
+    result = joined.withColumn("cut", F.arrow_udf(cut, CUT_SCHEMA).asNondeterministic()(affected, "units"))
     removed = F.coalesce("cut.removed", F.array())
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     shortened = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
