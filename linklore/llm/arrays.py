@@ -53,12 +53,21 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def sliced_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in non-empty slices of bounded ``text``."""
-    return (batch[rows] for batch in batches if batch.num_rows for rows in text_slices(batch["text"]))
+    yield from (batch[rows] for batch in batches if batch.num_rows for rows in text_slices(batch["text"]))
+    _return_free_memory()
 
 
 def per_slice(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply ``compute`` to bounded slices of ``texts`` and join the results."""
-    return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+    results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+    _return_free_memory()
+    return results
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise sit on their peak while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
