@@ -23,6 +23,7 @@ from linklore.plans.materialize import store_step
 # The mix keeps this share of the cleaned tokens. It reads one epoch at most, so that it does not bring
 # back the copies that the stages before it removed.
 MIXED_SHARE = 0.9
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3800k"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,6 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     If the labels lack good or poor examples, nothing can be learnt and only the latter go.
     """
+    _use_small_batches(spark)
     model = queries.quality_model(docs, sf_dir)
     good = F.col("score") >= queries.MIN_QUALITY if model.classes else F.col("score") > 0
     return unwrap(score_quality(_carrying(docs, "text"), model).where(good))
@@ -37,11 +39,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80% of its five-word shingles, and one of repeated rows."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occur earlier and lower ``n_chars``. A document that loses all its text goes."""
+    _use_small_batches(spark)
     cut = remove_repeats(_carrying(docs, "doc_id", "text"))
     changed = F.col("n_removed_chars") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col(ROW).n_chars)
@@ -57,6 +61,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048."""
+    _use_small_batches(spark)
     return queries.with_checksums(pack_documents(docs, queries.tokenizer_path()))
 
 
@@ -80,6 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size itself.
+
+    Each task holds several copies of a batch outside the heap. The setting stays, as a stage's result is
+    computed only after the stage has returned.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
+
+
 def _carrying(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns beside the whole row, which the columns that an operator adds cannot touch."""
     return wrap(docs, **{name: F.col(name) for name in needed})
