@@ -5,10 +5,12 @@
    and those that only one set has are dropped. Sets that are then equal, and equally large, are *twins*:
    they relate alike to all others and are joined as one.
 3. Similar sets share a token in their prefixes. Each token belongs to a *cell*, named after the first
-   set that holds it, and a set visits the few cells of its prefix. Large cells are cut into tiles.
-4. Each tile is joined by set-relation skipping (``set_relations``). It returns counts of links and a
+   set that holds it, and a set visits the few cells of its prefix.
+4. The close copies in a large cell form a clique, whose links need no comparisons (``cliques``). All other
+   pairs of a cell are cut into tiles.
+5. Each tile is joined by set-relation skipping (``set_relations``). It returns counts of links and a
    spanning forest, never the pairs themselves.
-5. The forests are merged into components.
+6. The forests are merged into components.
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ from pyspark.sql import functions as F
 
 from linklore.graph.contraction import connected_components
 from linklore.llm import arrays
+from linklore.llm.cliques import clique_forests, find_cliques
 from linklore.llm.rows import doc_id, per_document, unwrap, whole_text, wrap
 from linklore.llm.set_relations import Member, similar_members
 from linklore.llm.shingles import isolated_documents, shingle_sets
 from linklore.operators.joins import lookup
-from linklore.plans.materialize import Materialized, materialize, store_step
+from linklore.plans.materialize import materialize, store_step
 from linklore.plans.settings import shuffle_partitions
 
 SETS_PER_BLOCK = 512
@@ -133,7 +136,7 @@ def _label_sets(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFr
             *(F.any_value(name).alias(name) for name in ("tokens", "cells")),
         )
     )
-    forests = store_step(spark, partial(_join_twins, twins, threshold, block_sets)).df
+    forests = store_step(spark, partial(_join_twins, twins.df, threshold, block_sets)).df
     labels = connected_components(forests.where("node != root").selectExpr("node AS src", "root AS dst")).df
     linked = forests.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(labels, "node")
     facts = twins.df.select("twin_key", "node", "weight", "n_sets").join(linked, "node", "left")
@@ -173,24 +176,73 @@ def _ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _join_twins(twins: Materialized, threshold: Fraction, block_sets: int) -> DataFrame:
-    """``(node, root, n_links)`` for each node and tile in which it has links."""
-    visits = twins.df.selectExpr("node", "size(tokens) AS length", "explode(array_distinct(cells)) AS cell")
-    load = F.greatest(F.count("*"), F.sum("length") / TOKENS_PER_SET)
-    cells = visits.groupBy("cell").agg(F.count("*").alias("n"), F.ceil(load / block_sets).alias("n_blocks"))
-    routes = (
+def _join_twins(twins: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """``(node, root, n_links)`` for each node and each tile or clique in which it has links."""
+    spark, block_load = twins.sparkSession, block_sets * TOKENS_PER_SET
+    visits = twins.selectExpr("node", "size(tokens) AS length", "explode(array_distinct(cells)) AS cell")
+    large = materialize(_loads(visits, "cell").where(F.col("load") > block_load))
+    if not large.rows:
+        loose = visits.withColumn("clique", F.lit(None).cast("long"))
+        return _tile_forests(twins, _routes(loose, block_load), threshold)
+    largest_cells = (
+        lookup(visits, large, "cell", row_count="n")
+        .groupBy("node")
+        .agg(F.max(F.struct("n", F.col("cell").alias("group"))).alias("largest"))
+        .select("node", "largest.*")
+    )
+    cliques = store_step(spark, partial(find_cliques, twins.join(largest_cells, "node"), threshold))
+    marked = visits.join(per_document(cliques).drop("weight"), "node", "left")
+    return _tile_forests(twins, _routes(marked, block_load), threshold).union(clique_forests(cliques))
+
+
+def _loads(visits: DataFrame, *keys: str) -> DataFrame:
+    """The number ``n`` of visits, and their ``load`` in tokens, of which short sets too have their share."""
+    load = F.greatest(F.count("*") * TOKENS_PER_SET, F.sum("length"))
+    return visits.groupBy(*keys).agg(F.count("*").alias("n"), load.alias("load"))
+
+
+def _routes(visits: DataFrame, block_load: int) -> DataFrame:
+    """Each node's ``block`` in each of its cells, where it has to meet the first ``n_met`` blocks.
+
+    A cell's largest clique fills its last blocks, which meet only the open ones before them.
+    """
+    settled_load = F.coalesce("largest.load", F.lit(0))
+    cells = (
+        _loads(visits, "cell", "clique")
+        .groupBy("cell")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("load").alias("load"),
+            F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("largest"),
+        )
+        .select(
+            "cell",
+            "n",
+            F.col("largest.clique").alias("settled"),
+            F.ceil(settled_load / block_load).alias("n_settled"),
+            F.ceil((F.col("load") - settled_load) / block_load).alias("n_open"),
+        )
+    )
+    settled, n_open, draw = F.col("clique") == F.col("settled"), F.col("n_open"), F.xxhash64("node")
+    block = F.when(settled, n_open + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, n_open))
+    n_met = F.when(settled, n_open).otherwise(n_open + F.col("n_settled"))
+    return (
         lookup(visits, cells.where("n > 1"), "cell", row_count="n")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+        .where(n_open > 0)
+        .withColumns({"block": block, "n_met": n_met})
         .groupBy("node")
-        .agg(F.collect_list(F.struct("cell", "block", "n_blocks")).alias("routes"))
+        .agg(F.collect_list(F.struct("cell", "clique", "block", "n_met")).alias("routes"))
     )
+
+
+def _tile_forests(twins: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
     return (
-        twins.df.join(routes, "node")
+        twins.join(routes, "node")
         .select("node", "weight", "size", "tokens", "cells", F.inline("routes"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "n_blocks")
-        .repartition(shuffle_partitions(twins.df.sparkSession), *TILE)
+        .drop("other", "n_met")
+        .repartition(shuffle_partitions(twins.sparkSession), *TILE)
         .sortWithinPartitions(*TILE, "size", "node")
         .mapInArrow(partial(_join_tiles, threshold=threshold), "node long, root long, n_links long")
     )
@@ -214,7 +266,8 @@ def _tile_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, int,
         for row, tokens, cells in zip(
             batch.drop_columns(["tokens", "cells"]).to_pylist(), batch["tokens"], batch["cells"], strict=True
         ):
-            member = Member(row["size"], tokens.values.to_numpy(), cells.values.to_numpy(), row["block"])
+            lists = tokens.values.to_numpy(), cells.values.to_numpy()
+            member = Member(row["size"], *lists, row["block"], row["clique"])
             yield tuple(row[name] for name in TILE), row["node"], row["weight"], member
 
 

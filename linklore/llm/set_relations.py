@@ -21,13 +21,15 @@ ANCHOR_SHARE = 0.125
 class Member(NamedTuple):
     """A set of ``size`` tokens. ``tokens`` holds, in the global order, those that other sets have too.
 
-    The first of them form its prefix, and ``cells`` has the cell of each prefix token.
+    The first of them form its prefix, and ``cells`` has the cell of each prefix token. Members of one
+    ``clique`` are known to be similar.
     """
 
     size: int
     tokens: np.ndarray
     cells: np.ndarray
     block: int
+    clique: int | None = None
 
 
 def similar_members(
@@ -36,17 +38,20 @@ def similar_members(
     """Yield each member's number with those of the earlier members that it is similar to.
 
     ``members`` must be in ascending order of size. A pair is reported only if its first common token
-    belongs to ``cell``, and so only once over all cells.
+    belongs to ``cell``, and so only once over all cells. Pairs within a clique are left out.
     """
     index, overlaps = _BlockIndex(members, threshold), None
     sizes = np.array([member.size for member in members])
-    own_block = defaultdict(int)
-    if across_blocks:
-        for number, member in enumerate(members):
+    own_block, own_clique = defaultdict(int), defaultdict(int)
+    for number, member in enumerate(members):
+        if across_blocks:
             own_block[member.block] |= 1 << number
+        if member.clique is not None:
+            own_clique[member.clique] |= 1 << number
     for number in reversed(range(1, len(members))):
         member = members[number]
-        if mask := index.candidates(member, cell) & ((1 << number) - 1) & ~own_block[member.block]:
+        eligible = ((1 << number) - 1) & ~own_block[member.block] & ~own_clique[member.clique]
+        if eligible and (mask := eligible & index.candidates(member, cell)):
             bits = np.frombuffer(mask.to_bytes(number // 8 + 1, "little"), np.uint8)
             others = np.flatnonzero(np.unpackbits(bits, bitorder="little"))
             overlaps = overlaps or _Overlaps(members)

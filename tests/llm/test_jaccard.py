@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linklore.llm import arrays, queries
+from linklore.llm import arrays, jaccard, queries
 from linklore.llm.jaccard import drop_near_duplicates, jaccard_components
 from linklore.llm.set_relations import Member, similar_members
 from tests import brute_force
@@ -72,6 +72,29 @@ def test_groups_chains_twins_and_odd_rows_in_many_tiles(spark, monkeypatch):
     assert bag(result) == all_pairs(values, 4, Fraction(85, 100))
 
 
+def with_replaced(original, *places):
+    """The text with a word at each of the places that no other variant has."""
+    return " ".join(f"x{places[0]}-{places[-1]}" if i in places else word for i, word in enumerate(original))
+
+
+def test_close_copies_meet_only_the_looser_ones_in_tiles(spark, monkeypatch):
+    copies, join = [], jaccard._tile_forests
+
+    def counting(twins, routes, threshold):
+        copies.extend(row.n_met for row in routes.selectExpr("inline(routes)").collect())
+        return join(twins, routes, threshold)
+
+    monkeypatch.setattr(jaccard, "_tile_forests", counting)
+    # Of 90 shingles, two variants with one edit each share at least 80 in 100: exactly the threshold.
+    original = words(random.Random(3), 94)
+    texts = [with_replaced(original, place) for place in range(94)] * 2
+    texts += [with_replaced(original, *places) for places in [(0, 40), (10, 50), (20, 21), (5, 35, 65, 85)]]
+    values = list(enumerate(texts))
+    result = jaccard_components(documents(spark, values), block_sets=8)
+    assert bag(result) == all_pairs(values, 5, Fraction(4, 5))
+    assert max(copies) > 10 and sum(copies) < 2 * len(copies)
+
+
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(st.frozensets(st.integers(0, 24), max_size=6), min_size=2, max_size=25),
