@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -76,11 +75,10 @@ def fit_quality(
         # Stored, so that the join is planned with both sides' true sizes and can split hot ids.
         known = materialize(usable_labels(labels)).df
         described = docs.select(doc_id().alias("doc_id"), _statistics_column().alias("point"))
-        partial_sums = described.join(known, "doc_id").mapInArrow(_moments, "label int, cell int, sum double")
-        sums = partial_sums.groupBy("label", "cell").agg(F.sum("sum")).collect()
+        sums = _moments(described.join(known, "doc_id")).collect()
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for label, cell, total in sums:
-        moments[label].flat[cell] = total
+    for label, i, j, total in sums:
+        moments[label, i, j] = moments[label, j, i] = total
     return _discriminant(moments, pooling, shrinkage)
 
 
@@ -153,17 +151,21 @@ def _statistics_column() -> Column:
     return F.arrow_udf(statistics, "array<double>")(whole_text())
 
 
-def _moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class, the sums of products of ``(1, *point)``, which hold the count and the sums too."""
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for batch in batches:
-        points = arrays.flat_lists(batch["point"])[0].reshape(-1, len(STATISTICS))
-        extended = np.column_stack([np.ones(len(points)), points])
-        for label in (0, 1):
-            members = extended[batch["label"].to_numpy() == label]
-            moments[label] += members.T @ members
-    labels, cells = np.divmod(np.arange(moments.size, dtype=np.int32), moments[0].size)
-    yield pa.record_batch({"label": labels, "cell": cells, "sum": moments.ravel()})
+def _moments(examples: DataFrame) -> DataFrame:
+    """Per class, the sums of products of ``(1, *point)``, which hold the count and the sums too.
+
+    Summing in Python would take a second worker in each task that computes points. Executors keep their
+    workers, so those of every later job would then hold twice the memory.
+    """
+    extended = examples.select("label", F.array_prepend("point", 1.0).alias("point"))
+    # For an inner explode Spark would compute every point once more, only to see that it is not empty.
+    return (
+        extended.selectExpr("label", "point", "posexplode_outer(point) AS (i, x)")
+        .selectExpr("label", "i", "x", "posexplode_outer(point) AS (j, y)")
+        .where("i <= j")
+        .groupBy("label", "i", "j")
+        .agg(F.sum(F.col("x") * F.col("y")))
+    )
 
 
 def _discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:

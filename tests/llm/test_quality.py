@@ -48,6 +48,12 @@ def test_the_model_equals_the_textbook_form(model, examples):
         )
 
 
+def test_fitting_sends_each_text_to_python_once(spark, capsys):
+    docs = documents(spark, [(1, "a b")])
+    quality._moments(docs.select("label", quality._statistics_column().alias("point"))).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_held_out_documents_are_separated(spark, model, examples):
     docs = documents(spark, [(label, text) for text, label in examples[300:]])
     assert all((row.score >= 0.7) == row.doc_id for row in score_quality(docs, model).collect())
