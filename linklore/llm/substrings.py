@@ -21,6 +21,7 @@ ANCHOR_WORDS = 3
 STRIDES_PER_PASSAGE = 6
 WORD = re.compile(r"[^ \t-\r]+")
 
+RANKING = ["rank", "doc_id", "version"]
 UNIT_SCHEMA = "digest long, check long, salt int, rank long, doc_id long, version long, start int, end int"
 REMOVAL = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(REMOVAL))])
@@ -74,12 +75,11 @@ def remove_repeats(
 
 def _repeated_units(ranked: DataFrame, passage_words: int | None, min_words: int) -> DataFrame:
     """``(key, units)``: for each document, the word ranges of its units that occur earlier."""
-    units = ranked.mapInArrow(partial(_units, passage_words=passage_words), UNIT_SCHEMA)
-    earliest_first = Window.partitionBy("digest", "check", "salt").orderBy(
-        F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "version", "start"
-    )
+    group = Window.partitionBy("digest", "check", "salt")
+    earliest_first = group.orderBy(*map(F.asc_nulls_last, RANKING), "start")
     return (
-        units.withColumn("place", F.rank().over(earliest_first))
+        _salted_units(ranked, passage_words)
+        .withColumn("place", F.rank().over(earliest_first))
         .where("place > 1 OR salt != 0")
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.array("start", "end")).alias("units"), F.expr("sum(end - start) AS n_words"))
@@ -88,22 +88,32 @@ def _repeated_units(ranked: DataFrame, passage_words: int | None, min_words: int
     )
 
 
+def _salted_units(ranked: DataFrame, passage_words: int | None) -> DataFrame:
+    """The units of all documents, with salts that a retried task repeats.
+
+    A salt depends on which documents share a slice. Shuffled input arrives in any order, so without the
+    local sort a retry could send a unit to a task that has already finished, and that repeat would stay.
+    """
+    in_order = ranked.sortWithinPartitions(*map(F.asc_nulls_last, RANKING))
+    return in_order.mapInArrow(partial(_units, passage_words=passage_words), UNIT_SCHEMA)
+
+
 def _units(batches: Iterable[pa.RecordBatch], passage_words: int | None) -> Iterator[pa.RecordBatch]:
-    """Digest the units of each slice of documents.
+    """Digest the units of each slice of documents, which come in the order of their ranking.
 
     Only the earliest occurrence in a slice has to meet those of other slices. The others are known to
     be repeats and get a ``salt``, so even the commonest line puts one row per slice into its group.
     """
     for batch in arrays.sliced_batches(batches):
         owners, starts, ends, digests, checks = _digest_units(batch["text"], passage_words)
-        ranks = _dense_ranks(batch.select(["rank", "doc_id", "version"]))[owners]
+        ranks = _dense_ranks(batch.select(RANKING))[owners]
         places = (ranks << 32) | starts
         by_digest = np.argsort(digests)
         opens_group = arrays.run_starts(digests[by_digest], checks[by_digest])
         earliest = np.empty_like(places)
         group_minima = np.minimum.reduceat(places[by_digest], np.flatnonzero(opens_group))
         earliest[by_digest] = group_minima[np.cumsum(opens_group) - 1]
-        sources = batch.select(["rank", "doc_id", "version"]).take(owners)
+        sources = batch.select(RANKING).take(owners)
         noise = arrays.scramble((sources["version"].to_numpy() ^ places).view(np.uint64))
         yield pa.record_batch(
             {
@@ -118,14 +128,11 @@ def _units(batches: Iterable[pa.RecordBatch], passage_words: int | None) -> Iter
 
 
 def _dense_ranks(keys: pa.RecordBatch) -> np.ndarray:
-    """Number the distinct rows in ascending order, with nulls last."""
+    """Number sorted rows, giving equal ones the same number."""
     columns = []
     for column in keys.columns:
         columns += [column.is_null().to_numpy(zero_copy_only=False), column.fill_null(0).to_numpy()]
-    order = np.lexsort(columns[::-1])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(arrays.run_starts(*(column[order] for column in columns)))
-    return ranks
+    return np.cumsum(arrays.run_starts(*columns))
 
 
 def _digest_units(texts: pa.Array, passage_words: int | None) -> tuple[np.ndarray, ...]:

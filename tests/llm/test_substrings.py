@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from linklore.llm import arrays
+from linklore.llm import arrays, substrings
 from linklore.llm.substrings import remove_repeats
+from tests.helpers import frame
 from tests.llm.corpora import assert_clashing_columns_kept, bag, documents, words
 
 
@@ -54,6 +55,17 @@ def test_passages_inside_lines_go_and_nothing_else(spark):
     assert [result[len(texts) + number].text for number in range(5)] == clean
 
 
+def test_a_retry_that_meets_its_rows_in_another_order_routes_them_alike(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 100)
+    values = [(0, number, number, f"Sign in\nline {number % 7}") for number in range(40)]
+
+    def attempt(arrivals):
+        one_task = frame(spark, "rank bigint, doc_id bigint, version bigint, text string", arrivals)
+        return bag(substrings._salted_units(one_task.coalesce(1), None))
+
+    assert attempt(values) == attempt(random.Random(3).sample(values, len(values)))
+
+
 def test_normalisation_and_a_rank_of_the_callers(spark):
     values = [(1, "ﬁne  Day\r\nmine"), (2, "first\n\tFINE day "), (3, "fine day!")]
     result = remove_repeats(documents(spark, values), min_words=1, rank=-F.col("doc_id"))
