@@ -6,8 +6,8 @@
    they relate alike to all others and are joined as one.
 3. Similar sets share a token in their prefixes. Each token belongs to a *cell*, named after the first
    set that holds it, and a set visits the few cells of its prefix.
-4. The close copies in a large cell form a clique, whose links need no comparisons (``cliques``). All other
-   pairs of a cell are cut into tiles.
+4. The close copies in a large cell form a clique, whose links need no comparisons (``cliques``). Nor do a
+   cell's *latecomers*, such as pages of one template, meet each other. All other pairs are cut into tiles.
 5. Each tile is joined by set-relation skipping (``set_relations``). It returns counts of links and a
    spanning forest, never the pairs themselves.
 6. The forests are merged into components.
@@ -39,6 +39,8 @@ from linklore.plans.settings import shuffle_partitions
 SETS_PER_BLOCK = 512
 TOKENS_PER_SET = 1_024
 TILE = ["cell", "low", "high"]
+# The latecomers of a cell are routed like a clique of this name, which no real one has.
+LATECOMERS = -1
 
 
 def jaccard_components(
@@ -179,11 +181,11 @@ def _ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _join_twins(twins: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """``(node, root, n_links)`` for each node and each tile or clique in which it has links."""
     spark, block_load = twins.sparkSession, block_sets * TOKENS_PER_SET
-    visits = twins.selectExpr("node", "size(tokens) AS length", "explode(array_distinct(cells)) AS cell")
+    visits = _visits(twins, threshold)
+    if_late = F.when(F.col("late"), LATECOMERS).cast("long")
     large = materialize(_loads(visits, "cell").where(F.col("load") > block_load))
     if not large.rows:
-        loose = visits.withColumn("clique", F.lit(None).cast("long"))
-        return _tile_forests(twins, _routes(loose, block_load), threshold)
+        return _tile_forests(twins, _routes(visits.withColumn("clique", if_late), block_load), threshold)
     largest_cells = (
         lookup(visits, large, "cell", row_count="n")
         .groupBy("node")
@@ -192,7 +194,26 @@ def _join_twins(twins: DataFrame, threshold: Fraction, block_sets: int) -> DataF
     )
     cliques = store_step(spark, partial(find_cliques, twins.join(largest_cells, "node"), threshold))
     marked = visits.join(per_document(cliques).drop("weight"), "node", "left")
-    return _tile_forests(twins, _routes(marked, block_load), threshold).union(clique_forests(cliques))
+    routes = _routes(marked.withColumn("clique", F.coalesce("clique", if_late)), block_load)
+    return _tile_forests(twins, routes, threshold).union(clique_forests(cliques))
+
+
+def _visits(twins: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(node, length, cell, late)`` for each cell of each node's prefix.
+
+    The smaller of two similar sets overlaps with the other at least as much as with a partner of its own
+    size, so it has their first common token within a shorter prefix. A set is ``late`` in the cells that
+    only the rest of its prefix visits, and no pair of two late sets can belong to such a cell.
+    """
+    above, both = threshold.numerator, threshold.numerator + threshold.denominator
+    least_overlap = F.expr(f"(2 * size * {above} + {both - 1}) div {both}")
+    short_prefix = F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)).cast("int")
+    return (
+        twins.withColumn("n_early", F.size(F.array_distinct(F.slice("cells", 1, short_prefix))))
+        .withColumn("length", F.size("tokens"))
+        .selectExpr("node", "length", "n_early", "posexplode(array_distinct(cells)) AS (place, cell)")
+        .selectExpr("node", "length", "cell", "place >= n_early AS late")
+    )
 
 
 def _loads(visits: DataFrame, *keys: str) -> DataFrame:

@@ -22,7 +22,7 @@ class Member(NamedTuple):
     """A set of ``size`` tokens. ``tokens`` holds, in the global order, those that other sets have too.
 
     The first of them form its prefix, and ``cells`` has the cell of each prefix token. Members of one
-    ``clique`` are known to be similar.
+    ``clique`` need not be compared.
     """
 
     size: int

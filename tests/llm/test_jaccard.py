@@ -77,14 +77,20 @@ def with_replaced(original, *places):
     return " ".join(f"x{places[0]}-{places[-1]}" if i in places else word for i, word in enumerate(original))
 
 
-def test_close_copies_meet_only_the_looser_ones_in_tiles(spark, monkeypatch):
-    copies, join = [], jaccard._tile_forests
+@pytest.fixture
+def copies(monkeypatch):
+    """A list that receives the number of tiles that each set is sent to in each of its cells."""
+    counts, join = [], jaccard._tile_forests
 
     def counting(twins, routes, threshold):
-        copies.extend(row.n_met for row in routes.selectExpr("inline(routes)").collect())
+        counts.extend(row.n_met for row in routes.selectExpr("inline(routes)").collect())
         return join(twins, routes, threshold)
 
     monkeypatch.setattr(jaccard, "_tile_forests", counting)
+    return counts
+
+
+def test_close_copies_meet_only_the_looser_ones_in_tiles(spark, copies):
     # Of 90 shingles, two variants with one edit each share at least 80 in 100: exactly the threshold.
     original = words(random.Random(3), 94)
     texts = [with_replaced(original, place) for place in range(94)] * 2
@@ -95,6 +101,16 @@ def test_close_copies_meet_only_the_looser_ones_in_tiles(spark, monkeypatch):
     assert max(copies) > 10 and sum(copies) < 2 * len(copies)
 
 
+def test_pages_of_one_template_meet_the_template_but_not_each_other(spark, copies):
+    rng = random.Random(4)
+    template = words(rng, 100)
+    pages = [" ".join([with_replaced(template, place), *words(rng, 10)]) for place in range(100)]
+    values = list(enumerate([*pages, " ".join(template)]))
+    result = bag(jaccard_components(documents(spark, values), block_sets=8))
+    assert result == all_pairs(values, 5, Fraction(4, 5)) and (100, 96, 0, 100) in result
+    assert max(copies) > 10 and sum(copies) < 2 * len(copies)
+
+
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(st.frozensets(st.integers(0, 24), max_size=6), min_size=2, max_size=25),
