@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklore.leagues.ranks import memberships
-from linklore.operators.joins import Members, keep_members, lookup
+from linklore.operators.joins import Members, keep_members, lookup, pair_up
 from linklore.operators.links import distinct_links, link_edges
 from linklore.operators.ranking import DEFAULT_TOP_N, top_n_per_group
 from linklore.operators.statistics import count_by
@@ -64,7 +64,7 @@ def _inner_links(
         F.when(source_in_fewer, dst).otherwise(src).alias("other"),
         "cnt",
     )
-    tried = lookup(oriented, listed, "page_id").select(
+    tried = pair_up(oriented, listed, "page_id").select(
         "league_id", F.col("other").alias("page_id"), "cnt"
     )
     inside = lookup(tried, listed, ["league_id", "page_id"], "left_semi")

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linklore.operators.joins import lookup
+from linklore.operators.joins import lookup, pair_up
 from linklore.operators.links import distinct_links
 from linklore.operators.statistics import count_by
 from linklore.plans.materialize import Materialized, materialize
@@ -106,12 +106,10 @@ def band_meetings(sets: DataFrame, width: int, n_bands: int) -> DataFrame:
     crowded = materialize(count_by(bands.df, "bucket").where("cnt > 1"))
     members = materialize(lookup(bands, crowded, "bucket", row_count="cnt"))
     left, right = (
-        members.df.selectExpr(
-            "bucket", "cnt", f"src AS {side}", f"size AS size_{side}", f"bits AS bits_{side}"
-        )
+        members.df.selectExpr("bucket", f"src AS {side}", f"size AS size_{side}", f"bits AS bits_{side}")
         for side in "ab"
     )
-    return lookup(left.drop("cnt"), right, "bucket", row_count="cnt", summary_of=members).where("a != b")
+    return pair_up(left, right, "bucket", summary_of=members).where("a != b")
 
 
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -128,7 +126,7 @@ def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _overlaps(candidates: Materialized, sets: DataFrame) -> DataFrame:
     """``(a, b, n_shared, n_either)``: the sizes of each candidate's intersection and union."""
-    targets_of_a = lookup(sets.select(F.col("src").alias("a"), "dst"), candidates, "a")
+    targets_of_a = pair_up(sets.select(F.col("src").alias("a"), "dst"), candidates, "a")
     each_b = candidates.df.select("b").distinct()
     targets_of_b = lookup(sets.select(F.col("src").alias("b"), "dst"), each_b, "b", summary_of=candidates)
     shared = count_by(lookup(targets_of_a, targets_of_b, ["b", "dst"]), "a", "b", "sizes", out="n_shared")
@@ -138,8 +136,8 @@ def _overlaps(candidates: Materialized, sets: DataFrame) -> DataFrame:
 def _page_pairs(matches: DataFrame, pages: DataFrame) -> DataFrame:
     """Spell out matches of sets as pairs of pages; the pages of a much-copied set are spread out."""
     members = pages.select("set_id", "src")
-    with_left = lookup(members.toDF("a", "left"), matches, "a")
-    pairs = lookup(members.toDF("b", "right"), with_left, "b")
+    with_left = pair_up(members.toDF("a", "left"), matches, "a")
+    pairs = pair_up(members.toDF("b", "right"), with_left, "b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("left") < F.col("right"))).select(
         F.least("left", "right").alias("page_a"),
         F.greatest("left", "right").alias("page_b"),

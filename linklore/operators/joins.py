@@ -11,6 +11,7 @@ from linklore.plans.hot_keys import SALT, HotKeys
 from linklore.plans.materialize import Materialized, materialized
 
 MAX_INLINE_VALUES = 1_000
+RIGHT_SALT = "_right_salt"
 
 Members = DataFrame | Collection
 """A set of values: a Python collection, or the first column of a DataFrame."""
@@ -49,6 +50,31 @@ def lookup(
     return hot.scatter(many).join(copies, hot.join_keys, how).drop(SALT)
 
 
+def pair_up(
+    left: DataFrame,
+    right: DataFrame | Materialized,
+    on: str | Sequence[str],
+    *,
+    summary_of: Materialized | None = None,
+) -> DataFrame:
+    """The inner join of two tables in either of which a key may be hot.
+
+    Each side's hot keys are cut into slices, and every slice meets every slice of the other side in a
+    task of its own. If ``right`` is small or has no hot key, this is a ``lookup``, whose hint
+    ``summary_of`` applies here too.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if summary_of is not None and summary_of.fits_broadcast:
+        return lookup(left, right, keys, summary_of=summary_of)
+    stored = materialized(right)
+    if stored.fits_broadcast or not (hot_right := HotKeys.find(stored, keys)):
+        return lookup(left, stored, keys)
+    hot_left = HotKeys.find(left, keys)
+    lefts = hot_left.scatter(hot_right.replicate(left).withColumnRenamed(SALT, RIGHT_SALT))
+    rights = hot_left.replicate(hot_right.scatter(stored.df).withColumnRenamed(SALT, RIGHT_SALT))
+    return lefts.join(rights.hint("merge"), [*hot_left.join_keys, RIGHT_SALT]).drop(SALT, RIGHT_SALT)
+
+
 def inline_if_short(members: Members) -> DataFrame | list:
     """The non-null values of ``members`` as a list, unless it is a DataFrame with many rows."""
     if isinstance(members, DataFrame):

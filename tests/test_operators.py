@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from linklore.leagues.ranks import popularity_league
 from linklore.links.popularity import orphan_pages, top_popular_links
 from linklore.links.similarity import similar_pages
-from linklore.operators.joins import MAX_INLINE_VALUES, drop_members, keep_members, lookup, unreferenced
+from linklore.operators.joins import (
+    MAX_INLINE_VALUES,
+    drop_members,
+    keep_members,
+    lookup,
+    pair_up,
+    unreferenced,
+)
 from linklore.operators.links import in_degree, link_edges
 from linklore.operators.ranking import competition_rank, top_n, top_n_per_group
 from linklore.operators.reports import ordered_report, report_checksum
@@ -174,6 +181,11 @@ class TestJoinsAndOrder:
         few = frame(spark, "k bigint, w string", [(1, "a"), (1, "b"), (2, None), (None, "c")])
         assert rows(lookup(many, few, "k", how)) == rows(many.join(few, "k", how))
 
+    def test_pairing_up_equals_a_plain_join_whichever_side_is_hot(self, spark):
+        left = frame(spark, "v bigint, k bigint", enumerate([1, 2, None] * 20 + [3, 4, 5]))
+        right = frame(spark, "w bigint, k bigint", [*enumerate([1, 3, None] * 20 + [2, 4, 6]), (0, 1)])
+        assert rows(pair_up(left, right, "k")) == rows(left.join(right, "k"))
+
     def test_lookup_matches_keys_of_different_widths(self, spark):
         many, few = frame(spark, "k bigint", [1] * 30), frame(spark, "k int", [1])
         assert lookup(many, few, "k").count() == 30

@@ -12,7 +12,7 @@ from linklore.catalog import named_queries
 from linklore.graph.iteration import EDGES_PER_PARTITION, EdgeIndex
 from linklore.links.popularity import orphan_pages, top_popular_links
 from linklore.links.similarity import band_layout, band_meetings
-from linklore.operators.joins import lookup
+from linklore.operators.joins import lookup, pair_up
 from linklore.operators.sequences import along_order
 from linklore.plans.hot_keys import HotKeys
 from linklore.plans.materialize import materialize, store_step
@@ -86,6 +86,9 @@ class TestHotKeys:
     def test_lookup_spreads_them(self, spark, skewed):
         assert largest_task_share(lookup(skewed, spark.range(30_000).toDF("src"), "src")) < 0.25
 
+    def test_pairing_up_spreads_those_of_the_right_side(self, spark, skewed):
+        assert largest_task_share(pair_up(spark.range(30_000).toDF("src"), skewed, "src")) < 0.25
+
     def test_each_is_cut_according_to_its_size(self, spark):
         counts = frame(spark, "k bigint, n bigint", [(1, 900_000), (2, 90_000), (3, 9_900), (4, 100)])
         for partitions, expected in [("8", [64, 8, 1, 1]), ("1000", [8192, 1024, 128, 1])]:
