@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklore.graph.iteration import EdgeIndex, advance
 from linklore.links.degrees import link_counts
-from linklore.operators.joins import Members, flag_members
+from linklore.operators.joins import Members, flag_members, lookup
 from linklore.operators.links import all_pages, distinct_links, link_edges, reversed_edges
 from linklore.operators.statistics import count_by
 from linklore.plans.materialize import Materialized, materialize
@@ -28,39 +28,42 @@ def page_rank(
     ``league``, on one of its members. If no member is a page there are no rows.
     """
     lines = materialize(adjacency).df
-    pages = link_counts(lines).select("page_id", "out_degree")
+    counted = link_counts(lines)
     if league is None:
-        pages = pages.withColumn("restarts", F.lit(True))
+        flagged, may_get_nothing = counted.withColumn("restarts", F.lit(True)), "in_degree = 0"
     else:
-        pages = flag_members(pages, "page_id", league, "restarts")
-
-    # Scores are kept scaled so that they add up to the number of restart pages.
-    stranded = F.sum(F.when(F.col("out_degree") == 0, F.col("score")).otherwise(0))
-    start = pages.withColumn("score", F.col("restarts").cast("double"))
-    state = materialize(start, stranded=stranded, n_restarts=F.count_if("restarts"))
-    n_restarts = state.metrics["n_restarts"]
+        flagged, may_get_nothing = flag_members(counted, "page_id", league, "restarts"), "restarts"
+    pages = materialize(flagged, n_restarts=F.count_if("restarts"))
+    n_restarts = pages.metrics["n_restarts"]
+    start = pages.df.where("restarts").selectExpr("page_id", "0D AS inflow")
     if not n_restarts:
-        return state.df.where("restarts").select("page_id", "score")
+        return start.toDF("page_id", "score")
 
-    with EdgeIndex(count_by(link_edges(lines), "src", "dst", out="n_links")) as index:
+    # The state is only what flows into each page over links. The rest of all scores, which are scaled to
+    # add up to the number of restart pages, restarts. A loop that carries nothing keeps those in the state.
+    loops = pages.df.where(may_get_nothing).selectExpr("page_id", "page_id", "0D", "restarts")
+    state, restart_score = materialize(start), 1.0
+    with EdgeIndex(_link_shares(lines, pages).union(loops)) as index:
         for _ in range(iterations):
-            restart_score = 1 - damping + damping * state.metrics["stranded"] / n_restarts
-            state = advance(state, _surf(index, state.df, damping, restart_score), stranded=stranded)
-    return state.df.select("page_id", (F.col("score") / n_restarts).alias("score"))
+            inflow = F.sum(F.col("share") * _score(damping, restart_score)).alias("inflow")
+            received = index.follow(state.df).groupBy("page_id").agg(inflow)
+            state = advance(state, received, total=F.sum("inflow"))
+            restart_score = 1 - damping * state.metrics["total"] / n_restarts
+    settled = pages.df.join(state.df, "page_id", "left").fillna(0.0, ["inflow"])
+    return settled.select("page_id", (_score(damping, restart_score) / n_restarts).alias("score"))
+
+
+def _link_shares(lines: DataFrame, pages: Materialized) -> DataFrame:
+    """``(src, dst, share, restarts)``: each target's share of the source's links, and the source's flag."""
+    links = count_by(link_edges(lines), "src", "dst", out="n_links")
+    sources = pages.df.selectExpr("page_id AS src", "out_degree", "restarts")
+    described = lookup(links, sources, "src", row_count="out_degree", summary_of=pages)
+    return described.selectExpr("src", "dst", "n_links / out_degree AS share", "restarts")
 
 
-def _surf(index: EdgeIndex, pages: DataFrame, damping: float, restart_score: float) -> DataFrame:
-    per_link = (F.col("score") / F.col("out_degree")).alias("per_link")
-    sent = index.follow(pages.where("out_degree > 0").select("page_id", per_link))
-    restarts = F.bool_or("restarts")
-    inflow = F.expr("coalesce(sum(per_link * n_links), 0)")
+def _score(damping: float, restart_score: float) -> Column:
     # Inside an array the changing constant stays out of the generated code, which is then reused.
-    score = damping * inflow + F.lit([0.0, restart_score])[restarts.cast("int")]
-    return (
-        pages.unionByName(sent, allowMissingColumns=True)
-        .groupBy("page_id")
-        .agg(F.max("out_degree").alias("out_degree"), restarts.alias("restarts"), score.alias("score"))
-    )
+    return damping * F.col("inflow") + F.lit([0.0, restart_score])[F.col("restarts").cast("int")]
 
 
 def hubs_and_authorities(adjacency: DataFrame, iterations: int = 10) -> DataFrame:
