@@ -15,23 +15,29 @@ DECIMALS = 12
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings sorted by term and example, cut into blocks of ``BLOCK_SIZE`` consecutive examples."""
+    """Postings sorted by term and example, cut into blocks of ``BLOCK_SIZE`` consecutive examples.
+
+    A cell holds the postings of one term in one block. ``starts``, ``maxima`` and ``blocks`` describe only
+    the cells that have any, so the index grows with its postings. A term's cells begin at ``first_cells``.
+    """
 
     examples: np.ndarray
     weights: np.ndarray
     starts: np.ndarray
     maxima: np.ndarray
+    blocks: np.ndarray
+    first_cells: np.ndarray
 
 
 def build_index(examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> BlockMaxIndex:
     """Index postings with positive weights. Similar examples should have adjacent numbers."""
-    n_blocks = examples.max(initial=0) // BLOCK_SIZE + 1
-    cells = terms * n_blocks + examples // BLOCK_SIZE
-    maxima = np.zeros(n_terms * n_blocks)
-    np.maximum.at(maxima, cells, weights)
-    starts = arrays.offsets_of(np.bincount(cells, minlength=len(maxima)))
     order = np.lexsort((examples, terms))
-    return BlockMaxIndex(examples[order], weights[order], starts, maxima.reshape(n_terms, n_blocks))
+    examples, terms, weights = examples[order], terms[order], weights[order]
+    blocks = examples // BLOCK_SIZE
+    firsts = np.flatnonzero(arrays.run_starts(terms, blocks))
+    starts, maxima = np.append(firsts, len(weights)), np.maximum.reduceat(weights, firsts)
+    first_cells = arrays.offsets_of(np.bincount(terms[firsts], minlength=n_terms))
+    return BlockMaxIndex(examples, weights, starts, maxima, blocks[firsts], first_cells)
 
 
 def nearest(
@@ -42,19 +48,23 @@ def nearest(
     Blocks are opened in order of the most that they could score, in waves of doubling size, until none
     can reach the ``k``-th best product so far. Ties go to the lower example number.
     """
-    n_blocks = index.maxima.shape[1]
-    bounds = weights @ index.maxima[terms]
+    n_cells = index.first_cells[terms + 1] - index.first_cells[terms]
+    cells = arrays.ranges(index.first_cells[terms], n_cells)
+    cell_blocks, cell_weights = index.blocks[cells], weights.repeat(n_cells)
+    bounds = np.bincount(cell_blocks, cell_weights * index.maxima[cells])
     waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
     best, products = np.empty(0, np.int64), np.empty(0)
     wave = FIRST_WAVE
     while len(waiting):
         blocks, waiting = waiting[:wave], waiting[wave:]
-        cells = (terms[:, None] * n_blocks + blocks).ravel()
-        lengths = index.starts[cells + 1] - index.starts[cells]
-        postings = arrays.ranges(index.starts[cells], lengths)
-        term_of, block_of = np.divmod(arrays.owners_of(lengths), len(blocks))
-        slots = block_of * BLOCK_SIZE + index.examples[postings] % BLOCK_SIZE
-        sums = np.bincount(slots, index.weights[postings] * weights[term_of]).round(DECIMALS)
+        places = np.full(len(bounds), -1)
+        places[blocks] = np.arange(len(blocks))
+        opened = np.flatnonzero(places[cell_blocks] >= 0)
+        starts = index.starts[cells[opened]]
+        lengths = index.starts[cells[opened] + 1] - starts
+        postings, cell_of = arrays.ranges(starts, lengths), opened.repeat(lengths)
+        slots = places[cell_blocks[cell_of]] * BLOCK_SIZE + index.examples[postings] % BLOCK_SIZE
+        sums = np.bincount(slots, index.weights[postings] * cell_weights[cell_of]).round(DECIMALS)
         found = np.flatnonzero(sums)
         best = np.concatenate([best, blocks[found // BLOCK_SIZE] * BLOCK_SIZE + found % BLOCK_SIZE])
         products = np.concatenate([products, sums[found]])

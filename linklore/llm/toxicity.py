@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linklore.llm import arrays
 from linklore.llm.block_max import BlockMaxIndex, build_index, nearest
+from linklore.llm.jaccard import jaccard_components
 from linklore.llm.labels import usable_labels
 from linklore.llm.rows import doc_id, whole_text, with_fields
 from linklore.operators.ranking import uniform_sample
@@ -28,6 +29,8 @@ MIN_ODDS_RATIO = 10
 # stray marker from many.
 BACKGROUND_WEIGHT = 10.0
 NEWTON_STEPS = 50
+# Sums of shares are rounded, so that a whole group counts exactly once in any order of adding.
+COUNT_DECIMALS = 6
 
 NEIGHBOUR = pa.struct([("example_id", pa.int64()), ("label", pa.int32()), ("similarity", pa.float64())])
 VERDICT_SCHEMA = "score double, evidence array<struct<example_id long, label int, similarity double>>"
@@ -52,18 +55,20 @@ def fit_toxicity(
     *,
     k: int = 15,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
+    max_terms: int | None = None,
     max_postings: int = 4_000_000,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks as toxic (``label`` 1) or harmless (0).
 
     A few words make a long text toxic, so over the full vocabulary its nearest neighbours would only
-    share its subject. Vectors therefore use the ``max_terms`` words and word stems that mark toxic
-    examples most significantly. Their inverse document frequencies are counted over all of ``docs``.
+    share its subject. Vectors therefore use the words and word stems that significantly mark toxic
+    examples: all of them, unless the caller asks for the best ``max_terms``. A group of near copies (see
+    ``jaccard_components``) counts once per label in that test, or its ordinary words would pass for
+    markers. Inverse document frequencies are counted over all of ``docs``.
 
     The examples are a uniform sample of at most ``max_examples`` labelled documents with at most
-    ``max_postings`` index entries of 16 bytes, which bounds the model that is broadcast. Copies of a
-    text count once. Null and contradictory labels are ignored. Votes are turned into chances by Platt
+    ``max_postings`` index entries of 16 to 40 bytes, which bounds the model that is broadcast. Copies
+    of a text count once. Null and contradictory labels are ignored. Votes are turned into chances by Platt
     scaling, in which no example votes for itself.
     """
     with scratch_scope(docs.sparkSession):
@@ -119,7 +124,20 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Materializ
         .agg(F.min("doc_id").alias("doc_id"))
         .select("doc_id", "label", F.xxhash64("text", "label").alias("draw"), "text")
     )
-    return materialize(distinct, n_toxic=F.count_if(F.col("label") == 1))
+    return materialize(distinct)
+
+
+def _group_shares(sample: Materialized) -> Materialized:
+    """``(draw, label, share)`` for each example. Near copies with one label share a weight of 1."""
+    components = jaccard_components(sample.df.selectExpr("draw AS doc_id", "text"))
+    groups = components.selectExpr("doc_id AS draw", "component_id")
+    members = sample.df.select("draw", "label").join(F.broadcast(groups), "draw")
+    shares = members.groupBy("component_id", "label").agg((1 / F.count("*")).alias("share"))
+    return materialize(
+        members.join(F.broadcast(shares), ["component_id", "label"]).select("draw", "label", "share"),
+        n_toxic=F.sum(F.col("share") * F.col("label")),
+        n_harmless=F.sum(F.col("share") * (1 - F.col("label"))),
+    )
 
 
 def _word_terms(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,17 +169,20 @@ def _class_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         codes, hashes = _word_terms(words.vocabulary)
         terms, places = np.unique(hashes, return_inverse=True)
         owners, places, _ = _occurrences(words, codes, places)
-        n_toxic = np.bincount(places[batch["label"].to_numpy()[owners] == 1], minlength=len(terms))
-        n_harmless = np.bincount(places, minlength=len(terms)) - n_toxic
+        shares, toxic = batch["share"].to_numpy()[owners], batch["label"].to_numpy()[owners] == 1
+        n_toxic = np.bincount(places, shares * toxic, len(terms)).astype(float)
+        n_harmless = np.bincount(places, shares * ~toxic, len(terms)).astype(float)
         yield pa.record_batch({"term": terms.view(np.int64), "toxic": n_toxic, "harmless": n_harmless})
 
 
-def _marker_terms(sample: Materialized, max_terms: int) -> np.ndarray:
+def _marker_terms(sample: Materialized, max_terms: int | None) -> np.ndarray:
     """The terms that are far commoner in toxic examples, by a G-test corrected for the number of terms."""
-    counted = sample.df.mapInArrow(_class_frequencies, "term long, toxic long, harmless long")
-    totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-    tested = materialize(totals.where("toxic > 1"))
-    n_toxic, n_harmless = sample.metrics["n_toxic"], sample.rows - sample.metrics["n_toxic"]
+    shares = _group_shares(sample)
+    weighted = sample.df.join(F.broadcast(shares.df), ["draw", "label"])
+    counted = weighted.mapInArrow(_class_frequencies, "term long, toxic double, harmless double")
+    sums = [F.round(F.sum(name), COUNT_DECIMALS).alias(name) for name in ("toxic", "harmless")]
+    tested = materialize(counted.groupBy("term").agg(*sums).where("toxic > 1"))
+    n_toxic, n_harmless = (round(shares.metrics[name] or 0) for name in ("n_toxic", "n_harmless"))
     toxic, harmless = F.col("toxic"), F.col("harmless")
 
     def log_likelihood(*counts: Column) -> Column:
@@ -174,8 +195,9 @@ def _marker_terms(sample: Materialized, max_terms: int) -> np.ndarray:
     )
     lopsided = toxic * (n_harmless - harmless) >= MIN_ODDS_RATIO * harmless * (n_toxic - toxic)
     markers = tested.df.where(lopsided & (gain > math.log(tested.rows + 1)))
-    best = markers.orderBy(gain.desc(), "term").take(max_terms)
-    return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
+    if max_terms is not None:
+        markers = markers.orderBy(gain.desc(), "term").limit(max_terms)
+    return np.sort(markers.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -95,6 +95,37 @@ def test_the_model_keeps_its_bounds(spark, examples):
     ) <= 40
 
 
+def test_every_marker_is_kept(spark):
+    # Made-up insults: 2,100 common ones, and one that is rarer than all of them.
+    common, rng = [f"z{number}" for number in range(2_100)], random.Random(3)
+    toxic = [" ".join(rng.sample(common, len(common))) for _ in range(30)]
+    toxic += [f"{prose(rng, 30)} grumpf" for _ in range(15)]
+    wide = fit(spark, [(text, 1) for text in toxic] + [(prose(rng, 30), 0) for _ in range(300)])
+    assert len(wide.terms) > len(common)
+    assert score_toxicity(documents(spark, [(1, "grumpf")]), wide).first().score > 0.5
+
+
+def test_many_near_copies_of_a_toxic_text_do_not_hide_the_others(spark, model, examples):
+    # Copies of one made-up toxic text, each with another word replaced.
+    original = [*prose(random.Random(4), 3_000).split(), *INSULTS[:2]]
+    copies = [" ".join([*original[:place], "edit", *original[place + 1 :]]) for place in range(0, 2_400, 8)]
+    training = list(enumerate([*examples[:480], *((text, 1) for text in copies)]))
+    flooded = fit_toxicity(
+        documents(spark, [(number, text) for number, (text, _) in training]),
+        frame(spark, LABELS, [(number, label) for number, (_, label) in training]),
+    )
+    texts, labels = zip(*examples[480:], strict=True)
+    result = score_toxicity(documents(spark, enumerate(texts)), flooded).collect()
+    assert {row.doc_id: int(row.score > 0.5) for row in result} == dict(enumerate(labels))
+    assert len(flooded.terms) < 2 * len(model.terms) and len(flooded.example_ids) == len(training)
+
+
+def test_the_index_grows_with_its_postings():
+    numbers = np.arange(5_000)
+    index = build_index(numbers, numbers, np.ones(len(numbers)), len(numbers))
+    assert sum(part.nbytes for part in index) < 50 * len(numbers)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untaught = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert score_toxicity(documents(spark, [(1, "grumpf")]), untaught).first().score == pytest.approx(1 / 3)
