@@ -55,16 +55,16 @@ def isolated_documents(texts: DataFrame, n_words: int, threshold: Fraction) -> D
 
     A set has none if more than ``1 - threshold`` of its shingles occur nowhere else. To show that, it is
     enough to look at the shingles in one part of the hash range, and at 32 bits of each: a collision can
-    only hide that a shingle is unique. Null and repeated ids are never listed.
+    only hide that a shingle is unique. Null and repeated ids are never listed, but their shingles count.
     """
     named = texts.where(F.col("doc_id").isNotNull())
     share = min(1.0, SAMPLE_FACTOR * float(1 - threshold) + 0.01)
-    text_bytes = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(texts.sparkSession)
     n_buckets = max(partitions, math.ceil(share * text_bytes / TEXT_BYTES_PER_BUCKET))
     send = partial(_messages, n_words=n_words, share=share, n_buckets=n_buckets)
     replies = (
-        named.mapInArrow(send, MESSAGE_SCHEMA)
+        texts.mapInArrow(send, MESSAGE_SCHEMA)
         .repartition(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(_replies, MESSAGE_SCHEMA)
@@ -96,19 +96,24 @@ def _slice_messages(docs: pa.RecordBatch, n_words: int, share: float, n_buckets:
     """The header of a slice, and for each bucket the ``digests`` of its sampled shingles.
 
     A shingle that repeats within the slice is sent once, last and without an owner, so common shingles
-    make no bucket large. A slice is named after its content: should a retry cut the input differently,
-    replies are lost rather than mixed up, and their documents simply pass the screen.
+    make no bucket large. Rows with a null id own no shingle either, and are not in the header. A slice is
+    named after its content: should a retry cut the input differently, replies are lost rather than mixed
+    up, and their documents simply pass the screen.
     """
     hashes, sizes = shingle_sets(docs["text"], n_words)
-    header = {"doc_ids": docs["doc_id"].to_numpy().tobytes(), "sizes": sizes.tobytes()}
-    name = xxhash.xxh3_128_digest(b"".join([*header.values(), xxhash.xxh3_128_digest(hashes)]))
+    named = docs["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    numbers = np.where(named, np.cumsum(named) - 1, DOCS_PER_SLICE)
+    header = {"doc_ids": docs["doc_id"].drop_null().to_numpy().tobytes(), "sizes": sizes[named].tobytes()}
+    content = header["doc_ids"], numbers, sizes, hashes
+    name = xxhash.xxh3_128_digest(b"".join(map(xxhash.xxh3_128_digest, content)))
     yield {"slice": name, "bucket": int.from_bytes(name) % n_buckets, **header}
 
     sampled = np.flatnonzero(hashes >> 32 < int(share * 2**32))
     sampled = sampled[np.argsort(hashes[sampled])]
     first = arrays.run_starts(hashes[sampled])
     alone, sampled = (first & np.roll(first, -1))[first], sampled[first]
-    owners = np.where(alone, arrays.owners_of(sizes)[sampled], DOCS_PER_SLICE)
+    owners = np.where(alone, numbers.repeat(sizes)[sampled], DOCS_PER_SLICE)
+    owned = owners < DOCS_PER_SLICE
     buckets = ((hashes[sampled] >> 32) % n_buckets).view(np.int64)
     order = np.argsort((buckets << 32) | owners)
     for part in np.split(order, np.flatnonzero(arrays.run_starts(buckets[order])))[1:]:
@@ -116,7 +121,7 @@ def _slice_messages(docs: pa.RecordBatch, n_words: int, share: float, n_buckets:
             "slice": name,
             "bucket": buckets[part[0]],
             "digests": hashes[sampled[part]].astype(np.uint32).tobytes(),
-            "owners": owners[part[alone[part]]].astype(np.uint16).tobytes(),
+            "owners": owners[part[owned[part]]].astype(np.uint16).tobytes(),
         }
 
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from linklore.llm import arrays, jaccard, queries
 from linklore.llm.jaccard import drop_near_duplicates, jaccard_components
 from linklore.llm.set_relations import Member, similar_members
+from linklore.llm.shingles import isolated_documents
 from tests import brute_force
 from tests.helpers import assert_same_table
 from tests.llm.corpora import assert_clashing_columns_kept, bag, documents, run_sql, words
@@ -143,6 +144,19 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("n_tasks", [1, 6])
+def test_a_document_whose_only_copy_has_no_id(spark, n_tasks):
+    rng = random.Random(5)
+    copied, extended, unnamed, single = (" ".join(words(rng, 100)) for _ in range(4))
+    kept = [(None, unnamed), (5, copied), (6, extended), (7, single)]
+    values = [(None, copied), *kept, (None, f"{extended} more")]
+    docs = documents(spark, values).repartitionByRange(n_tasks, "doc_id", "text")
+    assert bag(isolated_documents(docs.select("doc_id", "text"), 5, Fraction(4, 5))) == {(7, 96): 1}
+    assert bag(jaccard_components(docs)) == all_pairs(values, 5, Fraction(4, 5))
+    assert bag(drop_near_duplicates(docs), "doc_id", "text") == Counter(kept)
+
+
 @pytest.mark.background
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
