@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linklore.llm import arrays
-from linklore.llm.rows import doc_id, unwrap, whole_text, wrap
-from linklore.plans.materialize import store_step
+from linklore.llm.rows import doc_id, per_document, unwrap, whole_text, wrap
+from linklore.plans.materialize import materialize, store_step
 
 # Windows are anchored at the least hash of this many words, and start about one stride apart.
 ANCHOR_WORDS = 3
@@ -22,7 +22,10 @@ STRIDES_PER_PASSAGE = 6
 WORD = re.compile(r"[^ \t-\r]+")
 
 RANKING = ["rank", "doc_id", "version"]
-UNIT_SCHEMA = "digest long, check long, salt int, rank long, doc_id long, version long, start int, end int"
+UNIT_SCHEMA = (
+    "digest long, check long, salt int, recurs boolean, "
+    "rank long, doc_id long, version long, start int, end int"
+)
 REMOVAL = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(REMOVAL))])
 CUT_SCHEMA = "text string, removed array<struct<start long, end long>>"
@@ -38,8 +41,8 @@ def remove_repeats(
     ``rank`` if given, then by ``doc_id`` (nulls last in both), then by place in the text.
 
     A passage pasted into the middle of a line changes that line's digest. So windows of words, placed
-    by their content, are units too. They find every repeat of ``passage_words`` words or more, leaving
-    less than a sixth of that number at either end. ``None`` turns them off.
+    by their content, are units too. They find every repeat of ``passage_words`` words or more, and each
+    match is extended to the first and last word of the repeat. ``None`` turns them off.
 
     Adjacent repeated units form a run, and a run goes if it has ``min_words`` words. The default spares
     headings and stock phrases; 1 removes every repeated line.
@@ -59,8 +62,8 @@ def remove_repeats(
     repeats = store_step(docs.sparkSession, partial(_repeated_units, ranked, passage_words, min_words))
 
     def cut(texts: pa.Array, units: pa.Array) -> pa.Array:
-        pairs = zip(texts, units.to_pylist(), strict=True)
-        return pa.array([spans and _cut(text.as_py(), spans, min_words) for text, spans in pairs], CUT)
+        pairs = zip(texts, (_long_runs(spans.values, min_words) for spans in units), strict=True)
+        return pa.array([_cut(text.as_py(), runs) if runs else None for text, runs in pairs], CUT)
 
     key = F.struct(doc_id().alias("doc_id"), version.alias("version"))
     joined = wrap(docs, key=key).join(repeats.df, "key", "left")
@@ -74,17 +77,41 @@ def remove_repeats(
 
 
 def _repeated_units(ranked: DataFrame, passage_words: int | None, min_words: int) -> DataFrame:
-    """``(key, units)``: for each document, the word ranges of its units that occur earlier."""
+    """``(key, units)``: for each document, the word ranges of its units that occur earlier.
+
+    A repeat ends less than a stride beyond its outermost matched windows. A second pass finds those ends
+    by comparing all windows so near to a match, in the earliest occurrence as in the later ones.
+    """
+    key = F.struct("doc_id", "version").alias("key")
+    matches = _matches(_salted_units(ranked, passage_words), key)
+    if passage_words:
+        sampled = per_document(materialize(matches))
+        windows = F.filter("matched", lambda unit: unit[1] - unit[0] == _window_words(passage_words))
+        seeds = sampled.select("key", F.transform(windows, lambda unit: unit[0]).alias("seeds"))
+        seeded = ranked.select("*", key).join(seeds.where(F.size("seeds") > 0), "key").drop("key")
+        # Storing these few texts frees the shuffle of all texts before their windows need the disk.
+        seeded = materialize(seeded).df
+        matches = (
+            sampled.unionByName(_matches(_salted_units(seeded, passage_words), key))
+            .groupBy("key")
+            .agg(F.flatten(F.collect_list("units")).alias("units"))
+        )
+    n_words = F.aggregate("units", F.lit(0).cast("long"), lambda total, unit: total + unit[1] - unit[0])
+    return matches.where(n_words >= min_words).select("key", "units")
+
+
+def _matches(units: DataFrame, key: Column) -> DataFrame:
+    """Each document's word ranges that are ``matched`` anywhere, and as ``units`` those matched earlier."""
     group = Window.partitionBy("digest", "check", "salt")
     earliest_first = group.orderBy(*map(F.asc_nulls_last, RANKING), "start")
+    later = (F.rank().over(earliest_first) > 1) | (F.col("salt") != 0)
+    followed = F.lead("start").over(earliest_first).isNotNull()
+    span = F.array("start", "end")
     return (
-        _salted_units(ranked, passage_words)
-        .withColumn("place", F.rank().over(earliest_first))
-        .where("place > 1 OR salt != 0")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.array("start", "end")).alias("units"), F.expr("sum(end - start) AS n_words"))
-        .where(F.col("n_words") >= min_words)
-        .select(F.struct("doc_id", "version").alias("key"), "units")
+        units.withColumns({"later": later, "followed": followed})
+        .where("later OR followed OR recurs")
+        .groupBy(key)
+        .agg(F.collect_set(F.when(F.col("later"), span)).alias("units"), F.collect_set(span).alias("matched"))
     )
 
 
@@ -103,9 +130,11 @@ def _units(batches: Iterable[pa.RecordBatch], passage_words: int | None) -> Iter
 
     Only the earliest occurrence in a slice has to meet those of other slices. The others are known to
     be repeats and get a ``salt``, so even the commonest line puts one row per slice into its group.
+    ``recurs`` tells that row of them. Documents that come with ``seeds`` give only the windows near those.
     """
     for batch in arrays.sliced_batches(batches):
-        owners, starts, ends, digests, checks = _digest_units(batch["text"], passage_words)
+        seeds = batch["seeds"] if "seeds" in batch.column_names else None
+        owners, starts, ends, digests, checks = _digest_units(batch["text"], passage_words, seeds)
         ranks = _dense_ranks(batch.select(RANKING))[owners]
         places = (ranks << 32) | starts
         by_digest = np.argsort(digests)
@@ -113,6 +142,8 @@ def _units(batches: Iterable[pa.RecordBatch], passage_words: int | None) -> Iter
         earliest = np.empty_like(places)
         group_minima = np.minimum.reduceat(places[by_digest], np.flatnonzero(opens_group))
         earliest[by_digest] = group_minima[np.cumsum(opens_group) - 1]
+        recurs = np.empty(len(places), bool)
+        recurs[by_digest] = ~(opens_group & np.roll(opens_group, -1))
         sources = batch.select(RANKING).take(owners)
         noise = arrays.scramble((sources["version"].to_numpy() ^ places).view(np.uint64))
         yield pa.record_batch(
@@ -120,6 +151,7 @@ def _units(batches: Iterable[pa.RecordBatch], passage_words: int | None) -> Iter
                 "digest": digests.view(np.int64),
                 "check": checks.view(np.int64),
                 "salt": np.where(places == earliest, 0, (noise >> 44) + 1).astype(np.int32),
+                "recurs": recurs,
                 **dict(zip(sources.column_names, sources.columns, strict=True)),
                 "start": starts.astype(np.int32),
                 "end": ends.astype(np.int32),
@@ -135,7 +167,9 @@ def _dense_ranks(keys: pa.RecordBatch) -> np.ndarray:
     return np.cumsum(arrays.run_starts(*columns))
 
 
-def _digest_units(texts: pa.Array, passage_words: int | None) -> tuple[np.ndarray, ...]:
+def _digest_units(
+    texts: pa.Array, passage_words: int | None, seeds: pa.Array | None
+) -> tuple[np.ndarray, ...]:
     """Each unit's document, first and end word within it, and the two halves of its digest."""
     lines = pc.split_pattern(pc.replace_substring(texts, "\r", "\n"), "\n")
     words = arrays.split_words(lines.flatten())
@@ -143,7 +177,10 @@ def _digest_units(texts: pa.Array, passage_words: int | None) -> tuple[np.ndarra
     doc_offsets = words.offsets[arrays.offsets_of(lines.value_lengths().to_numpy())]
     filled = words.counts > 0
     starts, ends = words.offsets[:-1][filled], words.offsets[1:][filled]
-    if passage_words:
+    if seeds is not None:
+        starts = _starts_near(seeds, doc_offsets, passage_words)
+        ends = starts + _window_words(passage_words)
+    elif passage_words:
         windows = _window_starts(hashes, doc_offsets, passage_words)
         starts = np.concatenate([starts, windows])
         ends = np.concatenate([ends, windows + _window_words(passage_words)])
@@ -182,17 +219,30 @@ def _window_starts(hashes: np.ndarray, doc_offsets: np.ndarray, passage_words: i
     return np.flatnonzero(chosen)
 
 
-def _cut(text: str, units: list[list[int]], min_words: int) -> dict | None:
-    """Remove the long runs of ``units``, each with the white space on one side of it."""
-    runs = []
-    for start, end in sorted(units):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end])
-    runs = [(start, end) for start, end in runs if end - start >= min_words]
-    if not runs:
-        return None
+def _starts_near(seeds: pa.Array, doc_offsets: np.ndarray, passage_words: int) -> np.ndarray:
+    """Every window that starts less than a stride from one of its document's ``seeds``."""
+    places, counts = arrays.flat_lists(seeds)
+    firsts, ends = doc_offsets[:-1].repeat(counts), doc_offsets[1:].repeat(counts)
+    reach = _stride(passage_words) - 1
+    lowest = firsts + np.maximum(places - reach, 0)
+    highest = np.minimum(firsts + places + reach, ends - _window_words(passage_words))
+    chosen = np.zeros(doc_offsets[-1], bool)
+    chosen[arrays.ranges(lowest, highest - lowest + 1)] = True
+    return np.flatnonzero(chosen)
+
+
+def _long_runs(units: pa.Array | None, min_words: int) -> list[tuple[int, int]]:
+    """The ranges of at least ``min_words`` words that adjacent or overlapping ``units`` cover."""
+    if not units:
+        return []
+    starts, ends = np.sort(units.flatten().to_numpy().reshape(-1, 2), axis=0).T
+    gaps = starts[1:] > ends[:-1]
+    runs = zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist(), strict=True)
+    return [(start, end) for start, end in runs if end - start >= min_words]
+
+
+def _cut(text: str, runs: list[tuple[int, int]]) -> dict:
+    """Remove the ``runs`` of words, each with the white space on one side of it."""
     words = [match.span() for match in WORD.finditer(text)]
     kept, removed, position = [], [], 0
     for first, last in runs:

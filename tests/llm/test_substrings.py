@@ -55,6 +55,22 @@ def test_passages_inside_lines_go_and_nothing_else(spark):
     assert [result[len(texts) + number].text for number in range(5)] == clean
 
 
+@pytest.mark.parametrize("slice_bytes", [500, 1 << 20])
+def test_passages_go_from_their_first_to_their_last_word(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", slice_bytes)
+    rng = random.Random(4)
+    texts, expected = [], []
+    for number, size in enumerate([50, 51, 77, 200] * 4):
+        passage = [f"p{number}x{place}" for place in range(size + 6)]
+        # The earliest occurrence lacks the ends, so those of the third repeat only the second.
+        for pasted, left in [(passage[3:-3],) * 2, (passage, passage[:3] + passage[-3:]), (passage, [])]:
+            before, after = words(rng, rng.randint(0, 20)), words(rng, rng.randint(0, 20))
+            texts.append(" ".join(before + pasted + after))
+            expected.append(" ".join(before + left + after))
+    result = remove_repeats(documents(spark, enumerate(texts)).coalesce(1)).collect()
+    assert {row.doc_id: row.text for row in result} == dict(enumerate(expected))
+
+
 def test_a_retry_that_meets_its_rows_in_another_order_routes_them_alike(spark, monkeypatch):
     monkeypatch.setattr(arrays, "SLICE_BYTES", 100)
     values = [(0, number, number, f"Sign in\nline {number % 7}") for number in range(40)]
