@@ -1,11 +1,13 @@
 """The models beat simple baselines on data that they have not seen."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linklore.models import recommendations
 from linklore.models.embeddings import page_embeddings
 from linklore.models.holdout import is_held_out_page
 from linklore.models.popularity import popularity_model
@@ -13,7 +15,10 @@ from linklore.models.recommendations import link_recommendations
 from linklore.models.related import related_pages, topic_agreement
 from linklore.models.themes import title_clusters
 from linklore.models.topics import link_topic_classifier, title_topic_classifier
+from linklore.operators.ranking import top_n_per_group
+from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
+from linklore.plans.materialize import materialize
 from linklore.sources.crawl import Crawl
 from tests.helpers import adjacency_of, by_key, frame, rows, run_sql, runs, targets_by_page
 
@@ -116,6 +121,30 @@ def test_recommendations_for_pages_that_link_to_nearly_everything(spark):
     assert [len(lists[page]) for page in last_target] == [0, 3, 10, 10, 10]
 
 
+@pytest.mark.background
+def test_paths_from_and_through_lists_count_like_any_other(spark):
+    rng = random.Random(1)
+    links = {(page, target) for page in range(400) for target in rng.sample(range(400), 3)}
+    links |= {(page, target) for page in range(3) for target in rng.sample(range(400), 150)}
+    links |= {(page, target) for target in range(3) for page in [0, *rng.sample(range(400), 120)]}
+    links = {(page, target) for page, target in links if page != target}
+    ranked = {(page, rng.randrange(400)): rng.random() / 100 for page in range(400)}
+    paths = Counter((a, d) for a, b in links for c, d in links if b == c and a != d)
+    n_pairs, n_linked = Counter(paths.values()), Counter(paths[link] for link in links & paths.keys())
+    merits = defaultdict(list)
+    for page, target in (paths.keys() | ranked.keys()) - links - {(page, page) for page in range(400)}:
+        rate = n_linked[paths[page, target]] / (n_pairs[paths[page, target]] + 1)
+        merits[page].append((ranked.get((page, target), 0) + rate, target))
+    expected = {(page, *best) for page in merits for best in sorted(merits[page])[-10:]}
+
+    stored = materialize(frame(spark, "src bigint, dst bigint", links))
+    sources = materialize(count_by(stored.df, "src", out="n_targets"))
+    given = spark.createDataFrame([(*pair, ranked[pair]) for pair in ranked], ["src", "dst", "merit"])
+    found = recommendations._with_neighbourhood(stored, sources, given, 10)
+    best = top_n_per_group(found, "src", "merit", "dst", 10)
+    assert set(rows(best.select("src", "merit", "dst"))) == expected
+
+
 @runs("popularity_model", on=["sample"])
 def test_popularity_model(query):
     pages = query.result.to_pandas()
