@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linklore.llm import arrays
@@ -91,8 +91,11 @@ def _repeated_units(ranked: DataFrame, passage_words: int | None, min_words: int
         seeded = ranked.select("*", key).join(seeds.where(F.size("seeds") > 0), "key").drop("key")
         # Storing these few texts frees the shuffle of all texts before their windows need the disk.
         seeded = materialize(seeded).df
+        # Likewise, storing the runs frees the shuffle of the windows.
+        runs = _repeated_runs(_salted_units(seeded, passage_words), key, _window_words(passage_words))
         matches = (
-            sampled.unionByName(_matches(_salted_units(seeded, passage_words), key))
+            sampled.select("key", "units")
+            .unionByName(materialize(runs).df)
             .groupBy("key")
             .agg(F.flatten(F.collect_list("units")).alias("units"))
         )
@@ -102,19 +105,37 @@ def _repeated_units(ranked: DataFrame, passage_words: int | None, min_words: int
 
 def _matches(units: DataFrame, key: Column) -> DataFrame:
     """Each document's word ranges that are ``matched`` anywhere, and as ``units`` those matched earlier."""
-    group = Window.partitionBy("digest", "check", "salt")
-    earliest_first = group.orderBy(*map(F.asc_nulls_last, RANKING), "start")
-    later = (F.rank().over(earliest_first) > 1) | (F.col("salt") != 0)
-    followed = F.lead("start").over(earliest_first).isNotNull()
+    followed = F.lead("start").over(_earliest_first()).isNotNull()
     span = F.array("start", "end")
     return (
-        units.withColumns({"later": later, "followed": followed})
+        units.withColumns({"later": _is_later(), "followed": followed})
         .where("later OR followed OR recurs")
         .groupBy(key)
         .agg(F.collect_set(F.when(F.col("later"), span)).alias("units"), F.collect_set(span).alias("matched"))
     )
 
 
+def _repeated_runs(windows: DataFrame, key: Column, n_words: int) -> DataFrame:
+    """``(key, units)``: one word range for each run of consecutive ``windows`` that occur earlier.
+
+    All have ``n_words`` words, so only their starts are shuffled.
+    """
+    later = windows.withColumn("later", _is_later()).where("later")
+    listed = later.groupBy(key).agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    firsts = F.filter("starts", lambda start, i: ~F.get("starts", i - 1).eqNullSafe(start - 1))
+    lasts = F.filter("starts", lambda start, i: ~F.get("starts", i + 1).eqNullSafe(start + 1))
+    runs = F.zip_with(firsts, lasts, lambda first, last: F.array(first, last + n_words))
+    return listed.select("key", runs.alias("units"))
+
+
+def _earliest_first() -> WindowSpec:
+    return Window.partitionBy("digest", "check", "salt").orderBy(*map(F.asc_nulls_last, RANKING), "start")
+
+
+def _is_later() -> Column:
+    return (F.rank().over(_earliest_first()) > 1) | (F.col("salt") != 0)
+
+
 def _salted_units(ranked: DataFrame, passage_words: int | None) -> DataFrame:
     """The units of all documents, with salts that a retried task repeats.
 

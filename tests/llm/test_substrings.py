@@ -112,3 +112,12 @@ def test_odd_rows(spark):
 def test_tables_without_rows_or_words(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     assert bag(remove_repeats(documents(spark, [(1, None)])), "text", "n_removed_chars") == {(None, 0): 1}
+
+
+def test_the_windows_of_a_long_repeat_are_stored_as_one_run(spark, stored_tables):
+    passage = " ".join(f"word{number}" for number in range(600))
+    docs = frame(spark, "doc_id bigint, text string", [(1, f"a {passage} b"), (2, f"c {passage} d")])
+    assert remove_repeats(docs).where("doc_id = 2").first().text == "c d"
+    [units] = [row.units for row in stored_tables[-1].df.collect()]
+    assert [1, 601] in units
+    assert len(units) < 150
