@@ -2,14 +2,15 @@
 
 Pages are compared only if they agree in a whole band of min-hashes (Broder, 1997; Indyk and Motwani,
 1998). A band stands for several targets at once, so sharing a few popular ones pairs nobody up. The
-comparison itself is exact. No set is ever gathered into one row, and pages with the very same targets
-are compared as one.
+comparison itself is exact. Only small sets are ever gathered into one row, and pages with the very same
+targets are compared as one. An exact screen first sets aside most pages that cannot have a partner.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,22 @@ from pyspark.sql import functions as F
 from linklore.operators.joins import lookup, pair_up
 from linklore.operators.links import distinct_links
 from linklore.operators.statistics import count_by
-from linklore.plans.materialize import Materialized, materialize
+from linklore.plans.materialize import (
+    FIELD_BYTES,
+    Materialized,
+    Slice,
+    materialize,
+    read_together,
+    store_in_slices,
+    store_step,
+)
+from linklore.plans.settings import shuffle_partitions
 
 MIN_BAND_WIDTH = 4
 # About the most that unrelated pages have in common.
 CHANCE_SIMILARITY = 0.2
+# Larger sets have about as many leading pairs as bands, so they pass the screen unexamined.
+MAX_SCREENED_SIZE = 50
 
 
 def similar_pages(
@@ -37,8 +49,8 @@ def similar_pages(
     """
     links = materialize(distinct_links(adjacency))
     pages = materialize(_target_sets(links.df, min_targets))
-    originals = pages.df.where("src = set_id").drop("set_id")
-    sets = materialize(lookup(links, originals, "src", summary_of=pages))
+    sets = store_step(adjacency.sparkSession, partial(_screened_sets, links, pages, min_similarity))
+    links.release()
 
     meetings = band_meetings(sets.df, *band_layout(pages.rows, min_similarity, miss_chance))
     candidates = _candidates(meetings, min_similarity)
@@ -81,6 +93,36 @@ def _target_sets(links: DataFrame, min_targets: int) -> DataFrame:
     return named.select("src", "size", "bits", F.coalesce("original", "src").alias("set_id"))
 
 
+def _screened_sets(links: Materialized, pages: Materialized, threshold: Fraction) -> DataFrame:
+    """``(src, dst, size, bits)`` for each different target set, except those proven to have no partner.
+
+    A set shares at least ``threshold`` of its targets with a partner. So in any fixed order, the first two
+    targets that they share are among the leading ones of both, and that pair occurs in two sets.
+    """
+    size = F.col("size")
+    sets = lookup(links, pages, "src", row_count="size").where("src = set_id").drop("set_id")
+    drawn = F.transform(F.collect_list("dst"), lambda dst: F.struct(F.hash(dst), dst.alias("dst")))
+    targets = F.sort_array(drawn)["dst"].alias("targets")
+    # The targets of a large set keep a row each.
+    apart = F.when(size > MAX_SCREENED_SIZE, F.col("dst")).alias("apart")
+    listed = materialize(sets.groupBy("src", "size", "bits", apart).agg(targets).drop("apart"))
+
+    unshared = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator).cast("int")
+    pairs = (
+        listed.df.where(size <= MAX_SCREENED_SIZE)
+        .select("src", F.slice("targets", 1, F.greatest(unshared + 2, F.lit(0))).alias("leading"))
+        .select("*", F.posexplode("leading").alias("place", "first"))
+        .select("src", "first", F.explode(F.slice("leading", 1, F.col("place"))).alias("second"))
+        .select("src", F.xxhash64("first", "second").alias("pair"))
+    )
+    shared = count_by(pairs, "pair").where("cnt > 1")
+    partnered = lookup(pairs, shared, "pair", "left_semi", row_count="cnt").select("src").distinct()
+    one_is_enough = _at_least(F.lit(1), threshold, size)
+    exempt = one_is_enough | _at_least(size, threshold, F.lit(MAX_SCREENED_SIZE + 1).cast("long"))
+    kept = listed.df.where(exempt).unionByName(listed.df.where(~exempt).join(partnered, "src", "left_semi"))
+    return kept.select("src", F.explode("targets").alias("dst"), "size", "bits")
+
+
 def band_layout(n_sets: int, threshold: Fraction, miss_chance: float) -> tuple[int, int]:
     """The min-hashes per band and the number of bands.
 
@@ -95,21 +137,32 @@ def band_layout(n_sets: int, threshold: Fraction, miss_chance: float) -> tuple[i
 
 def band_meetings(sets: DataFrame, width: int, n_bands: int) -> DataFrame:
     """The sets ``a`` and ``b``, with their sizes and bits, once for each band in which they agree."""
+    spark = sets.sparkSession
+    band_bytes = sets.select(F.approx_count_distinct("src")).first()[0] * width * FIELD_BYTES
+    build = partial(_crowded_buckets, sets, width, n_bands)
+    parts = store_in_slices(spark, build, n_bands * band_bytes, most=n_bands)
+    members = parts[0] if len(parts) == 1 else materialize(read_together(parts))
+    left, right = (
+        members.df.selectExpr("bucket", f"src AS {side}", f"size AS size_{side}", f"bits AS bits_{side}")
+        for side in "ab"
+    )
+    return pair_up(left, right, "bucket", summary_of=members).where("a != b")
+
+
+def _crowded_buckets(sets: DataFrame, width: int, n_bands: int, part: Slice) -> DataFrame:
+    """The sets that share a ``bucket`` in one of this part's bands."""
     minima = [F.min(F.xxhash64("dst", "band", F.lit(place))) for place in range(width)]
+    numbers = F.sequence(F.lit(part.number + 1), F.lit(n_bands), F.lit(part.total))
+    # A given number of partitions is not coalesced by the size that the rows have before they multiply.
     bands = materialize(
-        sets.repartition("src")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        sets.repartition(shuffle_partitions(sets.sparkSession), "src")
+        .withColumn("band", F.explode(numbers))
         .groupBy("src", "size", "bits", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
     crowded = materialize(count_by(bands.df, "bucket").where("cnt > 1"))
-    members = materialize(lookup(bands, crowded, "bucket", row_count="cnt"))
-    left, right = (
-        members.df.selectExpr("bucket", f"src AS {side}", f"size AS size_{side}", f"bits AS bits_{side}")
-        for side in "ab"
-    )
-    return pair_up(left, right, "bucket", summary_of=members).where("a != b")
+    return lookup(bands, crowded, "bucket", row_count="cnt")
 
 
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
