@@ -12,7 +12,10 @@ from linklore.operators.ranking import top_n_per_group
 from linklore.operators.sequences import sorted_blocks
 from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
-from linklore.plans.materialize import materialize
+from linklore.plans.materialize import Materialized, materialize
+
+# A title with more different words is fetched again, instead of travelling with each pair of them.
+MAX_CARRIED_WORDS = 16
 
 
 def title_word_weights(titles: DataFrame, rules: WordRules) -> DataFrame:
@@ -66,32 +69,63 @@ def title_search(
     """For each ``(search_id, line)``, the ``n`` most linked-to titles with all its words, and ``n_matches``.
 
     Searches with the same words are answered once. A search meets only the titles that hold its two
-    rarest words, so a common word pairs nothing up unless it is all that was asked for.
+    rarest words, so a common word pairs nothing up unless it is all that was asked for. The other words are
+    checked where the two meet, so that only true matches are stored.
     """
     distinct_words = F.array_sort(F.array_distinct("words"))
     listed = rules.word_lists(searches.select("search_id", "line").toDF("page_id", "line").distinct())
     asked = materialize(listed.select("page_id", distinct_words).toDF("search_id", "wanted"))
     pages = materialize(
-        with_in_degree(rules.word_lists(titles).withColumn("words", distinct_words), adjacency)
+        with_in_degree(rules.word_lists(titles).withColumn("words", distinct_words), adjacency),
+        n_long=F.count_if(F.size("words") > MAX_CARRIED_WORDS),
     )
-    postings = pages.df.select("page_id", "words", F.explode("words").alias("first"))
+    postings = pages.df.select("page_id", "in_degree", F.explode("words").alias("first"))
 
     each_word = asked.df.select("wanted").distinct().withColumn("first", F.explode("wanted"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("cnt", "first")))["first"].alias("words")
+    by_rarity = F.sort_array(F.collect_list(F.struct("cnt", "first")))["first"].alias("rarest")
     keys = materialize(
         lookup(each_word, count_by(postings, "first"), "first")
         .groupBy("wanted")
-        .agg(by_rarity)
-        .where("size(words) = size(wanted)")
-        .selectExpr("wanted", "words[0] AS first", "coalesce(get(words, 1), words[0]) AS second")
+        .agg(by_rarity, F.min("cnt").alias("n_matches"))
+        .where("size(rarest) = size(wanted)")
+        .selectExpr("*", "rarest[0] AS first", "get(rarest, 1) AS second")
+        .withColumns({"rest": F.slice("rarest", 3, F.size("rarest")), "key": F.monotonically_increasing_id()})
+        .drop("rarest")
     )
-    anchored = lookup(postings, keys.df.select("first").distinct(), "first", summary_of=keys)
-    met = lookup(
-        anchored.select("page_id", "first", F.explode("words").alias("second")), keys, ["first", "second"]
+    one_word = keys.df.where("second IS NULL").select("key", "first", "n_matches")
+    simple = top_n_per_group(postings, "first", "in_degree", "page_id", n).join(one_word, "first")
+
+    phrases = materialize(keys.df.where("second IS NOT NULL").select("key", "first", "second", "rest"))
+    is_long = F.size("words") > MAX_CARRIED_WORDS
+    matches = _short_matches(pages.df.where(~is_long), phrases)
+    if pages.metrics["n_long"]:
+        matches = matches.union(_long_matches(pages.df.where(is_long), phrases))
+    matches = materialize(matches).df
+    best = top_n_per_group(matches, "key", "in_degree", "page_id", n)
+    answers = best.join(count_by(matches, "key", out="n_matches"), "key").unionByName(simple.drop("first"))
+    keyed = materialize(lookup(asked, keys, "wanted").select("search_id", "key"))
+    return lookup(keyed, answers, "key").select("search_id", "pos", "page_id", "in_degree", "n_matches")
+
+
+def _short_matches(pages: DataFrame, phrases: Materialized) -> DataFrame:
+    """Offer each pair of a title's sorted ``words`` once, along with its ``others``."""
+    pairs = (
+        pages.select("*", F.posexplode("words").alias("place", "high"))
+        .withColumn("low", F.explode(F.slice("words", 1, F.col("place"))))
+        .withColumn("others", F.array_remove(F.array_remove("words", F.col("low")), F.col("high")))
     )
-    checked = lookup(met.select("page_id", "wanted"), pages, "page_id")
-    matches = materialize(checked.where(F.size(F.array_except("wanted", "words")) == 0).drop("words")).df
-
-    best = top_n_per_group(matches, "wanted", "in_degree", "page_id", n)
-    answers = best.join(count_by(matches, "wanted", out="n_matches"), "wanted")
-    return lookup(asked, answers, "wanted").select("search_id", "pos", "page_id", "in_degree", "n_matches")
+    wanted = phrases.df.selectExpr("key", "rest", "least(first, second) low", "greatest(first, second) high")
+    met = lookup(pairs, wanted, ["low", "high"], summary_of=phrases)
+    # The third rarest word turns most titles away, far more cheaply than the full comparison.
+    holds_rest = "array_contains(others, get(rest, 0)) AND size(array_except(rest, others)) = 0"
+    return met.where(f"size(rest) = 0 OR ({holds_rest})").select("key", "page_id", "in_degree")
+
+
+def _long_matches(pages: DataFrame, phrases: Materialized) -> DataFrame:
+    """Pair only those ``words`` of a title that are the rarest of some search with its other words."""
+    postings = pages.select("page_id", "words", F.explode("words").alias("first"))
+    anchored = lookup(postings, phrases.df.select("first").distinct(), "first", summary_of=phrases)
+    pairs = anchored.select("page_id", "first", F.explode("words").alias("second"))
+    met = lookup(pairs, phrases, ["first", "second"]).select("page_id", "key", "rest")
+    checked = lookup(met, pages, "page_id").where(F.size(F.array_except("rest", "words")) == 0)
+    return checked.select("key", "page_id", "in_degree")
