@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linklore.graph.blocks import FORWARD, LinkBlocks
 from linklore.graph.iteration import EdgeIndex, advance
 from linklore.links.degrees import link_counts
-from linklore.operators.joins import Members, flag_members, lookup
+from linklore.operators.joins import Members, flag_members
 from linklore.operators.links import all_pages, distinct_links, link_edges, reversed_edges
-from linklore.operators.statistics import count_by
 from linklore.plans.materialize import Materialized, materialize
 
 DAMPING = 0.85
@@ -28,42 +29,31 @@ def page_rank(
     ``league``, on one of its members. If no member is a page there are no rows.
     """
     lines = materialize(adjacency).df
-    counted = link_counts(lines)
+    counted = link_counts(lines).selectExpr("page_id", "out_degree AS weight")
     if league is None:
-        flagged, may_get_nothing = counted.withColumn("restarts", F.lit(True)), "in_degree = 0"
+        flagged = counted.withColumn("restarts", F.lit(True))
     else:
-        flagged, may_get_nothing = flag_members(counted, "page_id", league, "restarts"), "restarts"
-    pages = materialize(flagged, n_restarts=F.count_if("restarts"))
+        flagged = flag_members(counted, "page_id", league, "restarts")
+    pages = materialize(flagged, n_restarts=F.count_if("restarts"), n_links=F.sum("weight"))
     n_restarts = pages.metrics["n_restarts"]
-    start = pages.df.where("restarts").selectExpr("page_id", "0D AS inflow")
     if not n_restarts:
-        return start.toDF("page_id", "score")
-
-    # The state is only what flows into each page over links. The rest of all scores, which are scaled to
-    # add up to the number of restart pages, restarts. A loop that carries nothing keeps those in the state.
-    loops = pages.df.where(may_get_nothing).selectExpr("page_id", "page_id", "0D", "restarts")
-    state, restart_score = materialize(start), 1.0
-    with EdgeIndex(_link_shares(lines, pages).union(loops)) as index:
-        for _ in range(iterations):
-            inflow = F.sum(F.col("share") * _score(damping, restart_score)).alias("inflow")
-            received = index.follow(state.df).groupBy("page_id").agg(inflow)
-            state = advance(state, received, total=F.sum("inflow"))
-            restart_score = 1 - damping * state.metrics["total"] / n_restarts
-    settled = pages.df.join(state.df, "page_id", "left").fillna(0.0, ["inflow"])
-    return settled.select("page_id", (_score(damping, restart_score) / n_restarts).alias("score"))
-
-
-def _link_shares(lines: DataFrame, pages: Materialized) -> DataFrame:
-    """``(src, dst, share, restarts)``: each target's share of the source's links, and the source's flag."""
-    links = count_by(link_edges(lines), "src", "dst", out="n_links")
-    sources = pages.df.selectExpr("page_id AS src", "out_degree", "restarts")
-    described = lookup(links, sources, "src", row_count="out_degree", summary_of=pages)
-    return described.selectExpr("src", "dst", "n_links / out_degree AS share", "restarts")
-
-
-def _score(damping: float, restart_score: float) -> Column:
-    # Inside an array the changing constant stays out of the generated code, which is then reused.
-    return damping * F.col("inflow") + F.lit([0.0, restart_score])[F.col("restarts").cast("int")]
+        return pages.df.where("restarts").selectExpr("page_id", "0D AS score")
+
+    # Scores are scaled to add up to the number of restart pages. Whatever does not follow a link restarts.
+    def scores(inflow: np.ndarray, total: np.ndarray, block: dict[str, np.ndarray]) -> np.ndarray:
+        return damping * inflow + block["restarts"] * (1 - damping * total / n_restarts)
+
+    def per_link(inflow: np.ndarray, total: np.ndarray, block: dict[str, np.ndarray]) -> np.ndarray:
+        return scores(inflow, total, block) / np.maximum(block["weight"], 1)
+
+    settled = pages.df.withColumn("score", F.col("restarts").cast("double"))
+    if iterations > 0:
+        with LinkBlocks(link_edges(lines), pages.metrics["n_links"], pages) as blocks:
+            state = blocks.pack(settled.selectExpr("page_id", "score / greatest(weight, 1) AS share"))
+            state = blocks.propagate(state, [FORWARD] * (iterations - 1), per_link)
+            state = blocks.propagate(state, [FORWARD], scores)
+            settled = advance(state, blocks.unpack([state], ["score"])).df
+    return settled.select("page_id", (F.col("score") / n_restarts).alias("score"))
 
 
 def hubs_and_authorities(adjacency: DataFrame, iterations: int = 10) -> DataFrame:
