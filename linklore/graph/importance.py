@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linklore.graph.blocks import FORWARD, LinkBlocks
-from linklore.graph.iteration import EdgeIndex, advance
+from linklore.graph.blocks import BACKWARD, FORWARD, LinkBlocks
+from linklore.graph.iteration import advance
 from linklore.links.degrees import link_counts
 from linklore.operators.joins import Members, flag_members
-from linklore.operators.links import all_pages, distinct_links, link_edges, reversed_edges
-from linklore.plans.materialize import Materialized, materialize
+from linklore.operators.links import all_pages, distinct_links, link_edges
+from linklore.plans.materialize import materialize
 
 DAMPING = 0.85
 
@@ -63,25 +63,18 @@ def hubs_and_authorities(adjacency: DataFrame, iterations: int = 10) -> DataFram
     """
     lines = materialize(adjacency).df
     links = materialize(distinct_links(lines))
-    total = F.sum("score")
-    hubs = materialize(links.df.selectExpr("src AS page_id", "1D AS score").distinct(), total=total)
-    with EdgeIndex(links) as forward, EdgeIndex(reversed_edges(links.df)) as backward:
-        # Scaling changes no ratio, so the authorities are stored and scaled only the last time.
-        for _ in range(iterations - 1):
-            hubs = advance(hubs, _pass_on(backward, _pass_on(forward, _scaled(hubs))), total=total)
-        authorities = advance(hubs, _pass_on(forward, _scaled(hubs)), total=total)
-        hubs = materialize(_pass_on(backward, authorities.df), total=total)
-    return (
-        all_pages(lines)
-        .join(_scaled(hubs).toDF("page_id", "hub"), "page_id", "left")
-        .join(_scaled(authorities).toDF("page_id", "authority"), "page_id", "left")
-        .fillna(0.0, ["hub", "authority"])
-    )
-
-
-def _pass_on(index: EdgeIndex, scores: DataFrame) -> DataFrame:
-    return index.follow(scores).groupBy("page_id").agg(F.sum("score").alias("score"))
-
-
-def _scaled(scores: Materialized) -> DataFrame:
-    return scores.df.withColumn("score", F.col("score") / (scores.metrics["total"] or 1))
+    pages = materialize(all_pages(lines).withColumn("weight", F.lit(1.0)))
+
+    # Scaling changes no ratio, so until the end it only has to keep the scores within range.
+    def in_range(sums: np.ndarray, total: np.ndarray, _block: dict[str, np.ndarray]) -> np.ndarray:
+        return sums / np.where(total > 0, total, 1)
+
+    with LinkBlocks(links.df, links.rows, pages) as blocks:
+        directions = [FORWARD, BACKWARD] * (iterations - 1) + [FORWARD]
+        state = blocks.propagate(blocks.pack(pages.df), directions, in_range)
+        authorities = materialize(state.df)
+        hubs = blocks.propagate(state, [BACKWARD], in_range)
+        kinds = ["hub", "authority"]
+        totals = {kind: F.sum(kind) for kind in kinds}
+        scores = materialize(blocks.unpack([hubs, authorities], kinds), **totals)
+    return scores.df.withColumns({kind: F.col(kind) / (scores.metrics[kind] or 1) for kind in kinds})

@@ -14,3 +14,10 @@ def test_page_rank_stores_no_row_per_page_and_step(spark, stored_tables):
     scores = by_key(importance.page_rank(adjacency_of(spark, LINES)))
     assert scores == pytest.approx(brute_force.page_rank(GRAPH, GRAPH), rel=1e-9)
     assert len(stored_tables) < 10
+
+
+def test_hub_scores_store_no_row_per_page_and_step(spark, stored_tables):
+    scores = importance.hubs_and_authorities(adjacency_of(spark, LINES))
+    for kind, expected in zip(["hub", "authority"], brute_force.hubs_and_authorities(GRAPH), strict=True):
+        assert by_key(scores.select("page_id", kind)) == pytest.approx(expected, rel=1e-9)
+    assert len(stored_tables) < 10
