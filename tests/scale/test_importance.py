@@ -16,6 +16,12 @@ def test_page_rank_stores_no_row_per_page_and_step(spark, stored_tables):
     assert len(stored_tables) < 10
 
 
+def test_league_page_rank_stores_no_row_per_page_and_step(spark, stored_tables):
+    scores = by_key(importance.page_rank(adjacency_of(spark, LINES), [2, 6, 7]))
+    assert scores == pytest.approx(brute_force.page_rank(GRAPH, {2, 6}), rel=1e-9)
+    assert len(stored_tables) < 10
+
+
 def test_hub_scores_store_no_row_per_page_and_step(spark, stored_tables):
     scores = importance.hubs_and_authorities(adjacency_of(spark, LINES))
     for kind, expected in zip(["hub", "authority"], brute_force.hubs_and_authorities(GRAPH), strict=True):
