@@ -13,12 +13,16 @@ from linklore.models.holdout import is_held_out_page
 from linklore.models.spreading import spread_labels
 from linklore.operators.joins import lookup
 from linklore.operators.links import all_pages, neighbour_pairs
+from linklore.operators.sequences import along_order
 from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
-from linklore.plans.materialize import materialize
+from linklore.plans.materialize import Materialized, materialize
+from linklore.plans.parallelism import dealt_out
 
 # How many imagined sightings, spread like the topics themselves, are added to each word's counts.
 WORD_SMOOTHING = 4.0
+TOPICS_PER_ROW = 16
+MILLIONTHS = 10**6
 
 
 def title_topic_classifier(titles: DataFrame, rules: WordRules, topics: DataFrame) -> DataFrame:
@@ -35,17 +39,17 @@ def title_topic_classifier(titles: DataFrame, rules: WordRules, topics: DataFram
         count_by(held.df.join(training, "page_id"), "word", "topic"), total=F.sum("cnt")
     )
     share = (F.sum("cnt") / F.lit(sightings.metrics["total"])).alias("share")
-    per_topic = sightings.df.groupBy("topic").agg(share).join(sizes.df, "topic")
+    in_order = along_order(sizes, ["topic"], running_sums={"number": F.lit(1)})
+    numbered = materialize(sightings.df.groupBy("topic").agg(share).join(in_order, "topic"))
     evidence = F.log1p(F.col("cnt") / (WORD_SMOOTHING * F.col("share")))
     # Fixed-point sums do not depend on their order, so equal titles always get equal scores.
-    model = lookup(sightings.df, per_topic, "topic").select(
-        "word", "topic", "n_pages", evidence.cast("decimal(8,6)").alias("evidence")
-    )
-    advantage = F.sum("evidence") + F.log(F.max("n_pages") / fallback_size)
+    fixed = (evidence.cast("decimal(8,6)") * MILLIONTHS).cast("long").alias("evidence")
+    model = lookup(sightings.df, numbered, "topic").select("word", "number", fixed)
+    sums = _evidence_per_title(held, model, min(max(sizes.rows, 1), TOPICS_PER_ROW))
+    advantage = F.col("evidence") / MILLIONTHS + F.log(F.col("n_pages") / fallback_size)
     predictions = (
-        lookup(held, model, "word")
-        .groupBy("page_id", "topic")
-        .agg(advantage.alias("advantage"))
+        lookup(sums, numbered, "number")
+        .withColumn("advantage", advantage)
         .where("advantage > 0")
         .groupBy("page_id")
         .agg(F.max(F.struct("advantage", "topic"))["topic"].alias("predicted_topic"))
@@ -53,6 +57,21 @@ def title_topic_classifier(titles: DataFrame, rules: WordRules, topics: DataFram
     return _for_every_page(titles, predictions, fallback, topics)
 
 
+def _evidence_per_title(held: Materialized, model: DataFrame, width: int) -> DataFrame:
+    """Add up the ``evidence`` of each page's words by topic ``number``, ``width`` topics to a row."""
+    columns = [f"evidence_{place}" for place in range(width)]
+    cells = (f"sum(if((number - 1) % {width} = {i}, evidence, 0)) {name}" for i, name in enumerate(columns))
+    wide = model.groupBy("word", F.expr(f"(number - 1) div {width} AS part")).agg(*map(F.expr, cells))
+    return (
+        dealt_out(lookup(held, wide, "word").drop("word"), "page_id")
+        .groupBy("page_id", "part")
+        .agg(F.array(*map(F.sum, columns)).alias("sums"))
+        .select("page_id", "part", F.posexplode("sums").alias("place", "evidence"))
+        .where("evidence > 0")
+        .selectExpr("page_id", f"part * {width} + place + 1 AS number", "evidence")
+    )
+
+
 def link_topic_classifier(adjacency: DataFrame, topics: DataFrame, passes: int = 3) -> DataFrame:
     """Classify every page of the graph by spreading the training labels along the links.
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from linklore.plans.settings import parse_bytes
+from linklore.plans.settings import parse_bytes, shuffle_partitions
 
 MIN_BYTES_PER_TASK = 256 * 1024
 
@@ -28,6 +28,15 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 else df
 
 
+def dealt_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows to all partitions, ahead of an aggregate by ``keys`` that few of them share.
+
+    Left to itself, Spark first aggregates within each task of the scan, and later merges partitions by
+    their compressed size. Either way one task holds millions of groups, and next to nothing is saved.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the other's idle cores.
 
