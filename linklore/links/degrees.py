@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from linklore.operators.links import link_weights
 from linklore.operators.sequences import along_order
 from linklore.operators.statistics import count_by
+from linklore.plans.parallelism import dealt_out
 
 
 def page_degrees(adjacency: DataFrame) -> DataFrame:
     """Every page's links in and out, the distinct pages at their other ends, and ``has_line``."""
     # A line without targets leaves a pair whose dst is null.
     each_link = adjacency.select(F.col("page_id").alias("src"), F.explode_outer("links").alias("dst"))
-    pairs = each_link.groupBy("src", "dst").agg(F.count("dst").alias("n"))
+    pairs = dealt_out(each_link, "src", "dst").groupBy("src", "dst").agg(F.count("dst").alias("n"))
     ends = pairs.select("n", F.posexplode(F.array("src", "dst")).alias("end", "page_id"))
     n, is_source = F.col("n"), F.col("end") == 0
     return (
