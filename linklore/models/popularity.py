@@ -11,6 +11,7 @@ from linklore.models.holdout import is_held_out_page
 from linklore.operators.links import link_edges
 from linklore.operators.statistics import count_by
 from linklore.plans.materialize import materialize
+from linklore.plans.parallelism import dealt_out
 
 # Counts at which the fitted curve may bend. It is flat beyond the last, which tames giant pages.
 KNOTS = (1, 2, 4, 8, 16, 32, 64)
@@ -44,7 +45,7 @@ def _link_profile(adjacency: DataFrame) -> DataFrame:
 
     A self-link is an in-link, so it is left out of the two counts that the model sees.
     """
-    pairs = count_by(link_edges(adjacency), "src", "dst")
+    pairs = count_by(dealt_out(link_edges(adjacency), "src", "dst"), "src", "dst")
     ends = pairs.select("*", F.posexplode(F.array("src", "dst")).alias("end", "page_id"))
     outward = (F.col("end") == 0) & (F.col("src") != F.col("dst"))
     return ends.groupBy("page_id").agg(

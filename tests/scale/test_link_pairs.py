@@ -8,6 +8,7 @@ from linklore.catalog import named_queries
 
 QUERIES = [
     "page_degrees",
+    "popularity_model",
 ]
 
 
