@@ -12,6 +12,7 @@ from linklore.operators.ranking import DEFAULT_TOP_N, top_n_per_group
 from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
 from linklore.plans.materialize import Materialized, materialize
+from linklore.plans.parallelism import dealt_out
 
 
 def league_scorecard(adjacency: DataFrame, members: DataFrame) -> DataFrame:
@@ -20,9 +21,8 @@ def league_scorecard(adjacency: DataFrame, members: DataFrame) -> DataFrame:
     known = listed.df.where("page_id IS NOT NULL")
     leagues_per_page = materialize(count_by(known, "page_id", out="n_leagues"))
     links = link_edges(adjacency).select("src", F.col("dst").alias("page_id"))
-    to_members = materialize(
-        count_by(lookup(links, leagues_per_page, "page_id"), "src", "page_id", "n_leagues")
-    )
+    found = dealt_out(lookup(links, leagues_per_page, "page_id"), "src", "page_id")
+    to_members = materialize(count_by(found, "src", "page_id", "n_leagues"))
 
     in_degrees = to_members.df.groupBy("page_id").agg(F.sum("cnt").alias("in_degree"))
     linked_member = F.when(F.col("in_degree") > 0, F.struct("in_degree", "page_id"))

@@ -9,6 +9,7 @@ from linklore.catalog import named_queries
 QUERIES = [
     "page_degrees",
     "popularity_model",
+    "league_scorecard",
 ]
 
 
