@@ -11,6 +11,7 @@ from linklore.operators.links import link_edges
 from linklore.operators.sequences import along_order
 from linklore.operators.statistics import count_by
 from linklore.plans.materialize import materialize
+from linklore.plans.parallelism import dealt_out
 from linklore.sources.crawl import Crawl
 from linklore.sources.dump import export_dump
 from linklore.sources.folders import SaveMode, publishing
@@ -50,10 +51,11 @@ def _title_lines(titles: DataFrame, latest: DataFrame) -> DataFrame:
 def _link_lines(adjacency: DataFrame, changes: DataFrame, deleted: DataFrame) -> DataFrame:
     edits = changes.where(feeds.is_usable_link_change()).select("src", "dst", "link_count", *feeds.EDIT_ORDER)
     # The dump's rows have no time, and so lose to every edit.
-    settings = count_by(link_edges(adjacency), "src", "dst", out="link_count").unionByName(edits, True)
+    in_dump = count_by(dealt_out(link_edges(adjacency), "src", "dst"), "src", "dst", out="link_count")
+    settings = in_dump.unionByName(edits, True)
     writable = (F.least("src", "dst") >= 0) & (F.greatest("src", "dst") <= GREATEST_ID)
     remaining = (
-        feeds.latest_changes(settings.where(writable), ["src", "dst"])
+        feeds.latest_changes(dealt_out(settings.where(writable), "src", "dst"), ["src", "dst"])
         .where("link_count > 0")
         .join(deleted.toDF("dst"), "dst", "left_anti")
         .selectExpr("src AS page_id", "dst", "link_count")
@@ -62,7 +64,7 @@ def _link_lines(adjacency: DataFrame, changes: DataFrame, deleted: DataFrame) ->
     pieces = _pieces(remaining).unionByName(declared, True).join(deleted, "page_id", "left_anti")
     targets = F.flatten(F.sort_array(F.collect_list("targets")))
     line = F.rtrim(F.concat(F.col("page_id").cast("string"), F.lit(": "), spaced(targets)))
-    return pieces.groupBy("page_id", "block_no").agg(line.alias("line"))
+    return dealt_out(pieces, "page_id", "block_no").groupBy("page_id", "block_no").agg(line.alias("line"))
 
 
 def _pieces(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ QUERIES = [
     "page_degrees",
     "popularity_model",
     "league_scorecard",
+    "publish_next_dump",
 ]
 
 
