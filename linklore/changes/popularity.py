@@ -13,6 +13,7 @@ from linklore.operators.ranking import competition_rank, score_ranks
 from linklore.operators.sequences import along_order
 from linklore.operators.statistics import count_by
 from linklore.plans.materialize import materialize
+from linklore.plans.parallelism import dealt_out
 
 
 def in_degree_changes(adjacency: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def in_degree_changes(adjacency: DataFrame, changes: DataFrame) -> DataFrame:
     edited = latest.select("src", F.col("dst").alias("page_id"), "link_count")
     mentions = link_weights(adjacency.select("page_id", "links", F.col("page_id").alias("src")))
     pairs = (
-        mentions.unionByName(edited, allowMissingColumns=True)
+        dealt_out(mentions.unionByName(edited, allowMissingColumns=True), "src", "page_id")
         .groupBy("src", "page_id")
         .agg(
             F.count_if(F.col("weight") > 0).alias("in_dump"),

@@ -11,6 +11,7 @@ QUERIES = [
     "popularity_model",
     "league_scorecard",
     "publish_next_dump",
+    "orphan_changes",
 ]
 
 
@@ -26,5 +27,7 @@ def test_no_task_groups_the_links_of_a_whole_file(spark, tiny_dir, name, monkeyp
 
     monkeypatch.setattr(frame_type, "observe", explained)
     named_queries()[name](spark, tiny_dir).explain()
-    by_link = r"Exchange hashpartitioning\(src#\w+, (?:dst|page_id)#[^)]*\), (\w+)"
+    # For orphan changes, (src, dst) is the key of the edits, which do shrink before their shuffle.
+    target = "page_id" if name == "orphan_changes" else "dst|page_id"
+    by_link = rf"Exchange hashpartitioning\(src#\w+, (?:{target})#[^)]*\), (\w+)"
     assert set(re.findall(by_link, capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
