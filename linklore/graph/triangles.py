@@ -37,20 +37,29 @@ def _triangle_counts(pairs: DataFrame, degrees: Materialized) -> DataFrame:
     """Find each triangle once, from its corner with the fewest neighbours.
 
     A page lists only its better-connected neighbours, of which there are at most sqrt(2 * edges) even
-    for the greatest hub. The third corners of an edge are then the overlap of two such lists.
+    for the greatest hub. The third corners of an edge are then the overlap of two such lists. Lists
+    are in ascending order of connection, so an edge need only carry the part beyond its own upper end.
     """
     src, dst, upward = F.col("src"), F.col("dst"), F.col("src_label") <= F.col("dst_label")
+    upper = F.struct(F.greatest("src_label", "dst_label"), F.when(upward, dst).otherwise(src).alias("page"))
     uphill = materialize(
         label_ends(pairs, degrees, label="n_neighbours", degree="n_neighbours")
         .groupBy(F.when(upward, src).otherwise(dst).alias("page_id"))
         .agg(
-            F.collect_list(F.when(upward, dst).otherwise(src)).alias("above"),
+            F.sort_array(F.collect_list(upper))["page"].alias("above"),
             (F.min(F.least("src_label", "dst_label")) - F.count("*")).alias("n_below"),
         )
     )
-    edges = uphill.df.selectExpr("page_id AS lowest", "above AS above_lowest", "explode(above) AS page_id")
-    closed = lookup(edges, uphill, "page_id", row_count="n_below").select(
+    closed = lookup(_open_corners(uphill.df), uphill, "page_id", row_count="n_below").select(
         "lowest", "page_id", F.explode(F.array_intersect("above_lowest", "above")).alias("highest")
     )
     corners = closed.select(F.explode(F.array("lowest", "page_id", "highest")).alias("page_id"))
     return corners.groupBy("page_id").agg(F.count("*").alias("n_triangles"))
+
+
+def _open_corners(uphill: DataFrame) -> DataFrame:
+    """``(lowest, page_id, above_lowest)``: each edge with the pages that could be its highest corner."""
+    edges = uphill.selectExpr("page_id AS lowest", "above", "posexplode(above) AS (place, page_id)")
+    return edges.where("place + 1 < size(above)").selectExpr(
+        "lowest", "page_id", "slice(above, place + 2, size(above)) AS above_lowest"
+    )
