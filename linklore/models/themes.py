@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from itertools import zip_longest
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklore.functions.arrays import collect_by_pos
-from linklore.graph.iteration import advance
-from linklore.operators.joins import lookup
+from linklore.models.mixture import TitleBlocks
 from linklore.operators.ranking import top_n, top_n_per_group
 from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
-from linklore.plans.materialize import Materialized, materialize
-
-WORD_SMOOTHING = 0.3
+from linklore.plans.materialize import materialize
 
 
 def title_clusters(
@@ -29,69 +23,25 @@ def title_clusters(
     probability of the page's likeliest theme, and ``theme_words`` are that theme's most typical words,
     joined by spaces. All three are null for a title without words.
     """
-    themes = [f"theme_{number}" for number in range(n_themes)]
-    pages = materialize(rules.word_lists(titles).withColumn("words", F.array_distinct("words"))).df
-    held = pages.select("page_id", F.explode("words").alias("word"))
-
-    totals = {theme: F.sum(theme) for theme in themes}
-    weights = materialize(_word_weights(_seed_shares(pages, held, themes), themes), **totals)
-    for _ in range(iterations):
-        shares = pages.join(_theme_shares(held, weights, themes), "page_id")
-        weights = advance(weights, _word_weights(shares, themes), **totals)
-
-    confidence = F.array_max(F.array(*themes))
-    theme_id = F.array_position(F.array(*themes), confidence) - 1
-    chosen = _theme_shares(held, weights, themes).select(
-        "page_id", theme_id.alias("theme_id"), confidence.alias("confidence")
-    )
+    word_lists = rules.word_lists(titles).withColumn("words", F.array_distinct("words"))
+    pages = materialize(word_lists, n_held=F.sum(F.array_size("words")))
+    seeds = _seed_words(pages.df, n_themes)
+    with TitleBlocks(pages, pages.metrics["n_held"] or 0, n_themes) as blocks:
+        vocabulary = blocks.fit(seeds, iterations)
+        chosen = materialize(blocks.likeliest_themes(vocabulary)).df
+        typical = _typical_words(blocks.leading_words(vocabulary, n_words), n_words)
     # The descriptions have one short row per theme.
-    described = chosen.join(F.broadcast(_typical_words(weights.df, themes, n_words)), "theme_id")
-    return pages.join(described, "page_id", "left").select(
-        "page_id", "theme_id", "confidence", "theme_words"
-    )
-
-
-def _seed_shares(pages: DataFrame, held: DataFrame, themes: list[str]) -> DataFrame:
-    """Start each theme with the pages that hold one of the commonest words; with none if words run out."""
-    commonest = top_n(count_by(held, "word"), "cnt", "word", len(themes)).collect()
-    seeds = zip_longest(themes, (row.word for row in reversed(commonest)))
-    shares = {
-        theme: F.array_contains("words", F.lit(word).cast("string")).cast("double") for theme, word in seeds
-    }
-    return pages.withColumns(shares).fillna(0.0, themes)
-
-
-def _word_weights(shares: DataFrame, themes: list[str]) -> DataFrame:
-    """Each word's ``n_titles``, and how many of them each theme accounts for."""
-    return (
-        shares.withColumn("word", F.explode("words"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_titles"), *(F.sum(theme).alias(theme) for theme in themes))
-    )
-
-
-def _theme_shares(held: DataFrame, weights: Materialized, themes: list[str]) -> DataFrame:
-    """For each page with words, the probability of each theme."""
-    smoothing_mass = WORD_SMOOTHING * max(weights.rows, 1)
+    described = chosen.join(F.broadcast(typical), "theme_id", "left")
+    return described.select("page_id", "theme_id", "confidence", "theme_words")
 
-    def log_likelihood(theme: str) -> str:
-        mass = (weights.metrics[theme] or 0) + smoothing_mass
-        return f"sum(ln({theme} + {WORD_SMOOTHING}D)) - count(*) * ({math.log(mass)}D) AS {theme}"
 
-    scores = (
-        lookup(held, weights, "word", row_count="n_titles")
-        .groupBy("page_id")
-        .agg(*(F.expr(log_likelihood(theme)) for theme in themes))
-        .withColumn("best", F.array_max(F.array(*themes)))
-    )
-    odds = scores.selectExpr("page_id", *(f"exp({theme} - best) AS {theme}" for theme in themes))
-    odds = odds.withColumn("total", F.expr(" + ".join(themes)))
-    return odds.selectExpr("page_id", *(f"{theme} / total AS {theme}" for theme in themes))
+def _seed_words(pages: DataFrame, n_themes: int) -> list[str]:
+    """The commonest words in order, one for each theme until words run out."""
+    held = pages.select(F.explode("words").alias("word"))
+    return [row.word for row in reversed(top_n(count_by(held, "word"), "cnt", "word", n_themes).collect())]
 
 
-def _typical_words(weights: DataFrame, themes: list[str], n_words: int) -> DataFrame:
-    """Each theme's words that are both frequent in it and rare outside it."""
-    rows = weights.select("word", "n_titles", F.posexplode(F.array(*themes)).alias("theme_id", "weight"))
-    scored = rows.withColumn("score", F.col("weight") * F.col("weight") / F.col("n_titles"))
+def _typical_words(scored: DataFrame, n_words: int) -> DataFrame:
+    """Each theme's words with the highest ``score``, the best first."""
     best = top_n_per_group(scored, "theme_id", "score", "word", n_words)
     return best.groupBy("theme_id").agg(F.array_join(collect_by_pos("word"), " ").alias("theme_words"))
