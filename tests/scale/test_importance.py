@@ -27,3 +27,18 @@ def test_hub_scores_store_no_row_per_page_and_step(spark, stored_tables):
     for kind, expected in zip(["hub", "authority"], brute_force.hubs_and_authorities(GRAPH), strict=True):
         assert by_key(scores.select("page_id", kind)) == pytest.approx(expected, rel=1e-9)
     assert len(stored_tables) < 10
+
+
+def test_scores_far_from_the_league_take_next_to_no_room(spark, stored_tables):
+    ring = spark.range(20_000).selectExpr("id AS page_id", "array((id + 1) % 20000) AS links")
+    scores = by_key(importance.page_rank(ring, [0], iterations=2).where("score > 0"))
+    assert scores == pytest.approx({0: 0.15, 1: 0.15 * 0.85, 2: 0.85**2}, rel=1e-9)
+    assert max(table.size_bytes for table in stored_tables if "data" in table.df.columns) < 20_000
+
+
+def test_many_blocks_and_bundles_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("linklore.graph.blocks.BLOCK_BYTES", 1_000)
+    graph = {page: [0, 0, page * page % 50] for page in range(1, 50)} | {0: [*range(52)], 50: [], 51: []}
+    lines = [f"{page}: {' '.join(map(str, targets))}" for page, targets in graph.items()]
+    scores = by_key(importance.page_rank(adjacency_of(spark, lines), [3, 51]))
+    assert scores == pytest.approx(brute_force.page_rank(graph, {3, 51}), rel=1e-9)
