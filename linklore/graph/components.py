@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linklore.graph.contraction import connected_components
+from linklore.graph.flooding import Merge, merge_around_hub
 from linklore.graph.forwarding import resolve_forwarding_pages
 from linklore.graph.iteration import EdgeIndex, advance, label_ends, name_groups, until_settled
 from linklore.graph.search import search_levels
@@ -35,18 +36,21 @@ def strong_components(adjacency: DataFrame) -> DataFrame:
     """``(page_id, component_id, component_size, region)``: the pages that all reach each other.
 
     The largest component is the ``core``. Other pages reach it (``in``), are reached from it
-    (``out``) or neither (``other``). Chains of pages are contracted first, in logarithmically many steps.
-    One search in both directions from a well-connected page then takes out the giant component that link
-    graphs have; the small remainder is split by colouring.
+    (``out``) or neither (``other``). The bulk of the giant component that link graphs have is first merged
+    into one page, which leaves few links. Chains of pages are then contracted, in logarithmically many
+    steps. One search in both directions completes the giant; the small remainder is split by colouring.
     """
-    lines = materialize(adjacency).df
+    merge = merge_around_hub(adjacency)
+    lines = merge.adjacency
     links = materialize(distinct_links(lines)).df
     ends = _two_way(links).select("src", "open").union(lines.select("page_id", F.lit(0)))
     n_out, n_in = (F.count_if(F.col("open") == direction) for direction in (FORWARD, BACKWARD))
     counts = (n_in + n_out).alias("degree"), F.least(n_in, n_out).alias("through")
+    is_hub = F.col("page_id") == merge.hub
+    stands_for = F.when(is_hub, merge.size)
     pages = materialize(
         ends.groupBy(F.col("src").alias("page_id")).agg(*counts),
-        pivot=F.max(F.struct("through", "page_id"))["page_id"],
+        pivot=F.max(F.struct(F.greatest("through", stands_for), "page_id"))["page_id"],
     )
     pivot = pages.metrics["pivot"]
     nodes, edges = _without_chains(pages.df, links, pivot)
@@ -66,16 +70,38 @@ def strong_components(adjacency: DataFrame) -> DataFrame:
     on_cycle = F.when(F.col("closed") | (F.col("n_nodes") > 1), F.col("group"))
     expanded = lookup(nodes, solved, "node").withColumn("label", F.coalesce(on_cycle, "page_id"))
     named = name_groups(expanded.select("page_id", "label", "reached"), "component_id", "component_size")
+    named = _counting_merged(materialize(named).df, merge)
 
     core = named.orderBy(F.desc("component_size"), F.desc("component_id")).first()
     if core and core.reached != BOTH:
         nodes, edges = _without_chains(pages.df, links, core.page_id)
         reached = _reach(edges, nodes, core.page_id).df.selectExpr("page_id AS node", "reached")
         named = named.drop("reached").join(lookup(nodes, reached, "node"), "page_id")
+    if hub := named.where(is_hub).first():
+        merged = F.col("reached") == BOTH
+        settled = {
+            "component_id": F.when(merged, hub.component_id).otherwise(F.col("page_id")),
+            "component_size": F.when(merged, hub.component_size).otherwise(1),
+            "reached": F.col("reached").bitwiseAND(hub.reached),
+        }
+        named = named.select("page_id", *settled).unionByName(merge.settled.withColumns(settled))
     region = F.lit(list(REGIONS))[F.col("reached")].alias("region")
     return named.select("page_id", "component_id", "component_size", region)
 
 
+def _counting_merged(named: DataFrame, merge: Merge) -> DataFrame:
+    """Let the id and the size of the hub's component allow for the pages that the hub stands for."""
+    hub = named.where(F.col("page_id") == merge.hub).first()
+    if not hub:
+        return named
+    whole = {
+        "component_id": min(hub.component_id, merge.least_id),
+        "component_size": hub.component_size + merge.size - 1,
+    }
+    with_hub = F.col("component_id") == hub.component_id
+    return named.withColumns({name: F.when(with_hub, whole[name]).otherwise(F.col(name)) for name in whole})
+
+
 def _without_chains(pages: DataFrame, links: DataFrame, origin: int | None) -> tuple[Materialized, DataFrame]:
     """Give each page its ``node``, and return the links between nodes.
 
