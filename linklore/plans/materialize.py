@@ -49,6 +49,10 @@ class Materialized:
         """Whether the rows are too few for any key to be hot, even if they all share one."""
         return self.rows <= hot_key_rows(self.df.sparkSession)
 
+    def projected(self, *expressions: str) -> Materialized:
+        """The same rows as SQL ``expressions`` of about their width, without storing them again."""
+        return Materialized(self.df.selectExpr(*expressions), self.rows, self.size_bytes, {}, self.path)
+
     def release(self) -> None:
         """Free the scratch files early. Nothing may read ``df`` afterwards."""
         Folder(self.df.sparkSession, self.path).remove()
@@ -143,6 +147,39 @@ def materialize(df: DataFrame, **metrics: Column) -> Materialized:
     return Materialized(stored, rows, size, figures, path)
 
 
+def materialize_apart(df: DataFrame, *conditions: Column) -> list[Materialized]:
+    """Store ``df`` in one pass as a table per condition, and a last one of the rows that meet none.
+
+    A row goes to the first condition that it meets. Whoever needs one kind of row then reads no others.
+    """
+    spark, schema = df.sparkSession, df.schema
+    path = scratch_path(spark, "tables")
+    folders = [Folder(spark, f"{path}/_part={number}") for number in range(len(conditions) + 1)]
+    if scope := _current_scope.get():
+        scope.paths.update(folder.path for folder in folders)
+    part = F.coalesce(*(F.when(met, number) for number, met in enumerate([*conditions, F.lit(True)])))
+    payload = _total([_payload_bytes(_column(field.name), field.dataType) for field in schema])
+    within = [F.col("_part") == number for number in range(len(folders))]
+    observation = Observation()
+    observed = df.withColumn("_part", part).observe(
+        observation,
+        *(F.count_if(own).alias(f"rows_{number}") for number, own in enumerate(within)),
+        *(F.sum(F.when(own, payload)).alias(f"payload_{number}") for number, own in enumerate(within)),
+    )
+    # With a writer to spare, Spark does not sort the rows by their part first.
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(folders) + 1)}
+    with overriding(spark, FREE_SHUFFLE_FILES | writers):
+        observed.write.options(**WRITE_OPTIONS).partitionBy("_part").parquet(path)
+    figures, tables = observation.get, []
+    for number, folder in enumerate(folders):
+        folder.create()
+        rows = figures[f"rows_{number}"]
+        size = rows * FIELD_BYTES * (len(schema) + 1) + (figures[f"payload_{number}"] or 0)
+        stored = spark.read.schema(schema).parquet(folder.path)
+        tables.append(Materialized(stored, rows, size, {}, folder.path))
+    return tables
+
+
 def materialized(table: DataFrame | Materialized) -> Materialized:
     """``table`` itself if it is stored already, else its stored form."""
     return table if isinstance(table, Materialized) else materialize(table)

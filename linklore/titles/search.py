@@ -12,7 +12,7 @@ from linklore.operators.ranking import top_n_per_group
 from linklore.operators.sequences import sorted_blocks
 from linklore.operators.statistics import count_by
 from linklore.operators.words import WordRules
-from linklore.plans.materialize import Materialized, materialize
+from linklore.plans.materialize import Materialized, materialize, materialize_apart, read_together
 
 # A title with more different words is fetched again, instead of travelling with each pair of them.
 MAX_CARRIED_WORDS = 16
@@ -70,41 +70,65 @@ def title_search(
 
     Searches with the same words are answered once. A search meets only the titles that hold its two
     rarest words, so a common word pairs nothing up unless it is all that was asked for. The other words are
-    checked where the two meet, so that only true matches are stored.
+    checked where the two meet, so that only true matches are stored. Titles and searches are stored
+    apart by their number of words, so that each step reads only those that it can use.
     """
     distinct_words = F.array_sort(F.array_distinct("words"))
     listed = rules.word_lists(searches.select("search_id", "line").toDF("page_id", "line").distinct())
     asked = materialize(listed.select("page_id", distinct_words).toDF("search_id", "wanted"))
-    pages = materialize(
+    n_words = F.size("words")
+    pairless, short, long = materialize_apart(
         with_in_degree(rules.word_lists(titles).withColumn("words", distinct_words), adjacency),
-        n_long=F.count_if(F.size("words") > MAX_CARRIED_WORDS),
+        n_words < 2,
+        n_words <= MAX_CARRIED_WORDS,
     )
-    postings = pages.df.select("page_id", "in_degree", F.explode("words").alias("first"))
+    pages = read_together([pairless, short, long])
+    postings = pages.select("page_id", "in_degree", F.explode("words").alias("first"))
 
-    each_word = asked.df.select("wanted").distinct().withColumn("first", F.explode("wanted"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("cnt", "first")))["first"].alias("rarest")
-    keys = materialize(
+    each_word = asked.df.select("wanted", F.explode("wanted").alias("first"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("cnt", "first")))["first"].alias("rarest")
+    one_word, phrases = materialize_apart(
         lookup(each_word, count_by(postings, "first"), "first")
         .groupBy("wanted")
         .agg(by_rarity, F.min("cnt").alias("n_matches"))
         .where("size(rarest) = size(wanted)")
-        .selectExpr("*", "rarest[0] AS first", "get(rarest, 1) AS second")
-        .withColumns({"rest": F.slice("rarest", 3, F.size("rarest")), "key": F.monotonically_increasing_id()})
-        .drop("rarest")
+        .select(F.monotonically_increasing_id().alias("key"), "rarest", "n_matches"),
+        F.size("rarest") == 1,
     )
-    one_word = keys.df.where("second IS NULL").select("key", "first", "n_matches")
-    simple = top_n_per_group(postings, "first", "in_degree", "page_id", n).join(one_word, "first")
-
-    phrases = materialize(keys.df.where("second IS NOT NULL").select("key", "first", "second", "rest"))
-    is_long = F.size("words") > MAX_CARRIED_WORDS
-    matches = _short_matches(pages.df.where(~is_long), phrases)
-    if pages.metrics["n_long"]:
-        matches = matches.union(_long_matches(pages.df.where(is_long), phrases))
+    answers = _word_answers(postings, one_word, n).unionByName(_phrase_answers(short, long, phrases, n))
+    return lookup(asked, answers, "wanted").select("search_id", "pos", "page_id", "in_degree", "n_matches")
+
+
+def _word_answers(postings: DataFrame, one_word: Materialized, n: int) -> DataFrame:
+    """The best holders of each word that is ``wanted`` on its own."""
+
+    def best(holders: DataFrame) -> DataFrame:
+        return top_n_per_group(holders, "first", "in_degree", "page_id", n)
+
+    words = one_word.projected("rarest[0] AS first", "n_matches")
+    # Words that nobody asked for are dropped before the ranking, unless that would shuffle all postings.
+    if words.fits_broadcast:
+        found = best(lookup(postings, words, "first"))
+    else:
+        found = best(postings).join(words.df, "first")
+    return found.withColumn("wanted", F.array("first")).drop("first")
+
+
+def _phrase_answers(short: Materialized, long: Materialized, phrases: Materialized, n: int) -> DataFrame:
+    """The best matches of each search for several ``wanted`` words."""
+    split = phrases.projected(
+        "key", "rarest[0] AS first", "rarest[1] AS second", "slice(rarest, 3, size(rarest)) AS rest"
+    )
+    matches = _short_matches(short.df, split)
+    if long.rows:
+        matches = matches.union(_long_matches(long, split))
     matches = materialize(matches).df
-    best = top_n_per_group(matches, "key", "in_degree", "page_id", n)
-    answers = best.join(count_by(matches, "key", out="n_matches"), "key").unionByName(simple.drop("first"))
-    keyed = materialize(lookup(asked, keys, "wanted").select("search_id", "key"))
-    return lookup(keyed, answers, "key").select("search_id", "pos", "page_id", "in_degree", "n_matches")
+    return (
+        top_n_per_group(matches, "key", "in_degree", "page_id", n)
+        .join(count_by(matches, "key", out="n_matches"), "key")
+        .join(phrases.df.select("key", F.sort_array("rarest").alias("wanted")), "key")
+        .drop("key")
+    )
 
 
 def _short_matches(pages: DataFrame, phrases: Materialized) -> DataFrame:
@@ -114,16 +138,16 @@ def _short_matches(pages: DataFrame, phrases: Materialized) -> DataFrame:
         .withColumn("low", F.explode(F.slice("words", 1, F.col("place"))))
         .withColumn("others", F.array_remove(F.array_remove("words", F.col("low")), F.col("high")))
     )
-    wanted = phrases.df.selectExpr("key", "rest", "least(first, second) low", "greatest(first, second) high")
-    met = lookup(pairs, wanted, ["low", "high"], summary_of=phrases)
+    wanted = phrases.projected("key", "rest", "least(first, second) low", "greatest(first, second) high")
+    met = lookup(pairs, wanted, ["low", "high"])
     # The third rarest word turns most titles away, far more cheaply than the full comparison.
     holds_rest = "array_contains(others, get(rest, 0)) AND size(array_except(rest, others)) = 0"
     return met.where(f"size(rest) = 0 OR ({holds_rest})").select("key", "page_id", "in_degree")
 
 
-def _long_matches(pages: DataFrame, phrases: Materialized) -> DataFrame:
+def _long_matches(pages: Materialized, phrases: Materialized) -> DataFrame:
     """Pair only those ``words`` of a title that are the rarest of some search with its other words."""
-    postings = pages.select("page_id", "words", F.explode("words").alias("first"))
+    postings = pages.df.select("page_id", "words", F.explode("words").alias("first"))
     anchored = lookup(postings, phrases.df.select("first").distinct(), "first", summary_of=phrases)
     pairs = anchored.select("page_id", "first", F.explode("words").alias("second"))
     met = lookup(pairs, phrases, ["first", "second"]).select("page_id", "key", "rest")

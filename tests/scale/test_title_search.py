@@ -1,9 +1,15 @@
 """Searches store neither the titles that they merely meet nor all holders of a single word."""
 
+import pytest
+
 from linklore.operators.words import WordRules
+from linklore.plans.settings import overriding
 from linklore.titles.search import title_search
+from tests.conftest import AS_IF_HUGE
 from tests.helpers import adjacency_of, frame, rows
 
+LONG_TITLE = "a b " + " ".join(f"w{number}" for number in range(20))
+
 
 def test_only_true_matches_of_phrases_are_stored(spark, stored_tables):
     long_title = "a b c d " + " ".join(f"w{number}" for number in range(20))
@@ -14,3 +20,26 @@ def test_only_true_matches_of_phrases_are_stored(spark, stored_tables):
     assert rows(found) == [(1, 1, 0, 1, 2), (1, 2, 1, 0, 2), (2, 1, 0, 1, 43), (2, 2, 62, 0, 43)]
     pairs = [table for table in stored_tables if {"page_id", "words"} & {*table.df.columns} == {"page_id"}]
     assert max(table.rows for table in pairs) <= 4
+
+
+def test_titles_and_searches_are_stored_once_and_apart_by_length(spark, stored_tables):
+    lines = ["a", "b", "a b", "a b c", "b c", LONG_TITLE]
+    titles = frame(spark, "page_id bigint, line string", list(enumerate(lines)))
+    searches = frame(spark, "search_id bigint, line string", list(enumerate(["a", "a b", "b a", "b c"])))
+    title_search(searches, titles, WordRules(" ", ["the"]), adjacency_of(spark, ["9: 0"]), 2)
+    keys = [table for table in stored_tables if {"key", "page_id"} & {*table.df.columns} == {"key"}]
+    assert [table.rows for table in stored_tables if "words" in table.df.columns] == [2, 3, 1]
+    assert list({table.path: table.rows for table in keys}.values()) == [1, 2]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_null_empty_and_repeated_rows(spark, settings):
+    lines = [(1, "a b"), (1, "a b"), (None, "b a a"), (2, None), (3, ""), (4, "the"), (5, LONG_TITLE)]
+    asked = [(1, "b a"), (1, "b a"), (1, "w1"), (None, "w2 a"), (2, "A a"), (3, None), (4, "the"), (5, "a z")]
+    titles = frame(spark, "page_id bigint, line string", lines)
+    searches = frame(spark, "search_id bigint, line string", [*asked, (6, "a the b")])
+    with overriding(spark, settings):
+        found = title_search(searches, titles, WordRules(" ", ["the"]), adjacency_of(spark, ["9: 1"]), 3)
+        best = [(1, 1, 1, 4), (2, 1, 1, 4), (3, 5, 0, 4)]
+        common = [(search, *match) for search in (1, 2, 6) for match in best]
+        assert rows(found) == [(None, 1, 5, 0, 1), *sorted([(1, 1, 5, 0, 1), *common])]

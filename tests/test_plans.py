@@ -15,7 +15,7 @@ from linklore.links.similarity import band_layout, band_meetings
 from linklore.operators.joins import lookup, pair_up
 from linklore.operators.sequences import along_order
 from linklore.plans.hot_keys import HotKeys
-from linklore.plans.materialize import materialize, store_step
+from linklore.plans.materialize import materialize, materialize_apart, scratch_scope, store_step
 from linklore.plans.parallelism import spread
 from linklore.plans.scratch import shared_folder
 from linklore.plans.settings import BROADCAST_BYTES, overriding
@@ -151,6 +151,16 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_released(spark):
     assert not folder.exists()
 
 
+def test_rows_stored_apart_go_to_their_first_condition_and_are_freed_with_the_scope(spark):
+    df = frame(spark, "n bigint, text string", [(1, "a"), (2, "bb"), (3, None), (None, "cccc")])
+    with scratch_scope(spark) as scope:
+        parts = materialize_apart(df, F.col("n") < 2, F.col("n") < 0, F.col("n") < 3)
+        assert [by_key(part.df) for part in parts] == [{1: "a"}, {}, {2: "bb"}, {3: None, None: "cccc"}]
+        assert [(part.rows, part.size_bytes) for part in parts] == [(1, 25), (0, 0), (1, 26), (2, 52)]
+        scope.keep(parts[0])
+    assert [Folder(spark, part.path).exists() for part in parts] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
