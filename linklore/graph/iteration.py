@@ -80,15 +80,21 @@ def advance(
 
 
 def label_ends(
-    edges: DataFrame, labels: DataFrame | Materialized, label: str, degree: str | None = None
+    edges: DataFrame,
+    labels: DataFrame | Materialized,
+    label: str,
+    degree: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from ``labels``. Edges with an unlisted end are dropped.
 
-    ``degree`` may name a column of ``labels`` that tells about how many edges each page has.
+    ``degree`` may name a column of ``labels`` that tells about how many edges each page has. A caller
+    that knows the ``hot`` pages already passes those instead.
     """
     stored = materialized(labels)
     for end in ("src", "dst"):
-        found = lookup(edges.withColumn("page_id", F.col(end)), stored, "page_id", row_count=degree)
+        keyed = edges.withColumnRenamed(end, "page_id")
+        found = lookup(keyed, stored, "page_id", row_count=degree, hot=hot).withColumnRenamed("page_id", end)
         edges = found.select(*edges.columns, F.col(label).alias(f"{end}_label"))
     return edges
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linklore.graph.iteration import label_ends
 from linklore.operators.joins import lookup
 from linklore.operators.links import neighbour_pairs
-from linklore.plans.materialize import Materialized, materialize
+from linklore.plans.hot_keys import HotKeys
+from linklore.plans.materialize import Materialized, materialize, materialize_apart
+from linklore.plans.parallelism import dealt_out
 
 
 def page_triangles(adjacency: DataFrame) -> DataFrame:
@@ -16,45 +18,64 @@ def page_triangles(adjacency: DataFrame) -> DataFrame:
 
     ``clustering`` is the share of its pairs of neighbours that are neighbours themselves.
     """
-    lines = materialize(adjacency).df
-    pairs = materialize(neighbour_pairs(lines)).df
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("page_id"), F.lit(1).alias("n"))
-    degrees = materialize(
-        ends.unionByName(lines.select("page_id", F.lit(0).alias("n")))
-        .groupBy("page_id")
-        .agg(F.sum("n").alias("n_neighbours"))
+    lines = materialize(adjacency, n_links=F.sum(F.array_size("links")))
+    isolated, linked = materialize_apart(_link_counts(lines.df), F.col("n_links") == 0)
+    hubs = HotKeys.from_counts(linked.df, ["page_id"], "n_links", total=lines.metrics["n_links"])
+    uphill = materialize(_uphill_lists(neighbour_pairs(lines.df), linked, hubs))
+    tallies = (
+        isolated.df.selectExpr("page_id", "0 AS n_neighbours", "0 AS n_triangles")
+        .union(_edge_ends(uphill.df, F.col("above")).selectExpr("page_id", "n", "0"))
+        .union(_triangle_corners(uphill, hubs).selectExpr("page_id", "0", "1"))
     )
     degree = F.col("n_neighbours").cast("double")
     clustering = F.when(degree > 1, F.col("n_triangles") / (degree * (degree - 1) / 2)).otherwise(0.0)
     return (
-        degrees.df.join(_triangle_counts(pairs, degrees), "page_id", "left")
-        .fillna(0, ["n_triangles"])
+        tallies.groupBy("page_id")
+        .agg(F.sum("n_neighbours").alias("n_neighbours"), F.sum("n_triangles").alias("n_triangles"))
         .withColumn("clustering", clustering)
     )
 
 
-def _triangle_counts(pairs: DataFrame, degrees: Materialized) -> DataFrame:
-    """Find each triangle once, from its corner with the fewest neighbours.
+def _link_counts(adjacency: DataFrame) -> DataFrame:
+    """Every page's ``n_links`` to and from other pages, repeats included."""
+    others = F.coalesce(F.filter("links", lambda target: target != F.col("page_id")), F.array())
+    return _edge_ends(adjacency, others).groupBy("page_id").agg(F.sum("n").alias("n_links"))
 
-    A page lists only its better-connected neighbours, of which there are at most sqrt(2 * edges) even
-    for the greatest hub. The third corners of an edge are then the overlap of two such lists. Lists
-    are in ascending order of connection, so an edge need only carry the part beyond its own upper end.
+
+def _edge_ends(pages: DataFrame, targets: Column) -> DataFrame:
+    """``(page_id, n)``: each row's page with the number of its ``targets``, and each of those with 1."""
+    ends = pages.select("page_id", targets.alias("targets")).selectExpr(
+        "size(targets) AS n_targets", "posexplode(concat(array(page_id), targets)) AS (place, page_id)"
+    )
+    return ends.selectExpr("page_id", "if(place = 0, n_targets, 1) AS n")
+
+
+def _uphill_lists(pairs: DataFrame, linked: Materialized, hubs: HotKeys) -> DataFrame:
+    """List each edge once, under its end with fewer links. The pages ``above`` are in ascending order.
+
+    Even the greatest hub has at most sqrt(2 * links) better-connected neighbours. Counting repeated
+    links too keeps that bound, and lets the pages be ranked before the ``pairs`` are known.
     """
     src, dst, upward = F.col("src"), F.col("dst"), F.col("src_label") <= F.col("dst_label")
-    upper = F.struct(F.greatest("src_label", "dst_label"), F.when(upward, dst).otherwise(src).alias("page"))
-    uphill = materialize(
-        label_ends(pairs, degrees, label="n_neighbours", degree="n_neighbours")
-        .groupBy(F.when(upward, src).otherwise(dst).alias("page_id"))
-        .agg(
-            F.sort_array(F.collect_list(upper))["page"].alias("above"),
-            (F.min(F.least("src_label", "dst_label")) - F.count("*")).alias("n_below"),
-        )
+    edges = label_ends(pairs, linked, label="n_links", hot=hubs).select(
+        F.when(upward, src).otherwise(dst).alias("page_id"),
+        F.greatest("src_label", "dst_label").alias("n_links"),
+        F.when(upward, dst).otherwise(src).alias("upper"),
     )
-    closed = lookup(_open_corners(uphill.df), uphill, "page_id", row_count="n_below").select(
+    above = F.sort_array(F.collect_list(F.struct("n_links", "upper")))["upper"]
+    return dealt_out(edges, "page_id").groupBy("page_id").agg(above.alias("above"))
+
+
+def _triangle_corners(uphill: Materialized, hubs: HotKeys) -> DataFrame:
+    """The ``page_id`` of all corners of each triangle, which is found once, from its lowest corner.
+
+    The third corners of an edge are the overlap of its ends' lists. Since those are in one order, an
+    edge need only carry the part beyond its own upper end.
+    """
+    closed = lookup(_open_corners(uphill.df), uphill, "page_id", hot=hubs).select(
         "lowest", "page_id", F.explode(F.array_intersect("above_lowest", "above")).alias("highest")
     )
-    corners = closed.select(F.explode(F.array("lowest", "page_id", "highest")).alias("page_id"))
-    return corners.groupBy("page_id").agg(F.count("*").alias("n_triangles"))
+    return closed.select(F.explode(F.array("lowest", "page_id", "highest")).alias("page_id"))
 
 
 def _open_corners(uphill: DataFrame) -> DataFrame:

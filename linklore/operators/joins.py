@@ -25,6 +25,7 @@ def lookup(
     *,
     row_count: str | None = None,
     summary_of: Materialized | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with ``table``.
 
@@ -32,10 +33,11 @@ def lookup(
     ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted. They are
     found from the key columns alone, and ``rows`` are never stored.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Two hints save work and never
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Three hints save work and never
     change the result. ``row_count`` names a column of the table that tells about how many of ``rows``
     have each key; the table must then list all the heavy ones. ``summary_of`` is a stored table that
-    ``table`` only filters or aggregates, and whose size is therefore a bound on it.
+    ``table`` only filters or aggregates, and whose size is therefore a bound on it. ``hot`` gives the
+    hot keys outright, for a caller that has found them once for several joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
     many = rows.df if isinstance(rows, Materialized) else rows
@@ -44,7 +46,8 @@ def lookup(
     stored = materialized(table)
     if stored.fits_broadcast:
         return many.join(F.broadcast(stored.df), keys, how)
-    hot = HotKeys.from_counts(stored.df, keys, row_count) if row_count else HotKeys.find(rows, keys)
+    if hot is None:
+        hot = HotKeys.from_counts(stored.df, keys, row_count) if row_count else HotKeys.find(rows, keys)
     # Without the hint Spark would judge the table by its compressed files.
     copies = hot.replicate(stored.df).hint("merge")
     return hot.scatter(many).join(copies, hot.join_keys, how).drop(SALT)

@@ -78,11 +78,17 @@ class HotKeys:
         return cls(tuple(keys), key_hash, _slices(df.sparkSession, heavy, heavy[0].total if heavy else 0))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
-        """Pick the heavy keys from a table that already knows the ``count`` of each."""
+    def from_counts(
+        cls, counts: DataFrame, keys: Sequence[str], count: str, total: int | None = None
+    ) -> HotKeys:
+        """Pick the heavy keys from a table that already knows the ``count`` of each.
+
+        Giving the ``total`` number of rows to be dealt out spares a second pass over the table.
+        """
         key_hash = _key_hash(counts, keys)
         heavy = _heaviest(counts.select(key_hash, count).toDF("item", "count"))
-        total = counts.agg(F.sum(count)).first()[0] if heavy else 0
+        if total is None:
+            total = counts.agg(F.sum(count)).first()[0] if heavy else 0
         return cls(tuple(keys), key_hash, _slices(counts.sparkSession, heavy, total))
 
     def __bool__(self) -> bool:

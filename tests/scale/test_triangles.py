@@ -1,6 +1,11 @@
 """An edge carries only the pages that could close its triangles."""
 
+import pytest
+
 from linklore.graph import triangles
+from linklore.plans.hot_keys import HotKeys
+from linklore.plans.settings import overriding
+from tests.conftest import AS_IF_HUGE
 from tests.helpers import adjacency_of, by_key
 
 
@@ -15,3 +20,29 @@ def test_a_clique_carries_each_triangle_once(spark, monkeypatch):
     clique = adjacency_of(spark, [f"{page}: 0 1 2 3 4 5" for page in range(6)])
     assert by_key(triangles.page_triangles(clique)) == dict.fromkeys(range(6), (5, 10, 1.0))
     assert carried == [20]
+
+
+def test_no_edge_table_is_stored_and_hubs_are_found_once(spark, as_if_huge, stored_tables, monkeypatch):
+    searches, from_counts = [], HotKeys.from_counts
+
+    def watched(*arguments, **hints):
+        searches.append(from_counts(*arguments, **hints))
+        return searches[-1]
+
+    monkeypatch.setattr(HotKeys, "from_counts", watched)
+    wheel = adjacency_of(spark, [f"{page}: 99 {(page + 1) % 20}" for page in range(20)])
+    rim = dict.fromkeys(range(20), (3, 2, 2 / 3))
+    assert by_key(triangles.page_triangles(wheel)) == rim | {99: (20, 20, 20 / 190)}
+    assert max(table.rows for table in stored_tables) <= 21
+    assert [bool(hubs) for hubs in searches] == [True]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_nulls_repeats_and_self_links_add_no_neighbours(spark, settings):
+    repeats = [(1, [2, 3]), (1, [2, 3]), (2, [3, 1, 2, None]), (4, [3] * 9), (3, [])]
+    alone = [(5, [5, 5]), (6, []), (7, None), (8, [None]), (None, [1, 9])]
+    adjacency = spark.createDataFrame(repeats + alone, "page_id bigint, links array<bigint>")
+    with overriding(spark, settings):
+        found = by_key(triangles.page_triangles(adjacency))
+    linked = {1: (2, 1, 1.0), 2: (2, 1, 1.0), 3: (3, 1, 1 / 3), 4: (1, 0, 0.0)}
+    assert found == linked | dict.fromkeys([5, 6, 7, 8, None], (0, 0, 0.0))
